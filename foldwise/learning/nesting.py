@@ -1,0 +1,109 @@
+"""Validating the smaller models that lie inside a fitted one.
+
+Trees grow greedily from the top, so a shallow tree is the top of a deep one; and the first rounds
+of boosting don't depend on later ones. Each way of nesting works in two steps. ``record`` stores
+what is needed from one fit, so that the model can be dropped. ``scores`` then reads the records of
+all fits at once and gives the ``count`` of validation rows per ``fit``, ``cut`` (the position of
+the size among those asked for), ``label`` and ``score``.
+"""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldwise import paths
+from foldwise.learning import kernels
+from foldwise.workspace import scratch_folder
+
+
+class FitRecords:
+    """A scratch folder with the same few tables for every numbered fit."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def path(self, fit: int | str, table: str) -> str:
+        """Where one fit's table goes."""
+        return paths.join(self._folder, str(fit), table)
+
+    def read(self, table: str) -> DataFrame:
+        """That table of all fits, with the number in ``fit``."""
+        fit = F.regexp_extract("_metadata.file_path", rf"/(\d+)/{table}/[^/]+$", 1)
+        return self._spark.read.parquet(self.path("*", table)).withColumn("fit", fit.cast("int"))
+
+
+class NestedDepths:
+    """A tree or forest under smaller depth limits."""
+
+    axis = "max_depth"
+
+    def __init__(self, spark: SparkSession, depths: Sequence[int]):
+        self._depths = depths
+        self._records = FitRecords(spark)
+
+    def record(self, fit: int, model: Model, validation: DataFrame) -> None:
+        """Store the model's nodes, and how many validation rows end in which leaves."""
+        model.write().save(self._records.path(fit, "model"))
+        is_forest = isinstance(model, RandomForestClassificationModel)
+        leaves = vector_to_array(F.col("leaf")) if is_forest else F.array("leaf")
+        reached = model.setLeafCol("leaf").transform(validation)
+        counts = reached.groupBy(leaves.cast("array<int>").alias("leaves"), "label").count()
+        counts.write.parquet(self._records.path(fit, "validation"))
+
+    def scores(self) -> DataFrame:
+        """Score each leaf by the node above it at which a shallower tree would have ended."""
+        depths = self._depths
+
+        def leaf_shares(tree: pa.Table) -> pa.Table:
+            return kernels.leaf_shares_by_depth(tree, depths)
+
+        nodes = self._records.read("model/data")
+        if "nodeData" in nodes.columns:
+            nodes = nodes.select("fit", F.col("treeID").alias("tree"), "nodeData.*")
+        else:
+            nodes = nodes.withColumn("tree", F.lit(0))
+        shares = (
+            nodes.select("fit", "tree", "id", "leftChild", "rightChild", "impurityStats")
+            .groupBy("fit", "tree")
+            .applyInArrow(leaf_shares, "fit INT, tree INT, leaf INT, shares ARRAY<DOUBLE>")
+        )
+        return (
+            self._records.read("validation")
+            .select("*", F.posexplode("leaves").alias("tree", "leaf"))
+            .join(shares, ["fit", "tree", "leaf"])
+            .select("*", F.posexplode("shares").alias("cut", "share"))
+            .groupBy("fit", "cut", "leaves", "label", "count")
+            .agg(F.avg("share").alias("score"))
+        )
+
+
+class NestedRounds:
+    """Boosted trees after fewer rounds."""
+
+    axis = "rounds"
+
+    def __init__(self, spark: SparkSession, rounds: Sequence[int]):
+        self._rounds = rounds
+        self._records = FitRecords(spark)
+
+    def record(self, fit: int, model: Model, validation: DataFrame) -> None:
+        """Store the margins of the validation rows."""
+        for number, tree in enumerate(model.trees):
+            validation = tree.setPredictionCol(f"tree_{number}").transform(validation)
+        steps = (F.col(f"tree_{number}") * step for number, step in enumerate(model.treeWeights))
+        margins = list(accumulate(steps))
+        wanted = F.array(*(margins[count - 1] for count in self._rounds)).alias("margins")
+        validation.select("label", wanted).write.parquet(self._records.path(fit, "validation"))
+
+    def scores(self) -> DataFrame:
+        """Use the margins as scores: they rank the rows just as the probabilities do."""
+        return self._records.read("validation").select(
+            "fit", "label", F.posexplode("margins").alias("cut", "score"), F.lit(1).alias("count")
+        )
