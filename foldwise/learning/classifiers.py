@@ -1,7 +1,6 @@
 """Binary tree classifiers: their standard settings, and fitting, saving and applying them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -19,12 +18,14 @@ from foldwise import paths
 from foldwise.functions.columns import quoted
 from foldwise.learning.examples import CLASSES
 from foldwise.parallel import task_count
-from foldwise.workspace import cached, shared_folder
+from foldwise.workspace import checkpoint
 
 # Every task sends a histogram per tree node, so small tasks cost more than they save.
 ROWS_PER_TASK = (15_000, 2_000_000)
 # Beyond this depth, remembering each row's node beats sending the tree with every task.
 DEEP_TREE = 10
+# Every task of a boosting round carries all the trees grown since the last checkpoint.
+TREES_PER_CHECKPOINT = 2
 
 _PIPELINE_FOLDER = "pipeline"
 
@@ -60,7 +61,12 @@ def boosted_trees(
 ) -> Estimator:
     """Gradient-boosted trees with logistic loss."""
     return GBTClassifier(
-        maxIter=rounds, maxDepth=max_depth, maxBins=max_bins, stepSize=step, seed=0
+        maxIter=rounds,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        stepSize=step,
+        checkpointInterval=TREES_PER_CHECKPOINT,
+        seed=0,
     )
 
 
@@ -110,64 +116,37 @@ class Classifier:
         return cls(PipelineModel.load(paths.join(model_dir, _PIPELINE_FOLDER)))
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Turns usable rows into ``id``, a ``features`` vector and a ``label``."""
+class TrainingSet:
+    """Usable rows, encoded once for any number of fits. The target is indexed by falling frequency.
 
-    assembler: VectorAssembler
-    indexer: StringIndexerModel
+    The encoded ``rows`` are laid out by ``id``, so that models don't depend on how the input was
+    stored, and checkpointed, so that the many small jobs of a fit don't each carry the query plan.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str,
+        rows_per_task: tuple[int, int] = ROWS_PER_TASK,
+    ):
+        counts = rows.agg(*(F.count_if(F.col(quoted(target)) == each) for each in CLASSES)).first()
+        if not sum(counts):
+            raise ValueError(f"there are no usable rows to learn {target} from")
+        labels = [str(value) for _, value in sorted(zip((-count for count in counts), CLASSES))]
+        self._assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        self._indexer = StringIndexerModel.from_labels(labels, inputCol=target, outputCol="label")
+        laid_out = rows.repartition(task_count(rows.sparkSession, sum(counts), rows_per_task), "id")
+        self.rows = checkpoint(self.encode(laid_out.sortWithinPartitions("id")))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Apply both stages."""
-        target = self.indexer.getInputCol()
+        """Turn usable rows into ``id``, a ``features`` vector and a ``label``."""
+        target = self._indexer.getInputCol()
         # The indexer compares text, and adding zero turns -0.0 into 0.0.
         plain = rows.withColumn(target, F.col(quoted(target)) + 0.0)
-        encoded = self.indexer.transform(self.assembler.transform(plain))
+        encoded = self._indexer.transform(self._assembler.transform(plain))
         return encoded.select("id", "features", "label")
 
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded and cached rows, shared by any number of fits."""
-
-    rows: DataFrame
-    encoder: Encoder
-
     def fit(self, learner: Estimator) -> Classifier:
         """Fit ``learner`` to all of the rows."""
-        stages = [self.encoder.assembler, self.encoder.indexer, learner.fit(self.rows)]
-        return Classifier(PipelineModel(stages))
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame,
-    features: Sequence[str],
-    target: str,
-    rows_per_task: tuple[int, int] = ROWS_PER_TASK,
-) -> Iterator[TrainingSet]:
-    """Prepare usable ``rows`` for fitting. The target is indexed by falling frequency.
-
-    The rows are laid out by ``id``, so that the models don't depend on how the input was stored.
-    """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    counts = rows.agg(*(F.count_if(F.col(quoted(target)) == value) for value in CLASSES)).first()
-    if not sum(counts):
-        raise ValueError(f"there are no usable rows to learn {target} from")
-    labels = [str(value) for _, value in sorted(zip((-count for count in counts), CLASSES))]
-    encoder = Encoder(
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        StringIndexerModel.from_labels(labels, inputCol=target, outputCol="label"),
-    )
-    laid_out = rows.repartition(task_count(spark, sum(counts), rows_per_task), "id")
-    with cached(encoder.encode(laid_out.sortWithinPartitions("id"))) as encoded:
-        yield TrainingSet(encoded, encoder)
-
-
-def fit_classifier(
-    rows: DataFrame, features: Sequence[str], target: str, learner: Estimator
-) -> Classifier:
-    """Fit one model to usable ``rows``."""
-    with training_set(rows, features, target) as training:
-        return training.fit(learner)
+        return Classifier(PipelineModel([self._assembler, self._indexer, learner.fit(self.rows)]))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from foldwise.learning.classifiers import (
     Classifier,
+    TrainingSet,
     boosted_trees,
     decision_tree,
     random_forest,
-    training_set,
 )
 from foldwise.learning.nesting import NestedDepths, NestedRounds
 from foldwise.operators.ranking import report_place
@@ -94,7 +94,8 @@ def cross_validate(
         model = grid.learner(**setting).fit(rows.where(F.col("fold") != fold))
         nested.record(fit, model, rows.where(F.col("fold") == fold))
 
-    map_together(spark, fit_and_record, range(len(fits)), parallelism)
+    # Grids tend to list their costliest settings last, and those should start first.
+    map_together(spark, fit_and_record, reversed(range(len(fits))), parallelism)
 
     model_key = ["fit", "cut"]
     scores = nested.scores().withColumnRenamed("label", "true_class")
@@ -130,8 +131,8 @@ def tune(
     parallelism: int = CONCURRENT_JOBS,
 ) -> Tuned:
     """Cross-validate ``grid`` on usable ``rows`` and refit the best setting to all of them."""
-    with training_set(rows, features, target, ROWS_PER_TASK) as training:
-        scores = cross_validate(training.rows, grid, parallelism=parallelism)
-        best = scores.where("is_best").first()
-        setting = {name: best[name] for name in grid.axes}
-        return Tuned(training.fit(grid.learner(**setting)), setting, best.mean_auc, scores)
+    training = TrainingSet(rows, features, target, ROWS_PER_TASK)
+    scores = cross_validate(training.rows, grid, parallelism=parallelism)
+    best = scores.where("is_best").first()
+    setting = {name: best[name] for name in grid.axes}
+    return Tuned(training.fit(grid.learner(**setting)), setting, best.mean_auc, scores)

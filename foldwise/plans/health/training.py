@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise import paths
 from foldwise.functions.columns import quoted
-from foldwise.learning.classifiers import Classifier, boosted_trees, fit_classifier
+from foldwise.learning.classifiers import Classifier, TrainingSet, boosted_trees
 from foldwise.learning.examples import CLASSES, feature_columns, is_usable, keep_usable
 from foldwise.learning.tuning import Grid, Tuned, tune
 from foldwise.operators.confusion import class_quality, confusion_counts
@@ -67,11 +67,11 @@ class Experiment:
 
     def fit(self, learner: Estimator) -> Classifier:
         """Fit ``learner`` to the training rows."""
-        return fit_classifier(self.training_rows, self.features, self.target, learner)
+        return TrainingSet(self.training_rows, self.features, self.target).fit(learner)
 
     def fit_all(self, learner: Estimator) -> Classifier:
         """Fit ``learner`` to both sides, for a model that goes into service untested."""
-        return fit_classifier(self.rows, self.features, self.target, learner)
+        return TrainingSet(self.rows, self.features, self.target).fit(learner)
 
     def tune(self, grid: Grid) -> Tuned:
         """Search ``grid`` on the training rows."""
