@@ -1,8 +1,9 @@
 """Helpers for naming columns and for evaluating costly expressions only once."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +22,17 @@ def unpacked(array: str, names: Sequence[str]) -> list[Column]:
     return [F.expr(f"get({array}, {place}) AS {quoted(name)}") for place, name in enumerate(names)]
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """One constant in the plan however long ``values`` is; ``lit`` makes a node per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
+
+
+def once_per_match(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that it meets, with that condition's key in ``name``."""
+    keys = F.array([F.when(condition, key) for key, condition in conditions.items()])
+    return rows.withColumn(name, F.explode(keys)).where(F.col(name).isNotNull())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]

@@ -1,5 +1,6 @@
 """Binary tree classifiers: their standard settings, and fitting, saving and applying them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,23 +12,20 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise import paths
+from foldwise.errors import TooFewRowsError
 from foldwise.functions.columns import quoted
 from foldwise.learning.examples import CLASSES
 from foldwise.parallel import task_count
-from foldwise.workspace import checkpoint
+from foldwise.workspace import checkpoint, publishing
 
 # Every task sends a histogram per tree node, so small tasks cost more than they save.
 ROWS_PER_TASK = (15_000, 2_000_000)
 # Beyond this depth, remembering each row's node beats sending the tree with every task.
 DEEP_TREE = 10
-# Every task of a boosting round carries all the trees grown since the last checkpoint.
-TREES_PER_CHECKPOINT = 2
-
-_PIPELINE_FOLDER = "pipeline"
+MAX_TREES_PER_CHECKPOINT = 10
 
 
 def decision_tree(max_depth: int = 10, max_bins: int = 10, impurity: str = "entropy") -> Estimator:
@@ -61,15 +59,20 @@ def boosted_trees(
 ) -> Estimator:
     """Gradient-boosted trees with logistic loss."""
     return GBTClassifier(
-        maxIter=rounds,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        stepSize=step,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-        seed=0,
+        maxIter=rounds, maxDepth=max_depth, maxBins=max_bins, stepSize=step, seed=0
     )
 
 
+def _trees_per_checkpoint(rows_per_task: int, max_depth: int) -> int:
+    """Balance the two costs of boosting that depend on how often it checkpoints.
+
+    A checkpoint writes a value per row. Until the next one, every level of every new tree sends all
+    trees grown in between to each task.
+    """
+    nodes_sent = max(1, max_depth * 2**max_depth)
+    return min(MAX_TREES_PER_CHECKPOINT, max(1, math.isqrt(rows_per_task // nodes_sent)))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted pipeline of three stages: feature order, target index and trees."""
@@ -103,17 +106,13 @@ class Classifier:
 
     def save(self, spark: SparkSession, model_dir: str, overwrite: bool = False) -> None:
         """Save the model. An existing folder is refused unless its model is to be replaced."""
-        writer = self.pipeline.write()
-        if overwrite:
-            writer = writer.overwrite()
-        else:
-            paths.require_absent(spark, model_dir)
-        writer.save(paths.join(model_dir, _PIPELINE_FOLDER))
+        with publishing(spark, model_dir, overwrite) as draft:
+            self.pipeline.save(draft)
 
     @classmethod
     def load(cls, model_dir: str) -> "Classifier":
         """Load a saved model."""
-        return cls(PipelineModel.load(paths.join(model_dir, _PIPELINE_FOLDER)))
+        return cls(PipelineModel.load(model_dir))
 
 
 class TrainingSet:
@@ -132,12 +131,13 @@ class TrainingSet:
     ):
         counts = rows.agg(*(F.count_if(F.col(quoted(target)) == each) for each in CLASSES)).first()
         if not sum(counts):
-            raise ValueError(f"there are no usable rows to learn {target} from")
+            raise TooFewRowsError(f"there are no usable rows to learn {target} from")
         labels = [str(value) for _, value in sorted(zip((-count for count in counts), CLASSES))]
         self._assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         self._indexer = StringIndexerModel.from_labels(labels, inputCol=target, outputCol="label")
-        laid_out = rows.repartition(task_count(rows.sparkSession, sum(counts), rows_per_task), "id")
-        self.rows = checkpoint(self.encode(laid_out.sortWithinPartitions("id")))
+        tasks = task_count(rows.sparkSession, sum(counts), rows_per_task)
+        self._rows_per_task = sum(counts) // tasks
+        self.rows = checkpoint(self.encode(rows.repartition(tasks, "id").sortWithinPartitions("id")))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Turn usable rows into ``id``, a ``features`` vector and a ``label``."""
@@ -147,6 +147,14 @@ class TrainingSet:
         encoded = self._indexer.transform(self._assembler.transform(plain))
         return encoded.select("id", "features", "label")
 
+    def fit_trees(self, learner: Estimator, where: Column | None = None) -> Model:
+        """Fit ``learner`` to the encoded rows that meet ``where``, or to all of them."""
+        rows = self.rows if where is None else self.rows.where(where)
+        if not isinstance(learner, GBTClassifier):
+            return learner.fit(rows)
+        interval = _trees_per_checkpoint(self._rows_per_task, learner.getMaxDepth())
+        return learner.fit(rows, {learner.checkpointInterval: interval})
+
     def fit(self, learner: Estimator) -> Classifier:
-        """Fit ``learner`` to all of the rows."""
-        return Classifier(PipelineModel([self._assembler, self._indexer, learner.fit(self.rows)]))
+        """Fit ``learner`` to all of the rows, as a model that scores plain rows."""
+        return Classifier(PipelineModel([self._assembler, self._indexer, self.fit_trees(learner)]))

@@ -6,23 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.errors import BadHeaderError, UnusableRowError
 from foldwise.functions.columns import quoted
 from foldwise.functions.numbers import is_finite
-from foldwise.workspace import write_table
+from foldwise.workspace import replace_table
 
 CLASSES = (0.0, 1.0)
 
 _LOG = logging.getLogger(__name__)
 
 
-class UnusableRowError(ValueError):
-    """A row cannot be learned from, and the job was asked to stop at such a row."""
-
-
 def feature_columns(rows: DataFrame, target: str, exclude: Sequence[str] = ("id",)) -> list[str]:
     """All columns but the target and ``exclude``. An id would only let a model memorize rows."""
     if target not in rows.columns:
-        raise ValueError(f"the target {target!r} is not among the columns {rows.columns}")
+        raise BadHeaderError(f"the target {target!r} is not among the columns {rows.columns}")
     features = [name for name in rows.columns if name != target and name not in exclude]
     _LOG.info("Features for %s: %s", target, ", ".join(features))
     return features
@@ -47,7 +44,7 @@ def keep_usable(rows: DataFrame, usable: Column, quarantine_path: str | None) ->
     """
     rejected = rows.where(~usable)
     if quarantine_path:
-        write_table(rejected, quarantine_path)
+        replace_table(rejected, quarantine_path)
     elif row := rejected.select("id").orderBy("id").first():
         raise UnusableRowError(f"the row with id {row.id} has a missing or unusable answer")
     return rows.where(usable)

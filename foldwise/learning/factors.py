@@ -9,7 +9,6 @@ a large share of the ratings, and their mean serves for the whole. No rating is
 
 from dataclasses import dataclass
 from functools import cached_property, partial
-from operator import add
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.parallel import map_together, run_together, task_count
 from foldwise.sources.tables import literal_table
-from foldwise.workspace import materialize, write_table
+from foldwise.workspace import materialize, publishing
 
 RATINGS_PER_SLOT = 100_000
 RATINGS_PER_BLOCK = (25_000, 10_000_000)
@@ -63,6 +62,12 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
 
+    @cached_property
+    def rank(self) -> int:
+        """The length of a factor; 0 for a model that knows nobody."""
+        movie = self.movies.first()
+        return len(movie.factors) if movie else 0
+
     @cached_property
     def _lookups(self) -> list[Lookup]:
         return run_together(
@@ -71,23 +76,27 @@ class FactorModel:
             lambda: Lookup(self.movies.withColumnRenamed("factors", "_movie"), "movie_id"),
         )
 
+    def dot(self, left: str, right: str) -> Column:
+        """The dot product of two columns of factors, in double precision."""
+        terms = (f"double({left}[{place}]) * {right}[{place}]" for place in range(self.rank))
+        return F.expr(" + ".join(["0D", *terms]))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, the unclipped dot product. Pairs with an unknown side are dropped."""
         users, movies = self._lookups
-        products = F.zip_with("_user", "_movie", lambda user, movie: user.cast("double") * movie)
-        prediction = F.aggregate(products, F.lit(0.0), add).cast("float")
-        return movies.join(users.join(pairs)).select(*pairs.columns, prediction.alias("prediction"))
+        prediction = self.dot("_user", "_movie").cast("float").alias("prediction")
+        return movies.join(users.join(pairs)).select(*pairs.columns, prediction)
 
     def save(self, model_dir: str) -> "FactorModel":
         """Write both factor tables into a new folder, and return the model as saved."""
         spark = self.users.sparkSession
-        paths.require_absent(spark, model_dir)
-        tables = run_together(
-            spark,
-            partial(write_table, self.users, paths.join(model_dir, "user_factors")),
-            partial(write_table, self.movies, paths.join(model_dir, "movie_factors")),
-        )
-        return FactorModel(*tables)
+        with publishing(spark, model_dir) as draft:
+            run_together(
+                spark,
+                partial(self.users.write.parquet, paths.join(draft, "user_factors")),
+                partial(self.movies.write.parquet, paths.join(draft, "movie_factors")),
+            )
+        return FactorModel.load(spark, model_dir)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "FactorModel":

@@ -21,8 +21,8 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), -1).astype(np.float64)
 
 
-def leaf_shares_by_depth(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
-    """For each leaf of one tree: the class share that its rows get under each depth limit.
+def leaf_votes_by_depth(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
+    """For each leaf of one tree: the class shares that its rows get under each depth limit.
 
     ``nodes`` are a saved tree's nodes, whose ids, like the leaf numbers, run in preorder.
     """
@@ -30,35 +30,35 @@ def leaf_shares_by_depth(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
     left, right = nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()
     counts = _matrix(nodes["impurityStats"])
     majority = counts.argmax(axis=1)
-    sizes = counts.sum(axis=1)
-    own_share = np.divide(counts[:, 1], sizes, out=np.zeros(len(nodes)), where=sizes > 0)
+    sizes = counts.sum(axis=1, keepdims=True)
+    shares = np.divide(counts, sizes, out=np.zeros_like(counts), where=sizes > 0)
 
     splits_by_level, level = [], np.array([0])
     while len(splits := level[left[level] >= 0]):
         splits_by_level.append(splits)
         level = np.concatenate([left[splits], right[splits]])
 
-    shares = []
-    for depth in depths:
+    def deciding_nodes(depth: int) -> np.ndarray:
         # The learner also merges, bottom up, sibling leaves that predict the same class.
         is_final = np.ones(len(nodes), dtype=bool)
         for splits in reversed(splits_by_level[:depth]):
             first, second = left[splits], right[splits]
             agree = majority[first] == majority[second]
             is_final[splits] = is_final[first] & is_final[second] & agree
-        share = own_share.copy()
+        deciding = np.arange(len(nodes))
         for splits in splits_by_level:
             final = splits[is_final[splits]]
-            share[left[final]] = share[right[final]] = share[final]
-        shares.append(share[left < 0])
+            deciding[left[final]] = deciding[right[final]] = deciding[final]
+        return deciding[left < 0]
 
-    by_leaf = np.column_stack(shares)
+    by_leaf = np.column_stack([deciding_nodes(depth) for depth in depths])
+    votes = pa.StructArray.from_arrays(list(shares[by_leaf.ravel()].T), ["against", "in_favor"])
     offsets = np.arange(len(by_leaf) + 1, dtype=np.int32) * len(depths)
     return (
         nodes.select(["fit", "tree"])
         .slice(0, len(by_leaf))
         .append_column("leaf", pa.array(np.arange(len(by_leaf), dtype=np.int32)))
-        .append_column("shares", pa.ListArray.from_arrays(offsets, by_leaf.ravel()))
+        .append_column("votes", pa.ListArray.from_arrays(offsets, votes))
     )
 
 

@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
+from foldwise.functions.numbers import ratio_or_zero
 from foldwise.learning import kernels
 from foldwise.workspace import scratch_folder
 
+_LEAF_VOTES = "fit INT, tree INT, leaf INT, votes ARRAY<STRUCT<against DOUBLE, in_favor DOUBLE>>"
+
 
 class FitRecords:
     """A scratch folder with the same few tables for every numbered fit."""
@@ -61,26 +64,27 @@ class NestedDepths:
         """Score each leaf by the node above it at which a shallower tree would have ended."""
         depths = self._depths
 
-        def leaf_shares(tree: pa.Table) -> pa.Table:
-            return kernels.leaf_shares_by_depth(tree, depths)
+        def leaf_votes(tree: pa.Table) -> pa.Table:
+            return kernels.leaf_votes_by_depth(tree, depths)
 
         nodes = self._records.read("model/data")
         if "nodeData" in nodes.columns:
             nodes = nodes.select("fit", F.col("treeID").alias("tree"), "nodeData.*")
         else:
             nodes = nodes.withColumn("tree", F.lit(0))
-        shares = (
+        votes = (
             nodes.select("fit", "tree", "id", "leftChild", "rightChild", "impurityStats")
             .groupBy("fit", "tree")
-            .applyInArrow(leaf_shares, "fit INT, tree INT, leaf INT, shares ARRAY<DOUBLE>")
+            .applyInArrow(leaf_votes, _LEAF_VOTES)
         )
+        against, in_favor = F.sum("vote.against"), F.sum("vote.in_favor")
         return (
             self._records.read("validation")
             .select("*", F.posexplode("leaves").alias("tree", "leaf"))
-            .join(shares, ["fit", "tree", "leaf"])
-            .select("*", F.posexplode("shares").alias("cut", "share"))
+            .join(votes, ["fit", "tree", "leaf"])
+            .select("*", F.posexplode("votes").alias("cut", "vote"))
             .groupBy("fit", "cut", "leaves", "label", "count")
-            .agg(F.avg("share").alias("score"))
+            .agg(ratio_or_zero(in_favor, against + in_favor).alias("score"))
         )
 
 

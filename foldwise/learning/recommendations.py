@@ -1,36 +1,92 @@
-"""Each user's best movies under a factor model, exactly, in tasks of bounded size.
+"""Each user's best movies under a factor model, exactly, without scoring all pairs.
 
-Users and movies are hashed into blocks. A task multiplies one block of each, a tile, and returns
-only the few best movies per user; the scores of all other pairs never leave it. A catalog that fits
-one block needs nothing more. With a larger one, the tiles' winners compete in a second step.
-"""
+Users are hashed into blocks, and movies are cut into blocks by the falling length of their factors.
+A task multiplies one block of each, a tile, and returns only the few best movies per user.
 
-import math
+All users meet the first movie block, which gives each of them a score to beat. No score exceeds the
+product of the two factors' lengths, so a user goes on only to those blocks whose longest factor
+could still reach that score (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
+"""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import constant_array
 from foldwise.functions.draws import hash_bucket
 from foldwise.learning import kernels
 from foldwise.learning.factors import FactorModel
+from foldwise.operators.joins import Lookup
+from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group
 from foldwise.parallel import run_together, task_count
+from foldwise.workspace import materialize
 
+LIST_LENGTH = 5
 USERS_PER_BLOCK = (2_000, 100_000)
-MOVIES_PER_BLOCK = 50_000
+MOVIES_PER_BLOCK = 20_000
+# Scores are rounded to floats, so one may come out slightly above its bound.
+ROUNDING_MARGIN = 1e-6
 
 _TILE = ("user_block", "movie_block")
 _RESULT = "user_id BIGINT, place INT, movie_id BIGINT, score FLOAT"
 
 
-def _every_block(blocks: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+def _with_rated(visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Add ``rated``. However much a user has rated, a list holds at most one block's movies."""
+    if excluded is None:
+        return visits.withColumn("rated", F.array().cast("array<bigint>"))
+    visit = ["user_id", "movie_block"]
+    lists = excluded.groupBy(visit).agg(F.collect_set("movie_id").alias("rated"))
+    return visits.join(lists, visit, "left")
+
+
+def _tile_winners(
+    visits: DataFrame, movies: DataFrame, user_blocks: int, movie_blocks: int, count: int
+) -> DataFrame:
+    """The best ``count`` movies for each visit of a user to a ``movie_block``."""
+
+    def best_in_tile(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
+        return kernels.best_in_tile(tile_users, tile_movies, count)
+
+    every_user_block = F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
+    user_side = visits.withColumn("user_block", hash_bucket("user_id", user_blocks))
+    movie_side = movies.withColumn("user_block", every_user_block)
+    # Tiles are small in bytes but costly to compute, so their partitions must not be coalesced.
+    tiles = user_blocks * movie_blocks
+    return (
+        user_side.repartition(tiles, *_TILE)
+        .groupBy(*_TILE)
+        .cogroup(movie_side.repartition(tiles, *_TILE).groupBy(*_TILE))
+        .applyInArrow(best_in_tile, _RESULT)
+    )
+
+
+def _blocks_by_length(model: FactorModel) -> DataFrame:
+    """The movies with their ``length`` and ``movie_block``, the longest in block 0."""
+    movies = model.movies.withColumn("length", F.sqrt(model.dot("factors", "factors")))
+    order = GlobalOrder(movies.withColumn("falling", -F.col("length")), ["falling", "movie_id"])
+    block = F.floor(F.col("position") / MOVIES_PER_BLOCK).cast("int").alias("movie_block")
+    return materialize(order.numbered("position", first=0).select(*movies.columns, block))
+
+
+def _promising_visits(
+    model: FactorModel, served: DataFrame, last_listed: DataFrame, longest: list[float]
+) -> DataFrame:
+    """Each user once per further block that might beat or tie the last movie on their list."""
+    reach = F.col("longest") * F.col("length") * (1 + ROUNDING_MARGIN)
+    return (
+        served.join(last_listed.select("user_id", "score"), "user_id", "left")
+        .withColumn("length", F.sqrt(model.dot("factors", "factors")))
+        .select("*", F.posexplode(constant_array(longest, "DOUBLE")).alias("movie_block", "longest"))
+        .where((F.col("movie_block") > 0) & (F.col("score").isNull() | (reach >= F.col("score"))))
+        .select("user_id", "factors", "movie_block")
+    )
 
 
 def recommend(
     model: FactorModel,
-    count: int = 5,
+    count: int = LIST_LENGTH,
     users: DataFrame | None = None,
     exclude: DataFrame | None = None,
 ) -> DataFrame:
@@ -45,32 +101,25 @@ def recommend(
         served = served.join(users.select("user_id").distinct(), "user_id")
     user_count, movie_count = run_together(spark, served.count, model.movies.count)
     user_blocks = task_count(spark, user_count, USERS_PER_BLOCK)
-    movie_blocks = max(1, math.ceil(movie_count / MOVIES_PER_BLOCK))
-    user_block = hash_bucket("user_id", user_blocks).alias("user_block")
-    movie_block = hash_bucket("movie_id", movie_blocks).alias("movie_block")
-
-    user_side = served.select("*", user_block, _every_block(movie_blocks, "movie_block"))
-    movie_side = model.movies.select("*", _every_block(user_blocks, "user_block"), movie_block)
-    if exclude is None:
-        user_side = user_side.withColumn("rated", F.array().cast("array<bigint>"))
-    else:
-        # However much a user has rated, a list holds at most the movies of one block.
-        rated = F.collect_set("movie_id").alias("rated")
-        lists = exclude.groupBy("user_id", movie_block).agg(rated)
-        user_side = user_side.join(lists, ["user_id", "movie_block"], "left")
 
-    def best_in_tile(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
-        return kernels.best_in_tile(tile_users, tile_movies, count)
+    def in_first_block(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("movie_block", F.lit(0))
 
-    # Tiles are small in bytes but costly to compute, so their partitions must not be coalesced.
-    tiles = user_blocks * movie_blocks
-    winners = (
-        user_side.repartition(tiles, *_TILE)
-        .groupBy(*_TILE)
-        .cogroup(movie_side.repartition(tiles, *_TILE).groupBy(*_TILE))
-        .applyInArrow(best_in_tile, _RESULT)
-    )
-    if movie_blocks == 1:
-        return winners
-    overall = first_per_group(winners, ["user_id"], [F.desc("score"), "movie_id"], count)
-    return overall.select(*winners.columns)
+    if movie_count <= MOVIES_PER_BLOCK:
+        excluded = None if exclude is None else in_first_block(exclude)
+        visits = _with_rated(in_first_block(served), excluded)
+        return _tile_winners(visits, in_first_block(model.movies), user_blocks, 1, count)
+
+    movies = _blocks_by_length(model)
+    excluded = None
+    if exclude is not None:
+        excluded = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
+    visits = _with_rated(in_first_block(served), excluded)
+    first = materialize(_tile_winners(visits, movies.where("movie_block = 0"), user_blocks, 1, count))
+
+    blocks = movies.groupBy("movie_block").agg(F.max("length"))
+    longest = [length for _, length in sorted(blocks.collect())]
+    visits = _promising_visits(model, served, first.where(F.col("place") == count), longest)
+    later = _tile_winners(_with_rated(visits, excluded), movies, user_blocks, len(longest), count)
+    best_first = [F.desc("score"), "movie_id"]
+    return first_per_group(first.unionByName(later), ["user_id"], best_first, count)

@@ -14,6 +14,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.errors import TooFewRowsError
 from foldwise.learning.classifiers import (
     Classifier,
     TrainingSet,
@@ -25,10 +26,11 @@ from foldwise.learning.nesting import NestedDepths, NestedRounds
 from foldwise.operators.ranking import report_place
 from foldwise.operators.roc import roc_area, score_counts
 from foldwise.operators.splits import FOLDS, random_fold
-from foldwise.parallel import CONCURRENT_JOBS, map_together
+from foldwise.parallel import map_together
 from foldwise.sources.tables import literal_table
 from foldwise.workspace import materialize
 
+CONCURRENT_FITS = 2 * FOLDS
 # Concurrent fits keep the cores busy, so each of them does best with large tasks.
 ROWS_PER_TASK = (100_000, 2_000_000)
 
@@ -67,18 +69,18 @@ BOOSTING_GRID = Grid(boosted_trees, BOOSTING_AXES, NestedRounds)
 
 
 def cross_validate(
-    encoded: DataFrame, grid: Grid, folds: int = FOLDS, parallelism: int = CONCURRENT_JOBS
+    training: TrainingSet, grid: Grid, folds: int = FOLDS, parallelism: int = CONCURRENT_FITS
 ) -> DataFrame:
     """One row per setting, with its ``mean_auc`` over random folds and ``is_best``.
 
     All settings share the folds. A fold with one class has no area and is left out of the mean.
     """
-    spark, axis = encoded.sparkSession, grid.nesting.axis
+    spark, axis = training.rows.sparkSession, grid.nesting.axis
     cuts = list(grid.axes[axis])
-    rows = encoded.withColumn("fold", random_fold("id", folds))
-    filled_folds = sorted(rows.agg(F.collect_set("fold")).first()[0])
+    fold_of_row = random_fold("id", folds)
+    filled_folds = sorted(training.rows.agg(F.collect_set(fold_of_row)).first()[0])
     if len(filled_folds) < 2:
-        raise ValueError("cross-validation needs rows in at least two folds")
+        raise TooFewRowsError("cross-validation needs rows in at least two folds")
 
     fits, readings = [], []
     for (number, setting), fold in product(enumerate(grid.settings()), filled_folds):
@@ -91,11 +93,11 @@ def cross_validate(
 
     def fit_and_record(fit: int) -> None:
         setting, fold = fits[fit]
-        model = grid.learner(**setting).fit(rows.where(F.col("fold") != fold))
-        nested.record(fit, model, rows.where(F.col("fold") == fold))
+        model = training.fit_trees(grid.learner(**setting), fold_of_row != fold)
+        nested.record(fit, model, training.rows.where(fold_of_row == fold))
 
-    # Grids tend to list their costliest settings last, and those should start first.
-    map_together(spark, fit_and_record, reversed(range(len(fits))), parallelism)
+    deepest_first = sorted(range(len(fits)), key=lambda fit: -fits[fit][0].get("max_depth", 0))
+    map_together(spark, fit_and_record, deepest_first, parallelism)
 
     model_key = ["fit", "cut"]
     scores = nested.scores().withColumnRenamed("label", "true_class")
@@ -128,11 +130,11 @@ def tune(
     features: Sequence[str],
     target: str,
     grid: Grid,
-    parallelism: int = CONCURRENT_JOBS,
+    parallelism: int = CONCURRENT_FITS,
 ) -> Tuned:
     """Cross-validate ``grid`` on usable ``rows`` and refit the best setting to all of them."""
     training = TrainingSet(rows, features, target, ROWS_PER_TASK)
-    scores = cross_validate(training.rows, grid, parallelism=parallelism)
+    scores = cross_validate(training, grid, parallelism=parallelism)
     best = scores.where("is_best").first()
     setting = {name: best[name] for name in grid.axes}
     return Tuned(training.fit(grid.learner(**setting)), setting, best.mean_auc, scores)

@@ -46,3 +46,21 @@ def class_quality(confusion: DataFrame, group_by: Sequence[str] = ()) -> DataFra
             }
         )
     )
+
+
+def overall_quality(quality: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Sum up :func:`class_quality` in one row per group.
+
+    ``majority_share`` is the accuracy of always predicting the most frequent class. Weighted
+    measures count each class by its true cases; ``macro_f1`` counts all classes alike.
+    """
+    true_cases = F.col("tp") + F.col("fn")
+    cases = F.sum(true_cases)
+    return quality.groupBy(*group_by).agg(
+        cases.alias("cases"),
+        (F.sum("tp") / cases).alias("accuracy"),
+        (F.max(true_cases) / cases).alias("majority_share"),
+        (F.sum(true_cases * F.col("precision")) / cases).alias("weighted_precision"),
+        (F.sum(true_cases * F.col("f1")) / cases).alias("weighted_f1"),
+        F.avg("f1").alias("macro_f1"),
+    )

@@ -16,8 +16,8 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
 
+from foldwise.functions.columns import computed_once, constant_array
 from foldwise.functions.numbers import total
 from foldwise.parallel import task_count
 
@@ -30,11 +30,6 @@ MAX_SAMPLED_KEYS = 2_000_000
 _RANGE = "_range"
 
 
-def _constant_array(values: Sequence, element_type: DataType) -> Column:
-    """One constant in the plan however long ``values`` is; ``lit`` makes a node per element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
-
-
 def _choose_cuts(keys: DataFrame, row_count: int) -> list[dict]:
     """Ascending keys that cut the rows into even ranges. They affect balance, never results."""
     ranges = min(MAX_RANGES, task_count(keys.sparkSession, row_count, ROWS_PER_RANGE))
@@ -65,8 +60,8 @@ class GlobalOrder:
         self._order_by = order_by
         self._group_by = group_by
         self._cuts = _choose_cuts(keys, self.row_count)
-        self._cut_array = _constant_array(self._cuts, keys.schema)
-        self._rows = rows.withColumn(_RANGE, self._range_of(F.struct(*keys.columns)))
+        self._cut_array = constant_array(self._cuts, keys.schema.simpleString())
+        self._rows = self._with_range(rows, F.struct(*keys.columns))
 
     def running_totals(self, **amounts: Column) -> DataFrame:
         """Add, per keyword, the sum of a whole-number amount over the group up to this row."""
@@ -98,15 +93,14 @@ class GlobalOrder:
         wanted = reduce(or_, (F.col(name).between(*span) for span in spans), F.lit(False))
         return self._accumulate(ranges, ones, {name: before}).where(wanted)
 
-    def _range_of(self, key: Column) -> Column:
-        """The number of cuts at or below ``key``, by binary search."""
-        steps = [2**bit for bit in reversed(range(max(1, len(self._cuts).bit_length())))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reaches_cut = key >= F.get(self._cut_array, passed + step - 1)
-            return F.when(reaches_cut, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def _with_range(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the number of cuts at or below ``key``: a binary search, one projection per step."""
+        passed = F.col(_RANGE)
+        rows = rows.withColumn(_RANGE, F.lit(0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            reaches_cut = key >= F.get(self._cut_array, passed + (2**bit - 1))
+            rows = rows.withColumn(_RANGE, passed + F.when(reaches_cut, 2**bit).otherwise(0))
+        return rows.withColumn(_RANGE, computed_once(passed))
 
     def _in_group_of_cut(self, cut_index: Column) -> Column:
         cut = F.get(self._cut_array, cut_index)
@@ -145,7 +139,7 @@ class GlobalOrder:
         continues_group = self._in_group_of_cut(F.col(_RANGE) - 1)
 
         def carried_in(name: str) -> Column:
-            carry = F.get(_constant_array(carried[name], LongType()), _RANGE)
+            carry = F.get(constant_array(carried[name], "BIGINT"), _RANGE)
             return F.when(continues_group, carry).otherwise(0)
 
         sums = {

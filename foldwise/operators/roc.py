@@ -15,8 +15,12 @@ from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.sketches import quantile_points, rows_behind
 from foldwise.workspace import materialize
 
+# Areas are rounded before they are ranked, so that the order of addition cannot decide a tie.
+TIE_DECIMALS = 9
 
-def _binary_cases(rows: DataFrame) -> DataFrame:
+
+def binary_cases(rows: DataFrame) -> DataFrame:
+    """The rows with a finite ``score`` whose ``true_class`` is 0 or 1."""
     return rows.where(is_finite("score") & F.col("true_class").isin(0.0, 1.0))
 
 
@@ -24,7 +28,7 @@ def score_counts(rows: DataFrame, group_by: Sequence[str], weight: str | None =
     """Count ``positives`` (``true_class`` 1) and ``negatives`` (0) per finite ``score``."""
     cases = F.col(weight) if weight else F.lit(1)
     return (
-        _binary_cases(rows)
+        binary_cases(rows)
         .groupBy(*group_by, "score")
         .agg(
             total(F.when(F.col("true_class") == 1, cases)).alias("positives"),
@@ -58,13 +62,31 @@ def roc_area(counts: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return _area(_at_or_above(materialize(counts), group_by), group_by)
 
 
+def precision_recall_area(counts: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Per group of score counts: the ``average_precision`` at the scores of its positives.
+
+    Scores that say nothing reach about the ``positive_share``. The area is null without positives.
+    """
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    area = F.try_divide(F.sum(F.col("positives") * precision), positives)
+    return (
+        _at_or_above(materialize(counts), group_by)
+        .groupBy(*group_by)
+        .agg(
+            (positives / (positives + negatives)).alias("positive_share"),
+            area.alias("average_precision"),
+        )
+    )
+
+
 def estimate_roc_area(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Like :func:`roc_area`, from one pass over scored rows that shuffles only sketches.
 
     Each class is replaced by its quantile points. The area then moves by at most the sum of the two
     rank errors, 0.0014, however the scores crowd together or tie. The counts stay exact.
     """
-    points = quantile_points(_binary_cases(rows), "score", [*group_by, "true_class"])
+    points = quantile_points(binary_cases(rows), "score", [*group_by, "true_class"])
     falling = Window.partitionBy(*group_by).orderBy(F.desc("score"))
     counts = score_counts(points, group_by, "weight")
     areas = _area(counts.withColumn("tp", F.sum("positives").over(falling)), group_by)

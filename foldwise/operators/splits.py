@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import quoted
+from foldwise.errors import LeakError
+from foldwise.functions.columns import once_per_match, quoted
 from foldwise.functions.draws import PORTABLE_DRAW_RANGE, portable_draw, uniform_draw
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, largest_group_limit
@@ -21,10 +22,6 @@ FOLDS = 5
 TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
 
 
-class LeakError(ValueError):
-    """Two sets that must be disjoint share a key."""
-
-
 def random_side(key: str, weights: Mapping[str, float] = TRAIN_AND_TEST, seed: int = 0) -> Column:
     """One of the names in ``weights``, drawn for each key in proportion to its weight."""
     weight_sum = sum(weights.values())
@@ -95,14 +92,20 @@ def first_user_rows(rows: DataFrame, user: str, key: str, count: int) -> DataFra
     return first.withColumn("user_row", F.col("user_row").cast("long"))
 
 
+def newest_user_rows(rows: DataFrame, user: str, time: str, key: str, count: int) -> DataFrame:
+    """Each user's ``count`` newest dated rows with their ``recency``; ties to the greater key."""
+    dated = rows.where(F.col(user).isNotNull() & F.col(time).isNotNull())
+    return first_per_group(dated, [user], [F.desc(time), F.desc(key)], count, "recency")
+
+
 def holdout_test_rows(numbered: DataFrame, key: str, holdouts: Sequence[Holdout]) -> DataFrame:
     """The test rows of all ``holdouts``, from rows that have their ``user_row``.
 
     Adds ``setting``, the holdout's name, and ``test_no``, the row's position in that test set.
     """
     setting, test_no = F.col("setting"), F.col("test_no")
-    names = [F.when(holdout.covers(F.col("user_row")), holdout.name) for holdout in holdouts]
-    qualifying = materialize(numbered.withColumn("setting", F.explode(F.array_compact(F.array(names)))))
+    covered = {holdout.name: holdout.covers(F.col("user_row")) for holdout in holdouts}
+    qualifying = materialize(once_per_match(numbered, "setting", covered))
     tests = GlobalOrder(qualifying, [key], ["setting"]).numbered("test_no")
     for holdout in holdouts:
         if holdout.max_test > 0:

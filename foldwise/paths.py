@@ -1,10 +1,19 @@
 """Path operations that work on every file system that Spark can reach."""
 
 import posixpath
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 join = posixpath.join
+# Spark's readers pass over files and folders whose name starts like this.
+HIDDEN_PREFIX = "_"
+
+
+def hidden_sibling(path: str, purpose: str) -> str:
+    """A new name next to ``path`` that readers of the parent folder don't see."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return join(parent, f"{HIDDEN_PREFIX}{purpose}-{name}-{uuid4().hex}")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -41,12 +50,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    require_absent(spark, target)
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in a small folder; none if the folder is missing."""
+    """Sorted names in a small folder, without hidden ones; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(HIDDEN_PREFIX))
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:

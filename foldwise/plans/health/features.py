@@ -10,8 +10,7 @@ from foldwise.learning.examples import feature_columns, is_complete, keep_usable
 from foldwise.operators.dictionaries import frequency_index
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ranking import report_place
-from foldwise.operators.roc import roc_area, score_counts
-from foldwise.plans.scores.reports import TIE_DECIMALS
+from foldwise.operators.roc import TIE_DECIMALS, roc_area, score_counts
 from foldwise.schema import FEATURES, OTHER_TARGETS, TARGET
 from foldwise.sources.tables import literal_table, read_table
 from foldwise.workspace import materialize, output_path, write_table

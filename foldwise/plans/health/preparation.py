@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
+from foldwise.errors import BadHeaderError
 from foldwise.functions.columns import quoted
 from foldwise.functions.draws import portable_draw
-from foldwise.functions.numbers import decimal_value, finite_or_null
+from foldwise.functions.numbers import decimal_value, finite_or_null, total
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.splits import (
     in_stratified_sample,
@@ -20,7 +21,6 @@ from foldwise.operators.splits import (
 from foldwise.parallel import run_together, use_all_cores
 from foldwise.schema import ANSWERS, TARGET
 from foldwise.sources.csv_files import CsvRecords, read_numeric_csv, write_csv
-from foldwise.sources.lines import read_lines
 from foldwise.sources.tables import read_table, table_path
 from foldwise.workspace import materialize, output_path
 
@@ -29,8 +29,7 @@ OFFLINE_FRACTIONS = {0.0: 0.8, 1.0: 0.8}
 
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> CsvRecords:
-    lines = read_lines(spark, table_path(data_dir, "survey_lines"))
-    records = CsvRecords.of(lines, declared=ANSWERS)
+    records = CsvRecords.read(spark, table_path(data_dir, "survey_lines"), declared=ANSWERS)
     return replace(records, lines=use_all_cores(records.lines, "line_id"))
 
 
@@ -45,17 +44,22 @@ def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and answer: how many fields are numbers, blank, or lost in the conversion."""
+    """Per file and answer: how many fields are numbers, blank, or lost in the conversion.
+
+    Equal fields are counted first, so that each distinct text is converted only once.
+    """
     records = _delivered_records(spark, data_dir)
-    value = finite_or_null(F.col("number"))
+    text, value, count = F.col("text"), F.col("value"), F.col("count")
     return (
         records.lines.select("file_name", F.posexplode(records.fields()).alias("place", "text"))
-        .withColumn("number", decimal_value(F.col("text")))
+        .groupBy("file_name", "place", "text")
+        .count()
+        .withColumn("value", finite_or_null(decimal_value(F.trim(text))))
         .groupBy("file_name", "place")
         .agg(
-            F.count("*").alias("records"),
-            F.count(value).alias("numbers"),
-            F.count_if(F.col("text").isNull() | (F.col("text") == "")).alias("blanks"),
+            F.sum(count).alias("records"),
+            total(F.when(value.isNotNull(), count)).alias("numbers"),
+            total(F.when(text.isNull() | (F.trim(text) == ""), count)).alias("blanks"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
@@ -88,7 +92,9 @@ def prepare_sets(
     ``id``, ``line_id`` and ``side``.
     """
     paths.require_absent(spark, offline_dir, online_dir)
-    records = CsvRecords.of(read_lines(spark, input_path), columns)
+    records = CsvRecords.read(spark, input_path, columns)
+    if target not in records.columns or {"id", "side"} & {*map(str.lower, records.columns)}:
+        raise BadHeaderError(f"the columns must include {target!r}, and neither 'id' nor 'side'")
     answers = [quoted(name) for name in records.columns]
     numbered = GlobalOrder(records.lines.drop("file_name"), ["line_id"]).numbered("id", first=0)
     numeric = replace(records, lines=numbered).as_numbers()

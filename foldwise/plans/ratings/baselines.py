@@ -5,22 +5,19 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import constant_array
 from foldwise.learning.factors import KINDS, by_entity, usable_ratings
 from foldwise.learning.offsets import fit_offsets
+from foldwise.learning.recommendations import LIST_LENGTH
 from foldwise.operators.errors import rmse_of_sums
 from foldwise.operators.joins import Lookup
-from foldwise.operators.splits import FOLDS, block_folds
 from foldwise.parallel import map_together
+from foldwise.plans.ratings.splits import FOLD_NUMBERS, usable_by_fold
 from foldwise.sources.tables import literal_table, read_table
 from foldwise.workspace import materialize
 
-FOLD_NUMBERS = range(1, FOLDS + 1)
 BASELINES = ("overall", "user", "movie")
-
-
-def usable_ratings_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable ratings with the ``fold`` that they have in the fold files."""
-    return usable_ratings(block_folds(read_table(spark, data_dir, "ratings"), "seq_no"))
+PRIOR_RATINGS = 20
 
 
 def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +25,7 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An id is new to a fold exactly if it occurs in that fold alone, so no base set has to be built.
     """
-    ratings = usable_ratings_by_fold(spark, data_dir).select("user_id", "movie_id", "fold")
+    ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
     in_one_fold = materialize(
         by_entity(ratings)
         .groupBy("kind", "entity_id")
@@ -65,7 +62,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = "stack(3, 'overall', 0L, 'user', user_id, 'movie', movie_id) AS (baseline, entity_id)"
     moments = (
-        usable_ratings_by_fold(spark, data_dir)
+        usable_by_fold(read_table(spark, data_dir, "ratings"))
         .selectExpr("fold", "rating", groups)
         .groupBy("baseline", "entity_id", "fold")
         .agg(
@@ -90,3 +87,31 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating to expect from each user and for each movie; see :func:`fit_offsets`."""
     return fit_offsets(usable_ratings(read_table(spark, data_dir, "ratings")))
+
+
+def popular_for_new_users(
+    spark: SparkSession, data_dir: str, prior_ratings: int = PRIOR_RATINGS
+) -> DataFrame:
+    """Give the five best-rated movies to the users who asked but have no rating to learn from.
+
+    A movie's ``score`` is its mean as if it also had ``prior_ratings`` ratings at the overall mean,
+    so that a few enthusiasts cannot lift it to the top. Ties go to the lower movie id.
+    """
+    entities = materialize(
+        by_entity(usable_ratings(read_table(spark, data_dir, "ratings")))
+        .groupBy("kind", "entity_id")
+        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
+    )
+    users, movies = (
+        entities.where(F.col("kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
+        for kind in KINDS
+    )
+    overall = movies.agg(F.sum("stars") / F.sum("ratings")).scalar()
+    score = (F.col("stars") + prior_ratings * overall) / (F.col("ratings") + prior_ratings)
+    best = movies.select("movie_id", score.alias("score")).orderBy(F.desc("score"), "movie_id")
+    entries = [
+        {"place": place, **movie.asDict()} for place, movie in enumerate(best.head(LIST_LENGTH), 1)
+    ]
+    same_list = constant_array(entries, "STRUCT<place INT, movie_id BIGINT, score DOUBLE>")
+    asking = read_table(spark, data_dir, "viewer_requests").select("user_id").dropna().distinct()
+    return asking.join(users, "user_id", "left_anti").select("user_id", F.inline(same_list))

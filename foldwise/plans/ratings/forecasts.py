@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import is_finite, ratio_or_zero
+from foldwise.learning.recommendations import LIST_LENGTH
 from foldwise.operators.errors import error_sums, prediction_error, rmse, rmse_of_sums
 from foldwise.operators.ranking import first_per_group, ranked_lists
 from foldwise.operators.sketches import estimate_quantiles
 from foldwise.sources.tables import read_table
 
-LIST_LENGTH = 5
 LIKED_STARS = 4
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -140,3 +140,30 @@ def hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("hits") / F.col("listed")).alias("precision"),
         ratio_or_zero(F.col("hits"), F.col("liked")).alias("recall"),
     )
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its catalog each recommender's top-five lists show, and how alike they are.
+
+    ``top_movie_share`` is the share of lists that hold the movie listed most often.
+    """
+    candidates = _candidates(_forecasts(spark, data_dir))
+    movie = ["model_name", "movie_id"]
+    listings = (
+        _best(candidates)
+        .groupBy(movie)
+        .agg(F.count("*").alias("lists"), F.count_if(F.col("place") == 1).alias("lists_led"))
+    )
+    return (
+        candidates.select(movie)
+        .distinct()
+        .join(listings, movie, "left")
+        .groupBy("model_name")
+        .agg(
+            F.sum("lists_led").alias("user_count"),
+            F.count("*").alias("scored_movies"),
+            F.count("lists").alias("listed_movies"),
+            (F.count("lists") / F.count("*")).alias("coverage"),
+            (F.max("lists") / F.sum("lists_led")).alias("top_movie_share"),
+        )
+    )

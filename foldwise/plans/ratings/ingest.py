@@ -10,7 +10,7 @@ from foldwise.operators.ordering import GlobalOrder
 from foldwise.parallel import run_together
 from foldwise.sources.ratings import FIELDS, bad_lines, good_ratings, parse_rating_lines
 from foldwise.sources.tables import read_table
-from foldwise.workspace import materialize, output_path, scratch_folder, write_table
+from foldwise.workspace import materialize, output_path, replace_table, scratch_folder, write_table
 
 _LARGEST_LONG = 2**63 - 1
 
@@ -118,8 +118,8 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output_dir: str) -> Data
     rejected = bad_lines(parse_rating_lines(lines))
     written, _ = run_together(
         history.sparkSession,
-        lambda: write_table(merged, paths.join(output_dir, "merged"), "overwrite"),
-        lambda: write_table(rejected, paths.join(output_dir, "quarantine"), "overwrite"),
+        lambda: replace_table(merged, paths.join(output_dir, "merged")),
+        lambda: replace_table(rejected, paths.join(output_dir, "quarantine")),
     )
     return written
 

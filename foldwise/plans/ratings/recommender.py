@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from foldwise import paths
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix, usable_ratings
 from foldwise.learning.recommendations import recommend
-from foldwise.operators.errors import prediction_error, rmse
+from foldwise.operators.errors import error_sums, prediction_error, rmse, rmse_of_sums
 from foldwise.operators.ranking import report_place
-from foldwise.operators.splits import complement, first_user_rows, random_side
+from foldwise.operators.splits import complement, first_user_rows, newest_user_rows, random_side
 from foldwise.parallel import map_together
-from foldwise.plans.ratings.baselines import FOLD_NUMBERS, usable_ratings_by_fold
-from foldwise.plans.ratings.splits import HELD_OUT_PER_USER
+from foldwise.plans.ratings.splits import FOLD_NUMBERS, HELD_OUT_PER_USER, usable_by_fold
 from foldwise.sources.ratings import read_ratings
 from foldwise.sources.run_log import record_runs
 from foldwise.sources.tables import literal_table, read_table
@@ -30,6 +29,11 @@ def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(read_table(spark, data_dir, "ratings")).drop("unix_time")
 
 
+def user_table(spark: SparkSession, users: Sequence[int]) -> DataFrame:
+    """A few chosen users as a table of ``user_id``."""
+    return literal_table(spark, zip(users), "user_id BIGINT")
+
+
 def measure_error(model: FactorModel, ratings: DataFrame) -> tuple[int, float | None]:
     """How many of ``ratings`` the model can predict, and its root mean squared error on those."""
     error = rmse(prediction_error("prediction"))
@@ -63,7 +67,7 @@ def train_and_recommend(
     run = (settings.iterations, settings.regularization, scored_rows, error)
     record_runs(literal_table(spark, [run], _RUN), "train_and_recommend", run_log)
 
-    return recommend(model, users=literal_table(spark, zip(users), "user_id BIGINT")).withColumns(
+    return recommend(model, users=user_table(spark, users)).withColumns(
         {"ratings_read": F.lit(ratings.count()).cast("long"), "rmse": F.lit(error).cast("double")}
     )
 
@@ -87,9 +91,26 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RatingMatrix(base).fit().predict(held_out)
 
 
+def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error on each user's ten newest ratings, by how many older ones the model learned from.
+
+    Users are banded by powers of two, from ``least_ratings`` up to twice that. The report shows
+    how many ratings it takes before a user's predictions can be trusted.
+    """
+    ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
+    newest = newest_user_rows(ratings, "user_id", "unix_time", "seq_no", HELD_OUT_PER_USER)
+    held_out = materialize(newest.drop("unix_time", "recency"))
+    matrix = RatingMatrix(materialize(complement(ratings.drop("unix_time"), held_out, "seq_no")))
+    sums = error_sums(matrix.fit().predict(held_out), prediction_error("prediction"), ["user_id"])
+    bands = matrix.entities.where(F.col("kind") == "user").selectExpr(
+        "entity_id AS user_id", "shiftleft(1L, length(bin(rating_count)) - 1) AS least_ratings"
+    )
+    return rmse_of_sums(sums.join(bands, "user_id"), ["least_ratings"])
+
+
 def five_fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each of the five base sets, test on its fold, and average the errors."""
-    ratings = usable_ratings_by_fold(spark, data_dir)
+    ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
     matrix = RatingMatrix(ratings)
 
     def validate(fold: int) -> tuple:
@@ -106,7 +127,7 @@ def five_fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_runs(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """Try iteration counts and regularizations against fold 1, record each run, mark the best."""
-    ratings = usable_ratings_by_fold(spark, data_dir)
+    ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
     held_out = ratings.where(F.col("fold") == 1)
     matrix = RatingMatrix(ratings.where(F.col("fold") != 1))
 

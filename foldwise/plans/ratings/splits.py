@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.learning.factors import usable_ratings
 from foldwise.operators.ordering import GlobalOrder
-from foldwise.operators.ranking import first_per_group
 from foldwise.operators.splits import (
     FOLDS,
     Holdout,
@@ -15,6 +15,7 @@ from foldwise.operators.splits import (
     first_user_rows,
     holdout_test_rows,
     is_held_out,
+    newest_user_rows,
     number_user_rows,
     random_side,
 )
@@ -22,6 +23,7 @@ from foldwise.sources.ratings import FILE_ORDER, replace_rating_sets
 from foldwise.sources.tables import read_table
 from foldwise.workspace import checkpoint, materialize, scratch_folder
 
+FOLD_NUMBERS = range(1, FOLDS + 1)
 HELD_OUT_PER_USER = 10
 DISJOINT_HOLDOUTS = (Holdout("a", 1, 10), Holdout("b", 11, 20))
 CAPPED_HOLDOUTS = (
@@ -38,6 +40,11 @@ def _replace_splits(in_order: DataFrame, tests: Mapping[str, Column], output_dir
     replace_rating_sets(in_order, sets, output_dir)
 
 
+def usable_by_fold(ratings: DataFrame) -> DataFrame:
+    """The usable ratings, with the ``fold`` that they have in the fold files."""
+    return usable_ratings(block_folds(ratings, "seq_no"))
+
+
 def write_folds(ratings: DataFrame, output_dir: str, folds: int = FOLDS) -> DataFrame:
     """Cut the log into consecutive blocks and write ``fold1.test``, ``fold1.base`` and so on.
 
@@ -98,11 +105,8 @@ def capped_holdout_base(spark: SparkSession, data_dir: str, holdout: Holdout) ->
 
 def latest_holdout(spark: SparkSession, data_dir: str, count: int = HELD_OUT_PER_USER) -> DataFrame:
     """Each user's newest ratings, to test a recommender on what came after its training data."""
-    dated = read_table(spark, data_dir, "ratings").where(
-        "user_id IS NOT NULL AND unix_time IS NOT NULL"
-    )
-    newest_first = [F.desc("unix_time"), F.desc("seq_no")]
-    return first_per_group(dated.drop("rating"), ["user_id"], newest_first, count, "recency")
+    ratings = read_table(spark, data_dir, "ratings").drop("rating")
+    return newest_user_rows(ratings, "user_id", "unix_time", "seq_no", count)
 
 
 def latest_holdout_base(

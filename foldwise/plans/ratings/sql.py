@@ -189,6 +189,11 @@ FROM ratings WHERE user_id IS NOT NULL AND unix_time IS NOT NULL
 QUALIFY recency <= 10
 """
 
+OLDER_RATINGS = f"""
+SELECT seq_no, user_id, movie_id, rating, unix_time
+FROM ratings ANTI JOIN ({NEWEST_RATINGS}) USING (seq_no)
+"""
+
 COLD_START_COUNTS = f"""
 WITH {_FOLDS}, tested AS (
     SELECT fold,
@@ -299,3 +304,30 @@ SELECT model_name, count(DISTINCT user_id) AS user_count,
     hits / listed AS precision, if(liked = 0, 0, hits / liked) AS recall
 FROM places GROUP BY model_name
 """
+
+CATALOG_COVERAGE = f"""
+WITH logged AS (FROM rating_forecasts), {_PLACES}, counted AS (
+    SELECT *, count(*) FILTER (place <= 5) OVER (PARTITION BY model_name, movie_id) AS lists
+    FROM places
+)
+SELECT model_name, count(DISTINCT user_id) AS user_count,
+    count(DISTINCT movie_id) AS scored_movies,
+    count(DISTINCT movie_id) FILTER (place <= 5) AS listed_movies,
+    listed_movies / scored_movies AS coverage, max(lists) / user_count AS top_movie_share
+FROM counted GROUP BY model_name
+"""
+
+POPULAR_LISTS = f"""
+WITH usable AS (
+    FROM ratings WHERE {_IS_USABLE}
+), damped AS (
+    SELECT movie_id,
+        (sum(rating) + 20 * (SELECT sum(rating) / count(*) FROM usable)) / (count(*) + 20) AS score
+    FROM usable GROUP BY movie_id
+), best AS (
+    SELECT *, row_number() OVER (ORDER BY score DESC, movie_id)::INT AS place FROM damped
+)
+SELECT DISTINCT user_id, place, movie_id, score
+FROM viewer_requests ANTI JOIN usable USING (user_id) JOIN best ON place <= 5
+WHERE user_id IS NOT NULL
+"""

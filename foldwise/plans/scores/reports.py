@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import roc
-from foldwise.operators.confusion import class_quality, confusion_counts
+from foldwise.operators.confusion import class_quality, confusion_counts, overall_quality
 from foldwise.sources.tables import read_table
 
 CLASSIFIER = ("study", "candidate")
-# Areas are rounded before they are ranked, so that the order of addition cannot decide a tie.
-TIE_DECIMALS = 9
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_scores")
 
 
+def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roc.score_counts(_scores(spark, data_dir), CLASSIFIER)
+
+
 def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roc.roc_curve(roc.score_counts(_scores(spark, data_dir), CLASSIFIER), CLASSIFIER)
+    return roc.roc_curve(_score_counts(spark, data_dir), CLASSIFIER)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +32,14 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_quality(confusion_matrix(spark, data_dir), CLASSIFIER)
 
 
+def classifier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy next to that of the majority guess, and precision and F1 over all classes."""
+    return overall_quality(class_report(spark, data_dir), CLASSIFIER)
+
+
 def exact_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve, however many distinct scores there are."""
-    return roc.roc_area(roc.score_counts(_scores(spark, data_dir), CLASSIFIER), CLASSIFIER)
+    return roc.roc_area(_score_counts(spark, data_dir), CLASSIFIER)
 
 
 def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +48,28 @@ def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.withColumnRenamed("auc", "auc_estimate")
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact area under the precision-recall curve, which tells more where positives are rare."""
+    return roc.precision_recall_area(_score_counts(spark, data_dir), CLASSIFIER)
+
+
+def calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether scores can be read as probabilities: their mean against the share of positives.
+
+    Bands are equally wide and count from 1. Scores outside 0 to 1 fall into the outermost ones.
+    """
+    below = F.least(F.greatest(F.col("score") * bands, F.lit(0.0)), F.lit(bands - 1.0))
+    return (
+        roc.binary_cases(_scores(spark, data_dir))
+        .groupBy(*CLASSIFIER, (below.cast("int") + 1).alias("band"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg("score").alias("mean_score"),
+            F.avg("true_class").alias("positive_share"),
+        )
+    )
+
+
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC curve, with one point per distinct score."""
     return _curves(spark, data_dir).drop("fn")
@@ -63,7 +92,7 @@ def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("auc").cast("int").alias("folds"), F.avg("auc").alias("mean_auc"))
     )
     ranking = Window.partitionBy("study").orderBy(
-        F.round("mean_auc", TIE_DECIMALS).desc_nulls_last(), "candidate"
+        F.round("mean_auc", roc.TIE_DECIMALS).desc_nulls_last(), "candidate"
     )
     is_best = (F.row_number().over(ranking) == 1) & F.col("mean_auc").isNotNull()
     return means.withColumn("is_best", is_best)

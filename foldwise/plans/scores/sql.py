@@ -86,3 +86,34 @@ SELECT *, mean_auc IS NOT NULL AND row_number() OVER (
 ) = 1 AS is_best
 FROM means
 """
+
+OVERALL_QUALITY = f"""
+WITH {_CLASSIFIED}, quality AS ({CLASS_QUALITY}), by_case AS (
+    SELECT study, candidate, count(*) AS cases,
+        avg((true_class = predicted_class)::INT) AS accuracy,
+        max(tp + fn) / count(*) AS majority_share,
+        avg(precision) AS weighted_precision, avg(f1) AS weighted_f1
+    FROM classified JOIN (SELECT *, class_value AS true_class FROM quality)
+        USING (study, candidate, true_class)
+    GROUP BY study, candidate
+)
+FROM by_case JOIN (SELECT study, candidate, avg(f1) AS macro_f1 FROM quality GROUP BY ALL)
+    USING (study, candidate)
+"""
+
+AVERAGE_PRECISIONS = f"""
+WITH {_BINARY}, precisions AS (
+    SELECT *, avg(true_class) OVER (PARTITION BY study, candidate ORDER BY score DESC) AS precision
+    FROM binary_cases
+)
+SELECT study, candidate, avg(true_class) AS positive_share,
+    avg(precision) FILTER (true_class = 1) AS average_precision
+FROM precisions GROUP BY ALL
+"""
+
+CALIBRATION_BANDS = f"""
+WITH {_BINARY}
+SELECT study, candidate, (least(greatest(floor(score * 10), 0), 9) + 1)::INT AS band,
+    count(*) AS cases, avg(score) AS mean_score, avg(true_class) AS positive_share
+FROM binary_cases GROUP BY ALL
+"""

@@ -8,15 +8,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise import paths
+from foldwise.errors import BadHeaderError
 from foldwise.functions.columns import computed_once, let, quoted, uniform_schema, unpacked
 from foldwise.functions.numbers import finite_decimals, whole_number
 from foldwise.operators.joins import Lookup
-from foldwise.workspace import materialize
+from foldwise.sources.lines import read_lines
+from foldwise.workspace import materialize, publishing
+
+# Headers that agree may still differ in quoting and padding, but not in more ways than this.
+MAX_HEADER_SPELLINGS = 100
 
 _LOG = logging.getLogger(__name__)
 # Within quotes, a doubled quote is one quote and a backslash is ordinary text.
 _DIALECT = {"escape": '"'}
+# Too short to overflow, and free of all that Spark's cast would wrongly take for a number.
+_ONLY_DIGITS_AND_POINTS = r"\A[0-9.,]{1,300}+\z"
+
+
+def _names(header: str) -> tuple[str, ...]:
+    fields = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}").strip()]))
+    names = tuple(name.strip() for name in fields)
+    own_names = {name.lower() for name in names} - {"", "line_id", "file_name", "line_text"}
+    if not names or len(own_names) < len(names):
+        raise BadHeaderError(f"the header {header!r} must give each column a name of its own")
+    return names
+
+
+def _agreed_names(headers: DataFrame, declared: Sequence[str] | None) -> tuple[str, ...]:
+    spellings = headers.groupBy("line_text").agg(F.min("file_name").alias("file_name"))
+    found = spellings.orderBy("file_name").head(MAX_HEADER_SPELLINGS + 1)
+    if not 0 < len(found) <= MAX_HEADER_SPELLINGS:
+        raise BadHeaderError("the files have no header in common")
+    columns = tuple(declared or _names(found[0].line_text))
+    for header, file_name in found:
+        if _names(header) != columns:
+            raise BadHeaderError(f"the header of {file_name} does not name the columns {columns}")
+    return columns
 
 
 @dataclass(frozen=True)
@@ -27,28 +54,28 @@ class CsvRecords:
     columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, lines: DataFrame, declared: Sequence[str] | None = None) -> "CsvRecords":
-        """Take each file's first line as its header, and the names from the first header.
+    def read(
+        cls, spark: SparkSession, path: str, declared: Sequence[str] | None = None
+    ) -> "CsvRecords":
+        """Read a CSV file, a folder of them, or an archive of their lines.
 
-        As in Spark's CSV reader, ``declared`` names apply by position, with a warning, if the
-        header says otherwise.
+        Each file's first line is its header. The headers give the column names and must agree. As
+        in Spark's CSV reader, ``declared`` names apply by position whatever the headers say.
         """
-        headers = materialize(
-            lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
-        )
-        first = lines.where(F.col("line_id") == headers.agg(F.min("line_id")).scalar()).first()
-        header = first.line_text.lstrip("\N{BYTE ORDER MARK}") if first else ""
-        columns = tuple(name.strip() for name in next(csv.reader([header.strip()])))
-        if declared and columns != tuple(declared):
-            _LOG.warning("The header %r does not match the declared columns", header)
+        lines = read_lines(spark, path)
+        first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+        is_header = Lookup(materialize(first_lines.select("line_id")), "line_id")
+        try:
+            columns = _agreed_names(is_header.join(lines, "left_semi"), declared)
+        except BadHeaderError as mismatch:
+            if not declared:
+                raise
+            _LOG.warning("Using the declared columns: %s", mismatch)
             columns = tuple(declared)
-        if not columns or not all(columns) or len({*map(str.lower, columns)}) < len(columns):
-            raise ValueError(f"the header {header!r} must give each column a name of its own")
-        filled = lines.where(F.trim("line_text") != "")
-        return cls(Lookup(headers, "line_id").join(filled, "left_anti"), columns)
+        return cls(is_header.join(lines.where(F.trim("line_text") != ""), "left_anti"), columns)
 
     def fields(self) -> Column:
-        """A line's unquoted, trimmed fields, one per column; null where the line is too short."""
+        """A line's unquoted fields, one per column; null where the line is too short."""
         width, line = len(self.columns), F.col("line_text")
         names = [f"field_{place}" for place in range(width)]
         unquoted = let(
@@ -58,19 +85,23 @@ class CsvRecords:
         # Without quotes a plain split gives the same fields much faster.
         fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", width + 1))
         padded = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width))
-        return F.transform(F.slice(padded, 1, width), lambda field: F.trim(field))
+        return F.slice(padded, 1, width)
 
     def as_numbers(self) -> DataFrame:
         """The lines with a double per column instead of their text; null where it is no number."""
         kept = [name for name in self.lines.columns if name != "line_text"]
-        parsed = self.lines.withColumn("_numbers", computed_once(finite_decimals(self.fields())))
+        plain = F.split("line_text", ",").try_cast("array<double>")
+        checked = finite_decimals(F.transform(self.fields(), lambda field: F.trim(field)))
+        is_plain = F.col("line_text").rlike(_ONLY_DIGITS_AND_POINTS)
+        numbers = F.when(is_plain, plain).otherwise(checked)
+        parsed = self.lines.withColumn("_numbers", computed_once(numbers))
         return parsed.select(*kept, *unpacked("_numbers", self.columns))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
-    paths.require_absent(rows.sparkSession, path)
-    rows.write.options(header=True, **_DIALECT).csv(path)
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.options(header=True, **_DIALECT).csv(draft)
 
 
 def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:

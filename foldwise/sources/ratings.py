@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
+from foldwise.errors import BadLineError
 from foldwise.functions.columns import computed_once
 from foldwise.parallel import map_together
 from foldwise.schema import TABLES
 from foldwise.sources.lines import read_lines
-from foldwise.workspace import write_table
+from foldwise.workspace import publishing, replace_table
 
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "int", "unix_time": "bigint"}
 FIELDS = tuple(FIELD_TYPES)
 FILE_ORDER = ("user_id", "movie_id", "seq_no")
 
 _FOUR_INTEGERS = r"\A(?:[+-]?+[0-9]++\t){3}[+-]?+[0-9]++(?:\t|\z)"
-
-
-class BadLineError(ValueError):
-    """A line is no rating, and the job was asked to stop at such a line."""
+# Unsigned integers too short to overflow. Nearly all lines match, and need no closer look.
+_SURELY_GOOD = r"\A[0-9]{1,18}\t[0-9]{1,18}\t[0-9]{1,9}\t[0-9]{1,18}\z"
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -59,25 +58,29 @@ def good_ratings(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, with the ``reason``."""
+    is_bad = ~F.col("line_text").rlike(_SURELY_GOOD) & (F.col("status") != "ok")
     reason = F.col("status").alias("reason")
-    return parsed.where(F.col("status") != "ok").select("line_id", "file_name", "line_text", reason)
+    return parsed.where(is_bad).select("line_id", "file_name", "line_text", reason)
 
 
 def handle_bad_lines(parsed: DataFrame, quarantine_path: str | None) -> None:
     """Write bad lines to the quarantine; without one, raise :class:`BadLineError` for the first."""
     if quarantine_path:
-        write_table(bad_lines(parsed), quarantine_path)
+        replace_table(bad_lines(parsed), quarantine_path)
     elif line := bad_lines(parsed).orderBy("line_id").first():
         raise BadLineError(f"line {line.line_id} of the input, in {line.file_name}: {line.reason}")
 
 
 def read_ratings(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Read a Parquet ratings table, or rating files with the line order as ``seq_no``.
+    """Read a Parquet table of typed ratings, or rating files, with their order as ``seq_no``.
 
     Bad lines go to ``quarantine_path``. Without one they stop the job.
     """
-    if paths.holds_parquet(spark, path) and "line_text" not in spark.read.parquet(path).columns:
-        return spark.read.schema(TABLES["ratings"]).parquet(path)
+    if paths.holds_parquet(spark, path):
+        table = spark.read.option("recursiveFileLookup", True).parquet(path)
+        if "line_text" not in table.columns:
+            order = "seq_no" if "seq_no" in table.columns else "line_id"
+            return table.select(F.col(order).alias("seq_no"), *FIELDS)
     parsed = parse_rating_lines(read_lines(spark, path))
     handle_bad_lines(parsed, quarantine_path)
     return good_ratings(parsed).select(F.col("line_id").alias("seq_no"), *FIELDS)
@@ -85,18 +88,20 @@ def read_ratings(spark: SparkSession, path: str, quarantine_path: str | None = N
 
 def rating_line() -> Column:
     """A rating as a line of text. A null is an empty field."""
-    return F.concat_ws("\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in FIELDS))
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in FIELDS)
+    return F.concat_ws("\t", *fields)
 
 
-def write_rating_files(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_rating_files(ratings: DataFrame, path: str, replace: bool = False) -> None:
     """Write a file per partition; taken in name order, the files keep the order of the rows."""
-    ratings.select(rating_line()).write.mode(mode).text(path)
+    with publishing(ratings.sparkSession, path, replace) as draft:
+        ratings.select(rating_line()).write.text(draft)
 
 
 def replace_rating_sets(ratings: DataFrame, sets: Mapping[str, Column], output_dir: str) -> None:
     """Write the rows that meet each condition to the subfolder of that name, replacing the set."""
 
     def write(name: str) -> None:
-        write_rating_files(ratings.where(sets[name]), paths.join(output_dir, name), "overwrite")
+        write_rating_files(ratings.where(sets[name]), paths.join(output_dir, name), replace=True)
 
     map_together(ratings.sparkSession, write, sets)

@@ -1,4 +1,4 @@
-"""Intermediate results, kept where the loss of an executor cannot take them away."""
+"""Outputs and intermediate results, kept where the loss of an executor cannot take them away."""
 
 import tempfile
 from collections.abc import Iterator
@@ -41,9 +41,33 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return paths.join(output_dir or scratch_folder(spark), name)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a Parquet table and return it as read back."""
-    rows.write.mode(mode).parquet(path)
+@contextmanager
+def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """Yield a draft path to write to, which becomes ``path`` once the block has succeeded.
+
+    Readers never see half an output, and a failed run leaves the earlier one in place. An existing
+    ``path`` is refused unless it is to be replaced. It is then kept as a hidden ``_replaced-...``
+    folder next to the new one; nothing is deleted.
+    """
+    if not replace:
+        paths.require_absent(spark, path)
+    draft = paths.hidden_sibling(path, "draft")
+    yield draft
+    if replace and paths.exists(spark, path):
+        paths.move(spark, path, paths.hidden_sibling(path, "replaced"))
+    paths.move(spark, draft, path)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_table`, in place of any table at ``path``, which ``rows`` may come from."""
+    with publishing(rows.sparkSession, path, replace=True) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

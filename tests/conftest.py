@@ -5,7 +5,9 @@ import os
 import pytest
 
 from foldwise.learning import factors, recommendations
+from foldwise.learning.classifiers import boosted_trees
 from foldwise.operators import joins, ordering
+from foldwise.plans.health.training import Experiment
 from foldwise.session import build_session
 from tests.tables import awkward_tables, write_tables
 
@@ -15,9 +17,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -43,6 +48,18 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def experiment(spark, awkward_dir):
+    return Experiment.from_table(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def classifier_dir(spark, experiment, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("classifier") / "model")
+    experiment.fit(boosted_trees(max_depth=3, rounds=3)).save(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def large_data_paths(monkeypatch):
     """Shrink the size limits, so that a few rows take the paths meant for very many."""

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 
+from foldwise.functions.columns import quoted
 from foldwise.schema import TABLES
 
 
@@ -47,7 +48,7 @@ def assert_matches_sql(result, data_dir, sql):
 def rows_of(frame, *columns):
     """The rows as tuples, sorted by all columns with nulls first."""
     chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    return [tuple(row) for row in chosen.orderBy(*map(quoted, chosen.columns)).collect()]
 
 
 def lines_in(folder):
@@ -56,6 +57,14 @@ def lines_in(folder):
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
+def write_files(folder, files):
+    """Write the lines given per file name into a new folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -41,6 +41,21 @@ def respondent(draw):
     return answers | {"smoker": float(risk > 1.0)}
 
 
+def planted_ratings(users=60, movies=40, share=0.7):
+    """Ratings that follow from two tastes per user and movie, under ids wider than 32 bits."""
+    draw = random.Random(1)
+    tastes = {2**33 + user: (draw.uniform(0.3, 2), draw.uniform(0, 1)) for user in range(users)}
+    traits = {2**40 - movie: (draw.uniform(1, 2), draw.uniform(0, 2)) for movie in range(movies)}
+    rated = [
+        (user, movie, round(math.sumprod(taste, trait)))
+        for user, taste in tastes.items()
+        for movie, trait in traits.items()
+        if draw.random() < share
+    ]
+    draw.shuffle(rated)
+    return [(3 * place, *row, draw.randint(0, 999)) for place, row in enumerate(rated)]
+
+
 def message(respondent_id, answers=None, **changes):
     """A valid payload, unless ``changes`` spoil it."""
     fields = {name: (answers or {}).get(name, 1.0) for name in FEATURES}
