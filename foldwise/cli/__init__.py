@@ -18,7 +18,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all commands. Each sets ``job``, a function of the session and the arguments."""
+    """The parser of all commands. Each sets ``job``, a function of session and arguments."""
     parser = ArgumentParser(prog="foldwise", description=foldwise.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     pairs = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}

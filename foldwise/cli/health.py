@@ -1,11 +1,12 @@
 """Commands for questionnaire files, classifiers and message streams."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.cli.commands import argument, command
-from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID
+from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, Grid
 from foldwise.plans.health.chain import run_chain
 from foldwise.plans.health.preparation import prepare_sets
 from foldwise.plans.health.training import train_save_and_report, tune_and_report
@@ -71,12 +72,13 @@ def train(spark: SparkSession, given: Namespace) -> DataFrame:
     _OUTPUT,
     argument("--learner", "the kind of classifier", choices=_GRIDS, default="tree"),
     argument("--model", "a new folder in which to save the winner"),
+    argument("--concurrent-fits", "fits at a time", type=int, default=Grid.concurrent_fits),
     _TARGET,
     _STRICT,
 )
 def tune(spark: SparkSession, given: Namespace) -> DataFrame:
     """Choose a classifier's settings by cross-validation, refit, and report its quality."""
-    grid = _GRIDS[given.learner]
+    grid = replace(_GRIDS[given.learner], concurrent_fits=given.concurrent_fits)
     return tune_and_report(
         spark, given.offline, grid, given.output, given.target, given.strict, given.model
     )

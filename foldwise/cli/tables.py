@@ -20,7 +20,7 @@ _MODULES = (
 
 def _needs_only_tables(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
@@ -37,9 +37,9 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _job_list() -> str:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in _JOBS.items())
-    return "\n".join(["jobs:", *summaries])
+def _summary(name: str, job: Callable) -> str:
+    purpose = job.__doc__.splitlines()[0].partition("; see ")[0]
+    return f"  {name}\n      {purpose.rstrip('.')}."
 
 
 _JOBS = table_jobs()
@@ -49,7 +49,7 @@ _JOBS = table_jobs()
     argument("name", "one of the jobs below", choices=_JOBS, metavar="JOB"),
     argument("data_dir", "the folder with the standard Parquet tables"),
     argument("--output", "where a job that writes files keeps them; by default they are scratch"),
-    epilog=_job_list(),
+    epilog="\n".join(["jobs:", *map(_summary, _JOBS, _JOBS.values())]),
 )
 def run(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a job or a report on the standard tables."""

@@ -137,7 +137,8 @@ class TrainingSet:
         self._indexer = StringIndexerModel.from_labels(labels, inputCol=target, outputCol="label")
         tasks = task_count(rows.sparkSession, sum(counts), rows_per_task)
         self._rows_per_task = sum(counts) // tasks
-        self.rows = checkpoint(self.encode(rows.repartition(tasks, "id").sortWithinPartitions("id")))
+        laid_out = rows.repartition(tasks, "id").sortWithinPartitions("id")
+        self.rows = checkpoint(self.encode(laid_out))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Turn usable rows into ``id``, a ``features`` vector and a ``label``."""

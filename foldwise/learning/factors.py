@@ -7,6 +7,7 @@ them at random. Regularization is per rating, so each of these slots estimates t
 a large share of the ratings, and their mean serves for the whole. No rating is left out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -24,7 +25,7 @@ from foldwise.sources.tables import literal_table
 from foldwise.workspace import materialize, publishing
 
 RATINGS_PER_SLOT = 100_000
-RATINGS_PER_BLOCK = (25_000, 10_000_000)
+RATINGS_PER_BLOCK = (10_000, 10_000_000)
 MAX_SLOTS = 2**31 - 1
 KINDS = ("user", "movie")
 
@@ -112,11 +113,12 @@ class FactorModel:
 class RatingMatrix:
     """Usable ratings with their slots assigned, ready for any number of fits.
 
-    ``row_key`` names a unique column; it deals out the ratings of an id that has several slots.
-    ``entities`` lists each ``kind`` and ``entity_id`` with its ``rating_count``.
+    The unique ``seq_no`` deals out the ratings of an id that has several slots. Fits can choose
+    their rows by the columns in ``keep``. ``entities`` lists each ``kind`` and ``entity_id`` with
+    its ``rating_count``.
     """
 
-    def __init__(self, ratings: DataFrame, row_key: str = "seq_no"):
+    def __init__(self, ratings: DataFrame, keep: Sequence[str] = ()):
         spark = ratings.sparkSession
         counts = by_entity(ratings).groupBy("kind", "entity_id")
         self.entities = materialize(counts.agg(F.count("*").alias("rating_count")))
@@ -133,10 +135,10 @@ class RatingMatrix:
             raise ValueError(f"a factor model takes at most {MAX_SLOTS} users or movies")
         self._blocks = task_count(spark, counted_twice // 2, RATINGS_PER_BLOCK)
 
-        slot = (F.col("last_slot") - hash_bucket(row_key, F.col("slots"))).cast("int")
+        slot = (F.col("last_slot") - hash_bucket("seq_no", F.col("slots"))).cast("int")
         for name, lookup in (("user_slot", users), ("movie_slot", movies)):
             ratings = lookup.join(ratings).withColumn(name, slot).drop("slots", "last_slot")
-        self._ratings = ratings
+        self._ratings = materialize(ratings.select("user_slot", "movie_slot", "rating", *keep))
 
     def fit(
         self, settings: FactorSettings = FactorSettings(), where: Column | None = None
@@ -144,7 +146,6 @@ class RatingMatrix:
         """Fit to the rows that meet ``where``, or to all. The model knows only their ids."""
         spark = self._ratings.sparkSession
         training = self._ratings if where is None else self._ratings.where(where)
-        training = materialize(training.select("user_slot", "movie_slot", "rating"))
         if training.isEmpty():
             return FactorModel(*(literal_table(spark, [], _factor_schema(kind)) for kind in KINDS))
         fitted = ALS(

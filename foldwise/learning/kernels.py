@@ -80,8 +80,9 @@ def best_in_tile(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
             rated = some["rated"].combine_chunks()
             raters = np.repeat(rows, rated.value_lengths().fill_null(0).to_numpy())
             rated_ids = rated.flatten().to_numpy()
-            known = np.isin(rated_ids, movie_ids)
-            scores[raters[known], np.searchsorted(movie_ids, rated_ids[known])] = -np.inf
+            rated_columns = np.searchsorted(movie_ids, rated_ids).clip(max=len(movies) - 1)
+            known = movie_ids[rated_columns] == rated_ids
+            scores[raters[known], rated_columns[known]] = -np.inf
             for place in range(count):
                 # Of equal scores argmax takes the first, which has the lowest movie id.
                 columns = scores.argmax(axis=1)

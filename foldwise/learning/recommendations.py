@@ -8,6 +8,9 @@ product of the two factors' lengths, so a user goes on only to those blocks whos
 could still reach that score (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
 """
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,10 @@ from foldwise.workspace import materialize
 
 LIST_LENGTH = 5
 USERS_PER_BLOCK = (2_000, 100_000)
-MOVIES_PER_BLOCK = 20_000
+MOVIES_PER_BLOCK = 5_000
 # Scores are rounded to floats, so one may come out slightly above its bound.
 ROUNDING_MARGIN = 1e-6
 
-_TILE = ("user_block", "movie_block")
 _RESULT = "user_id BIGINT, place INT, movie_id BIGINT, score FLOAT"
 
 
@@ -42,48 +44,77 @@ def _with_rated(visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
 
 
 def _tile_winners(
-    visits: DataFrame, movies: DataFrame, user_blocks: int, movie_blocks: int, count: int
+    visits: DataFrame, movies: DataFrame, visit_counts: Mapping[int, int], count: int
 ) -> DataFrame:
-    """The best ``count`` movies for each visit of a user to a ``movie_block``."""
+    """The best ``count`` movies for each visit of a user to a ``movie_block``.
+
+    A block is copied to as many tiles as its ``visit_counts`` call for; an unlisted one to none.
+    """
 
     def best_in_tile(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
         return kernels.best_in_tile(tile_users, tile_movies, count)
 
-    every_user_block = F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
-    user_side = visits.withColumn("user_block", hash_bucket("user_id", user_blocks))
-    movie_side = movies.withColumn("user_block", every_user_block)
-    # Tiles are small in bytes but costly to compute, so their partitions must not be coalesced.
-    tiles = user_blocks * movie_blocks
-    return (
-        user_side.repartition(tiles, *_TILE)
-        .groupBy(*_TILE)
-        .cogroup(movie_side.repartition(tiles, *_TILE).groupBy(*_TILE))
-        .applyInArrow(best_in_tile, _RESULT)
+    tile_counts = [0] * (max(visit_counts) + 1)
+    for block, visit_count in visit_counts.items():
+        tile_counts[block] = task_count(visits.sparkSession, visit_count, USERS_PER_BLOCK)
+    tiles = F.get(constant_array(tile_counts, "INT"), "movie_block")
+    first_tile = F.get(constant_array([0, *accumulate(tile_counts)], "INT"), "movie_block")
+    user_side = visits.withColumn("tile", first_tile + hash_bucket("user_id", tiles))
+    every_tile = F.explode(F.when(tiles > 0, F.sequence(first_tile, first_tile + tiles - 1)))
+    movie_side = movies.withColumn("tile", every_tile)
+
+    # Tiles are small in bytes but costly to compute, so each gets a task of its own.
+    by_user, by_movie = (
+        side.repartitionById(sum(tile_counts), "tile").groupBy("tile")
+        for side in (user_side, movie_side)
     )
+    return by_user.cogroup(by_movie).applyInArrow(best_in_tile, _RESULT)
 
 
-def _blocks_by_length(model: FactorModel) -> DataFrame:
-    """The movies with their ``length`` and ``movie_block``, the longest in block 0."""
-    movies = model.movies.withColumn("length", F.sqrt(model.dot("factors", "factors")))
+def _blocks_by_length(movies: DataFrame) -> DataFrame:
+    """Add ``movie_block``; those of the greatest ``length`` are in block 0."""
     order = GlobalOrder(movies.withColumn("falling", -F.col("length")), ["falling", "movie_id"])
     block = F.floor(F.col("position") / MOVIES_PER_BLOCK).cast("int").alias("movie_block")
     return materialize(order.numbered("position", first=0).select(*movies.columns, block))
 
 
-def _promising_visits(
-    model: FactorModel, served: DataFrame, last_listed: DataFrame, longest: list[float]
-) -> DataFrame:
+def _promising_visits(users: DataFrame, movies: DataFrame, last_listed: DataFrame) -> DataFrame:
     """Each user once per further block that might beat or tie the last movie on their list."""
+    blocks = movies.groupBy("movie_block").agg(F.max("length"))
+    longest = constant_array([length for _, length in sorted(blocks.collect())], "DOUBLE")
     reach = F.col("longest") * F.col("length") * (1 + ROUNDING_MARGIN)
     return (
-        served.join(last_listed.select("user_id", "score"), "user_id", "left")
-        .withColumn("length", F.sqrt(model.dot("factors", "factors")))
-        .select("*", F.posexplode(constant_array(longest, "DOUBLE")).alias("movie_block", "longest"))
+        users.join(last_listed.select("user_id", "score"), "user_id", "left")
+        .select("*", F.posexplode(longest).alias("movie_block", "longest"))
         .where((F.col("movie_block") > 0) & (F.col("score").isNull() | (reach >= F.col("score"))))
         .select("user_id", "factors", "movie_block")
     )
 
 
+def _in_first_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("movie_block", F.lit(0))
+
+
+def _from_many_blocks(
+    model: FactorModel, user_count: int, exclude: DataFrame | None, count: int
+) -> DataFrame:
+    length = F.sqrt(model.dot("factors", "factors"))
+    users = model.users.withColumn("length", length)
+    movies = _blocks_by_length(model.movies.withColumn("length", length))
+    if exclude is not None:
+        exclude = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
+    visits = _with_rated(_in_first_block(users), exclude)
+    first = materialize(_tile_winners(visits, movies, {0: user_count}, count))
+
+    visits = _promising_visits(users, movies, first.where(F.col("place") == count))
+    visit_counts = dict(visits.groupBy("movie_block").count().collect())
+    if not visit_counts:
+        return first
+    later = _tile_winners(_with_rated(visits, exclude), movies, visit_counts, count)
+    best_first = [F.desc("score"), "movie_id"]
+    return first_per_group(first.unionByName(later), ["user_id"], best_first, count)
+
+
 def recommend(
     model: FactorModel,
     count: int = LIST_LENGTH,
@@ -95,31 +126,13 @@ def recommend(
     ``users`` limits the result to its distinct ``user_id`` values that the model knows. ``exclude``
     holds pairs of ``user_id`` and ``movie_id`` that must not be recommended.
     """
-    spark = model.users.sparkSession
     served = model.users
     if users is not None:
         served = served.join(users.select("user_id").distinct(), "user_id")
-    user_count, movie_count = run_together(spark, served.count, model.movies.count)
-    user_blocks = task_count(spark, user_count, USERS_PER_BLOCK)
-
-    def in_first_block(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("movie_block", F.lit(0))
-
-    if movie_count <= MOVIES_PER_BLOCK:
-        excluded = None if exclude is None else in_first_block(exclude)
-        visits = _with_rated(in_first_block(served), excluded)
-        return _tile_winners(visits, in_first_block(model.movies), user_blocks, 1, count)
-
-    movies = _blocks_by_length(model)
-    excluded = None
+    user_count, movie_count = run_together(served.sparkSession, served.count, model.movies.count)
+    if movie_count > MOVIES_PER_BLOCK:
+        return _from_many_blocks(FactorModel(served, model.movies), user_count, exclude, count)
     if exclude is not None:
-        excluded = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
-    visits = _with_rated(in_first_block(served), excluded)
-    first = materialize(_tile_winners(visits, movies.where("movie_block = 0"), user_blocks, 1, count))
-
-    blocks = movies.groupBy("movie_block").agg(F.max("length"))
-    longest = [length for _, length in sorted(blocks.collect())]
-    visits = _promising_visits(model, served, first.where(F.col("place") == count), longest)
-    later = _tile_winners(_with_rated(visits, excluded), movies, user_blocks, len(longest), count)
-    best_first = [F.desc("score"), "movie_id"]
-    return first_per_group(first.unionByName(later), ["user_id"], best_first, count)
+        exclude = _in_first_block(exclude)
+    visits = _with_rated(_in_first_block(served), exclude)
+    return _tile_winners(visits, _in_first_block(model.movies), {0: user_count}, count)

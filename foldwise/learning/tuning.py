@@ -30,7 +30,6 @@ from foldwise.parallel import map_together
 from foldwise.sources.tables import literal_table
 from foldwise.workspace import materialize
 
-CONCURRENT_FITS = 2 * FOLDS
 # Concurrent fits keep the cores busy, so each of them does best with large tasks.
 ROWS_PER_TASK = (100_000, 2_000_000)
 
@@ -39,11 +38,15 @@ _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
 
 @dataclass(frozen=True)
 class Grid:
-    """Values to try for the arguments of ``learner``. Of equal settings the first listed wins."""
+    """Values to try for the arguments of ``learner``. Of equal settings the first listed wins.
+
+    Each of the ``concurrent_fits`` caches its own binned copy of the training rows.
+    """
 
     learner: Callable[..., Estimator]
     axes: Mapping[str, Sequence]
     nesting: type[NestedDepths] | type[NestedRounds]
+    concurrent_fits: int = 2 * FOLDS
 
     def settings(self) -> list[dict]:
         """All combinations, the last axis varying fastest."""
@@ -68,9 +71,7 @@ FOREST_GRID = Grid(random_forest, TREE_AXES, NestedDepths)
 BOOSTING_GRID = Grid(boosted_trees, BOOSTING_AXES, NestedRounds)
 
 
-def cross_validate(
-    training: TrainingSet, grid: Grid, folds: int = FOLDS, parallelism: int = CONCURRENT_FITS
-) -> DataFrame:
+def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> DataFrame:
     """One row per setting, with its ``mean_auc`` over random folds and ``is_best``.
 
     All settings share the folds. A fold with one class has no area and is left out of the mean.
@@ -97,7 +98,7 @@ def cross_validate(
         nested.record(fit, model, training.rows.where(fold_of_row == fold))
 
     deepest_first = sorted(range(len(fits)), key=lambda fit: -fits[fit][0].get("max_depth", 0))
-    map_together(spark, fit_and_record, deepest_first, parallelism)
+    map_together(spark, fit_and_record, deepest_first, grid.concurrent_fits)
 
     model_key = ["fit", "cut"]
     scores = nested.scores().withColumnRenamed("label", "true_class")
@@ -125,16 +126,10 @@ class Tuned:
     scores: DataFrame
 
 
-def tune(
-    rows: DataFrame,
-    features: Sequence[str],
-    target: str,
-    grid: Grid,
-    parallelism: int = CONCURRENT_FITS,
-) -> Tuned:
+def tune(rows: DataFrame, features: Sequence[str], target: str, grid: Grid) -> Tuned:
     """Cross-validate ``grid`` on usable ``rows`` and refit the best setting to all of them."""
     training = TrainingSet(rows, features, target, ROWS_PER_TASK)
-    scores = cross_validate(training, grid, parallelism=parallelism)
+    scores = cross_validate(training, grid)
     best = scores.where("is_best").first()
     setting = {name: best[name] for name in grid.axes}
     return Tuned(training.fit(grid.learner(**setting)), setting, best.mean_auc, scores)

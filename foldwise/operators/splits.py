@@ -4,7 +4,7 @@ Each split is a function of the rows' keys. The sides can be read separately, in
 any failure, and still never overlap.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.errors import LeakError
-from foldwise.functions.columns import once_per_match, quoted
+from foldwise.functions.columns import quoted
 from foldwise.functions.draws import PORTABLE_DRAW_RANGE, portable_draw, uniform_draw
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, largest_group_limit
-from foldwise.workspace import materialize
 
 FOLDS = 5
 TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
@@ -52,6 +51,8 @@ def block_folds(rows: DataFrame, key: str, folds: int = FOLDS) -> DataFrame:
 
     Only the keys at which the blocks start are looked up; the rows themselves are not shuffled.
     """
+    if folds < 1:
+        raise ValueError("at least one fold is needed")
     order = GlobalOrder(rows.select(key), [key])
     starts = [(fold * order.row_count + folds - 1) // folds + 1 for fold in range(1, folds)]
     found = order.at_positions("position", [(start, start) for start in starts])
@@ -98,27 +99,23 @@ def newest_user_rows(rows: DataFrame, user: str, time: str, key: str, count: int
     return first_per_group(dated, [user], [F.desc(time), F.desc(key)], count, "recency")
 
 
-def holdout_test_rows(numbered: DataFrame, key: str, holdouts: Sequence[Holdout]) -> DataFrame:
-    """The test rows of all ``holdouts``, from rows that have their ``user_row``.
+def holdout_test_rows(numbered: DataFrame, key: str, holdout: Holdout) -> DataFrame:
+    """The test rows, from rows that have their ``user_row``, with their position as ``test_no``.
 
-    Adds ``setting``, the holdout's name, and ``test_no``, the row's position in that test set.
+    Under a limit, only the key ranges that the test set reaches into are sorted.
     """
-    setting, test_no = F.col("setting"), F.col("test_no")
-    covered = {holdout.name: holdout.covers(F.col("user_row")) for holdout in holdouts}
-    qualifying = materialize(once_per_match(numbered, "setting", covered))
-    tests = GlobalOrder(qualifying, [key], ["setting"]).numbered("test_no")
-    for holdout in holdouts:
-        if holdout.max_test > 0:
-            tests = tests.where((setting != holdout.name) | (test_no <= holdout.max_test))
-    return tests
+    order = GlobalOrder(numbered.where(holdout.covers(F.col("user_row"))), [key])
+    if holdout.max_test > 0:
+        return order.at_positions("test_no", [(1, holdout.max_test)])
+    return order.numbered("test_no")
 
 
 def is_held_out(numbered: DataFrame, key: str, holdout: Holdout) -> Column:
     """The condition, never null, that puts a row of ``numbered`` into the test set."""
     held_out = holdout.covers(F.col("user_row"))
     if holdout.max_test > 0:
-        tests = holdout_test_rows(numbered.select(key, "user_row"), key, [holdout])
-        held_out &= F.col(key) <= tests.agg(F.max(key)).first()[0]
+        last_key = holdout_test_rows(numbered, key, holdout).agg(F.max(key)).first()[0]
+        held_out &= F.col(key) <= last_key
     return F.coalesce(held_out, F.lit(False))
 
 

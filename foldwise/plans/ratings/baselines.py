@@ -38,20 +38,20 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return Lookup(of_kind.toDF(f"{kind}_id", f"is_new_{kind}"), f"{kind}_id")
 
     users, movies = map_together(spark, new_ids, KINDS)
-    new_user, new_movie = F.col("is_new_user").isNotNull(), F.col("is_new_movie").isNotNull()
-    counts = (
-        movies.join(users.join(ratings, "left"), "left")
+    flagged = movies.join(users.join(ratings, "left"), "left").fillna(False)
+    every_fold = literal_table(spark, zip(FOLD_NUMBERS), "fold INT")
+    new_user, new_movie = F.col("is_new_user"), F.col("is_new_movie")
+    return (
+        flagged.unionByName(every_fold, allowMissingColumns=True)
         .groupBy("fold")
         .agg(
-            F.count("*").alias("test_rows"),
+            F.count("seq_no").alias("test_rows"),
             F.count_if(~new_user & ~new_movie).alias("known"),
             F.count_if(new_user & ~new_movie).alias("new_user"),
             F.count_if(~new_user & new_movie).alias("new_movie"),
             F.count_if(new_user & new_movie).alias("new_both"),
         )
     )
-    folds = literal_table(spark, zip(FOLD_NUMBERS), "fold INT")
-    return folds.join(counts, "fold", "left").fillna(0)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

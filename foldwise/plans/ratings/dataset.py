@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import once_per_match
 from foldwise.functions.numbers import total
 from foldwise.learning.factors import KINDS, by_entity
 from foldwise.operators.dictionaries import ascending_index, frequency_index
@@ -193,6 +192,9 @@ def position_slices(
         "block": (block_end - block + 1, block_end),
         "tail": (order.row_count - tail + 1, order.row_count),
     }
-    slices = {name: F.col("row_pos").between(*span) for name, span in spans.items()}
-    sliced = once_per_match(order.at_positions("row_pos", [*spans.values()]), "slice_name", slices)
-    return sliced.select("slice_name", "seq_no", "row_pos", "user_id", "movie_id")
+    names = F.array([F.when(F.col("row_pos").between(*span), name) for name, span in spans.items()])
+    return (
+        order.at_positions("row_pos", list(spans.values()))
+        .select(F.explode(names).alias("slice_name"), "seq_no", "row_pos", "user_id", "movie_id")
+        .dropna(subset="slice_name")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.numbers import is_finite, ratio_or_zero
 from foldwise.learning.recommendations import LIST_LENGTH
 from foldwise.operators.errors import error_sums, prediction_error, rmse, rmse_of_sums
+from foldwise.operators.joins import Lookup
 from foldwise.operators.ranking import first_per_group, ranked_lists
 from foldwise.operators.sketches import estimate_quantiles
 from foldwise.sources.tables import read_table
@@ -111,10 +112,9 @@ def top_five(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five as one nested list per recommender, for just the users who asked."""
     asking = read_table(spark, data_dir, "viewer_requests").select("user_id").distinct()
+    wanted = Lookup(asking, "user_id").join(_forecasts(spark, data_dir), "left_semi")
     entry = F.struct("movie_id", F.col("forecast").alias("rating"))
-    lists = ranked_lists(top_five(spark, data_dir), _LIST, entry, "recommendations")
-    # Spark could push a semi join down to the raw forecasts, where one user may have most rows.
-    return lists.join(asking, "user_id").select(*lists.columns)
+    return ranked_lists(_best(_candidates(wanted)), _LIST, entry, "recommendations")
 
 
 def hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

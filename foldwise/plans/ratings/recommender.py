@@ -111,12 +111,13 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def five_fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each of the five base sets, test on its fold, and average the errors."""
     ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
-    matrix = RatingMatrix(ratings)
+    matrix = RatingMatrix(ratings, keep=["fold"])
+    fold_sizes = dict(ratings.groupBy("fold").count().collect())
 
     def validate(fold: int) -> tuple:
         held_out = ratings.where(F.col("fold") == fold)
         scored_rows, error = measure_error(matrix.fit(where=F.col("fold") != fold), held_out)
-        return fold, scored_rows, held_out.count() - scored_rows, error
+        return fold, scored_rows, fold_sizes.get(fold, 0) - scored_rows, error
 
     return literal_table(
         spark,

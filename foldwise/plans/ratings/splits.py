@@ -1,6 +1,7 @@
 """Cutting the rating log into test sets and the base sets that go with them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from foldwise.operators.splits import (
     number_user_rows,
     random_side,
 )
+from foldwise.parallel import map_together
 from foldwise.sources.ratings import FILE_ORDER, replace_rating_sets
 from foldwise.sources.tables import read_table
 from foldwise.workspace import checkpoint, materialize, scratch_folder
@@ -92,9 +94,14 @@ def capped_holdouts(
 ) -> DataFrame:
     """List the test sets of holdouts whose overall size may be limited."""
     ratings = read_table(spark, data_dir, "ratings").select("seq_no", "user_id")
-    first = first_user_rows(ratings, "user_id", "seq_no", max(each.stop for each in holdouts))
-    tests = holdout_test_rows(first, "seq_no", holdouts)
-    return tests.select("setting", "seq_no", "user_id", "user_row", "test_no")
+    deepest = max(holdout.stop for holdout in holdouts)
+    first = materialize(first_user_rows(ratings, "user_id", "seq_no", deepest))
+
+    def test_rows(holdout: Holdout) -> DataFrame:
+        setting = F.lit(holdout.name).alias("setting")
+        return holdout_test_rows(first, "seq_no", holdout).select(setting, "*")
+
+    return reduce(DataFrame.unionByName, map_together(spark, test_rows, holdouts))
 
 
 def capped_holdout_base(spark: SparkSession, data_dir: str, holdout: Holdout) -> DataFrame:

@@ -49,7 +49,7 @@ def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the precision-recall curve, which tells more where positives are rare."""
+    """The exact area under the precision-recall curve, the measure for rare positives."""
     return roc.precision_recall_area(_score_counts(spark, data_dir), CLASSIFIER)
 
 

@@ -9,7 +9,6 @@ from foldwise import paths
 from foldwise.errors import BadLineError
 from foldwise.functions.columns import computed_once
 from foldwise.parallel import map_together
-from foldwise.schema import TABLES
 from foldwise.sources.lines import read_lines
 from foldwise.workspace import publishing, replace_table
 

@@ -80,7 +80,7 @@ def _rating_lines(draw):
         "\t\t\t",
         "7,3,4,100",
         "user\tmovie\tstars\ttime",
-        "﻿7\t3\t4\t100",
+        "\N{BYTE ORDER MARK}7\t3\t4\t100",
         "7\t 3\t4\t100",
         "7\t3\t4\t100 ",
         "7\t3\t4\t100\r",
@@ -134,14 +134,17 @@ def _survey_rows(draw):
 
 
 def _survey_messages(draw):
-    payloads = [message(draw.choice([4, 4, draw.randint(0, 2000)]), respondent(draw)) for _ in USERS]
+    payloads = [
+        message(draw.choice([4, 4, draw.randint(0, 2000)]), respondent(draw)) for _ in USERS
+    ]
     values = (None, "27.5", " 27", "NaN", "", "1e999", "1e2", True, [1], {"bmi": 1}, 10**30, "1\n")
     payloads += [message(5, bmi=value) for value in values]
     payloads += [message(value) for value in (12.0, "12.0", "1.2e1", 12.5, -3, 2**53 - 1, 2**53)]
     whole = message(6)
     payloads += [None, b"", b" ", b"null", b"12", b"{}", b"[" + whole + b"]", b"\xff\xfe"]
-    payloads += [whole[:-1], whole[:40], whole + b"x", whole + whole, whole + b"}", b" %b\n" % whole]
-    payloads += [whole.replace(b'"', b"'"), whole.replace(b"bmi", b"BMI"), whole.replace(b",", b",\n")]
+    payloads += [whole[:-1], whole[:40], whole + b"x", whole + whole, whole + b"}"]
+    payloads += [b" %b\n" % whole, whole.replace(b'"', b"'")]
+    payloads += [whole.replace(b"bmi", b"BMI"), whole.replace(b",", b",\n")]
     payloads += [message(8, note="a } b", device={"id": 1}), whole[:-1] + b', "note": "\xff"}']
     start = datetime(2021, 3, 28, 2, 30)
     return [
@@ -176,6 +179,10 @@ def awkward_tables():
         (draw.choice(USERS), draw.choice(MOVIES), model, draw.choice(forecasts), draw.choice(stars))
         for model in ["main"] * 400 + ["Main"] * 60
     ]
+    rare_models = [(1, 1, "blind", NAN, 3), (1, 1, "harsh", 1.0, 1)]
+    described = [(HOT_USER, 30, "X", "cook", "007"), (22, 0, "F", "\t", "1")]
+    described.append((99, 1, "M", "a", "1"))
+    genres = {"First": 0, "Second": 1, "second": 1, "Third": 2, "Off": -1, "Far": 9}
     known_users = sorted(set(USERS) - {None, HOT_USER, 21, 22})
     return {
         "ratings": [
@@ -183,7 +190,7 @@ def awkward_tables():
             for place in range(1103)
         ],
         "rating_lines": _rating_lines(draw),
-        "viewers": [(HOT_USER, 30, "X", "cook", "007"), (22, 0, "F", "\t", "1"), (99, 1, "M", "a", "1")]
+        "viewers": described
         + [
             (user, draw.choice([None, -3, 9, 10, 999]), *map(draw.choice, (texts, texts, texts)))
             for user in known_users
@@ -192,9 +199,9 @@ def awkward_tables():
             (movie, "Untitled", draw.choice([None, [], [1], [0, 1, 1], [1, None, 2, 1]]))
             for movie in sorted(set(MOVIES) - {None, 100})
         ],
-        "genres": [("First", 0), ("Second", 1), ("second", 1), ("Third", 2), ("Off", -1), ("Far", 9)],
+        "genres": list(genres.items()),
         "viewer_requests": [(place, user, None) for place, user in enumerate(USERS[:22] + [555])],
-        "rating_forecasts": [*logged, *logged[:20], (1, 1, "blind", NAN, 3), (1, 1, "harsh", 1.0, 1)],
+        "rating_forecasts": [*logged, *logged[:20], *rare_models],
         "survey_rows": _survey_rows(draw),
         "survey_lines": _survey_lines(draw),
         "survey_messages": _survey_messages(draw),

@@ -24,6 +24,10 @@ def few_trees(monkeypatch):
     monkeypatch.setattr(models, "boosted_trees", quick_boosting)
 
 
+def held_out_auc(scored):
+    return pairwise_auc(rows_of(scored.where("side = 'test'"), "smoker", "probability"))
+
+
 def assert_sound_report(negative, positive, least_accuracy):
     counts = (positive.tp, positive.fp, positive.fn, positive.tn)
     assert counts == (negative.tn, negative.fn, negative.fp, negative.tp)
@@ -44,7 +48,7 @@ def test_tree_probabilities_are_the_training_shares_of_its_leaves(spark, medium_
 def test_small_forest_beats_chance_on_held_out_rows(spark, medium_dir):
     rows = models.forest_predictions(spark, medium_dir)
     assert rows.select("probability").distinct().count() <= 16
-    assert 0.65 <= pairwise_auc(rows_of(rows.where("side = 'test'"), "smoker", "probability")) <= 0.9
+    assert 0.65 <= held_out_auc(rows) <= 0.9
 
 
 def test_standard_boosted_job_is_accurate_and_saves_its_model(spark, medium_dir, tmp_path):
@@ -83,7 +87,8 @@ def test_output_refers_to_the_target_whichever_class_is_frequent(spark, learner,
 def test_held_out_rows_and_row_order_have_no_effect_on_the_model(experiment):
     flipped = F.when(F.col("side") == "test", 1 - F.col("smoker")).otherwise(F.col("smoker"))
     other = Experiment.of(experiment.rows.withColumn("smoker", flipped).drop("side").repartition(5))
-    first, second = (each.fit(random_forest(4)).score(experiment.rows) for each in (experiment, other))
+    first = experiment.fit(random_forest(4)).score(experiment.rows)
+    second = other.fit(random_forest(4)).score(experiment.rows)
     assert rows_of(first, "id", "probability") == rows_of(second, "id", "probability")
 
 
@@ -93,7 +98,7 @@ def test_a_reloaded_model_scores_like_the_original(spark, awkward_dir, tmp_path,
         models.reloaded_predictions(spark, awkward_dir, str(tmp_path))
     rows = models.reloaded_predictions(spark, awkward_dir, str(tmp_path), overwrite=True)
     assert rows_of(rows, "id", "probability") == rows_of(rows, "id", "probability_before_save")
-    assert pairwise_auc(rows_of(rows.where("side = 'test'"), "smoker", "probability")) > 0.9
+    assert held_out_auc(rows) > 0.9
 
 
 def test_losses_equal_those_of_models_with_fewer_trees(spark, awkward_dir, experiment, few_trees):
@@ -121,7 +126,8 @@ def test_comparison_marks_the_highest_area(spark, awkward_dir, experiment, few_t
     tested = rows_of(experiment.test_scores(experiment.fit(decision_tree())), "true_class", "score")
     assert rows["tree"].auc == pytest.approx(pairwise_auc(tested))
     assert {row.test_rows for row in rows.values()} == {len(tested)}
-    assert [row.auc for row in rows.values() if row.is_best] == [max(row.auc for row in rows.values())]
+    highest = max(row.auc for row in rows.values())
+    assert [row.auc for row in rows.values() if row.is_best] == [highest]
 
 
 def test_there_must_be_a_target_and_usable_rows(spark, empty_dir):

@@ -31,7 +31,8 @@ def test_rating_commands(spark, run, tmp_path, capsys):
     assert run("load @sorted @loaded") == 0
     assert run("folds @loaded @sets --folds 2") == 0
 
-    assert run(f"train-recommender @sets/few.base @fit --users {2**33} --iterations 3 --rank 2") == 0
+    quickly = "--iterations 3 --rank 2"
+    assert run(f"train-recommender @sets/few.base @fit --users {2**33} {quickly}") == 0
     assert "ratings_read" in capsys.readouterr().out
     assert run("--save @lists recommend @fit/model --count 2 --exclude @log") == 0
     assert spark.read.parquet(str(tmp_path / "lists")).count() == 20

@@ -70,7 +70,8 @@ def test_roc_area_equals_its_definition_and_the_evaluator(cases, large_data_path
 
 def test_rmse_equals_the_evaluator(cases):
     expected = RegressionEvaluator(predictionCol="score", labelCol="true_class").evaluate(cases)
-    assert cases.agg(rmse(prediction_error("score", "true_class"))).first()[0] == pytest.approx(expected)
+    error = prediction_error("score", "true_class")
+    assert cases.agg(rmse(error)).first()[0] == pytest.approx(expected)
 
 
 @every_table_set

@@ -38,7 +38,8 @@ def test_a_dominant_group_is_spread_over_all_tasks(spark, monkeypatch):
     assert len(sizes) == 12
     assert max(sizes) < 15_000
     assert "SinglePartition" not in plan_of(numbered)
-    assert numbered.agg(F.max("place"), F.count_distinct("user", "place")).first() == (90_000, 120_000)
+    last, distinct = numbered.agg(F.max("place"), F.count_distinct("user", "place")).first()
+    assert (last, distinct) == (90_000, 120_000)
 
 
 def test_numbers_are_the_same_when_tasks_run_again(spark, large_data_paths):

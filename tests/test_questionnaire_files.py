@@ -20,7 +20,8 @@ from tests.tables import awkward_tables
 
 
 def test_column_names_come_from_the_header(spark, tmp_path):
-    lines = ['\N{BYTE ORDER MARK}BMI,"a, b",c.d', "1,2.,.3", "", '" 4 ","5,5"', "1.2.3,,7,8", "9" * 400]
+    header = '\N{BYTE ORDER MARK}BMI,"a, b",c.d'
+    lines = [header, "1,2.,.3", "", '" 4 ","5,5"', "1.2.3,,7,8", "9" * 400]
     write_files(tmp_path, {"wave.csv": lines})
     numbers = CsvRecords.read(spark, str(tmp_path / "wave.csv")).as_numbers().drop("file_name")
     assert numbers.columns == ["line_id", "BMI", "a, b", "c.d"]
@@ -47,7 +48,7 @@ def test_files_whose_headers_differ_are_refused(spark, tmp_path):
 
 def test_raw_files_give_the_same_sets_as_their_archive(spark, awkward_dir, tmp_path):
     by_file = groupby(awkward_tables()["survey_lines"], lambda line: line[1])
-    files = {f"{place}.csv": [line[2] for line in lines] for place, (_, lines) in enumerate(by_file)}
+    files = {f"{place}.csv": [row[2] for row in rows] for place, (_, rows) in enumerate(by_file)}
     raw, offline, online = (str(tmp_path / name) for name in ("raw", "offline", "online"))
     write_files(tmp_path / "raw", files)
     prepare_sets(spark, raw, offline, online)
@@ -78,7 +79,8 @@ def test_an_existing_csv_folder_is_left_untouched(spark, awkward_dir, tmp_path):
 
 def test_feature_vectors_come_with_their_list_and_quarantine(spark, awkward_dir, tmp_path):
     vectors = feature_vectors(spark, awkward_dir, str(tmp_path))
-    listed, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("feature_list", "quarantine"))
+    listed = spark.read.parquet(str(tmp_path / "feature_list"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(listed) == list(enumerate(FEATURES))
     assert rejected.count() == 12
     assert vectors.count() + 12 == len(awkward_tables()["survey_rows"])

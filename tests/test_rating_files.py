@@ -55,7 +55,8 @@ def test_a_bad_line_stops_the_job_or_goes_to_the_quarantine(spark, tmp_path):
     with pytest.raises(BadLineError, match="line 2 .*ratings.tsv: bad_number"):
         read_ratings(spark, folder)
     quarantine = str(tmp_path / "quarantine")
-    assert rows_of(read_ratings(spark, folder, quarantine)) == [(1, 1, 2, 3, 4), (3, 2**40, 2, 9, -4)]
+    ratings = read_ratings(spark, folder, quarantine)
+    assert rows_of(ratings) == [(1, 1, 2, 3, 4), (3, 2**40, 2, 9, -4)]
     rejected = rows_of(spark.read.parquet(quarantine), "line_id", "line_text", "reason")
     assert rejected == [(2, lines[1], "bad_number"), (4, "", "short")]
 
@@ -76,13 +77,15 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, awkward_dir, tmp
 
 
 def test_a_delivery_wins_ties_even_after_the_largest_sequence_number(spark, tmp_path):
-    history = spark.createDataFrame([(2**63 - 1, 1, 1, 2, 50), (0, 1, 2, 2, 51)], ["seq_no", *FIELDS])
+    stored = [(2**63 - 1, 1, 1, 2, 50), (0, 1, 2, 2, 51)]
+    history = spark.createDataFrame(stored, ["seq_no", *FIELDS])
     lines = read_lines(spark, write_files(tmp_path / "in", {"a": ["1\t1\t5\t50", "1\t2\t5\t50"]}))
     merged = ingest.merge_ratings(history, lines, str(tmp_path))
-    assert rows_of(merged, "movie_id", "rating", "origin") == [(1, 5, "delivery"), (2, 2, "history")]
+    winners = rows_of(merged, "movie_id", "rating", "origin")
+    assert winners == [(1, 5, "delivery"), (2, 2, "history")]
 
 
-def test_fold_files_are_sorted_complete_and_replaced(spark, awkward_dir, tmp_path, large_data_paths):
+def test_fold_files_are_sorted_whole_and_replaced(spark, awkward_dir, tmp_path, large_data_paths):
     write_files(tmp_path / "fold1.test", {"part-stale": ["from an earlier run"]})
     splits.five_fold_files(spark, awkward_dir, str(tmp_path))
     for fold in range(5):

@@ -17,7 +17,8 @@ from foldwise.sources.tables import literal_table
 from tests.support import rows_of, sql_rows, write_files
 from tests.tables import planted_ratings, write_tables
 
-USABLE = [*planted_ratings(), (-1, -5, 2**40, 3, None), (-2, 2**33, 17, 3, 0), (-3, 2**33, 17, 3, 0)]
+RARE = [(-1, -5, 2**40, 3, None), (-2, 2**33, 17, 3, 0), (-3, 2**33, 17, 3, 0)]
+USABLE = planted_ratings() + RARE
 UNUSABLE = [(-4, None, 1, 3, 0), (-5, 1, None, 3, 0), (-6, 1, 1, None, 0)]
 SPREAD = pstdev(row[3] for row in USABLE)
 ASKING = [2**33 + 1, 2**33 + 1, -5, 1, None]
@@ -55,10 +56,11 @@ def test_recommendations_equal_scoring_every_pair(spark, request, many_blocks):
     users |= {0: [0.0] * 3, 1: [1.0] * 3, 2: [1.0] * 3}
     rated = {(user, movie) for user in users for movie in movies if draw.random() < 0.3}
     rated |= {(1, movie) for movie in movies} | {(2, movie) for movie in list(movies)[3:]}
-    exclude = literal_table(spark, [*rated, *rated, (0, 555), (555, 1)], "user_id LONG, movie_id LONG")
+    pairs = [*rated, *rated, (0, 555), (555, 1)]
+    exclude = literal_table(spark, pairs, "user_id BIGINT, movie_id BIGINT")
     model = model_of(spark, users, movies)
-    assert rows_of(recommend(model)) == list(best_of_all_pairs(users, movies))
-    assert rows_of(recommend(model, exclude=exclude)) == list(best_of_all_pairs(users, movies, rated))
+    assert rows_of(recommend(model)) == [*best_of_all_pairs(users, movies)]
+    assert rows_of(recommend(model, exclude=exclude)) == [*best_of_all_pairs(users, movies, rated)]
 
 
 def test_users_skip_the_blocks_that_cannot_reach_their_list(spark, large_data_paths, monkeypatch):
@@ -115,7 +117,8 @@ def test_holdout_predicts_the_first_ten_ratings_that_it_can(spark, planted_dir):
         (tests if seen[row[1]] <= 10 else base).append(row[:4])
     users, movies = {row[1] for row in base}, {row[2] for row in base}
     rows = rows_of(recommender.holdout_predictions(spark, planted_dir))
-    assert [row[:4] for row in rows] == [row for row in tests if row[1] in users and row[2] in movies]
+    known = [row for row in tests if row[1] in users and row[2] in movies]
+    assert [row[:4] for row in rows] == known
     assert fmean((row[4] - row[3]) ** 2 for row in rows) ** 0.5 < 0.6 * SPREAD
 
 
@@ -132,12 +135,13 @@ def test_error_by_activity_covers_the_newest_ratings(spark, planted_dir):
 def test_cross_validation_scores_all_pairs_that_the_base_knows(spark, planted_dir):
     rows = recommender.five_fold_rmse(spark, planted_dir).orderBy("fold").collect()
     counts = sorted(sql_rows(planted_dir, COLD_START_COUNTS))
-    assert [row[:3] for row in rows] == [(fold, known, size - known) for fold, size, known, *_ in counts]
+    expected = [(fold, known, size - known) for fold, size, known, *_ in counts]
+    assert [row[:3] for row in rows] == expected
     assert all(row.rmse < 0.6 * SPREAD for row in rows)
     assert rows[0].mean_rmse == pytest.approx(fmean(row.rmse for row in rows))
 
 
-def test_tuning_marks_the_lowest_error_and_keeps_earlier_runs(spark, planted_dir, empty_dir, tmp_path):
+def test_tuning_marks_the_best_and_keeps_earlier_runs(spark, planted_dir, empty_dir, tmp_path):
     run_log = str(tmp_path / "runs")
     assert recommender.tune_runs(spark, empty_dir, run_log).where("is_best").isEmpty()
     rows = recommender.tune_runs(spark, planted_dir, run_log).orderBy("rmse").collect()

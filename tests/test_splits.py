@@ -63,13 +63,12 @@ def test_validation_folds_are_even_and_leave_out_the_test_rows(spark, medium_dir
 
 
 def test_stratified_sample_can_be_recomputed_without_spark(spark):
+    def draw(key):
+        return int(hashlib.md5(f"9:{key}".encode()).hexdigest()[:8], 16) / 2**32
+
     fractions = {"a": 0.3, "b": 1.0}
     rows = [(key, ["a", "b", "unlisted", None][key % 4]) for key in range(-50, 350)]
-    expected = [
-        (key, stratum)
-        for key, stratum in rows
-        if int(hashlib.md5(f"9:{key}".encode()).hexdigest()[:8], 16) < fractions.get(stratum, 0) * 2**32
-    ]
+    expected = [(key, stratum) for key, stratum in rows if draw(key) < fractions.get(stratum, 0)]
     is_drawn = splits.in_stratified_sample("key", "stratum", fractions, seed=9)
     table = spark.createDataFrame(rows, "key BIGINT, stratum STRING")
     assert rows_of(table.where(is_drawn)) == expected

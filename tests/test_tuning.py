@@ -21,7 +21,8 @@ DEPTHS = {"max_bins": (8,), "max_depth": (1, 3, 5, 12), "impurity": ("gini",)}
 
 
 def test_standard_grids_have_all_their_settings():
-    assert [len(grid.settings()) for grid in (TREE_GRID, FOREST_GRID, BOOSTING_GRID)] == [40, 40, 18]
+    grids = (TREE_GRID, FOREST_GRID, BOOSTING_GRID)
+    assert [len(grid.settings()) for grid in grids] == [40, 40, 18]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +41,7 @@ def test_nested_scores_equal_those_of_separate_fits(spark, experiment, grid):
     def area(setting, fold):
         model = training.fit_trees(grid.learner(**setting), fold_of_row != fold)
         scored = model.transform(training.rows.where(fold_of_row == fold))
-        return pairwise_auc(scored.select("label", vector_to_array(scored.probability)[1]).collect())
+        return pairwise_auc(rows_of(scored, "label", vector_to_array(scored.probability)[1]))
 
     def mean_area(row):
         return fmean(area({name: row[name] for name in grid.axes}, fold) for fold in (1, 2))
