@@ -9,7 +9,7 @@ from foldwise.cli.commands import argument, command
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, Grid
 from foldwise.plans.health.chain import run_chain
 from foldwise.plans.health.preparation import prepare_sets
-from foldwise.plans.health.training import train_save_and_report, tune_and_report
+from foldwise.plans.health.training import score_set, train_save_and_report, tune_and_report
 from foldwise.schema import TARGET
 from foldwise.streaming import replay as replaying
 from foldwise.streaming.consumer import START_POSITIONS, Batch, Consumer
@@ -23,6 +23,7 @@ _RAW = argument("raw", "a CSV file with a header, a folder of them, or an archiv
 _OFFLINE = argument("offline", "the CSV folder of the offline set")
 _ONLINE = argument("online", "the CSV folder of the online set")
 _OUTPUT = argument("output", "the folder to write to")
+_MODEL = argument("model", "the folder of a saved classifier")
 _TARGET = argument("--target", "the yes-or-no column to predict", default=TARGET)
 _STRICT = argument("--strict", "stop at bad input instead of setting it aside", action="store_true")
 _SOURCE = argument("source", f"where the messages are: {_ADDRESS}")
@@ -84,6 +85,12 @@ def tune(spark: SparkSession, given: Namespace) -> DataFrame:
     )
 
 
+@command(_MODEL, _ONLINE, argument("--quarantine", "where incomplete rows go, instead of stopping"))
+def predict(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Score a prepared set in batch with a saved classifier."""
+    return score_set(spark, given.model, given.online, given.quarantine)
+
+
 @command(_ONLINE, argument("sink", f"where the messages go: {_ADDRESS}"), _TARGET)
 def replay(spark: SparkSession, given: Namespace) -> None:
     """Send every row of a set, without its target, as one JSON message."""
@@ -91,7 +98,7 @@ def replay(spark: SparkSession, given: Namespace) -> None:
 
 
 @command(
-    argument("model", "the folder of a saved classifier"),
+    _MODEL,
     _SOURCE,
     argument("sink", f"where the predictions go: {_ADDRESS}"),
     argument("quarantine", f"where invalid messages go: {_ADDRESS}"),
@@ -125,4 +132,4 @@ def chain(spark: SparkSession, given: Namespace) -> DataFrame:
     return run_chain(spark, given.raw, given.output, given.target)
 
 
-COMMANDS = (prepare, train, tune, replay, score, watch, chain)
+COMMANDS = (prepare, train, tune, predict, replay, score, watch, chain)

@@ -3,17 +3,19 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.cli.commands import argument, command
 from foldwise.learning import recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, usable_ratings
+from foldwise.operators.ranking import ranked_lists
 from foldwise.operators.splits import FOLDS, Holdout
-from foldwise.plans.ratings.dataset import export_sorted
 from foldwise.plans.ratings.ingest import load_whole_files, merge_ratings
 from foldwise.plans.ratings.recommender import train_and_recommend, user_table
 from foldwise.plans.ratings.splits import write_folds, write_holdouts
 from foldwise.sources.lines import read_lines
-from foldwise.sources.ratings import read_ratings
+from foldwise.sources.ratings import FILE_ORDER, read_ratings, write_rating_files
+from foldwise.sources.run_log import read_runs
 from foldwise.streaming.consumer import Consumer
 from foldwise.streaming.endpoints import Folder, TextFolder
 from foldwise.streaming.monitoring import predict_delivered_ratings
@@ -23,6 +25,7 @@ _DELIVERY = argument("delivery", "a rating file, a folder of them, or an archive
 _OUTPUT = argument("output", "the folder to write to")
 _MODEL = argument("model", "the folder of a saved factor model")
 _QUARANTINE = argument("--quarantine", "where bad lines go; without it they stop the job")
+_RUN_LOG = argument("--run-log", "the table of runs; by default it lies in the shared folder")
 
 
 @command(_DELIVERY, argument("table", "the new table for the ratings of accepted files"))
@@ -42,7 +45,8 @@ def merge(spark: SparkSession, given: Namespace) -> DataFrame:
 @command(_RATINGS, _OUTPUT, _QUARANTINE)
 def export(spark: SparkSession, given: Namespace) -> None:
     """Write ratings as text files sorted by user and movie."""
-    export_sorted(read_ratings(spark, given.ratings, given.quarantine), given.output)
+    ratings = read_ratings(spark, given.ratings, given.quarantine)
+    write_rating_files(ratings.orderBy(*FILE_ORDER), given.output)
 
 
 @command(_RATINGS, _OUTPUT, _QUARANTINE, argument("--folds", "how many", type=int, default=FOLDS))
@@ -77,7 +81,7 @@ def holdout(spark: SparkSession, given: Namespace) -> DataFrame:
     argument("--regularization", "per rating", type=float, default=FactorSettings.regularization),
     argument("--rank", "the length of a factor", type=int, default=FactorSettings.rank),
     argument("--strict", "stop at a bad line instead of setting it aside", action="store_true"),
-    argument("--run-log", "the table of runs; by default it lies in the shared folder"),
+    _RUN_LOG,
 )
 def train_recommender(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train and save a factor model, measure its error, and recommend five movies."""
@@ -87,11 +91,18 @@ def train_recommender(spark: SparkSession, given: Namespace) -> DataFrame:
     )
 
 
+@command(_RUN_LOG)
+def runs(spark: SparkSession, given: Namespace) -> DataFrame:
+    """List the recorded training runs with their parameters, the lowest error first."""
+    return read_runs(spark, given.run_log)
+
+
 @command(
     _MODEL,
     argument("--users", "the users to recommend to; by default all", type=int, nargs="+"),
     argument("--count", "movies per user", type=int, default=recommendations.LIST_LENGTH),
     argument("--exclude", "ratings whose pairs must not be recommended", metavar="RATINGS"),
+    argument("--nested", "give one list per user, not one row per movie", action="store_true"),
     _QUARANTINE,
 )
 def recommend(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -101,7 +112,10 @@ def recommend(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.exclude:
         rated = usable_ratings(read_ratings(spark, given.exclude, given.quarantine))
     model = FactorModel.load(spark, given.model)
-    return recommendations.recommend(model, given.count, users, rated)
+    best = recommendations.recommend(model, given.count, users, rated)
+    if given.nested:
+        return ranked_lists(best, ["user_id"], F.struct("movie_id", "score"), "recommendations")
+    return best
 
 
 @command(
@@ -119,4 +133,14 @@ def predict_ratings(spark: SparkSession, given: Namespace) -> None:
     predict_delivered_ratings(consumer, given.model, Folder(given.sink), Folder(given.quarantine))
 
 
-COMMANDS = (load, merge, export, folds, holdout, train_recommender, recommend, predict_ratings)
+COMMANDS = (
+    load,
+    merge,
+    export,
+    folds,
+    holdout,
+    train_recommender,
+    runs,
+    recommend,
+    predict_ratings,
+)

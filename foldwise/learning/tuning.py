@@ -31,7 +31,7 @@ from foldwise.sources.tables import literal_table
 from foldwise.workspace import materialize
 
 # Concurrent fits keep the cores busy, so each of them does best with large tasks.
-ROWS_PER_TASK = (100_000, 2_000_000)
+ROWS_PER_TASK = (250_000, 2_000_000)
 
 _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
 

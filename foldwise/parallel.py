@@ -34,9 +34,15 @@ def run_together(
     spark: SparkSession, *jobs: Callable[[], Result], limit: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Call up to ``limit`` jobs at a time, in the caller's job group; results keep their order."""
+
+    def in_session(job: Callable[[], Result]) -> Result:
+        # A new thread has no active session, in which Spark looks up settings and data sources.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return job()
+
     pool = ThreadPoolExecutor(limit)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

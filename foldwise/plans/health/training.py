@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
+from foldwise.errors import BadHeaderError
 from foldwise.functions.columns import quoted
 from foldwise.learning.classifiers import Classifier, TrainingSet, boosted_trees
-from foldwise.learning.examples import CLASSES, feature_columns, is_usable, keep_usable
+from foldwise.learning.examples import CLASSES, feature_columns, is_complete, is_usable, keep_usable
 from foldwise.learning.tuning import Grid, Tuned, tune
 from foldwise.operators.confusion import class_quality, confusion_counts
 from foldwise.operators.splits import random_side
@@ -145,3 +146,18 @@ def train_save_and_report(
     classifier = experiment.fit(learner or boosted_trees())
     classifier.save(spark, model_dir)
     return experiment.report(classifier).withColumnRenamed("class_value", target)
+
+
+def score_set(
+    spark: SparkSession, model_dir: str, input_dir: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """``id``, ``probability`` and ``prediction`` for a CSV folder, which need not have the target.
+
+    Without a quarantine, an incomplete row stops the job.
+    """
+    classifier = Classifier.load(model_dir)
+    rows = read_numeric_csv(spark, input_dir)
+    if missing := sorted({*classifier.features} - {*rows.columns}):
+        raise BadHeaderError(f"{input_dir} lacks the features {missing}")
+    complete = keep_usable(rows, is_complete(classifier.features), quarantine_path)
+    return classifier.score(complete).select("id", "probability", "prediction")

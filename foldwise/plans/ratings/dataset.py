@@ -158,17 +158,12 @@ def encode_occupations(
     return encoded.select(*viewers.columns, "label_index")
 
 
-def export_sorted(ratings: DataFrame, export_dir: str) -> DataFrame:
-    """Write ratings as text sorted by user and movie, and list each row's position and line."""
-    in_order = checkpoint(GlobalOrder(ratings, FILE_ORDER).numbered("sort_pos"))
-    write_rating_files(in_order, export_dir)
-    return in_order.select("seq_no", "sort_pos", rating_line().alias("line_text"))
-
-
 def sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the stored ratings to the folder ``sorted``; see :func:`export_sorted`."""
-    ratings = read_table(spark, data_dir, "ratings")
-    return export_sorted(ratings, output_path(spark, output_dir, "sorted"))
+    """Write the ratings as text ``sorted`` by user and movie; list each row's position and line."""
+    order = GlobalOrder(read_table(spark, data_dir, "ratings"), FILE_ORDER)
+    in_order = checkpoint(order.numbered("sort_pos"))
+    write_rating_files(in_order, output_path(spark, output_dir, "sorted"))
+    return in_order.select("seq_no", "sort_pos", rating_line().alias("line_text"))
 
 
 def position_slices(

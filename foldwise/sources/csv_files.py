@@ -118,4 +118,6 @@ def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:
         return F.coalesce(F.col(name).try_cast("long"), whole_number(F.expr(double))).alias(name)
 
     text = spark.read.options(header=True, enforceSchema=False, **_DIALECT).csv(path)
+    if "id" not in text.columns:
+        raise BadHeaderError(f"{path} has no id column; raw files must be prepared first")
     return text.select(*map(number, text.columns))

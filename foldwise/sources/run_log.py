@@ -29,3 +29,9 @@ def record_runs(runs: DataFrame, job: str, run_log: str | None = None) -> None:
     )
     table = run_log or default_run_log(runs.sparkSession)
     records.write.parquet(paths.join(table, f"execution={uuid4()}"))
+
+
+def read_runs(spark: SparkSession, run_log: str | None = None) -> DataFrame:
+    """All recorded runs, the lowest error first."""
+    records = spark.read.parquet(run_log or default_run_log(spark))
+    return records.orderBy(F.asc_nulls_last("rmse"), "recorded_at")

@@ -7,6 +7,14 @@ import duckdb
 
 from foldwise.functions.columns import quoted
 from foldwise.schema import TABLES
+from foldwise.streaming.endpoints import Folder
+
+
+class BrokenFolder(Folder):
+    """A sink that cannot be reached."""
+
+    def append(self, rows, batch_name=None):
+        raise ConnectionError("this failure is made up for the test")
 
 
 def run_sql(data_dir, sql):

@@ -31,11 +31,14 @@ def test_rating_commands(spark, run, tmp_path, capsys):
     assert run("load @sorted @loaded") == 0
     assert run("folds @loaded @sets --folds 2") == 0
 
-    quickly = "--iterations 3 --rank 2"
-    assert run(f"train-recommender @sets/few.base @fit --users {2**33} {quickly}") == 0
+    options = "--iterations 3 --rank 2 --run-log @runs"
+    assert run(f"train-recommender @sets/few.base @fit --users {2**33} {options}") == 0
     assert "ratings_read" in capsys.readouterr().out
-    assert run("--save @lists recommend @fit/model --count 2 --exclude @log") == 0
-    assert spark.read.parquet(str(tmp_path / "lists")).count() == 20
+    assert run("runs --run-log @runs") == 0
+    assert "train_and_recommend" in capsys.readouterr().out
+    assert run("--save @lists recommend @fit/model --count 2 --exclude @log --nested") == 0
+    lists = spark.read.parquet(str(tmp_path / "lists")).collect()
+    assert [len(row.recommendations) for row in lists] == [2] * 10
     assert run("predict-ratings @fit/model @sets/few.test @predicted @bad @position") == 0
     assert spark.read.parquet(f"{tmp_path}/predicted/*").count() == 7
 
@@ -50,6 +53,11 @@ def test_questionnaire_commands_take_any_columns(run, tmp_path, capsys):
     assert run("prepare @raw @offline @online --target Smoker") == 1
     assert "already exists" in capsys.readouterr().err
     assert run("train @offline @model @training --target Smoker --learner tree") == 0
+    assert run("predict @model @raw") == 1
+    assert run("predict @model @online") == 1
+    assert "id 200" in capsys.readouterr().err
+    assert run("predict @model @online --quarantine @incomplete") == 0
+    assert "probability" in capsys.readouterr().out
     assert run("replay @online @topic --target Smoker") == 0
     score = "score @model @topic @predictions @invalid @position --start earliest --strict"
     assert run(score) == 1
