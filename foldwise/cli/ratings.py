@@ -25,7 +25,7 @@ _DELIVERY = argument("delivery", "a rating file, a folder of them, or an archive
 _OUTPUT = argument("output", "the folder to write to")
 _MODEL = argument("model", "the folder of a saved factor model")
 _QUARANTINE = argument("--quarantine", "where bad lines go; without it they stop the job")
-_RUN_LOG = argument("--run-log", "the table of runs; by default it lies in the shared folder")
+_RUN_LOG = argument("--run-log", "the table in which runs are recorded", default="runs")
 
 
 @command(_DELIVERY, argument("table", "the new table for the ratings of accepted files"))

@@ -26,6 +26,8 @@ from foldwise.workspace import materialize, publishing
 
 RATINGS_PER_SLOT = 100_000
 RATINGS_PER_BLOCK = (10_000, 10_000_000)
+# The solver's tasks keep a buffer per pair of blocks, so beyond this the blocks grow instead.
+MAX_BLOCKS = 1_000
 MAX_SLOTS = 2**31 - 1
 KINDS = ("user", "movie")
 
@@ -133,7 +135,7 @@ class RatingMatrix:
         )
         if (last_slot or 0) > MAX_SLOTS:
             raise ValueError(f"a factor model takes at most {MAX_SLOTS} users or movies")
-        self._blocks = task_count(spark, counted_twice // 2, RATINGS_PER_BLOCK)
+        self._blocks = min(MAX_BLOCKS, task_count(spark, counted_twice // 2, RATINGS_PER_BLOCK))
 
         slot = (F.col("last_slot") - hash_bucket("seq_no", F.col("slots"))).cast("int")
         for name, lookup in (("user_slot", users), ("movie_slot", movies)):

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.json_objects import object_values
-from foldwise.functions.numbers import decimal_value, is_finite
+from foldwise.functions.json_objects import VALUE_KINDS, value_kinds
+from foldwise.functions.numbers import is_finite
 from foldwise.operators.joins import Lookup
 from foldwise.operators.splits import require_disjoint
 from foldwise.parallel import use_all_cores
@@ -13,8 +13,6 @@ from foldwise.sources.messages import decode_messages, valid_messages, with_resp
 from foldwise.sources.tables import literal_table, read_table
 from foldwise.workspace import materialize
 
-FIELD_KINDS = ("missing", "null_values", "plain_numbers", "quoted_numbers", "unusable")
-
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "survey_messages"), "message_id")
@@ -38,20 +36,11 @@ def typed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared field: how often well-formed messages have it missing, null, quoted or wrong."""
     keys = [*FEATURES, "id"]
-    text = F.col("json")
-    kind = (
-        F.when(text.isNull(), "missing")
-        .when(text == "null", "null_values")
-        .when(~is_finite(decimal_value(F.trim(text, F.lit('"')))), "unusable")
-        .when(text.startswith('"'), "quoted_numbers")
-        .otherwise("plain_numbers")
-    )
     counts = (
         _messages(spark, data_dir)
-        .select(F.posexplode(object_values(F.col("payload"), keys)).alias("place", "json"))
-        .select("place", kind.alias("kind"))
+        .select(F.posexplode(value_kinds(F.col("payload"), keys)).alias("place", "kind"))
         .groupBy("place")
-        .pivot("kind", list(FIELD_KINDS))
+        .pivot("kind", list(VALUE_KINDS))
         .count()
     )
     fields = literal_table(spark, enumerate(keys), "place INT, field_name STRING")

@@ -33,39 +33,27 @@ def load_whole_files(lines: DataFrame, table_path: str) -> DataFrame:
 
     ``first_bad_line`` counts from 1 within the file, as an editor would show it.
     """
-    is_bad = F.col("status") != "ok"
-    files = materialize(
-        parse_rating_lines(lines)
+    faults = (
+        bad_lines(parse_rating_lines(lines))
         .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_id"),
-        )
-    )
-    accepted = F.col("bad_lines") == 0
-    refused = Lookup(files.where(~accepted).select("file_name", "first_bad_id"), "file_name")
-    loaded = write_table(
-        good_ratings(parse_rating_lines(refused.join(lines, "left_anti"))), table_path
-    )
-    loaded_rows = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-    first_bad = (
-        refused.join(lines)
-        .where(F.col("line_id") <= F.col("first_bad_id"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("first_bad_line"))
+        .agg(F.count("*").alias("bad_lines"), F.min("line_id").alias("first_bad_id"))
     )
+    refused = Lookup(materialize(faults), "file_name")
+    accepted = refused.join(lines, "left_anti")
+    loaded = write_table(good_ratings(parse_rating_lines(accepted)), table_path)
+    lines_to_first_bad = F.count_if(F.col("line_id") <= F.col("first_bad_id"))
     return (
-        files.join(first_bad, "file_name", "left")
-        .join(loaded_rows, "file_name", "left")
-        .select(
-            "file_name",
-            "line_count",
-            "bad_lines",
-            "first_bad_line",
-            accepted.alias("accepted"),
-            F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
+        refused.join(lines, "left")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max("bad_lines").alias("bad_lines"),
+            F.when(lines_to_first_bad > 0, lines_to_first_bad).alias("first_bad_line"),
+            F.max("bad_lines").isNull().alias("accepted"),
         )
+        .join(loaded.groupBy("file_name").count(), "file_name", "left")
+        .withColumnRenamed("count", "loaded_rows")
+        .fillna({"bad_lines": 0, "loaded_rows": 0})
     )
 
 

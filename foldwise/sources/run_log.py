@@ -10,7 +10,7 @@ from foldwise.workspace import shared_folder
 
 
 def default_run_log(spark: SparkSession) -> str:
-    """Where runs are recorded unless a job is told otherwise. It outlives the application."""
+    """Where runs are recorded unless a job is told otherwise: in the cluster's shared folder."""
     return paths.join(shared_folder(spark), "foldwise-runs")
 
 
@@ -31,7 +31,6 @@ def record_runs(runs: DataFrame, job: str, run_log: str | None = None) -> None:
     records.write.parquet(paths.join(table, f"execution={uuid4()}"))
 
 
-def read_runs(spark: SparkSession, run_log: str | None = None) -> DataFrame:
+def read_runs(spark: SparkSession, run_log: str) -> DataFrame:
     """All recorded runs, the lowest error first."""
-    records = spark.read.parquet(run_log or default_run_log(spark))
-    return records.orderBy(F.asc_nulls_last("rmse"), "recorded_at")
+    return spark.read.parquet(run_log).orderBy(F.asc_nulls_last("rmse"), "recorded_at")

@@ -12,6 +12,12 @@ from foldwise import paths
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    path = paths.join(parent, f"foldwise-{uuid4().hex}")
+    paths.make_temporary_folder(spark, path)
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder, making sure that Spark checkpoints into it.
 
@@ -23,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="foldwise-")
+        folder = _temporary_folder(spark, f"file:{tempfile.gettempdir()}")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -31,9 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new, empty folder on shared storage that lasts until the application ends."""
-    path = paths.join(shared_folder(spark), f"foldwise-{uuid4().hex}")
-    paths.make_temporary_folder(spark, path)
-    return path
+    return _temporary_folder(spark, shared_folder(spark))
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
