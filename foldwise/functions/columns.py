@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def quoted(name: str) -> str:
@@ -22,9 +23,11 @@ def unpacked(array: str, names: Sequence[str]) -> list[Column]:
     return [F.expr(f"get({array}, {place}) AS {quoted(name)}") for place, name in enumerate(names)]
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Sequence, element_type: DataType | str) -> Column:
     """One constant in the plan however long ``values`` is; ``lit`` makes a node per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
+    is_text = isinstance(element_type, str)
+    array_type = f"ARRAY<{element_type}>" if is_text else ArrayType(element_type)
+    return F.from_json(F.lit(json.dumps(values)), array_type)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -10,6 +10,7 @@ from foldwise.parallel import task_count
 from foldwise.workspace import cached, checkpoint, materialize
 
 PAIRS_PER_TASK = (50_000, 2_000_000)
+ITERATIONS_PER_CHECKPOINT = 4
 
 Update = Callable[[str, DataFrame], DataFrame]
 
@@ -22,10 +23,12 @@ def _alternate_in_place(
     The pairs stay partitioned by user, so an iteration shuffles only partial sums per movie.
     """
     with cached(pairs.repartition(tasks, "user_id")) as by_user:
-        for _ in range(iterations - 1):
+        for remaining in reversed(range(iterations - 1)):
             users = update("user_id", by_user.join(F.broadcast(movies), "movie_id"))
             with_users = by_user.join(users.hint("shuffle_hash"), "user_id")
-            movies = checkpoint(update("movie_id", with_users))
+            movies = update("movie_id", with_users)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                movies = checkpoint(movies)
         users = update("user_id", by_user.join(F.broadcast(movies), "movie_id"))
         return checkpoint(users), movies
 

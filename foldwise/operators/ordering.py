@@ -16,6 +16,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import computed_once, constant_array
 from foldwise.functions.numbers import total
@@ -46,6 +47,20 @@ def _choose_cuts(keys: DataFrame, row_count: int) -> list[dict]:
     return json.loads(sampled.select(F.to_json(F.array_compact(cuts))).first()[0])
 
 
+def _with_range(rows: DataFrame, key: StructType, cuts: Sequence[dict]) -> DataFrame:
+    """Add the number of cuts at or below each row's key.
+
+    This is a binary search with one projection per bit, each holding just the cuts it may probe.
+    """
+    high_bits = F.col(_RANGE)
+    rows = rows.withColumn(_RANGE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        probed = constant_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], key)
+        reaches_cut = F.struct(*key.names) >= F.get(probed, high_bits)
+        rows = rows.withColumn(_RANGE, 2 * high_bits + F.when(reaches_cut, 1).otherwise(0))
+    return rows.withColumn(_RANGE, computed_once(high_bits))
+
+
 class GlobalOrder:
     """``rows`` ordered by ``group_by`` and then ``order_by``, all ascending with nulls first.
 
@@ -60,8 +75,7 @@ class GlobalOrder:
         self._order_by = order_by
         self._group_by = group_by
         self._cuts = _choose_cuts(keys, self.row_count)
-        self._cut_array = constant_array(self._cuts, keys.schema.simpleString())
-        self._rows = self._with_range(rows, F.struct(*keys.columns))
+        self._rows = _with_range(rows, keys.schema, self._cuts)
 
     def running_totals(self, **amounts: Column) -> DataFrame:
         """Add, per keyword, the sum of a whole-number amount over the group up to this row."""
@@ -93,21 +107,12 @@ class GlobalOrder:
         wanted = reduce(or_, (F.col(name).between(*span) for span in spans), F.lit(False))
         return self._accumulate(ranges, ones, {name: before}).where(wanted)
 
-    def _with_range(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Add the number of cuts at or below ``key``: a binary search, one projection per step."""
-        passed = F.col(_RANGE)
-        rows = rows.withColumn(_RANGE, F.lit(0))
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            reaches_cut = key >= F.get(self._cut_array, passed + (2**bit - 1))
-            rows = rows.withColumn(_RANGE, passed + F.when(reaches_cut, 2**bit).otherwise(0))
-        return rows.withColumn(_RANGE, computed_once(passed))
-
     def _in_group_of_cut(self, cut_index: Column) -> Column:
-        cut = F.get(self._cut_array, cut_index)
-        same = cut.isNotNull()
-        for name in self._group_by:
-            same &= F.col(name).eqNullSafe(cut[name])
-        return same
+        if not self._group_by:
+            return cut_index.between(0, len(self._cuts) - 1)
+        group = self._rows.select(*self._group_by).schema
+        # Structs compare nulls as equal.
+        return F.struct(*group.names) == F.get(constant_array(self._cuts, group), cut_index)
 
     def _closing_totals(self, amounts: Mapping[str, Column]) -> dict[str, list[int]]:
         """Per amount and cut: the total of the cut's group in the range that the cut closes."""

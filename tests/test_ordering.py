@@ -62,6 +62,12 @@ def test_positions_shuffle_only_the_ranges_that_they_touch(spark, large_data_pat
     assert "Filter _range" in before_shuffle
 
 
+def test_thousands_of_ranges_give_the_same_positions(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", (4, 4))
+    picked = GlobalOrder(spark.range(20_000), ["id"]).at_positions("place", [(12_345, 12_346)])
+    assert rows_of(picked) == [(12_344, 12_345), (12_345, 12_346)]
+
+
 def test_positions_need_an_order_without_groups(spark):
     order = GlobalOrder(spark.range(3).withColumn("user", F.lit(1)), ["id"], ["user"])
     with pytest.raises(ValueError, match="without groups"):
