@@ -24,7 +24,7 @@ _RATINGS = argument("ratings", "a tab-separated rating file, a folder of them, o
 _DELIVERY = argument("delivery", "a rating file, a folder of them, or an archive of their lines")
 _OUTPUT = argument("output", "the folder to write to")
 _MODEL = argument("model", "the folder of a saved factor model")
-_QUARANTINE = argument("--quarantine", "where bad lines go; without it they stop the job")
+_QUARANTINE = argument("--quarantine", "a table to replace with the bad lines, instead of stopping")
 _RUN_LOG = argument("--run-log", "the table in which runs are recorded", default="runs")
 
 

@@ -26,7 +26,10 @@ _ONLY_DIGITS_AND_POINTS = r"\A[0-9.,]{1,300}+\z"
 
 
 def _names(header: str) -> tuple[str, ...]:
-    fields = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}").strip()]))
+    try:
+        fields = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}").strip()]))
+    except csv.Error as error:
+        raise BadHeaderError(f"a header cannot be read: {error}") from error
     names = tuple(name.strip() for name in fields)
     own_names = {name.lower() for name in names} - {"", "line_id", "file_name", "line_text"}
     if not names or len(own_names) < len(names):

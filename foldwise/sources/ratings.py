@@ -73,7 +73,7 @@ def handle_bad_lines(parsed: DataFrame, quarantine_path: str | None) -> None:
 def read_ratings(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read a Parquet table of typed ratings, or rating files, with their order as ``seq_no``.
 
-    Bad lines go to ``quarantine_path``. Without one they stop the job.
+    Bad lines replace the table at ``quarantine_path``. Without that path they stop the job.
     """
     if paths.holds_parquet(spark, path):
         table = spark.read.option("recursiveFileLookup", True).parquet(path)

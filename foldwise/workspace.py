@@ -69,10 +69,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Like :func:`write_table`, in place of any table at ``path``, which ``rows`` may come from."""
-    with publishing(rows.sparkSession, path, replace=True) as draft:
+    """Like :func:`write_table`, in place of any table at ``path``, which ``rows`` may come from.
+
+    Anything else at ``path`` is refused, so that a mistyped path does not displace other data.
+    """
+    spark = rows.sparkSession
+    with publishing(spark, path, replace=paths.holds_parquet(spark, path)) as draft:
         rows.write.parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

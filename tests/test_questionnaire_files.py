@@ -33,7 +33,7 @@ def test_column_names_come_from_the_header(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("header", ["a,A", "a,,b", "", "a,line_id"])
+@pytest.mark.parametrize("header", ["a,A", "a,,b", "", "a,line_id", "x" * 200_000], ids=len)
 def test_a_header_must_name_each_column(spark, tmp_path, header):
     with pytest.raises(BadHeaderError):
         CsvRecords.read(spark, write_files(tmp_path, {"wave.csv": [header, "1,2"]}))

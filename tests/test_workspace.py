@@ -7,7 +7,7 @@ import pytest
 
 from foldwise import paths, workspace
 from foldwise.parallel import map_together, task_count
-from tests.support import rows_of
+from tests.support import rows_of, write_files
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -34,6 +34,13 @@ def test_a_table_can_be_replaced_by_rows_that_come_from_it(spark, tmp_path):
     assert list(tmp_path.glob("_replaced-table-*/part-*"))
 
 
+def test_only_a_table_is_replaced_by_a_table(spark, tmp_path):
+    for size in (0, 2):
+        assert workspace.replace_table(spark.range(size), str(tmp_path / "table")).count() == size
+    with pytest.raises(FileExistsError):
+        workspace.replace_table(spark.range(1), write_files(tmp_path / "notes", {"a.txt": ["a"]}))
+
+
 def test_a_failed_run_leaves_the_earlier_output(spark, tmp_path):
     path = str(tmp_path / "table")
     workspace.write_table(spark.range(1), path)
