@@ -9,6 +9,7 @@ task that is run again after a failure produces the same numbers.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
@@ -16,49 +17,63 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType
 
 from foldwise.functions.columns import computed_once, constant_array
 from foldwise.functions.numbers import total
 from foldwise.parallel import task_count
 
 ROWS_PER_RANGE = (10_000, 4_000_000)
-# Bounds everything that is held outside the executors: one cut and one set of totals per range.
-MAX_RANGES = 65_536
 SAMPLED_KEYS_PER_RANGE = 200
-MAX_SAMPLED_KEYS = 2_000_000
+SAMPLED_KEYS_PER_TASK = 1_000_000
+# A cut need not be a key that occurs, so this much of a text will do.
+CUT_TEXT_CHARS = 128
 
 _RANGE = "_range"
 
 
-def _choose_cuts(keys: DataFrame, row_count: int) -> list[dict]:
-    """Ascending keys that cut the rows into even ranges. They affect balance, never results."""
-    ranges = min(MAX_RANGES, task_count(keys.sparkSession, row_count, ROWS_PER_RANGE))
-    if ranges == 1:
-        return []
-    sample_size = min(row_count, MAX_SAMPLED_KEYS, SAMPLED_KEYS_PER_RANGE * ranges)
-    sampled = keys.sample(sample_size / row_count, seed=0).agg(
-        F.sort_array(F.collect_list(F.struct("*"))).alias("keys")
-    )
-    cuts = F.transform(
-        F.sequence(F.lit(1), F.lit(ranges - 1)),
-        lambda cut: F.get("keys", (cut / ranges * F.size("keys")).cast("int")),
-    )
-    return json.loads(sampled.select(F.to_json(F.array_compact(cuts))).first()[0])
-
-
-def _with_range(rows: DataFrame, key: StructType, cuts: Sequence[dict]) -> DataFrame:
-    """Add the number of cuts at or below each row's key.
+def _choose_cuts(keys: DataFrame, row_count: int, ranges: int) -> list[dict]:
+    """Ascending keys that cut the rows into even ranges. They affect balance, never results.
 
-    This is a binary search with one projection per bit, each holding just the cuts it may probe.
+    The sample is sorted by as many tasks as its size needs, and only the cuts leave them.
     """
-    high_bits = F.col(_RANGE)
-    rows = rows.withColumn(_RANGE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        probed = constant_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], key)
-        reaches_cut = F.struct(*key.names) >= F.get(probed, high_bits)
-        rows = rows.withColumn(_RANGE, 2 * high_bits + F.when(reaches_cut, 1).otherwise(0))
-    return rows.withColumn(_RANGE, computed_once(high_bits))
+    if ranges == 1:
+        return []
+    shortened = {
+        field.name: F.substring(field.name, 1, CUT_TEXT_CHARS)
+        for field in keys.schema
+        if isinstance(field.dataType, StringType)
+    }
+    sample_size = min(row_count, SAMPLED_KEYS_PER_RANGE * ranges)
+    tasks = math.ceil(sample_size / SAMPLED_KEYS_PER_TASK)
+    sampled = keys.sample(sample_size / row_count, seed=0).withColumns(shortened)
+    dealt = sampled.select(F.struct("*").alias("key")).repartitionByRange(tasks, "key")
+    tile = F.ntile(math.ceil(ranges / tasks)).over(Window.partitionBy("task").orderBy("key"))
+    tiled = dealt.withColumn("task", F.spark_partition_id()).withColumn("tile", tile)
+    firsts = tiled.groupBy("task", "tile").agg(F.min("key").alias("key")).orderBy("key")
+    return [json.loads(cut) for (cut,) in firsts.select(F.to_json("key")).collect()[1:]]
+
+
+class KeyRanges:
+    """The order of ``keys``, which has ``row_count`` rows, cut into about ``wanted`` even ranges."""
+
+    def __init__(self, keys: DataFrame, row_count: int, wanted: int):
+        self._key = keys.schema
+        self.cuts = _choose_cuts(keys, row_count, wanted)
+        self.count = len(self.cuts) + 1
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: the number of cuts at or below each row's key.
+
+        This is a binary search with one projection per bit, each holding just the cuts it may probe.
+        """
+        high_bits = F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probed = constant_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self._key)
+            reaches_cut = F.struct(*self._key.names) >= F.get(probed, high_bits)
+            rows = rows.withColumn(name, 2 * high_bits + F.when(reaches_cut, 1).otherwise(0))
+        return rows.withColumn(name, computed_once(high_bits))
 
 
 class GlobalOrder:
@@ -74,8 +89,10 @@ class GlobalOrder:
         self.row_count = keys.count()
         self._order_by = order_by
         self._group_by = group_by
-        self._cuts = _choose_cuts(keys, self.row_count)
-        self._rows = _with_range(rows, keys.schema, self._cuts)
+        tasks = task_count(rows.sparkSession, self.row_count, ROWS_PER_RANGE)
+        ranges = KeyRanges(keys, self.row_count, tasks)
+        self._cuts = ranges.cuts
+        self._rows = ranges.assign(rows, _RANGE)
 
     def running_totals(self, **amounts: Column) -> DataFrame:
         """Add, per keyword, the sum of a whole-number amount over the group up to this row."""
