@@ -30,6 +30,11 @@ def constant_array(values: Sequence, element_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), array_type)
 
 
+def named_struct(**fields: Column) -> Column:
+    """A struct with a field per keyword, in their order."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
