@@ -3,9 +3,8 @@
 1. Each source gets a target number of words: its share of the budget, up to a limit on repeats.
 2. Its documents are laid end to end in a shuffled order, again and again until the target is
    reached, and this stream is cut into blocks. Their number is the source's exact quota.
-3. A binary tree over the output shards splits all quotas at once. Each node deals its blocks to its
-   two halves by a multivariate hypergeometric draw, so the shards are equally full and each has the
-   make-up of a random sample. Only counts go through the tree, never blocks.
+3. A tree of hypergeometric draws (:mod:`foldwise.llm.quota_tree`) splits the quotas among the
+   output shards. These are equally full, and each has the make-up of a random sample.
 4. Each source's blocks are permuted, and each shard takes its own stretch of them.
 5. The documents of a shard are shuffled among themselves.
 
@@ -21,14 +20,13 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant_array, let, quoted
 from foldwise.functions.numbers import total
+from foldwise.llm.quota_tree import split_quotas
 from foldwise.llm.rows import whole_row
 from foldwise.llm.text import word_count
 from foldwise.workspace import materialize
 
 # A shuffled order is cut into 2^BUCKET_BITS stretches per source, which are summed apart.
 BUCKET_BITS = 12
-# A hypergeometric draw looks this many standard deviations, and as many values, around the mean.
-DRAW_REACH = 10
 
 
 @dataclass(frozen=True)
@@ -97,88 +95,10 @@ def _with_offsets(rows: DataFrame, amount: Column, shuffled: Column, tie: str) -
     return offsets.drop("shuffled", "bucket", "carried")
 
 
-def hypergeometric(population: Column, marked: Column, drawn: Column, key: Column) -> Column:
-    """How many of the ``marked`` items are among ``drawn`` ones, as decided by the long ``key``.
-
-    The possible counts are walked once with their log-probability, and the one is taken for which
-    that plus Gumbel noise is highest.
-    """
-    others = population - marked
-    share = marked / F.greatest(population, F.lit(1))
-    reach = DRAW_REACH * (F.sqrt(drawn * share * (1 - share)) + 1)
-    lowest = F.greatest(F.lit(0), drawn - others, F.floor(drawn * share - reach))
-    highest = F.least(marked, drawn, F.ceil(drawn * share + reach))
-
-    def state(log_chance: Column, score: Column, count: Column) -> Column:
-        best = F.struct(score.alias("score"), count.alias("count"))
-        return F.struct(log_chance.alias("log_chance"), best.alias("best"))
-
-    def step(so_far: Column, count: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, count), 12) + 0.5) / 2.0**52
-        score = so_far["log_chance"] - F.log(-F.log(uniform))
-        best = F.greatest(so_far["best"], F.struct(score.alias("score"), count.alias("count")))
-        to_next = (marked - count) / (count + 1) * (drawn - count) / (others - drawn + count + 1)
-        log_chance = so_far["log_chance"] + F.log(to_next)
-        return F.struct(log_chance.alias("log_chance"), best.alias("best"))
-
-    start = state(F.lit(0.0), F.lit(-math.inf), lowest)
-    return F.aggregate(F.sequence(lowest, highest), start, step)["best"]["count"]
-
-
-def _deal(counts: Column, drawn: Column, key: Column) -> Column:
-    """A multivariate hypergeometric draw from ``counts``, as one conditional draw per source."""
-
-    def state(population: Column, wanted: Column, dealt: Column) -> Column:
-        return F.struct(population.alias("left"), wanted.alias("wanted"), dealt.alias("dealt"))
-
-    def step(so_far: Column, count: Column) -> Column:
-        left, wanted, dealt = so_far["left"], so_far["wanted"], so_far["dealt"]
-        return let(
-            hypergeometric(left, count, wanted, F.xxhash64(key, F.size(dealt))),
-            lambda got: state(left - count, wanted - got, F.array_append(dealt, got)),
-        )
-
-    population = F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    start = state(population, drawn, F.array().cast("array<bigint>"))
-    return F.aggregate(counts, start, step)["dealt"]
-
-
-def split_quotas(quotas: DataFrame, shards: int, settings: MixSettings) -> DataFrame:
-    """Turn ``source_key, quota`` into ``shard, source_key, blocks``; the keys count from 0.
-
-    Each source's blocks add up to its quota, and the shards differ by one block at most.
-    """
-    counts = F.sort_array(F.collect_list(F.struct("source_key", "quota")))["quota"]
-    nodes = quotas.agg(counts.alias("counts"), total(F.col("quota")).alias("room"))
-    nodes = nodes.withColumns({"shard": F.lit(0), "width": F.lit(shards)})
-
-    def node(*fields: Column) -> Column:
-        names = ("counts", "room", "shard", "width")
-        return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
-
-    room, shard, width = F.col("room"), F.col("shard"), F.col("width")
-    left_width = F.shiftright(width, 1)
-    left_room = F.expr("room * shiftright(width, 1) DIV width")
-
-    def halves(left: Column) -> Column:
-        right = F.zip_with("counts", left, lambda both, taken: both - taken)
-        return F.array(
-            node(left, left_room, shard, left_width),
-            node(right, room - left_room, shard + left_width, width - left_width),
-        )
-
-    dealt = _deal(F.col("counts"), left_room, settings.draw("split", shard, width))
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(let(dealt, halves))).where(width > 0)
-        if level % 6 == 0:
-            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, shard)
-    return nodes.select(shard, F.posexplode("counts").alias("source_key", "blocks"))
-
-
 def _shards_of_blocks(sources: DataFrame, shards: int, settings: MixSettings) -> DataFrame:
     quota = F.ceil(F.col("target") / settings.block_words).alias("quota")
-    leaves = split_quotas(sources.select("source_key", quota), shards, settings).where("blocks > 0")
-    seats = leaves.withColumn("seat", F.explode(F.sequence(F.lit(1), "blocks")))
+    leaves = split_quotas(sources.select("source_key", quota), shards, settings.seed)
+    seats = leaves.where("blocks > 0").withColumn("seat", F.explode(F.sequence(F.lit(1), "blocks")))
     seats = seats.select("source_key", F.struct("shard", "seat").alias("seat"))
     permuted = _with_offsets(seats, F.lit(1), settings.draw("block", "source_key", "seat"), "seat")
     return permuted.select("source_key", F.col("offset").alias("block"), "seat.shard")
