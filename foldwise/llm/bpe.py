@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from foldwise.llm.kernels.chunks import cut_into_chunks
 from foldwise.llm.kernels.codec import Decoder, Encoder, Vocabulary
+from foldwise.llm.kernels.pair_index import Merges
+from foldwise.llm.kernels.pairs import PairTable
 from foldwise.llm.tasks import map_column
 from foldwise.llm.text import well_formed
 from foldwise.llm.tokenizer_files import PROBE
@@ -43,29 +44,38 @@ def _unsupported_features(spec: dict) -> list[str]:
     return features
 
 
+def _merges(model: dict) -> Merges:
+    ids = model["vocab"]
+    steps = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
+    used, pairs = set(), set()
+    for left, right, merged in steps:
+        if merged in used or (left, right) in pairs:
+            raise ValueError("merges must be distinct, and make each token before it is used")
+        used.update((left, right))
+        pairs.add((left, right))
+    return Merges(steps, PairTable(step[:2] for step in steps))
+
+
 def load_vocabulary(tokenizer_path: str) -> Vocabulary:
     """Read a tokenizer file, refusing one that this module would not encode as the library does."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     spec = json.loads(tokenizer.to_str())
     if features := _unsupported_features(spec):
         raise ValueError(f"{tokenizer_path} is not supported: {', '.join(features)}")
-    ids = spec["model"]["vocab"]
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
     vocabulary = Vocabulary(
-        ids=ids,
-        merges={
-            (ids[left], ids[right]): (rank, ids[left + right])
-            for rank, (left, right) in enumerate(spec["model"]["merges"])
-        },
+        ids=spec["model"]["vocab"],
+        merges=_merges(spec["model"]),
         word_end=spec["model"]["end_of_word_suffix"] or "",
         added=added,
         added_pattern=re.compile(f"({longest_first or '(?!)'})"),
         normalizer=tokenizer.normalizer,
         pre_tokenizer=tokenizer.pre_tokenizer,
     )
-    chunks = cut_into_chunks(pa.array([PROBE]))[0].to_pylist()
-    piecewise = [piece for chunk in chunks for piece in vocabulary.pre_tokens(chunk)]
+    chunks = vocabulary.chunks(pa.array([PROBE]))
+    in_order = chunks.distinct.take(chunks.which).to_pylist()
+    piecewise = [piece for chunk in in_order for piece in vocabulary.pre_tokens(chunk)]
     if piecewise != vocabulary.pre_tokens(PROBE):
         raise ValueError(f"{tokenizer_path} is not supported: its pre-tokens reach across words")
     return vocabulary

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 8 * 2**20
+# For multiplicative hashing: 2^64 divided by the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 

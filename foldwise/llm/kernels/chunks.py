@@ -1,67 +1,79 @@
-"""Cutting texts into chunks that tokenize on their own, and working on each distinct one once."""
+"""Cutting texts into chunks that tokenize on their own, so that each distinct one is done once."""
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# A task forgets what it has worked out when its chunks take more memory than this.
-MEMO_BYTES = 64 * 2**20
-_ENTRY_OVERHEAD_BYTES = 160
+from foldwise.llm.kernels.batches import offsets_of
 
 # Unicode's white space, and the mark that stands for a space in SentencePiece vocabularies.
 SPACES = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000\u2581"
+    "\t\n\x0b\x0c\r \x85\xa0           "
+    "     　▁"
 )
+# What often follows a word, and is worth cutting off where a vocabulary allows it.
+PUNCTUATION = '.,!?;:)"#$%&*'
 
 
-def _follows_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the UTF-8 bytes before each place end in one of SPACES."""
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values in a row, and where each starts and the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def from_raw_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The inverse of :func:`raw_bytes`."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts in a row, and where each starts and the last ends."""
+    wide = raw_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<i4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+def _ends_in_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Those of the ``ends`` that the bytes of one of SPACES lead up to."""
     spellings = [space.encode() for space in SPACES]
-    found = np.zeros(len(places), bool)
-    tails = np.zeros(len(places), np.int32)
+    ends = ends[_byte_set(bytes(one[-1] for one in spellings))[data[ends - 1]]]
+    found, tails = np.zeros(len(ends), bool), np.zeros(len(ends), np.int32)
     for length in (1, 2, 3):
-        tails |= data.take(places - length, mode="clip").astype(np.int32) << 8 * (length - 1)
+        tails |= data.take(ends - length, mode="clip").astype(np.int32) << 8 * (length - 1)
         found |= np.isin(tails, [int.from_bytes(one) for one in spellings if len(one) == length])
-    return found
-
-
-def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut ahead of each space that ends a word. Returns all chunks and each text's first one."""
-    texts = texts.cast(pa.large_string())
-    _, offset_buffer, data_buffer = texts.buffers()
-    bounds = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data_buffer or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    spaces = np.flatnonzero(data == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_follows_space(data, spaces)]] = True
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
-
-
-class ChunkMemo:
-    """Calls ``work`` on the chunks that a task has not met yet, many at a time."""
-
-    def __init__(self, work: Callable[[list[str]], Sequence], result_type: pa.DataType):
-        self._work = work
-        self._result_type = result_type
-        self._known = {}
-        self._bytes = 0
-
-    def results(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The result of every chunk in order, and each text's first chunk."""
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        chunks, firsts = cut_into_chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        if new:
-            self._known.update(zip(new, self._work(new)))
-            self._bytes += 4 * sum(map(len, new)) + _ENTRY_OVERHEAD_BYTES * len(new)
-        found = pa.array([self._known[chunk] for chunk in distinct], self._result_type)
-        return found.take(coded.indices), firsts
+    return ends[found]
+
+
+@dataclass(frozen=True)
+class Chunks:
+    """Texts as chunks: the ``distinct`` ones, ``which`` of them follow each other, and ``bounds``.
+
+    The chunks of text i are ``which[bounds[i]:bounds[i + 1]]``. None of them is empty.
+    """
+
+    distinct: pa.Array
+    which: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, marks: str) -> "Chunks":
+        """Cut ahead of each space that ends a word, and between an ASCII letter and ``marks``."""
+        data, bounds = raw_bytes(texts)
+        is_cut = np.append(data == ord(" "), True)
+        is_cut[_ends_in_space(data, np.flatnonzero(is_cut[:-1]))] = False
+        marked = np.flatnonzero(_byte_set(marks.encode())[data])
+        folded = data[marked - 1] | 0x20
+        is_cut[marked[(folded >= ord("a")) & (folded <= ord("z"))]] = True
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = from_raw_bytes(data, cuts).dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string())
+        return cls(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))

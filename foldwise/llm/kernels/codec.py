@@ -1,9 +1,8 @@
 """Texts to token ids and back, for a BPE vocabulary in the format of the tokenizers library."""
 
 import re
-import struct
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +11,12 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from foldwise.llm.kernels.batches import offsets_of
-from foldwise.llm.kernels.chunks import ChunkMemo
-from foldwise.llm.kernels.pair_index import Merges, merge_by_index
+from foldwise.llm.kernels.chunks import PUNCTUATION, Chunks, code_points, from_raw_bytes, raw_bytes
+from foldwise.llm.kernels.pair_index import GONE, WALL, Merges, merge_in_place
 
 PACKED_ID = np.dtype("<u4")
+# The Latin, Greek and Cyrillic letters end here. None of them combines with a neighbour.
+PLAIN_LETTERS_END = 0x530
 
 
 @dataclass(frozen=True)
@@ -30,59 +31,103 @@ class Vocabulary:
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
 
+    def chunks(self, texts: pa.Array) -> Chunks:
+        """Cut texts into words and punctuation, but never through an added token."""
+        return Chunks.of(texts, "".join(set(PUNCTUATION).difference(*self.added)))
+
     def pre_tokens(self, text: str) -> list[str]:
         """The normalized pieces within which symbols may merge."""
         if self.normalizer is not None:
             text = self.normalizer.normalize_str(text)
         return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _sequences(self, chunk: str) -> list[list[int]]:
-        """The symbols of each pre-token. Characters that the vocabulary lacks are left out."""
-        sequences = []
+    def symbols(self, chunk: str) -> list[int]:
+        """The symbols of each pre-token, and a wall. A character without an id is left out."""
+        symbols = []
         for part in self.added_pattern.split(chunk):
             if part in self.added:
-                sequences.append([self.added[part]])
+                symbols += (self.added[part], WALL)
                 continue
             for piece in self.pre_tokens(part):
-                symbols = map(self.ids.get, [*piece[:-1], piece[-1] + self.word_end])
-                sequences.append([symbol for symbol in symbols if symbol is not None])
-        return sequences
-
-    def packed_ids(self, chunks: list[str]) -> list[bytes]:
-        """Each chunk's ids. The pre-tokens of all chunks are merged through one index."""
-        per_chunk = [self._sequences(chunk) for chunk in chunks]
-        merged = iter(merge_by_index(chain.from_iterable(per_chunk), self.merges))
-        joined = (list(chain.from_iterable(islice(merged, len(own)))) for own in per_chunk)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in joined]
+                known = map(self.ids.get, [*piece[:-1], piece[-1] + self.word_end])
+                symbols += (*(symbol for symbol in known if symbol is not None), WALL)
+        return symbols
+
+
+class PlainWords:
+    """Spells the chunks that are just a word of plain letters, as most are, by table lookups.
+
+    The tables hold what :meth:`Vocabulary.symbols` makes of each letter and of a leading space.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        # Per code point: up to two symbols, and room for the wall after a word's last letter.
+        self._inner = np.full((PLAIN_LETTERS_END + 1, 3), GONE, np.int32)
+        self._last = self._inner.copy()
+        self._is_letter = np.zeros(PLAIN_LETTERS_END + 1, bool)
+        for code in range(PLAIN_LETTERS_END):
+            inner = vocabulary.symbols(f"a{chr(code)}a")[1:-2]
+            last = vocabulary.symbols(f"a{chr(code)}")[1:]
+            if chr(code).isalpha() and WALL not in inner and len(inner) == len(last) - 1 <= 2:
+                self._inner[code, : len(inner)], self._last[code, : len(last)] = inner, last
+                self._is_letter[code] = bool(inner)
+        space = vocabulary.symbols(" a")[:-2]
+        self._inner[ord(" "), : len(space)] = space
+
+    def spell(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which chunks are plain, and the symbols of these with a wall after each."""
+        codes, bounds = code_points(chunks)
+        codes = np.minimum(codes, PLAIN_LETTERS_END)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        fits = self._is_letter.take(codes)
+        fits[starts] |= (codes[starts] == ord(" ")) & (lengths > 1)
+        is_plain = np.logical_and.reduceat(fits, starts)
+        codes = codes[np.repeat(is_plain, lengths)]
+        spelled = self._inner.take(codes, axis=0)
+        lasts = np.cumsum(lengths[is_plain]) - 1
+        spelled[lasts] = self._last[codes[lasts]]
+        return is_plain, spelled[spelled != GONE]
 
 
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a binary array in a row, and where each value's ids start."""
-    packed = packed.cast(pa.large_binary())
-    _, offset_buffer, data_buffer = packed.buffers()
-    bounds = np.frombuffer(offset_buffer, np.int64)[packed.offset : packed.offset + len(packed) + 1]
-    starts, stray_bytes = np.divmod(bounds - bounds[0], PACKED_ID.itemsize)
-    if stray_bytes.any():
+    data, bounds = raw_bytes(packed)
+    if (bounds % PACKED_ID.itemsize).any():
         raise ValueError(f"packed ids take {PACKED_ID.itemsize} bytes each")
-    return np.frombuffer(data_buffer or b"", PACKED_ID, starts[-1], bounds[0]), starts
+    return data.view(PACKED_ID), bounds // PACKED_ID.itemsize
 
 
 class Encoder:
     """A kernel from texts to their ids, as lists or ``packed``, and to the number of these."""
 
     def __init__(self, vocabulary: Vocabulary, packed: bool):
-        self._memo = ChunkMemo(vocabulary.packed_ids, pa.large_binary())
+        self._vocabulary = vocabulary
+        self._plain_words = PlainWords(vocabulary)
         self._packed = packed
 
+    def _packed_ids(self, chunks: pa.Array) -> pa.LargeBinaryArray:
+        """Each chunk's ids. The pre-tokens of all chunks are merged through one index."""
+        is_plain, plain = self._plain_words.spell(chunks)
+        others = [self._vocabulary.symbols(chunk) for chunk in chunks.filter(~is_plain).to_pylist()]
+        symbols = np.concatenate(([WALL], plain, np.fromiter(chain(*others), int)), dtype=np.int32)
+        lengths = np.diff(np.flatnonzero(plain == WALL), prepend=-1).tolist() + [*map(len, others)]
+        merge_in_place(symbols, self._vocabulary.merges)
+
+        ids_before = offsets_of(symbols[1:] >= 0)[offsets_of(lengths)]
+        ids = symbols[symbols >= 0].astype(PACKED_ID)
+        plain_first = from_raw_bytes(ids, ids_before * PACKED_ID.itemsize)
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum())
+        return plain_first.take(places - 1)
+
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        per_chunk, first_chunks = self._memo.results(texts)
-        ids, chunk_starts = _unpacked(per_chunk)
-        starts = chunk_starts[first_chunks]
+        chunks = self._vocabulary.chunks(texts)
+        data, chunk_bounds = raw_bytes(self._packed_ids(chunks.distinct).take(chunks.which))
+        packed = from_raw_bytes(data, chunk_bounds[chunks.bounds])
+        ids, starts = _unpacked(packed)
         if self._packed:
-            buffers = [None, pa.py_buffer(starts * PACKED_ID.itemsize), pa.py_buffer(ids)]
-            column = pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
+            column = packed.cast(pa.binary())
         else:
-            column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.astype(np.int32))
+            column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.view(np.int32))
         return [column, pa.array(np.diff(starts))]
 
 
@@ -100,7 +145,9 @@ class Decoder:
         else:
             ids, starts = _unpacked(column)
         pieces = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
-        known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
-        tokens = pa.LargeListArray.from_arrays(known_before[starts], pieces.drop_null())
+        if pieces.null_count:
+            starts = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[starts]
+            pieces = pieces.drop_null()
+        tokens = pa.LargeListArray.from_arrays(starts, pieces)
         joined = pc.binary_join(tokens, pa.scalar(self.separator, pa.large_binary()))
         return [pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())]

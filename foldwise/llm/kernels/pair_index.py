@@ -1,56 +1,84 @@
 """Byte-pair merging driven by an index from each pair to all places where it occurs."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from heapq import heappop, heappush
 
-# For two adjacent symbols: the rank of their merge, and the symbol that they become.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+import numpy as np
 
-_WALL = -1
-_GONE = -2
+from foldwise.llm.kernels.pairs import PairTable
 
+# Stands between pre-tokens, and at both ends. It merges with nothing.
+WALL = -1
+GONE = -2
 
-def merge_by_index(sequences: Iterable[Sequence[int]], merges: Merges) -> list[list[int]]:
-    """Merge within each sequence, lowest rank first and leftmost first, until nothing is left.
 
-    All sequences lie in one linked list, and each rank has a heap of its places in it. A merge
-    files the two pairs that it makes. The pairs that it breaks stay filed, and are passed over when
-    their turn comes. The time is n log n in the number of symbols, however long a sequence is.
+@dataclass(frozen=True)
+class Merges:
+    """By rank, the ``left, right, merged`` symbols. Each is made before any rank that uses it."""
+
+    steps: list[tuple[int, int, int]]
+    ranks: PairTable
+
+
+class _Index:
+    """The places at which each rank's pair stood when it was filed. Some may be out of date."""
+
+    def __init__(self, ranks: PairTable):
+        self._ranks = ranks
+        self._rank_type = np.min_scalar_type(ranks.missing)
+        self._places: dict[int, list[np.ndarray]] = {}
+        self.active_ranks: list[int] = []
+
+    def file(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Add each place to the list of its pair, if that pair has a rank."""
+        ranks = self._ranks.find(left, right).astype(self._rank_type)
+        order = ranks.argsort(kind="stable")
+        ranks, places = ranks[order], places[order]
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank in self._places:
+                self._places[rank].append(places[start:end])
+            elif rank != self._ranks.missing:
+                self._places[rank] = [places[start:end]]
+                heappush(self.active_ranks, rank)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Take out the lowest active rank and its places."""
+        rank = heappop(self.active_ranks)
+        return rank, np.concatenate(self._places.pop(rank))
+
+
+def _without_overlaps(places: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """In a run of one symbol, every other place from the left."""
+    places = np.unique(places)
+    steps = np.arange(len(places))
+    continues_run = np.append(False, after[places[:-1]] == places[1:])
+    run_starts = np.maximum.accumulate(np.where(continues_run, 0, steps))
+    return places[(steps - run_starts) % 2 == 0]
+
+
+def merge_in_place(symbols: np.ndarray, merges: Merges) -> None:
+    """Apply all merges between the walls. A merge leaves its symbol on the left, and GONE.
+
+    The symbols form a linked list. Only ranks that occur are visited, in ascending order, and each
+    merges at all its places at once. It then files the pairs that it has made with the neighbours;
+    those that it has broken are passed over when their turn comes.
     """
-    symbols = [_WALL]
-    for sequence in sequences:
-        symbols += sequence
-        symbols.append(_WALL)
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-
-    places: dict[int, list[int]] = {}
-    for place, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))):
-        if merge:
-            places.setdefault(merge[0], []).append(place)
-    active_ranks = sorted(places)
-
-    while active_ranks:
-        rank = active_ranks[0]
-        waiting = places[rank]
-        while waiting and active_ranks[0] == rank:
-            left = heappop(waiting)
-            right = after[left]
-            merge = merges.get((symbols[left], symbols[right]))
-            if not merge or merge[0] != rank:
-                continue
-            symbols[left], symbols[right] = merge[1], _GONE
-            after[left] = after[right]
-            before[after[right]] = left
-            for start in (before[left], left):
-                made = merges.get((symbols[start], symbols[after[start]]))
-                if made and made[0] in places:
-                    heappush(places[made[0]], start)
-                elif made:
-                    places[made[0]] = [start]
-                    heappush(active_ranks, made[0])
-        if active_ranks[0] == rank:
-            del places[heappop(active_ranks)]
-
-    left_over = [symbol for symbol in symbols if symbol != _GONE]
-    walls = [place for place, symbol in enumerate(left_over) if symbol == _WALL]
-    return [left_over[start + 1 : end] for start, end in zip(walls, walls[1:])]
+    places = np.arange(len(symbols), dtype=np.int32)
+    before, after = places - 1, places + 1
+    index = _Index(merges.ranks)
+    index.file(places, symbols, np.roll(symbols, -1))
+    while index.active_ranks:
+        rank, places = index.pop()
+        left, right, merged = merges.steps[rank]
+        places = places[(symbols.take(places) == left) & (symbols.take(after.take(places)) == right)]
+        if not len(places):
+            continue
+        if left == right:
+            places = _without_overlaps(places, after)
+        absorbed = after.take(places)
+        following = after.take(absorbed)
+        symbols[places], symbols[absorbed] = merged, GONE
+        after[places], before[following] = following, places
+        affected = np.concatenate((before.take(places), places))
+        index.file(affected, symbols.take(affected), symbols.take(after.take(affected)))

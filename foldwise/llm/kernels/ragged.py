@@ -1,115 +1,123 @@
 """Counting BPE tokens by merging in all pre-tokens at once, as operations on ragged arrays."""
 
-from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 
 from foldwise.llm.kernels.batches import offsets_of
-from foldwise.llm.kernels.chunks import ChunkMemo
-from foldwise.llm.kernels.pair_index import merge_by_index
+from foldwise.llm.kernels.chunks import PUNCTUATION, Chunks, code_points
+from foldwise.llm.kernels.pairs import PairTable
 
-SPACE_MARK = "\u2581"
+SPACE_MARK = "▁"
 # A character's symbol is its code point. Longer pieces are numbered from here on.
 FIRST_PIECE = 0x110000
 # Lockstep takes a round per merge, which is quadratic in a sequence's length. The rare sequence
-# that is longer, such as a page of spaces, gets the same merges through the pair index.
+# that is longer, such as a page of spaces, gets the same merges in the same order from a heap.
 LONGEST_IN_LOCKSTEP = 256
 
-_HALF_BITS = 32
-_LOW_HALF = 2**_HALF_BITS - 1
 _NO_RANK = 2**30
+_PLACE_BITS = 32
 
 
-def pair_code(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
-    """Two numbers in one, ordered by the left first."""
-    return left << _HALF_BITS | right
-
-
-def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value is in ``ascending``, and whether it is there at all."""
-    places = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
-    return places, ascending[places] == wanted
-
-
-@dataclass(frozen=True)
-class PieceTable:
-    """A SentencePiece BPE vocabulary as sorted arrays.
+class TokenCounter:
+    """A kernel from texts to their number of tokens, for pieces with the given ``scores``.
 
-    ``pairs`` are the codes of the symbols that merge, at ``ranks`` into ``merged``. ``neighbours``
-    are those of the characters that stand side by side in some piece. A character that is not in
-    ``alphabet`` falls back to one token per UTF-8 byte.
+    Two symbols merge if together they spell a piece: the highest score first, and of equal ones the
+    leftmost. A character that is no piece falls back to one token per UTF-8 byte.
     """
 
-    pairs: np.ndarray
-    ranks: np.ndarray
-    merged: np.ndarray
-    neighbours: np.ndarray
-    alphabet: np.ndarray
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        places, is_pair = _find(self.pairs, pair_code(left, right))
-        return np.where(is_pair, self.ranks[places], _NO_RANK)
+    def __init__(self, scores: dict[str, float]):
+        longer = [piece for piece in scores if len(piece) > 1]
+        symbols = {letter: ord(letter) for piece in scores for letter in piece}
+        symbols |= {piece: symbol for symbol, piece in enumerate(longer, start=FIRST_PIECE)}
+        ranks = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
+        self._merges = {
+            (symbols[piece[:cut]], symbols[piece[cut:]]): (ranks[scores[piece]], symbols[piece])
+            for piece in longer
+            for cut in range(1, len(piece))
+            if piece[:cut] in symbols and piece[cut:] in symbols
+        }
+        self._pairs = PairTable(self._merges)
+        self._ranks, self._merged = np.array([*self._merges.values(), (_NO_RANK, 0)], np.int32).T.copy()
+        neighbours = {two for piece in longer for two in pairwise(piece)}
+        self._neighbours = PairTable((ord(left), ord(right)) for left, right in neighbours)
+        self._marks = "".join({*PUNCTUATION} - {b for a, b in neighbours if a in ascii_letters})
+        self._is_piece = np.zeros(FIRST_PIECE, bool)
+        self._is_piece[[ord(piece) for piece in scores if len(piece) == 1]] = True
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._ranks.take(self._pairs.find(left, right))
 
     def _survivors_in_lockstep(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per sequence, the symbols left. Each round applies every sequence's lowest-rank pair."""
         survivors = lengths.copy()
-        sequences = np.arange(len(lengths))
-        ranks = self._ranks(symbols, np.roll(symbols, -1))
+        sequences, bounds = np.arange(len(lengths)), offsets_of(lengths)
+        ranks = self._rank(symbols, np.roll(symbols, -1))
         while len(sequences):
-            starts = offsets_of(lengths)
-            ranks[starts[1:] - 1] = _NO_RANK
-            best = np.minimum.reduceat(pair_code(ranks, np.arange(len(ranks))), starts[:-1])
-            goes_on = best >> _HALF_BITS < _NO_RANK
-            left = best[goes_on] & _LOW_HALF
-            merges, _ = _find(self.pairs, pair_code(symbols[left], symbols[left + 1]))
-            symbols[left] = self.merged[merges]
+            ranks[bounds[1:] - 1] = _NO_RANK
+            by_rank_and_place = ranks.astype(np.int64) << _PLACE_BITS | np.arange(len(ranks))
+            best = np.minimum.reduceat(by_rank_and_place, bounds[:-1])
+            goes_on = best >> _PLACE_BITS < _NO_RANK
+            left = best[goes_on] & (2**_PLACE_BITS - 1)
+            symbols[left] = self._merged.take(self._pairs.find(symbols[left], symbols[left + 1]))
 
             stays = np.repeat(goes_on, lengths)
             stays[left + 1] = False
+            within = left - bounds[:-1][goes_on]
             symbols, ranks = symbols[stays], ranks[stays]
             sequences, lengths = sequences[goes_on], lengths[goes_on] - 1
-            survivors[sequences] = lengths
+            survivors[sequences], bounds = lengths, offsets_of(lengths)
 
-            made = left - starts[:-1][goes_on] + offsets_of(lengths)[:-1]
+            made = bounds[:-1] + within
             for start in (made - 1, made):
-                ranks[start] = self._ranks(symbols[start], symbols.take(start + 1, mode="clip"))
+                ranks[start] = self._rank(symbols[start], symbols.take(start + 1, mode="clip"))
         return survivors
 
-    def _survivors_by_index(self, symbols: np.ndarray, lengths: np.ndarray) -> list[int]:
-        halves = zip((self.pairs >> _HALF_BITS).tolist(), (self.pairs & _LOW_HALF).tolist())
-        merges = dict(zip(halves, zip(self.ranks.tolist(), self.merged.tolist())))
-        sequences = [symbols[start:end].tolist() for start, end in pairwise(offsets_of(lengths))]
-        return [len(left) for left in merge_by_index(sequences, merges)]
-
-    def token_counts(self, chunks: list[str]) -> list[int]:
-        """The number of tokens in each of the chunks, none of which is empty."""
-        joined = "".join(chunks).replace(" ", SPACE_MARK)
-        symbols = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
-        chunk_starts = offsets_of([len(chunk) for chunk in chunks])[:-1]
+    def _survivors_alone(self, sequence: list[int]) -> int:
+        symbols, survivors, waiting = [None, *sequence, None], len(sequence), []
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+
+        def offer(left: int) -> None:
+            pair = symbols[left], symbols[after[left]]
+            if pair in self._merges:
+                heappush(waiting, (self._merges[pair][0], left, pair))
+
+        for place in range(1, len(sequence)):
+            offer(place)
+        while waiting:
+            _, left, pair = heappop(waiting)
+            right = after[left]
+            if (symbols[left], symbols[right]) == pair:
+                symbols[left], symbols[right] = self._merges[pair][1], None
+                after[left], before[after[right]] = after[right], left
+                survivors -= 1
+                offer(before[left])
+                offer(left)
+        return survivors
+
+    def _chunk_counts(self, chunks: pa.Array) -> np.ndarray:
+        codes, bounds = code_points(chunks)
+        symbols = np.where(codes == ord(" "), ord(SPACE_MARK), codes)
         # No merge reaches across two characters that no piece has side by side.
-        is_start = ~_find(self.neighbours, pair_code(np.roll(symbols, 1), symbols))[1]
-        is_start[chunk_starts] = True
+        is_start = self._neighbours.find(np.roll(symbols, 1), symbols) == self._neighbours.missing
+        is_start[bounds[:-1]] = True
         starts = np.flatnonzero(is_start)
         lengths = np.diff(starts, append=len(symbols))
 
-        further_bytes = np.searchsorted([0x80, 0x800, 0x10000], symbols, side="right")
-        tokens = np.where(_find(self.alphabet, symbols)[1], 0, further_bytes)
-        is_long = lengths > LONGEST_IN_LOCKSTEP
-        in_long = np.repeat(is_long, lengths)
-        tokens[starts[~is_long]] += self._survivors_in_lockstep(symbols[~in_long], lengths[~is_long])
-        if is_long.any():
-            tokens[starts[is_long]] += self._survivors_by_index(symbols[in_long], lengths[is_long])
-        return np.add.reduceat(tokens, chunk_starts).tolist()
-
-
-class TokenCounter:
-    """A kernel from texts to their number of tokens."""
-
-    def __init__(self, table: PieceTable):
-        self._memo = ChunkMemo(table.token_counts, pa.int64())
+        tokens = np.zeros(len(symbols), np.int32)
+        unknown = np.flatnonzero(~self._is_piece.take(symbols))
+        tokens[unknown] = np.searchsorted([0x80, 0x800, 0x10000], symbols[unknown], side="right")
+        is_short = lengths <= LONGEST_IN_LOCKSTEP
+        short = symbols[np.repeat(is_short, lengths)]
+        tokens[starts[is_short]] += self._survivors_in_lockstep(short, lengths[is_short])
+        for start, length in zip(starts[~is_short], lengths[~is_short]):
+            tokens[start] += self._survivors_alone(symbols[start : start + length].tolist())
+        return np.add.reduceat(tokens, bounds[:-1])
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        counts, first_chunks = self._memo.results(texts)
-        return [pa.array(np.diff(offsets_of(counts.to_numpy())[first_chunks]))]
+        chunks = Chunks.of(texts, self._marks)
+        counts = self._chunk_counts(chunks.distinct).take(chunks.which)
+        return [pa.array(np.diff(offsets_of(counts)[chunks.bounds]))]

@@ -10,10 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from foldwise.llm.kernels.batches import offsets_of
-
-# An odd number with well-mixed bits: 2^64 divided by the golden ratio.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from foldwise.llm.kernels.batches import MULTIPLIER, offsets_of
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

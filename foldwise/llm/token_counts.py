@@ -6,50 +6,32 @@ is shuffled.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from foldwise.llm.kernels.ragged import FIRST_PIECE, SPACE_MARK, PieceTable, TokenCounter, pair_code
+from foldwise.llm.kernels.ragged import SPACE_MARK, TokenCounter
 from foldwise.llm.tasks import map_column
 from foldwise.llm.text import well_formed
 from foldwise.llm.tokenizer_files import PROBE
 
 
-def piece_table(scores: dict[str, float]) -> PieceTable:
-    """Two symbols merge if together they spell a piece; the higher its score, the earlier."""
-    symbols = {letter: ord(letter) for piece in scores for letter in piece}
-    longer = [piece for piece in scores if len(piece) > 1]
-    symbols |= {piece: symbol for symbol, piece in enumerate(longer, start=FIRST_PIECE)}
-    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    merges = sorted(
-        (pair_code(symbols[piece[:cut]], symbols[piece[cut:]]), ranks[scores[piece]], symbols[piece])
-        for piece in longer
-        for cut in range(1, len(piece))
-        if piece[:cut] in symbols and piece[cut:] in symbols
-    )
-    neighbours = {pair_code(*map(ord, two)) for piece in longer for two in pairwise(piece)}
-    alphabet = [ord(piece) for piece in scores if len(piece) == 1]
-    return PieceTable(*map(np.array, (*zip(*merges), sorted(neighbours), sorted(alphabet))))
-
-
-def load_piece_table(model_path: str) -> PieceTable:
+def load_counter(model_path: str) -> TokenCounter:
     """Read a BPE model with byte fallback that keeps text as it is, and refuse other kinds."""
     model = SentencePieceProcessor(model_file=model_path)
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ordinary = [i for i in range(len(model)) if not any(is_kind(i) for is_kind in reserved)]
     scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
-    table = piece_table(scores)
+    counter = TokenCounter(scores)
     if (
         any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
         or model.normalize(PROBE) != f" {PROBE}".replace(" ", SPACE_MARK)
-        or table.token_counts([f" {PROBE}"]) != [len(model.encode(PROBE))]
+        or counter(pa.array([f" {PROBE}"]))[0].to_pylist() != [len(model.encode(PROBE))]
     ):
         raise ValueError(f"{model_path} is no word-wise BPE with byte fallback on unchanged text")
-    return table
+    return counter
 
 
 def count_tokens(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -61,5 +43,5 @@ def count_tokens(docs: DataFrame, model_path: str, keep: Sequence[str] = ("doc_i
     """
     # The model reads a text as if a space went before it.
     lead = F.when(F.col("text") != "", " ").otherwise("")
-    counter = TokenCounter(load_piece_table(model_path))
+    counter = load_counter(model_path)
     return map_column(docs, F.concat(lead, well_formed("text")), counter, "n_tokens BIGINT", keep)
