@@ -97,7 +97,8 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES, output: str = "dedup
     rows = docs.select(document_key().alias("document"), whole_row(docs.drop(output)).alias("row"))
     result = _without_repeats(F.col("row.text"), F.coalesce("firsts", F.array()), width)
     marked = rows.join(_first_windows(docs, width), "document", "left")
-    return marked.select("row.*", computed_once(result).alias(output))
+    done = marked.select("row", computed_once(result).alias("result"))
+    return done.select("row.*", F.col("result").alias(output))
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:

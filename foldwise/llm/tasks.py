@@ -19,7 +19,9 @@ def map_column(
     An output takes the place of a kept column of the same name. No other column leaves the JVM.
     """
     made = StructType.fromDDL(outputs)
-    carried = [quoted(name) for name in keep if name.lower() not in made.names]
-    inputs = rows.select(*carried, values.alias(unused_name(rows, "values")))
+    kept = [name for name in keep if name.lower() not in made.names]
+    # Spark cannot pass a column with a dot in its name to Python, so they travel under numbers.
+    inputs = rows.select(*map(quoted, kept), values).toDF(*map(str, range(len(kept) + 1)))
     schema = StructType([*inputs.schema.fields[:-1], *made.fields])
-    return inputs.mapInArrow(partial(apply_in_slices, kernel, schema.names), schema)
+    mapped = inputs.mapInArrow(partial(apply_in_slices, kernel, schema.names), schema)
+    return mapped.toDF(*kept, *made.names)
