@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import computed_once, constant_array, let
+from foldwise.functions.columns import computed_once, constant_array, let, named_struct
 from foldwise.llm.components import connected_components, with_component
 from foldwise.llm.grouping import per_key
 from foldwise.llm.text import ascii_lower, or_empty
@@ -42,41 +42,47 @@ def declared_aliases(html: Column | str, url: Column) -> Column:
         return canonical.when(tag.rlike(_IS_REFRESH), F.regexp_extract(tag, _REFRESH_TARGET, 1))
 
     tags = F.regexp_extract_all(or_empty(html), F.lit(_HEAD_TAG), 1)
-    links = F.filter(F.transform(tags, target), lambda link: link != "")
-    return F.transform(links, lambda link: resolve(F.replace(link, F.lit("&amp;"), F.lit("&")), url))
-
-
-def _checked(rules: DataFrame) -> DataFrame:
-    """Rules by ``suffix``, as structs that sort by length, with allow above block."""
-    action = F.col("action")
-    refusal = F.raise_error(F.concat_ws(" ", F.lit("a rule must allow or block, not"), action))
-    allows = F.when(action.isin(ALLOW, BLOCK), action == ALLOW).otherwise(refusal)
-    host, path = ascii_lower(F.col("host")), or_empty("path")
-    name = F.concat(host, path)
-    rule = F.struct(
-        F.length(name).alias("length"), allows.alias("allows"), name.alias("name"), path.alias("path")
+    return F.transform(
+        F.filter(F.transform(tags, target), lambda link: link != ""),
+        lambda link: resolve(F.replace(link, F.lit("&amp;"), F.lit("&")), url),
     )
-    return rules.where(host != "").select(host.alias("suffix"), rule.alias("rule"))
 
 
-def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the longest ``rule`` that fits ``host`` and ``path``. Each host is looked up once."""
+class _Rules:
+    """A table of rules, of any size, by the host ``suffix`` that each applies to."""
 
-    def suffixes(labels: Column) -> Column:
-        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest)))
+    def __init__(self, rules: DataFrame):
+        action, host, path = or_empty("action"), ascii_lower(F.col("host")), or_empty("path")
+        unknown = F.max(F.when(~action.isin(ALLOW, BLOCK), action))
+        misspelled, most_labels = rules.agg(unknown, F.max(F.size(_labels(host)))).first()
+        if misspelled is not None:
+            raise ValueError(f"a rule must allow or block, not {misspelled!r}")
+        self._most_labels = most_labels or 1
+        name = F.concat(host, path)
+        rule = named_struct(length=F.length(name), allows=action == ALLOW, name=name, path=path)
+        self._by_suffix = rules.where(host != "").select(host.alias("suffix"), rule.alias("rule"))
+
+    def _suffixes(self, labels: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(self._most_labels)))
         return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
 
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    hosts = urls.select("host").distinct()
-    named = hosts.withColumn("suffix", F.explode(let(F.split("host", r"\."), suffixes)))
-    longest_first = F.sort_array(F.collect_set("rule"), asc=False)
-    per_host = per_key(named.join(_checked(rules), "suffix"), "host", rules=longest_first)
-    fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
-    return urls.join(per_host, "host", "left").withColumn("rule", F.get(fitting, 0)).drop("rules")
+    def apply(self, urls: DataFrame) -> DataFrame:
+        """Add the longest ``rule`` that fits ``host`` and ``path``. Each host is looked up once."""
+        suffix = F.explode(let(_labels(F.col("host")), self._suffixes))
+        named = urls.select("host").distinct().withColumn("suffix", suffix)
+        longest_first = F.sort_array(F.collect_set("rule"), asc=False)
+        per_host = per_key(named.join(self._by_suffix, "suffix"), "host", rules=longest_first)
+        fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
+        listed = urls.join(per_host, "host", "left")
+        return listed.withColumn("rule", F.get(fitting, 0)).drop("rules")
+
+
+def _labels(host: Column) -> Column:
+    return F.split(host, r"\.")
 
 
-def _described(url: Column | str) -> list[Column]:
-    return [host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")]
+def _described(url: str) -> Column:
+    return named_struct(host=host_of(url), path=path_of(url), address=address_of(url)).alias(url)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -92,21 +98,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     rule without a host fits nothing, and one without a path fits every path. Repeated rows get the
     same verdict, and other columns are ignored.
     """
+    rulebook = _Rules(rules)
     html = F.col("html") if "html" in pages.columns else F.lit("")
     aliases = computed_once(declared_aliases(html, F.col("url"))).alias("aliases")
-    known = materialize(pages.select("page_id", "url", *_described("url"), aliases))
-    edges = known.select("url", F.explode("aliases").alias("target"))
+    scanned = materialize(pages.select("page_id", aliases, _described("url")))
+    declared = scanned.select("url", F.explode("aliases").alias("target"))
+    edges = declared.select("url", _described("target"))
     if redirects is not None:
-        edges = edges.union(redirects.select("url", "target"))
-    edges = materialize(edges.select(*(F.struct(*_described(end)).alias(end) for end in edges.columns)))
-    classes = connected_components(edges.select("url.address", "target.address").toDF("url", "target"))
+        edges = edges.union(redirects.select(_described("url"), _described("target")))
+    edges = materialize(edges)
+    classes = connected_components(edges.selectExpr("url.address", "target.address AS target"))
 
-    ends = edges.select(F.inline(F.array("url", "target")))
-    urls = ends.unionByName(known.select(*ends.columns))
-    blocked = _with_rule(urls, rules).where(~F.col("rule.allows")).select("address").distinct()
-    tainted = per_key(with_component(blocked, "address", classes), "component", alias=F.min("address"))
+    known, ends = scanned.select("page_id", "url.*"), edges.select(F.inline(F.array("url", "target")))
+    ruled = rulebook.apply(ends.union(known.drop("page_id")))
+    blocked = ruled.where(~F.col("rule.allows")).select("address").distinct()
+    blocked = with_component(blocked, "address", classes)
+    tainted = per_key(blocked, "component", alias=F.min("address"))
 
-    judged = with_component(_with_rule(known, rules), "address", classes)
+    judged = with_component(rulebook.apply(known), "address", classes)
     allowed = F.coalesce("rule.allows", F.col("alias").isNull())
     return judged.join(tainted, "component", "left").select(
         "page_id",
