@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import constant_array, let, quoted
 from foldwise.functions.numbers import total
 from foldwise.llm.quota_tree import split_quotas
-from foldwise.llm.rows import whole_row
+from foldwise.llm.rows import row_hash, whole_row
 from foldwise.llm.text import word_count
 from foldwise.workspace import materialize
 
@@ -106,8 +106,7 @@ def _shards_of_blocks(sources: DataFrame, shards: int, settings: MixSettings) ->
 
 def _row_key(docs: DataFrame) -> Column:
     """Equal only for rows that agree in all columns."""
-    others = F.to_json(whole_row(docs.drop("text")))
-    return F.struct("doc_id", F.xxhash64("text", others).alias("row_hash"))
+    return F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("row_key")
 
 
 @dataclass(frozen=True)
@@ -143,7 +142,7 @@ class Mix:
 
         If ``output`` is given, that column is set to a struct of ``shard`` and ``epoch``.
         """
-        rows = self.docs.select(_row_key(self.docs).alias("row_key"), whole_row(self.docs).alias("row"))
+        rows = self.docs.select(_row_key(self.docs), whole_row(self.docs).alias("row"))
         placed = rows.dropDuplicates(["row_key"]).join(self.placements, "row_key")
         shuffled = placed.repartitionById(self.shards, "shard").sortWithinPartitions(
             self.settings.draw("shuffle", "source_key", "offset", "epoch")
@@ -166,9 +165,7 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     has size 0 and is never taken. Each row is a document of its own, even if it is repeated or its
     id is null. Other columns pass through.
     """
-    sized = materialize(
-        docs.select(_row_key(docs).alias("row_key"), "source", word_count("text").alias("size"))
-    )
+    sized = materialize(docs.select(_row_key(docs), "source", word_count("text").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sources.withColumns(
         {

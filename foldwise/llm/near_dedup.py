@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from foldwise.llm.components import connected_components, with_component
 from foldwise.llm.grouping import per_key
 from foldwise.llm.kernels.shingles import Matcher
-from foldwise.llm.rows import document_key, whole_row, wide_hash
+from foldwise.llm.rows import document_key, row_hash, whole_row, wide_hash
 from foldwise.llm.tasks import map_column
 from foldwise.llm.text import or_empty, well_formed
 from foldwise.operators.ordering import GlobalOrder
+from foldwise.operators.ranking import first_per_group
 from foldwise.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -228,5 +229,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept rows with all their columns, and just one of those that agree in id and text."""
     kept = _groups(docs, threshold, shingle_words, sketch_size).where("kept")
-    rows = docs.select(document_key().alias("document"), whole_row(docs).alias("row"))
-    return rows.dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
+    rows = docs.select(document_key(), row_hash(docs), whole_row(docs)).toDF("document", "tie", "row")
+    one_each = first_per_group(rows, ["document"], ["tie"], 1)
+    return one_each.join(kept, "document", "left_semi").select("row.*")

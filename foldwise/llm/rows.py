@@ -31,3 +31,8 @@ def document_key() -> Column:
     As a struct, it joins null ids to each other.
     """
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
+
+
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns. The others go through JSON, since Spark does not hash maps."""
+    return F.xxhash64("text", F.to_json(whole_row(docs.drop("text"))))
