@@ -41,9 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``token_ids`` and ``n_tokens``, and the ``decoded`` text a model sees."""
-    path = tokenizer_path(WORD_BPE)
-    encoded = bpe.encode(docs, path, keep=["doc_id", "lang", "source"])
-    return bpe.decode(encoded, path, keep=encoded.columns).withColumnRenamed("text", "decoded")
+    return bpe.round_trip(docs, tokenizer_path(WORD_BPE), keep=["doc_id", "lang", "source"])
 
 
 STAGES = [

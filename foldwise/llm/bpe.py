@@ -8,6 +8,7 @@ because its Unicode tables decide the result. Nothing is shuffled.
 import json
 import re
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from foldwise.llm.kernels.codec import Decoder, Encoder, Vocabulary
+from foldwise.llm.kernels.codec import Decoder, Encoder, Vocabulary, encode_and_decode
 from foldwise.llm.kernels.pair_index import Merges
 from foldwise.llm.kernels.pairs import PairTable
 from foldwise.llm.tasks import map_column
@@ -102,6 +103,10 @@ def load_decoder(tokenizer_path: str) -> Decoder:
     return Decoder(spellings, separator=b"" if kind else b" ")
 
 
+def _encoded_schema(packed: bool) -> str:
+    return f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens BIGINT"
+
+
 def encode(
     docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), packed: bool = False
 ) -> DataFrame:
@@ -115,8 +120,7 @@ def encode(
     repeated or not. A kept column that is named like a result is replaced.
     """
     encoder = Encoder(load_vocabulary(tokenizer_path), packed)
-    outputs = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens BIGINT"
-    return map_column(docs, well_formed("text"), encoder, outputs, keep)
+    return map_column(docs, well_formed("text"), encoder, _encoded_schema(packed), keep)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -128,3 +132,16 @@ def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_
     is_packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)
     ids = F.coalesce("token_ids", F.lit(b"") if is_packed else F.array())
     return map_column(encoded, ids, load_decoder(tokenizer_path), "text STRING", keep)
+
+
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), packed: bool = False
+) -> DataFrame:
+    """Like :func:`encode`, with the text that the ids turn back into as ``decoded``.
+
+    This takes one Python worker per task, where :func:`decode` after :func:`encode` takes two.
+    """
+    encoder = Encoder(load_vocabulary(tokenizer_path), packed)
+    kernel = partial(encode_and_decode, encoder, load_decoder(tokenizer_path))
+    outputs = f"{_encoded_schema(packed)}, decoded STRING"
+    return map_column(docs, well_formed("text"), kernel, outputs, keep)

@@ -151,3 +151,9 @@ class Decoder:
         tokens = pa.LargeListArray.from_arrays(starts, pieces)
         joined = pc.binary_join(tokens, pa.scalar(self.separator, pa.large_binary()))
         return [pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())]
+
+
+def encode_and_decode(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> list[pa.Array]:
+    """A kernel from texts to their ids, the number of these, and the text that they decode to."""
+    ids, counts = encoder(texts)
+    return [ids, counts, *decoder(ids)]
