@@ -22,19 +22,19 @@ LEAST_SHARE = 0.05
 def winning_paths(
     pages: DataFrame, least_votes: int = LEAST_VOTES, least_share: float = LEAST_SHARE
 ) -> DataFrame:
-    """Return ``host, paths``: those with enough of the host's votes, most votes first.
+    """Return ``host, paths``: the votes of each path that has enough of its host's.
 
     Pages that say the same in their best container share one vote, so copies and boilerplate can't
-    stuff the ballot. Ties go by the path's name. ``least_share`` bounds the length of the lists.
+    stuff the ballot. ``least_share`` bounds the number of winners per host.
     """
     hosted = pages.select(host_of("url").alias("host"), "html").where("host != ''")
     cast = map_column(hosted, well_formed("html"), ballots, "path STRING, digest BINARY", ["host"])
     votes = cast.dropna().distinct().groupBy("host", "path").agg(F.count("*").alias("votes"))
     votes = materialize(votes)
-    shares = votes.join(per_key(votes, "host", turnout=F.sum("votes")), "host")
-    winners = shares.where(F.col("votes") >= F.greatest(F.col("turnout") * least_share, F.lit(least_votes)))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
-    return winners.groupBy("host").agg(ranked.alias("paths"))
+    counted = votes.join(per_key(votes, "host", turnout=F.sum("votes")), "host")
+    needed = F.greatest(F.col("turnout") * least_share, F.lit(least_votes))
+    winners = F.map_from_entries(F.collect_list(F.struct("path", "votes"))).alias("paths")
+    return counted.where(F.col("votes") >= needed).groupBy("host").agg(winners)
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -43,8 +43,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line. ``path`` leads to the container that
-    was taken: the first of the host's winning paths that the page has (``by_consensus``), or else
-    the page's own best. Pass ``paths`` to reuse what :func:`winning_paths` found in another crawl.
+    was taken: one on a winning path of the host (``by_consensus``), weighing its score by the votes
+    where there are several, or else the page's own best. Pass ``paths`` to reuse what
+    :func:`winning_paths` found in another crawl.
 
     A page that is null or has no text gives the empty text and a null path. A page without a host
     is judged on its own. Repeated rows get the same result, and other columns are ignored.
@@ -59,7 +60,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         "text STRING, path STRING",
         keep=["page_id", "url", "paths"],
     )
-    agrees = F.coalesce(F.array_contains("paths", F.col("path")), F.lit(False))
+    agrees = F.coalesce(F.map_contains_key("paths", F.col("path")), F.lit(False))
     size = F.length("text").cast("long")
     return extracted.select(
         "page_id", "url", "text", size.alias("n_chars"), "path", agrees.alias("by_consensus")

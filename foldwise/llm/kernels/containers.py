@@ -1,116 +1,38 @@
 """Scoring the containers of one page, and taking the text of the chosen one."""
 
-import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
 from xxhash import xxh3_64_digest
 
+from foldwise.llm.kernels.furniture import ARTICLE_WORDS, furniture_among, general_names, hints
 from foldwise.llm.kernels.markup import BLOCK_TAGS, HEADINGS, Block, Element, Page
 
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
-# What marks the furniture around an article: tags, ARIA roles, and words in a class or an id.
-FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg template
-    video""".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond responses share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
-)
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-# A class that starts like this describes a layout or a topic: "has-sidebar" is no sidebar.
-DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "without-", "tag-", "category-")
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main prose text".split())
 
 # A container gets this share of the score of each container in it.
 INHERITED_SHARE = 0.4
 LINK_DISCOUNT = 0.9
 ARTICLE_BONUS = 3.0
+# For a telling name, and again for holding the headline.
 HINT_BONUS = 1.5
-# A block with this many links, and this share of its text in them, is a menu.
-MENU_LINKS = 3
-MENU_LINK_SHARE = 0.7
 # A path names the innermost containers only, which bounds its length.
 PATH_STEPS = 8
 STEP_CLASSES = 3
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_GENERATED_PART = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*|\d+")
-
-
-def _names(element: Element, attribute: str) -> list[str]:
-    """The names in an attribute, without numbers and hashes that differ from page to page."""
-    names = element.attributes.get(attribute, "").split()
-    return [_GENERATED_PART.sub("#", name) for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)]
-
-
-def _hints(element: Element) -> set[str]:
-    if "class" not in element.attributes and "id" not in element.attributes:
-        return set()
-    names = " ".join(_names(element, "class") + _names(element, "id"))
-    return {part.lower() for part in _NAME_PART.findall(names)}
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    is_styled_away = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
-    return bool(is_styled_away) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
+def _step(element: Element) -> str:
+    names = general_names(element, "class") or general_names(element, "id")
+    return ".".join([element.tag, *sorted(set(names))[:STEP_CLASSES]])
 
-def _furniture(elements: Sequence[Element]) -> set[Element]:
-    """The elements that are marked as furniture or look like menus, and all that is in them.
 
-    A mark is overruled on a wrapper of the page: one that holds ``main``, or the headline together
-    with most of the text. The header of an article belongs to the article.
-    """
-    in_article, in_code = set(), set()
-    for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if element.tag in ("pre", "code") or element.parent in in_code:
-            in_code.add(element)
-
-    half = sum(element.chars - element.link_chars for element in elements) / 2
-    prose, chars, link_chars, links = (defaultdict(int) for _ in range(4))
-    has_main, has_headline, found = set(), set(), set()
-    for element in reversed(elements[1:]):
-        tag, parent = element.tag, element.parent
-        prose[element] += element.chars - element.link_chars
-        prose[parent] += prose[element]
-        if tag == "main" or element in has_main:
-            has_main.update((element, parent))
-        if tag == "h1" or element in has_headline:
-            has_headline.update((element, parent))
-
-        marks = FURNITURE_TAGS & {tag} | FURNITURE_WORDS & _hints(element)
-        marks |= FURNITURE_ROLES & {element.attributes.get("role")}
-        if element in in_article or tag in HEADINGS:
-            marks -= {"header"}
-        is_wrapper = element in has_main or (element in has_headline and prose[element] > half)
-        size = chars[element] + element.chars
-        linked, count = link_chars[element] + element.link_chars, links[element] + element.links
-        is_menu = tag in BLOCK_TAGS and count >= MENU_LINKS and linked >= MENU_LINK_SHARE * size
-        if (marks or is_menu or _is_hidden(element.attributes)) and not (is_wrapper or element in in_code):
-            found.add(element)
-        else:
-            chars[parent] += size
-            link_chars[parent] += linked
-            links[parent] += count
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
+def _final_score(container: Element, near: float, whole: float, has_headline: bool) -> float:
+    """A container that declares itself the article counts all its text, however deep."""
+    is_article = container.tag == "article" or container.attributes.get("itemprop") == "articleBody"
+    is_named = container.tag == "main" or not CONTENT_WORDS.isdisjoint(hints(container))
+    return HINT_BONUS ** (is_named + has_headline) * (ARTICLE_BONUS * whole if is_article else near)
 
 
 class Layout:
@@ -122,54 +44,49 @@ class Layout:
 
     def __init__(self, source: str):
         page = Page(source)
-        self._furniture = _furniture(page.elements)
+        self._furniture = furniture_among(page.elements)
         self._elements = [element for element in page.elements if element not in self._furniture]
         self._blocks = [block for block in page.blocks if block.owner not in self._furniture]
+        self._scores = self._score_containers()
         self._paths: dict[Element | None, tuple[str, ...]] = {None: ()}
-        self.scores = self._scores()
         for element in self._elements:
             path = self._paths[element.parent]
-            if element in self.scores:
+            if element in self._scores:
                 path = (*path[1 - PATH_STEPS :], _step(element))
             self._paths[element] = path
 
-    def _scores(self) -> dict[Element, float]:
-        near, whole = defaultdict(float), defaultdict(float)
-        has_blocks, has_headline, scores = set(), set(), {}
+    def _score_containers(self) -> dict[Element, float]:
+        near, whole, scores = defaultdict(float), defaultdict(float), {}
+        has_blocks, has_headline = set(), set()
         for element in reversed(self._elements):
             parent, own = element.parent, element.chars - LINK_DISCOUNT * element.link_chars
             score, weight = near[element] + own, whole[element] + own
             whole[parent] += weight
-            is_paragraph = element.tag == "div" and not (element in has_blocks or element.attributes)
             if element.tag in BLOCK_TAGS or element in has_blocks:
                 has_blocks.add(parent)
-            if element.tag not in CONTAINER_TAGS or is_paragraph:
+            is_bare = not element.attributes and element not in has_blocks
+            # A bare div with nothing but text in it is a paragraph.
+            if element.tag not in CONTAINER_TAGS or (element.tag == "div" and is_bare):
                 near[parent] += score
                 if element.tag == "h1" or element in has_headline:
                     has_headline.add(parent)
             elif weight:
                 near[parent] += INHERITED_SHARE * score
-                is_named = element.tag == "main" or not CONTENT_WORDS.isdisjoint(_hints(element))
-                bonus = HINT_BONUS ** (is_named + (element in has_headline))
-                scores[element] = bonus * (ARTICLE_BONUS * weight if _is_article(element) else score)
+                scores[element] = _final_score(element, score, weight, element in has_headline)
         return scores
 
     def path(self, container: Element) -> str:
         """The generalised tags and classes that lead to a container."""
         return "/".join(self._paths[container])
 
-    def best(self, winning_paths: Sequence[str] = ()) -> Element | None:
-        """The top container on the first of the paths that the page has, or else of all."""
-        places = {path: place for place, path in enumerate(winning_paths)}
-
-        def standing(container: Element) -> tuple[int, float]:
-            return places.get(self.path(container), len(places)), -self.scores[container]
+    def best(self, votes: Mapping[str, int]) -> Element | None:
+        """The container with the highest score times ``votes`` for its path, or else score."""
 
-        return min(self.scores, key=standing, default=None)
+        def standing(container: Element) -> tuple[float, float]:
+            score = self._scores[container]
+            return votes.get(self.path(container), 0) * score, score
 
-    def _block_text(self, block: Block) -> str:
-        pieces = [text for element, text in block.pieces if element not in self._furniture]
-        return " ".join("".join(pieces).split())
+        return max(self._scores, key=standing, default=None)
 
     def blocks(self, container: Element) -> list[Block]:
         """The blocks of a container, of siblings that continue it, and the headings just ahead."""
@@ -178,24 +95,22 @@ class Layout:
             return element.parent, element.tag, element.attributes.get("class")
 
         can_continue = container.tag == "section" or "class" in container.attributes
-        inside = {container}
+        inside, own_kind = {container}, kind(container)
         for element in self._elements:
-            if element.parent in inside or (can_continue and kind(element) == kind(container)):
+            if element.parent in inside or (can_continue and kind(element) == own_kind):
                 inside.add(element)
         places = [place for place, block in enumerate(self._blocks) if block.owner in inside]
-        first = places[0]
-        while first and self._blocks[first - 1].owner.tag in HEADINGS and self._blocks[first].owner.tag != "h1":
+        first, tags = places[0], [block.owner.tag for block in self._blocks]
+        while first and tags[first - 1] in HEADINGS and tags[first] != "h1":
             first -= 1
         return [self._blocks[place] for place in (*range(first, places[0]), *places)]
 
-    def text(self, container: Element) -> str:
-        """The text of :meth:`blocks`, with an empty line between them."""
-        return "\n\n".join(filter(None, map(self._block_text, self.blocks(container))))
-
-
-def _step(element: Element) -> str:
-    names = _names(element, "class") or _names(element, "id")
-    return ".".join([element.tag, *sorted(set(names))[:STEP_CLASSES]])
+    def raw_texts(self, container: Element) -> list[str]:
+        """What each of the :meth:`blocks` says, with its white space as it is."""
+        return [
+            "".join(text for element, text in block.pieces if element not in self._furniture)
+            for block in self.blocks(container)
+        ]
 
 
 def ballots(sources: pa.Array) -> list[pa.Array]:
@@ -203,19 +118,19 @@ def ballots(sources: pa.Array) -> list[pa.Array]:
     paths, digests = [], []
     for source in sources.to_pylist():
         layout = Layout(source)
-        best = layout.best()
+        best = layout.best({})
         paths.append(best and layout.path(best))
-        said = (text for block in layout.blocks(best) for _, text in block.pieces) if best else ()
-        digests.append(xxh3_64_digest("".join(said).encode()))
+        digests.append(best and xxh3_64_digest("".join(layout.raw_texts(best)).encode()))
     return [pa.array(paths, pa.string()), pa.array(digests, pa.binary())]
 
 
 def main_texts(pages: pa.StructArray) -> list[pa.Array]:
     """A kernel from pages and their host's winning paths to the main text, and the path taken."""
     texts, paths = [], []
-    for source, winning_paths in zip(*(column.to_pylist() for column in pages.flatten())):
+    for source, votes in zip(*(column.to_pylist() for column in pages.flatten())):
         layout = Layout(source)
-        best = layout.best(winning_paths or ())
-        texts.append(layout.text(best) if best else "")
+        best = layout.best(dict(votes or ()))
+        blocks = (" ".join(raw.split()) for raw in layout.raw_texts(best)) if best else ()
+        texts.append("\n\n".join(filter(None, blocks)))
         paths.append(best and layout.path(best))
     return [pa.array(texts, pa.string()), pa.array(paths, pa.string())]

@@ -134,6 +134,8 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in HEADINGS and self._owner.tag in HEADINGS:
             tag = self._owner.tag
+        if tag == "p":
+            self._block = None
         is_open = self._open_tags[tag] > 0
         while is_open:
             closed = self._current
