@@ -76,7 +76,8 @@ class ChatTemplate:
 
 def _rendered(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     """Per conversation: its ``whole`` text, and for each reply where it starts and ends in that."""
-    plain = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
+    said = (or_empty(name).alias(name) for name in ("role", "text"))
+    plain = turns.select("conv_id", "turn", *said)
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = plain.withColumn("n_turns", F.row_number().over(order).cast("long"))
     parts = numbered.withColumns(
@@ -89,11 +90,12 @@ def _rendered(turns: DataFrame, template: ChatTemplate, trained_role: str) -> Da
     piece = F.concat("header", "body", F.lit(template.turn_end)).alias("piece")
     loss_end = F.col("end") - len(template.turn_end)
     reply = _example(F.col("n_turns"), F.col("end"), loss_end - F.length("body"), loss_end)
+    replies = F.collect_list(F.when(F.col("role") == trained_role, reply))
     pieces = F.sort_array(F.collect_list(F.struct("n_turns", piece)))["piece"]
     return placed.groupBy("conv_id").agg(
         F.concat_ws("", pieces).alias("whole"),
         F.max("n_turns").alias("all_turns"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, reply))).alias("examples"),
+        F.sort_array(replies).alias("examples"),
     )
 
 

@@ -71,7 +71,8 @@ def merge_in_place(symbols: np.ndarray, merges: Merges) -> None:
     while index.active_ranks:
         rank, places = index.pop()
         left, right, merged = merges.steps[rank]
-        places = places[(symbols.take(places) == left) & (symbols.take(after.take(places)) == right)]
+        is_current = (symbols.take(places) == left) & (symbols.take(after.take(places)) == right)
+        places = places[is_current]
         if not len(places):
             continue
         if left == right:

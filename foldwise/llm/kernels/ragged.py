@@ -41,7 +41,8 @@ class TokenCounter:
             if piece[:cut] in symbols and piece[cut:] in symbols
         }
         self._pairs = PairTable(self._merges)
-        self._ranks, self._merged = np.array([*self._merges.values(), (_NO_RANK, 0)], np.int32).T.copy()
+        outcomes = np.array([*self._merges.values(), (_NO_RANK, 0)], np.int32)
+        self._ranks, self._merged = outcomes.T.copy()
         neighbours = {two for piece in longer for two in pairwise(piece)}
         self._neighbours = PairTable((ord(left), ord(right)) for left, right in neighbours)
         self._marks = "".join({*PUNCTUATION} - {b for a, b in neighbours if a in ascii_letters})

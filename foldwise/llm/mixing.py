@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import constant_array, let, quoted
+from foldwise.functions.columns import constant_array, quoted
 from foldwise.functions.numbers import total
 from foldwise.llm.quota_tree import split_quotas
 from foldwise.llm.rows import row_hash, whole_row
@@ -72,9 +72,9 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     limit = F.when(weight > 0, F.col("source_size") * settings.max_epochs).otherwise(0)
     everything = Window.partitionBy()
     filling = Window.orderBy(F.try_divide(limit, weight), "source")
-    full = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    full = F.sum(limit).over(filling) - limit
     emptying = Window.orderBy(F.try_divide(limit, weight).desc(), F.desc("source"))
-    open_weight = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, 0))
+    open_weight = F.sum(weight).over(emptying)
     budget = F.sum("source_size").over(everything) * settings.budget
     levels = sources.withColumn("level", F.try_divide(budget - full, open_weight))
     target = F.least(limit.cast("double"), F.max("level").over(everything) * weight)
@@ -180,7 +180,8 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     same_source = F.col("own_source").eqNullSafe(F.col("source"))
     keyed = sized.withColumnRenamed("source", "own_source").join(sources, same_source)
     order = settings.draw("order", "row_key")
-    documents = materialize(_with_offsets(keyed.drop("own_source"), F.col("size"), order, "row_key"))
+    laid_out = _with_offsets(keyed.drop("own_source"), F.col("size"), order, "row_key")
+    documents = materialize(laid_out)
 
     middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
     copies = (

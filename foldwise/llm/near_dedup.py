@@ -229,6 +229,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept rows with all their columns, and just one of those that agree in id and text."""
     kept = _groups(docs, threshold, shingle_words, sketch_size).where("kept")
-    rows = docs.select(document_key(), row_hash(docs), whole_row(docs)).toDF("document", "tie", "row")
-    one_each = first_per_group(rows, ["document"], ["tie"], 1)
+    rows = docs.select(document_key(), row_hash(docs), whole_row(docs))
+    one_each = first_per_group(rows.toDF("document", "tie", "row"), ["document"], ["tie"], 1)
     return one_each.join(kept, "document", "left_semi").select("row.*")

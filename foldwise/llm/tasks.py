@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import quoted
 from foldwise.llm.kernels.batches import Kernel, apply_in_slices
-from foldwise.llm.rows import unused_name
 
 
 def map_column(

@@ -109,7 +109,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     edges = materialize(edges)
     classes = connected_components(edges.selectExpr("url.address", "target.address AS target"))
 
-    known, ends = scanned.select("page_id", "url.*"), edges.select(F.inline(F.array("url", "target")))
+    known = scanned.select("page_id", "url.*")
+    ends = edges.select(F.inline(F.array("url", "target")))
     ruled = rulebook.apply(ends.union(known.drop("page_id")))
     blocked = ruled.where(~F.col("rule.allows")).select("address").distinct()
     blocked = with_component(blocked, "address", classes)

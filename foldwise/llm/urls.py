@@ -55,6 +55,7 @@ def resolve(link: Column, base: Column) -> Column:
     origin = F.regexp_extract(base, r"^.*?://[^/?#]*", 0)
     folder = F.regexp_extract(path_of(base), r"^(.*)/", 1)
     own_path = F.regexp_extract(link, r"^[^?#]*", 0)
+    after_path = F.substr(link, F.length(own_path) + 1)
     path = (
         F.when(own_path == "", path_of(base))
         .when(own_path.startswith("/"), own_path)
@@ -64,5 +65,5 @@ def resolve(link: Column, base: Column) -> Column:
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(F.substring_index(base, "//", 1), link))
         .when((link == "") | link.startswith("#"), base)
-        .otherwise(F.concat(origin, _without_dot_segments(path), F.substr(link, F.length(own_path) + 1)))
+        .otherwise(F.concat(origin, _without_dot_segments(path), after_path))
     )

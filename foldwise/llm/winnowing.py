@@ -96,7 +96,10 @@ class Winnower:
 
 
 def with_fingerprints(
-    docs: DataFrame, winnower: Winnower = Winnower(), text: str = "text", output: str = "fingerprint"
+    docs: DataFrame,
+    winnower: Winnower = Winnower(),
+    text: str = "text",
+    output: str = "fingerprint",
 ) -> DataFrame:
     """Set the column ``output`` to the fingerprint of the column ``text``. Nothing is shuffled.
 
