@@ -1,36 +1,34 @@
 """Non-negative matrix factorization of ratings, for 64-bit ids and very uneven activity.
 
-The solver is MLlib's alternating least squares. It takes 32-bit ids and keeps all ratings of a user
-or movie in one task. Both limits are lifted by training on *slots*: consecutive numbers, of which
-an ordinary user or movie has one, and a very active one has many, with its ratings dealt out among
-them at random. Regularization is per rating, so each of these slots estimates the same factor from
-a large share of the ratings, and their mean serves for the whole. No rating is left out.
+The method is alternating least squares. The ratings are kept twice, sorted by user and by movie,
+and cut into blocks of bounded size straight through the ratings of a very active id. A block works
+out what its ratings add to the normal equations of their ids. These parts are added up per id and
+solved once, so every factor is the exact solution however many blocks its ratings fill. A factor
+then goes only to the blocks that need it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
-from foldwise.functions.draws import hash_bucket
-from foldwise.functions.numbers import total
+from foldwise.functions.draws import uniform_draw
+from foldwise.learning import least_squares
 from foldwise.operators.joins import Lookup
-from foldwise.operators.ordering import GlobalOrder
+from foldwise.operators.ordering import KeyRanges
 from foldwise.parallel import map_together, run_together, task_count
 from foldwise.sources.tables import literal_table
-from foldwise.workspace import materialize, publishing
+from foldwise.workspace import checkpoint, materialize, publishing
 
-RATINGS_PER_SLOT = 100_000
-RATINGS_PER_BLOCK = (10_000, 10_000_000)
-# The solver's tasks keep a buffer per pair of blocks, so beyond this the blocks grow instead.
-MAX_BLOCKS = 1_000
-MAX_SLOTS = 2**31 - 1
+RATINGS_PER_BLOCK = (50_000, 500_000)
+# Factors are written to shared storage this often, which bounds what a lost executor costs.
+ITERATIONS_PER_CHECKPOINT = 3
 KINDS = ("user", "movie")
 
+_ORDERS = (KINDS, KINDS[::-1])
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -90,10 +88,11 @@ class FactorModel:
         prediction = self.dot("_user", "_movie").cast("float").alias("prediction")
         return movies.join(users.join(pairs)).select(*pairs.columns, prediction)
 
-    def save(self, model_dir: str) -> "FactorModel":
-        """Write both factor tables into a new folder, and return the model as saved."""
+    def save(self, model_dir: str, replace: bool = False) -> "FactorModel":
+        """Write both factor tables, in place of a model only on request; return them as saved."""
         spark = self.users.sparkSession
-        with publishing(spark, model_dir) as draft:
+        holds_model = paths.exists(spark, paths.join(model_dir, "user_factors"))
+        with publishing(spark, model_dir, replace and holds_model) as draft:
             run_together(
                 spark,
                 partial(self.users.write.parquet, paths.join(draft, "user_factors")),
@@ -112,70 +111,102 @@ class FactorModel:
         return cls(*map(read, KINDS))
 
 
-class RatingMatrix:
-    """Usable ratings with their slots assigned, ready for any number of fits.
-
-    The unique ``seq_no`` deals out the ratings of an id that has several slots. Fits can choose
-    their rows by the columns in ``keep``. ``entities`` lists each ``kind`` and ``entity_id`` with
-    its ``rating_count``.
-    """
-
-    def __init__(self, ratings: DataFrame, keep: Sequence[str] = ()):
-        spark = ratings.sparkSession
-        counts = by_entity(ratings).groupBy("kind", "entity_id")
-        self.entities = materialize(counts.agg(F.count("*").alias("rating_count")))
-        slots = F.ceil(F.col("rating_count") / RATINGS_PER_SLOT)
-        order = GlobalOrder(self.entities.withColumn("slots", slots), ["entity_id"], ["kind"])
-        self._slots = materialize(order.running_totals(last_slot=F.col("slots")))
-
-        users, movies, (last_slot, counted_twice) = run_together(
-            spark,
-            *(partial(Lookup, self._slots_of(kind), f"{kind}_id") for kind in KINDS),
-            self._slots.agg(F.max("last_slot"), total("rating_count")).first,
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``entity_id`` with its ``rating_count``."""
+    return by_entity(ratings).groupBy("kind", "entity_id").agg(F.count("*").alias("rating_count"))
+
+
+def _block_ranges(ratings: DataFrame, size: int, order: tuple[str, str]) -> KeyRanges:
+    keys = ratings.select(*(f"{kind}_id" for kind in order), "seq_no")
+    return KeyRanges(keys, size, task_count(ratings.sparkSession, size, RATINGS_PER_BLOCK))
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The ratings in ``count`` blocks by user, or by movie."""
+
+    blocks: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, placed: DataFrame, kind: str, other: str, count: int) -> "_Side":
+        """Pack ratings that have their ``user_block`` and ``movie_block``."""
+        columns = (f"{kind}_block", f"{kind}_id", f"{other}_block", f"{other}_id", "rating")
+        rows = placed.select(*columns).toDF("block", "id", "reader", "partner", "rating")
+        blocks = rows.repartitionById(count, "block").groupBy("block")
+        packed = blocks.applyInArrow(least_squares.pack_block, least_squares.PACKED_BLOCK)
+        return cls(checkpoint(packed), count)
+
+    def partners(self) -> DataFrame:
+        """Each ``block`` with every ``id`` of the other side whose factors it needs."""
+        # The alias makes a new column, which Spark can tell from the old one when both meet again.
+        return self.blocks.selectExpr("block AS block", "explode(partners) AS id")
+
+    def solve(self, partner_factors: DataFrame, solver: least_squares.Solver) -> DataFrame:
+        """This side's best factors, given :meth:`partners` with their ``factors``."""
+        ratings, partners = (
+            rows.repartitionById(self.count, "block").groupBy("block")
+            for rows in (self.blocks, partner_factors)
         )
-        if (last_slot or 0) > MAX_SLOTS:
-            raise ValueError(f"a factor model takes at most {MAX_SLOTS} users or movies")
-        self._blocks = min(MAX_BLOCKS, task_count(spark, counted_twice // 2, RATINGS_PER_BLOCK))
-
-        slot = (F.col("last_slot") - hash_bucket("seq_no", F.col("slots"))).cast("int")
-        for name, lookup in (("user_slot", users), ("movie_slot", movies)):
-            ratings = lookup.join(ratings).withColumn(name, slot).drop("slots", "last_slot")
-        self._ratings = materialize(ratings.select("user_slot", "movie_slot", "rating", *keep))
-
-    def fit(
-        self, settings: FactorSettings = FactorSettings(), where: Column | None = None
-    ) -> FactorModel:
-        """Fit to the rows that meet ``where``, or to all. The model knows only their ids."""
-        spark = self._ratings.sparkSession
-        training = self._ratings if where is None else self._ratings.where(where)
-        if training.isEmpty():
-            return FactorModel(*(literal_table(spark, [], _factor_schema(kind)) for kind in KINDS))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            nonnegative=True,
-            userCol="user_slot",
-            itemCol="movie_slot",
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-        ).fit(training)
-        users = self._merge_slots("user", fitted.userFactors, settings.rank)
-        movies = self._merge_slots("movie", fitted.itemFactors, settings.rank)
-        return FactorModel(*map_together(spark, materialize, (users, movies)))
-
-    def _slots_of(self, kind: str) -> DataFrame:
-        of_kind = self._slots.where(F.col("kind") == kind)
-        return of_kind.select(F.col("entity_id").alias(f"{kind}_id"), "slots", "last_slot")
-
-    def _merge_slots(self, kind: str, slot_factors: DataFrame, rank: int) -> DataFrame:
-        slot = F.explode(F.sequence(F.col("last_slot") - F.col("slots") + 1, "last_slot"))
-        means = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
-        return (
-            self._slots_of(kind)
-            .withColumn("id", slot)
-            .join(slot_factors, "id")
-            .groupBy(f"{kind}_id")
-            .agg(means.cast("array<float>").alias("factors"))
+        parts = ratings.cogroup(partners).applyInArrow(
+            least_squares.partial_equations, least_squares.EQUATIONS
         )
+        by_id = parts.repartition(self.count, "id").sortWithinPartitions("id")
+        return by_id.mapInArrow(solver.solve, least_squares.SOLUTIONS)
+
+
+def _sent_to_readers(solutions: DataFrame) -> DataFrame:
+    return solutions.selectExpr("explode(readers) AS block", "id", "factors")
+
+
+def _as_factors(solutions: DataFrame, kind: str) -> DataFrame:
+    return solutions.select(F.col("id").alias(f"{kind}_id"), "factors")
+
+
+def _first_guess(settings: FactorSettings) -> Column:
+    """Random factors that differ enough from each other for all of their entries to find a use."""
+    draws = (uniform_draw("id", settings.seed, f"factor {place}") for place in range(settings.rank))
+    return F.array(*(draw**4 for draw in draws)).cast("array<float>")
+
+
+class RatingMatrix:
+    """Usable ratings, laid out once for any number of fits. ``seq_no`` spreads repeated pairs."""
+
+    def __init__(self, ratings: DataFrame):
+        self._spark, self.size = ratings.sparkSession, ratings.count()
+        ranges = map_together(self._spark, partial(_block_ranges, ratings, self.size), _ORDERS)
+        for kind, by_kind in zip(KINDS, ranges):
+            ratings = by_kind.assign(ratings, f"{kind}_block")
+        self._sides = run_together(
+            self._spark,
+            *(partial(_Side.of, ratings, *order, by.count) for order, by in zip(_ORDERS, ranges)),
+        )
+
+    def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
+        """Solve for the movies and then the users, once per iteration."""
+        if min(settings.iterations, settings.rank) < 1:
+            raise ValueError("iterations and rank must be positive")
+        if not self.size:
+            return FactorModel(*(literal_table(self._spark, [], _factor_schema(k)) for k in KINDS))
+        by_user, by_movie = self._sides
+        solver = least_squares.Solver(settings.rank, settings.regularization)
+        guess = by_movie.partners().withColumn("factors", _first_guess(settings))
+        movies = by_movie.solve(guess, solver)
+        for iteration in range(1, settings.iterations):
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                movies = materialize(movies)
+            users = by_user.solve(_sent_to_readers(movies), solver)
+            movies = by_movie.solve(_sent_to_readers(users), solver)
+        movies = materialize(movies)
+        users = materialize(by_user.solve(_sent_to_readers(movies), solver))
+        return FactorModel(_as_factors(users, "user"), _as_factors(movies, "movie"))
+
+
+def fit_users(ratings: DataFrame, model: FactorModel, regularization: float) -> DataFrame:
+    """The best ``factors`` per ``user_id``, given a ``model`` that has all the rated movies."""
+    ranges = _block_ranges(ratings, ratings.count(), KINDS)
+    placed = ranges.assign(ratings, "user_block").withColumn("movie_block", F.lit(0))
+    by_user = _Side.of(placed, *KINDS, ranges.count)
+    movies = Lookup(model.movies.withColumnRenamed("movie_id", "id"), "id").join(by_user.partners())
+    solver = least_squares.Solver(model.rank, regularization)
+    return _as_factors(materialize(by_user.solve(movies, solver)), "user")
