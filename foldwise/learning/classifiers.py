@@ -26,6 +26,9 @@ ROWS_PER_TASK = (15_000, 2_000_000)
 # Beyond this depth, remembering each row's node beats sending the tree with every task.
 DEEP_TREE = 10
 MAX_TREES_PER_CHECKPOINT = 10
+# What a fit caches per row: a bin number per feature, and the objects around them.
+BYTES_PER_BIN = 4
+BYTES_PER_CACHED_ROW = 100
 
 
 def decision_tree(max_depth: int = 10, max_bins: int = 10, impurity: str = "entropy") -> Estimator:
@@ -130,13 +133,15 @@ class TrainingSet:
         rows_per_task: tuple[int, int] = ROWS_PER_TASK,
     ):
         counts = rows.agg(*(F.count_if(F.col(quoted(target)) == each) for each in CLASSES)).first()
-        if not sum(counts):
+        self.row_count = sum(counts)
+        if not self.row_count:
             raise TooFewRowsError(f"there are no usable rows to learn {target} from")
         labels = [str(value) for _, value in sorted(zip((-count for count in counts), CLASSES))]
         self._assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         self._indexer = StringIndexerModel.from_labels(labels, inputCol=target, outputCol="label")
-        tasks = task_count(rows.sparkSession, sum(counts), rows_per_task)
-        self._rows_per_task = sum(counts) // tasks
+        tasks = task_count(rows.sparkSession, self.row_count, rows_per_task)
+        self.cached_bytes = self.row_count * (BYTES_PER_CACHED_ROW + BYTES_PER_BIN * len(features))
+        self._rows_per_task = self.row_count // tasks
         laid_out = rows.repartition(tasks, "id").sortWithinPartitions("id")
         self.rows = checkpoint(self.encode(laid_out))
 

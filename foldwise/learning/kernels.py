@@ -1,11 +1,10 @@
-"""The two array computations that run in Python workers.
+"""Picking the best movies of a tile, in a Python worker.
 
 This module travels with the tasks, so executors don't need the package installed. For that it must
 import nothing else from the package.
 """
 
 import sys
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,47 +20,6 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), -1).astype(np.float64)
 
 
-def leaf_votes_by_depth(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
-    """For each leaf of one tree: the class shares that its rows get under each depth limit.
-
-    ``nodes`` are a saved tree's nodes, whose ids, like the leaf numbers, run in preorder.
-    """
-    nodes = nodes.sort_by("id")
-    left, right = nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()
-    counts = _matrix(nodes["impurityStats"])
-    majority = counts.argmax(axis=1)
-    sizes = counts.sum(axis=1, keepdims=True)
-    shares = np.divide(counts, sizes, out=np.zeros_like(counts), where=sizes > 0)
-
-    splits_by_level, level = [], np.array([0])
-    while len(splits := level[left[level] >= 0]):
-        splits_by_level.append(splits)
-        level = np.concatenate([left[splits], right[splits]])
-
-    def deciding_nodes(depth: int) -> np.ndarray:
-        # The learner also merges, bottom up, sibling leaves that predict the same class.
-        is_final = np.ones(len(nodes), dtype=bool)
-        for splits in reversed(splits_by_level[:depth]):
-            first, second = left[splits], right[splits]
-            agree = majority[first] == majority[second]
-            is_final[splits] = is_final[first] & is_final[second] & agree
-        deciding = np.arange(len(nodes))
-        for splits in splits_by_level:
-            final = splits[is_final[splits]]
-            deciding[left[final]] = deciding[right[final]] = deciding[final]
-        return deciding[left < 0]
-
-    by_leaf = np.column_stack([deciding_nodes(depth) for depth in depths])
-    votes = pa.StructArray.from_arrays(list(shares[by_leaf.ravel()].T), ["against", "in_favor"])
-    offsets = np.arange(len(by_leaf) + 1, dtype=np.int32) * len(depths)
-    return (
-        nodes.select(["fit", "tree"])
-        .slice(0, len(by_leaf))
-        .append_column("leaf", pa.array(np.arange(len(by_leaf), dtype=np.int32)))
-        .append_column("votes", pa.ListArray.from_arrays(offsets, votes))
-    )
-
-
 def best_in_tile(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
     """Each user's ``count`` best movies of one tile, leaving out those in the user's ``rated``."""
     count = min(count, len(movies))

@@ -1,12 +1,12 @@
 """Grid search by cross-validated ROC area.
 
-Along a grid's nested axis, depth or boosting rounds, only the largest model is fitted. The smaller
-ones are read off it, with the same scores as if each had been fitted. A grid of 40 tree settings
-and five folds thus takes 40 fits instead of 200.
+Every setting is fitted to every fold. Only boosting runs that differ in nothing but their number of
+rounds share a fit, since the shorter ones are the first trees of the longest.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from operator import add
 
@@ -14,6 +14,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise import paths
 from foldwise.errors import TooFewRowsError
 from foldwise.learning.classifiers import (
     Classifier,
@@ -22,16 +23,18 @@ from foldwise.learning.classifiers import (
     decision_tree,
     random_forest,
 )
-from foldwise.learning.nesting import NestedDepths, NestedRounds
+from foldwise.learning.validation import margins_after, probabilities
 from foldwise.operators.ranking import report_place
 from foldwise.operators.roc import roc_area, score_counts
 from foldwise.operators.splits import FOLDS, random_fold
 from foldwise.parallel import map_together
 from foldwise.sources.tables import literal_table
-from foldwise.workspace import materialize
+from foldwise.workspace import materialize, scratch_folder
 
 # Concurrent fits keep the cores busy, so each of them does best with large tasks.
 ROWS_PER_TASK = (250_000, 2_000_000)
+# Each fit caches its own binned copy of the rows. Together the copies may take this much.
+CACHED_BYTES_PER_CORE = 256 * 2**20
 
 _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
 
@@ -40,12 +43,11 @@ _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
 class Grid:
     """Values to try for the arguments of ``learner``. Of equal settings the first listed wins.
 
-    Each of the ``concurrent_fits`` caches its own binned copy of the training rows.
+    Up to ``concurrent_fits`` run at a time, and fewer if the training rows are large.
     """
 
     learner: Callable[..., Estimator]
     axes: Mapping[str, Sequence]
-    nesting: type[NestedDepths] | type[NestedRounds]
     concurrent_fits: int = 2 * FOLDS
 
     def settings(self) -> list[dict]:
@@ -66,9 +68,15 @@ TREE_AXES = {
 }
 BOOSTING_AXES = {"max_bins": (25, 28), "rounds": (5, 10, 15), "max_depth": (5, 10, 15)}
 
-TREE_GRID = Grid(decision_tree, TREE_AXES, NestedDepths)
-FOREST_GRID = Grid(random_forest, TREE_AXES, NestedDepths)
-BOOSTING_GRID = Grid(boosted_trees, BOOSTING_AXES, NestedRounds)
+TREE_GRID = Grid(decision_tree, TREE_AXES)
+FOREST_GRID = Grid(random_forest, TREE_AXES)
+BOOSTING_GRID = Grid(boosted_trees, BOOSTING_AXES)
+
+
+def fits_at_a_time(training: TrainingSet, grid: Grid) -> int:
+    """As many as the cluster can cache the rows for, within the grid's own limit."""
+    room = CACHED_BYTES_PER_CORE * training.rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(grid.concurrent_fits, room // training.cached_bytes))
 
 
 def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> DataFrame:
@@ -76,8 +84,7 @@ def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> Dat
 
     All settings share the folds. A fold with one class has no area and is left out of the mean.
     """
-    spark, axis = training.rows.sparkSession, grid.nesting.axis
-    cuts = list(grid.axes[axis])
+    spark, rounds = training.rows.sparkSession, list(grid.axes.get("rounds", ()))
     fold_of_row = random_fold("id", folds)
     filled_folds = sorted(training.rows.agg(F.collect_set(fold_of_row)).first()[0])
     if len(filled_folds) < 2:
@@ -85,24 +92,29 @@ def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> Dat
 
     fits, readings = [], []
     for (number, setting), fold in product(enumerate(grid.settings()), filled_folds):
-        fit = ({**setting, axis: max(cuts)}, fold)
+        fit = ({**setting, "rounds": max(rounds)} if rounds else setting, fold)
         if fit not in fits:
             fits.append(fit)
-        readings.append((fits.index(fit), cuts.index(setting[axis]), number, *setting.values()))
+        cut = rounds.index(setting["rounds"]) if rounds else 0
+        readings.append((fits.index(fit), cut, number, *setting.values()))
 
-    nested = grid.nesting(spark, cuts)
+    records = scratch_folder(spark)
+    score = partial(margins_after, rounds=rounds) if rounds else probabilities
 
     def fit_and_record(fit: int) -> None:
         setting, fold = fits[fit]
         model = training.fit_trees(grid.learner(**setting), fold_of_row != fold)
-        nested.record(fit, model, training.rows.where(fold_of_row == fold))
+        held_out = training.rows.where(fold_of_row == fold)
+        score(model, held_out).write.parquet(paths.join(records, f"fit={fit}"))
 
     deepest_first = sorted(range(len(fits)), key=lambda fit: -fits[fit][0].get("max_depth", 0))
-    map_together(spark, fit_and_record, deepest_first, grid.concurrent_fits)
+    map_together(spark, fit_and_record, deepest_first, fits_at_a_time(training, grid))
 
     model_key = ["fit", "cut"]
-    scores = nested.scores().withColumnRenamed("label", "true_class")
-    areas = roc_area(score_counts(scores, model_key, weight="count"), model_key)
+    scores = spark.read.parquet(records).selectExpr(
+        "fit", "label AS true_class", "posexplode(scores) AS (cut, score)"
+    )
+    areas = roc_area(score_counts(scores, model_key), model_key)
     # Adding in sorted order keeps the means of equivalent settings exactly equal.
     mean_auc = F.try_divide(F.aggregate("areas", F.lit(0.0), add), F.size("areas"))
     means = (
@@ -128,8 +140,8 @@ class Tuned:
 
 def tune(rows: DataFrame, features: Sequence[str], target: str, grid: Grid) -> Tuned:
     """Cross-validate ``grid`` on usable ``rows`` and refit the best setting to all of them."""
-    training = TrainingSet(rows, features, target, ROWS_PER_TASK)
-    scores = cross_validate(training, grid)
+    scores = cross_validate(TrainingSet(rows, features, target, ROWS_PER_TASK), grid)
     best = scores.where("is_best").first()
     setting = {name: best[name] for name in grid.axes}
-    return Tuned(training.fit(grid.learner(**setting)), setting, best.mean_auc, scores)
+    winner = TrainingSet(rows, features, target).fit(grid.learner(**setting))
+    return Tuned(winner, setting, best.mean_auc, scores)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numbers import is_finite, total
+from foldwise.functions.numbers import is_finite
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.sketches import quantile_points, rows_behind
@@ -24,15 +24,14 @@ def binary_cases(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("score") & F.col("true_class").isin(0.0, 1.0))
 
 
-def score_counts(rows: DataFrame, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
+def score_counts(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Count ``positives`` (``true_class`` 1) and ``negatives`` (0) per finite ``score``."""
-    cases = F.col(weight) if weight else F.lit(1)
     return (
         binary_cases(rows)
         .groupBy(*group_by, "score")
         .agg(
-            total(F.when(F.col("true_class") == 1, cases)).alias("positives"),
-            total(F.when(F.col("true_class") == 0, cases)).alias("negatives"),
+            F.count_if(F.col("true_class") == 1).alias("positives"),
+            F.count_if(F.col("true_class") == 0).alias("negatives"),
         )
     )
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from foldwise.errors import TooFewRowsError
-from foldwise.learning.classifiers import Classifier, TrainingSet
+from foldwise.learning import tuning
+from foldwise.learning.classifiers import Classifier, TrainingSet, random_forest
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, cross_validate
 from foldwise.operators.splits import random_fold
 from foldwise.parallel import map_together
@@ -20,6 +21,12 @@ from tests.support import pairwise_auc, rows_of
 DEPTHS = {"max_bins": (8,), "max_depth": (1, 3, 5, 12), "impurity": ("gini",)}
 
 
+def forest_in_little_memory(**setting):
+    """Splits few nodes at a time, as on large data, where depth changes the features drawn."""
+    forest = random_forest(**setting)
+    return forest.copy({forest.maxMemoryInMB: 0})
+
+
 def test_standard_grids_have_all_their_settings():
     grids = (TREE_GRID, FOREST_GRID, BOOSTING_GRID)
     assert [len(grid.settings()) for grid in grids] == [40, 40, 18]
@@ -29,12 +36,12 @@ def test_standard_grids_have_all_their_settings():
     "grid",
     [
         replace(TREE_GRID, axes=DEPTHS),
-        replace(FOREST_GRID, axes=DEPTHS),
+        replace(FOREST_GRID, axes=DEPTHS, learner=forest_in_little_memory),
         replace(BOOSTING_GRID, axes={"rounds": (1, 2, 4), "max_depth": (2,)}),
     ],
     ids=lambda grid: grid.learner.__name__,
 )
-def test_nested_scores_equal_those_of_separate_fits(spark, experiment, grid):
+def test_scores_equal_those_of_separate_fits(spark, experiment, grid):
     training = TrainingSet(experiment.rows, experiment.features, experiment.target)
     fold_of_row = random_fold("id", 2)
 
@@ -76,6 +83,14 @@ def test_of_equal_settings_the_first_wins(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "class_report")).count() == 2
 
 
+def test_fewer_fits_run_at_a_time_on_more_rows(spark, experiment):
+    training = TrainingSet(experiment.rows, experiment.features, experiment.target)
+    room = tuning.CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    for size, fits in ((training.cached_bytes, 10), (room // 3, 3), (9 * room, 1)):
+        training.cached_bytes = size
+        assert tuning.fits_at_a_time(training, TREE_GRID) == fits
+
+
 def test_one_row_cannot_be_cross_validated(spark):
     training = TrainingSet(spark.sql("SELECT 1L AS id, 0D AS x, 1D AS y"), ["x"], "y")
     with pytest.raises(TooFewRowsError):
