@@ -3,16 +3,17 @@
 Users are hashed into blocks, and movies are cut into blocks by the falling length of their factors.
 A task multiplies one block of each, a tile, and returns only the few best movies per user.
 
-All users meet the first movie block, which gives each of them a score to beat. No score exceeds the
+All users meet the small first block, which gives each of them a score to beat. No score exceeds the
 product of the two factors' lengths, so a user goes on only to those blocks whose longest factor
 could still reach that score (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015).
 """
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import constant_array
@@ -21,13 +22,14 @@ from foldwise.learning import kernels
 from foldwise.learning.factors import FactorModel
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import GlobalOrder
-from foldwise.operators.ranking import first_per_group
+from foldwise.operators.ranking import first_per_group, ranked_lists
 from foldwise.parallel import run_together, task_count
 from foldwise.workspace import materialize
 
 LIST_LENGTH = 5
 USERS_PER_BLOCK = (2_000, 100_000)
-MOVIES_PER_BLOCK = 5_000
+# Blocks double in size from the first to the largest.
+MOVIES_PER_BLOCK = (128, 4_096)
 # Scores are rounded to floats, so one may come out slightly above its bound.
 ROUNDING_MARGIN = 1e-6
 
@@ -71,48 +73,31 @@ def _tile_winners(
     return by_user.cogroup(by_movie).applyInArrow(best_in_tile, _RESULT)
 
 
-def _blocks_by_length(movies: DataFrame) -> DataFrame:
-    """Add ``movie_block``; those of the greatest ``length`` are in block 0."""
+def _blocks_by_length(movies: DataFrame, count: int) -> DataFrame:
+    """Add ``movie_block``; those of the greatest ``length`` are in block 0, which fills a list."""
+    first, largest = (max(size, count) for size in MOVIES_PER_BLOCK)
+    doublings = (largest // first).bit_length() - 1
+    position = F.col("position")
+    early = sum((position >= first * 2**step).cast("int") for step in range(doublings))
+    block = (F.floor(position / (first * 2**doublings)) + early).cast("int").alias("movie_block")
     order = GlobalOrder(movies.withColumn("falling", -F.col("length")), ["falling", "movie_id"])
-    block = F.floor(F.col("position") / MOVIES_PER_BLOCK).cast("int").alias("movie_block")
     return materialize(order.numbered("position", first=0).select(*movies.columns, block))
 
 
-def _promising_visits(users: DataFrame, movies: DataFrame, last_listed: DataFrame) -> DataFrame:
-    """Each user once per further block that might beat or tie the last movie on their list."""
+def _with_last_block(users: DataFrame, movies: DataFrame, last_listed: DataFrame) -> DataFrame:
+    """The users for whom a further block might beat or tie their list, with the last such block."""
     blocks = movies.groupBy("movie_block").agg(F.max("length"))
-    longest = constant_array([length for _, length in sorted(blocks.collect())], "DOUBLE")
-    reach = F.col("longest") * F.col("length") * (1 + ROUNDING_MARGIN)
-    return (
-        users.join(last_listed.select("user_id", "score"), "user_id", "left")
-        .select("*", F.posexplode(longest).alias("movie_block", "longest"))
-        .where((F.col("movie_block") > 0) & (F.col("score").isNull() | (reach >= F.col("score"))))
-        .select("user_id", "factors", "movie_block")
-    )
-
+    lengths = [length for _, length in sorted(blocks.collect())]
+    longest = constant_array(lengths, "DOUBLE")
 
-def _in_first_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("movie_block", F.lit(0))
+    def further(block: Column, step: Column) -> Column:
+        reach = F.get(longest, block + step) * F.col("length") * (1 + ROUNDING_MARGIN)
+        return F.when(reach >= F.coalesce("score", F.lit(0)), block + step).otherwise(block)
 
-
-def _from_many_blocks(
-    model: FactorModel, user_count: int, exclude: DataFrame | None, count: int
-) -> DataFrame:
-    length = F.sqrt(model.dot("factors", "factors"))
-    users = model.users.withColumn("length", length)
-    movies = _blocks_by_length(model.movies.withColumn("length", length))
-    if exclude is not None:
-        exclude = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
-    visits = _with_rated(_in_first_block(users), exclude)
-    first = materialize(_tile_winners(visits, movies, {0: user_count}, count))
-
-    visits = _promising_visits(users, movies, first.where(F.col("place") == count))
-    visit_counts = dict(visits.groupBy("movie_block").count().collect())
-    if not visit_counts:
-        return first
-    later = _tile_winners(_with_rated(visits, exclude), movies, visit_counts, count)
-    best_first = [F.desc("score"), "movie_id"]
-    return first_per_group(first.unionByName(later), ["user_id"], best_first, count)
+    halving = [2**bit for bit in reversed(range(len(lengths).bit_length()))]
+    last_block = F.aggregate(constant_array(halving, "INT"), F.lit(0), further).alias("last_block")
+    to_beat = users.join(last_listed.select("user_id", "score"), "user_id", "left")
+    return to_beat.select("user_id", "factors", last_block).where("last_block > 0")
 
 
 def recommend(
@@ -126,13 +111,41 @@ def recommend(
     ``users`` limits the result to its distinct ``user_id`` values that the model knows. ``exclude``
     holds pairs of ``user_id`` and ``movie_id`` that must not be recommended.
     """
-    served = model.users
+    length = F.sqrt(model.dot("factors", "factors"))
+    served = model.users.withColumn("length", length)
     if users is not None:
         served = served.join(users.select("user_id").distinct(), "user_id")
-    user_count, movie_count = run_together(served.sparkSession, served.count, model.movies.count)
-    if movie_count > MOVIES_PER_BLOCK:
-        return _from_many_blocks(FactorModel(served, model.movies), user_count, exclude, count)
+    in_blocks = partial(_blocks_by_length, model.movies.withColumn("length", length), count)
+    user_count, movies = run_together(served.sparkSession, served.count, in_blocks)
     if exclude is not None:
-        exclude = _in_first_block(exclude)
-    visits = _with_rated(_in_first_block(served), exclude)
-    return _tile_winners(visits, _in_first_block(model.movies), {0: user_count}, count)
+        exclude = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
+    visits = _with_rated(served.withColumn("movie_block", F.lit(0)), exclude)
+    first = materialize(_tile_winners(visits, movies, {0: user_count}, count))
+
+    going_on = materialize(_with_last_block(served, movies, first.where(F.col("place") == count)))
+    stops = dict(going_on.groupBy("last_block").count().collect())
+    if not stops:
+        return first
+    backwards = range(max(stops), 0, -1)
+    visit_counts = dict(zip(backwards, accumulate(stops.get(block, 0) for block in backwards)))
+    visits = going_on.withColumn("movie_block", F.explode(F.sequence(F.lit(1), "last_block")))
+    later = _tile_winners(_with_rated(visits, exclude), movies, visit_counts, count)
+    best_first = [F.desc("score"), "movie_id"]
+    return first_per_group(first.unionByName(later), ["user_id"], best_first, count)
+
+
+def similar_movies(model: FactorModel, count: int = LIST_LENGTH) -> DataFrame:
+    """Per ``movie_id``, its ``neighbors``: the other movies of the highest cosine, best first.
+
+    Movies whose factors are all zero have no direction, and are left out. Scaled to length 1, the
+    factors give no bound to prune by, so every block of movies meets every other.
+    """
+    sized = model.movies.withColumn("length", F.sqrt(model.dot("factors", "factors")))
+    unit = F.transform("factors", lambda entry: (entry / F.col("length")).cast("float"))
+    directions = sized.where("length > 0").select("movie_id", unit.alias("factors"))
+    asking = directions.withColumnRenamed("movie_id", "user_id")
+    itself = directions.select("movie_id", F.col("movie_id").alias("user_id"))
+    best = recommend(FactorModel(asking, directions), count, exclude=itself)
+    entry = F.struct("movie_id", F.col("score").cast("double").alias("similarity"))
+    lists = ranked_lists(best, ["user_id"], entry, "neighbors")
+    return lists.withColumnRenamed("user_id", "movie_id")

@@ -55,7 +55,7 @@ def _choose_cuts(keys: DataFrame, row_count: int, ranges: int) -> list[dict]:
 
 
 class KeyRanges:
-    """The order of ``keys``, which has ``row_count`` rows, cut into about ``wanted`` even ranges."""
+    """The order of the ``row_count`` rows of ``keys``, cut into about ``wanted`` even ranges."""
 
     def __init__(self, keys: DataFrame, row_count: int, wanted: int):
         self._key = keys.schema
@@ -65,7 +65,7 @@ class KeyRanges:
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of cuts at or below each row's key.
 
-        This is a binary search with one projection per bit, each holding just the cuts it may probe.
+        This is a binary search with one projection per bit, each holding just the cuts it probes.
         """
         high_bits = F.col(name)
         rows = rows.withColumn(name, F.lit(0))

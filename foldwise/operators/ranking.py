@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SHARE = "_share"
 
 
 def largest_group_limit(spark: SparkSession) -> int:
-    """The largest ``count`` that :func:`first_per_group` takes in this session."""
+    """The most rows per group that Spark itself cuts to ahead of a shuffle."""
     return int(spark.conf.get(_GROUP_LIMIT_SETTING))
 
 
@@ -24,12 +25,16 @@ def first_per_group(
 
     Spark applies a limit on ``row_number`` in every task ahead of the shuffle (a partial
     WindowGroupLimit), so even a huge group sends on only ``count`` rows per task. A count too large
-    for that is refused.
+    for that is applied to each task's share of a group by a shuffle of its own.
     """
+
+    def cut(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group_by, *within).orderBy(*order_by))
+        return rows.withColumn(name, place).where(F.col(name) <= count).drop(*within)
+
     if count > largest_group_limit(rows.sparkSession):
-        raise ValueError(f"keeping {count} rows per group needs a higher {_GROUP_LIMIT_SETTING}")
-    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
+        rows = cut(rows.withColumn(_SHARE, F.spark_partition_id()), _SHARE)
+    return cut(rows)
 
 
 def ranked_lists(ranked: DataFrame, group_by: Sequence[str], entry: Column, name: str) -> DataFrame:

@@ -67,6 +67,6 @@ def large_data_paths(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(joins, "SAMPLED_ROWS_PER_SALT", 10)
-    monkeypatch.setattr(factors, "RATINGS_PER_SLOT", 150)
+    monkeypatch.setattr(factors, "RATINGS_PER_BLOCK", (400, 400))
     monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", (20, 20))
-    monkeypatch.setattr(recommendations, "MOVIES_PER_BLOCK", 12)
+    monkeypatch.setattr(recommendations, "MOVIES_PER_BLOCK", (6, 12))

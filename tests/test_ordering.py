@@ -68,6 +68,15 @@ def test_thousands_of_ranges_give_the_same_positions(spark, monkeypatch):
     assert rows_of(picked) == [(12_344, 12_345), (12_345, 12_346)]
 
 
+def test_cuts_come_from_many_tasks_and_hold_no_long_text(spark, large_data_paths, monkeypatch):
+    monkeypatch.setattr(ordering, "SAMPLED_KEYS_PER_TASK", 150)
+    rows = spark.range(600).withColumn("name", F.expr("concat(100 + id % 50, repeat('x', 9000))"))
+    ranges = ordering.KeyRanges(rows.select("name", "id"), 600, 12)
+    assert [len(cut["name"]) for cut in ranges.cuts] == [ordering.CUT_TEXT_CHARS] * 11
+    numbered = GlobalOrder(rows, ["id"], ["name"]).numbered("place", first=0)
+    assert rows_of(numbered, "id", "place") == [(key, key // 50) for key in range(600)]
+
+
 def test_positions_need_an_order_without_groups(spark):
     order = GlobalOrder(spark.range(3).withColumn("user", F.lit(1)), ["id"], ["user"])
     with pytest.raises(ValueError, match="without groups"):

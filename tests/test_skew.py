@@ -52,6 +52,9 @@ def test_top_lists_are_cut_ahead_of_the_shuffle(skewed):
     assert rows_of(best.where("key = 7"), "place", "id") == [(1, 2_997), (2, 2_994)]
 
 
-def test_a_list_too_long_to_cut_early_is_refused(spark, skewed):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        first_per_group(skewed, ["key"], ["id"], largest_group_limit(spark) + 1)
+def test_a_list_too_long_for_spark_to_cut_early_is_cut_per_task(spark):
+    count = largest_group_limit(spark) + 1
+    rows = spark.range(0, 9_000, numPartitions=3).withColumn("key", F.lit(7))
+    best = first_per_group(rows, ["key"], [F.desc("id")], count)
+    assert rows_of(best, "place", "id") == [(place, 9_000 - place) for place in range(1, count + 1)]
+    assert plan_of(best).count("Window [") == 2
