@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
 EXACT_INTEGER_LIMIT = 2**53
 
+_DECIMAL_PARTS = r"\A[+-]?+([0-9]*+)\.?+([0-9]*+)[eE]?+(.*)"
+
 
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and infinities; never null."""
@@ -36,6 +38,14 @@ def whole_number(value: Column) -> Column:
     return F.when(is_exact, value.try_cast("long"))
 
 
+def has_fraction(text: Column) -> Column:
+    """Whether decimal text has a digit other than 0 after the point, however far out."""
+    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return significant > F.greatest(point, F.lit(0))
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, and 0 where ``whole`` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
