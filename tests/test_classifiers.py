@@ -135,3 +135,8 @@ def test_there_must_be_a_target_and_usable_rows(spark, empty_dir):
         Experiment.from_table(spark, empty_dir, "height")
     with pytest.raises(TooFewRowsError):
         models.tree_predictions(spark, empty_dir)
+
+
+def test_without_rows_every_round_has_null_losses(spark, empty_dir):
+    expected = [(round_no, 0, None, None) for round_no in range(1, 21)]
+    assert rows_of(models.loss_by_round(spark, empty_dir)) == expected
