@@ -4,7 +4,7 @@ Each split is a function of the rows' keys. The sides can be read separately, in
 any failure, and still never overlap.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from foldwise.errors import LeakError
 from foldwise.functions.columns import quoted
 from foldwise.functions.draws import PORTABLE_DRAW_RANGE, portable_draw, uniform_draw
+from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, largest_group_limit
+from foldwise.workspace import materialize
 
 FOLDS = 5
 TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
@@ -31,19 +33,37 @@ def random_side(key: str, weights: Mapping[str, float] = TRAIN_AND_TEST, seed: i
     return F.coalesce(*(F.when(draw < limit, name) for name, limit in earlier), F.lit(last))
 
 
+@dataclass(frozen=True)
+class Split:
+    """A random split that puts ``train_share`` of the rows on the 'train' side."""
+
+    train_share: float = TRAIN_AND_TEST["train"]
+    seed: int = 0
+
+    def side(self, key: str) -> Column:
+        """'train' or 'test', drawn for each key."""
+        weights = {"train": self.train_share, "test": 1 - self.train_share}
+        return random_side(key, weights, self.seed)
+
+
 def random_fold(key: str, folds: int = FOLDS, seed: int = 0) -> Column:
     """A fold from 1 to ``folds``, all equally likely and independent of :func:`random_side`."""
     return (uniform_draw(key, seed, "fold") * folds).cast("int") + 1
 
 
+def stratum_fraction(stratum: str, fractions: Mapping[object, float]) -> Column:
+    """The fraction that is listed for a row's stratum, or 0."""
+    listed = (F.when(F.col(quoted(stratum)) == value, share) for value, share in fractions.items())
+    return F.coalesce(*listed, F.lit(0.0))
+
+
 def in_stratified_sample(
     key: str, stratum: str, fractions: Mapping[object, float], seed: int = 0
 ) -> Column:
     """Whether a row is drawn, given a fraction per stratum. Unlisted strata are never drawn."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("fractions must lie between 0 and 1")
-    listed = (F.when(F.col(quoted(stratum)) == value, share) for value, share in fractions.items())
-    return portable_draw(key, seed) < F.coalesce(*listed, F.lit(0.0)) * PORTABLE_DRAW_RANGE
+    return portable_draw(key, seed) < stratum_fraction(stratum, fractions) * PORTABLE_DRAW_RANGE
 
 
 def block_folds(rows: DataFrame, key: str, folds: int = FOLDS) -> DataFrame:
@@ -110,13 +130,41 @@ def holdout_test_rows(numbered: DataFrame, key: str, holdout: Holdout) -> DataFr
     return order.numbered("test_no")
 
 
-def is_held_out(numbered: DataFrame, key: str, holdout: Holdout) -> Column:
-    """The condition, never null, that puts a row of ``numbered`` into the test set."""
+class HoldoutSpans:
+    """Per user and holdout, the keys at which the test rows begin and end.
+
+    With these, a row's side follows from a lookup, without numbering or sorting all rows.
+    """
+
+    def __init__(self, rows: DataFrame, user: str, key: str, holdouts: Sequence[Holdout]):
+        deepest = max(holdout.stop for holdout in holdouts)
+        first = first_user_rows(rows.select(user, key), user, key, deepest)
+        if any(holdout.max_test > 0 for holdout in holdouts):
+            first = materialize(first)
+        test_keys = [F.when(_is_held_out(first, key, holdout), F.col(key)) for holdout in holdouts]
+        spans = first.groupBy(user).agg(
+            F.array(*map(F.min, test_keys)).alias("_firsts"),
+            F.array(*map(F.max, test_keys)).alias("_lasts"),
+        )
+        self._spans = Lookup(materialize(spans), user)
+        self._key, self._names = key, [holdout.name for holdout in holdouts]
+
+    def with_sides(self, rows: DataFrame) -> DataFrame:
+        """Add ``side_<name>``, 'test' or 'base', for each holdout."""
+        sides = {}
+        for place, name in enumerate(self._names):
+            is_test = F.col(self._key).between(F.get("_firsts", place), F.get("_lasts", place))
+            sides[f"side_{name}"] = F.when(is_test, "test").otherwise("base")
+        marked = self._spans.join(rows, "left").withColumns(sides)
+        return marked.select(*rows.columns, *map(quoted, sides))
+
+
+def _is_held_out(numbered: DataFrame, key: str, holdout: Holdout) -> Column:
     held_out = holdout.covers(F.col("user_row"))
     if holdout.max_test > 0:
         last_key = holdout_test_rows(numbered, key, holdout).agg(F.max(key)).first()[0]
         held_out &= F.col(key) <= last_key
-    return F.coalesce(held_out, F.lit(False))
+    return held_out
 
 
 def complement(rows: DataFrame, taken: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Path operations that work on every file system that Spark can reach."""
 
 import posixpath
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _resolve_uri(spark: SparkSession, uri: str):
+    context = spark.sparkContext
+    decoded = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(uri))
+    return _resolve(spark, decoded.toString())
+
+
+def as_scanned(spark: SparkSession, uri: str) -> str:
+    """One of a scan's ``inputFiles``, spelled as in its ``_metadata.file_path``."""
+    return _resolve_uri(spark, uri)[1].toUri().toString()
+
+
+def first_bytes(spark: SparkSession, count: int, uri: str) -> bytes:
+    """How one of a scan's ``inputFiles`` begins."""
+    file_system, location = _resolve_uri(spark, uri)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name the same path."""
+    resolved = (_resolve(spark, path) for path in (one, other))
+    return len({system.makeQualified(location).toString() for system, location in resolved}) == 1
+
+
 def require_absent(spark: SparkSession, *outputs: str) -> None:
     """Fail before any work is done if one of a job's outputs is already there."""
     for path in outputs:

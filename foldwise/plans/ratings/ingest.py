@@ -98,9 +98,9 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output_dir: str) -> Data
         .agg(newest)
         .select("user_id", "movie_id", "newest.*")
         .select(
-            "seq_no",
             *FIELDS,
             F.when(F.col("is_delivered"), "delivery").otherwise("history").alias("origin"),
+            "seq_no",
         )
     )
     rejected = bad_lines(parse_rating_lines(lines))
@@ -116,4 +116,4 @@ def merge_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the delivered lines into the stored history; see :func:`merge_ratings`."""
     history = read_table(spark, data_dir, "ratings")
     lines = read_table(spark, data_dir, "rating_lines")
-    return merge_ratings(history, lines, output_dir or scratch_folder(spark)).drop("seq_no")
+    return merge_ratings(history, lines, output_dir or scratch_folder(spark))

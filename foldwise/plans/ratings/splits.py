@@ -6,16 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import quoted
 from foldwise.learning.factors import usable_ratings
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.splits import (
     FOLDS,
     Holdout,
+    HoldoutSpans,
     block_folds,
     complement,
     first_user_rows,
     holdout_test_rows,
-    is_held_out,
     newest_user_rows,
     number_user_rows,
     random_side,
@@ -23,7 +24,7 @@ from foldwise.operators.splits import (
 from foldwise.parallel import map_together
 from foldwise.sources.ratings import FILE_ORDER, replace_rating_sets
 from foldwise.sources.tables import read_table
-from foldwise.workspace import checkpoint, materialize, scratch_folder
+from foldwise.workspace import materialize, scratch_folder
 
 FOLD_NUMBERS = range(1, FOLDS + 1)
 HELD_OUT_PER_USER = 10
@@ -36,10 +37,10 @@ CAPPED_HOLDOUTS = (
 )
 
 
-def _replace_splits(in_order: DataFrame, tests: Mapping[str, Column], output_dir: str) -> None:
+def _replace_splits(ratings: DataFrame, tests: Mapping[str, Column], output_dir: str) -> None:
     sets = {f"{name}.test": is_test for name, is_test in tests.items()}
     sets |= {f"{name}.base": ~is_test for name, is_test in tests.items()}
-    replace_rating_sets(in_order, sets, output_dir)
+    replace_rating_sets(ratings, sets, output_dir)
 
 
 def usable_by_fold(ratings: DataFrame) -> DataFrame:
@@ -54,13 +55,10 @@ def write_folds(ratings: DataFrame, output_dir: str, folds: int = FOLDS) -> Data
     ``fold`` and ``test_pos``, its line number in that fold's test set.
     """
     tests = {f"fold{fold}": F.col("fold") == fold for fold in range(1, folds + 1)}
-    counted = GlobalOrder(block_folds(ratings, "seq_no", folds), FILE_ORDER).running_totals(
-        **{name: is_test.cast("int") for name, is_test in tests.items()}
-    )
-    test_pos = F.element_at(F.array(*tests), F.col("fold"))
-    in_order = checkpoint(counted.withColumn("test_pos", test_pos).drop(*tests))
-    _replace_splits(in_order, tests, output_dir)
-    return in_order.select("seq_no", "user_id", "movie_id", "fold", "test_pos")
+    folded = block_folds(ratings, "seq_no", folds)
+    _replace_splits(folded, tests, output_dir)
+    keys = folded.select("seq_no", "user_id", "movie_id", "fold")
+    return GlobalOrder(keys, FILE_ORDER, ["fold"]).numbered("test_pos")
 
 
 def five_fold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,14 +71,11 @@ def write_holdouts(ratings: DataFrame, output_dir: str, holdouts: Sequence[Holdo
 
     A rerun replaces the sets. Returns each rating's ``user_row`` and a ``side_<name>`` per holdout.
     """
-    numbered = materialize(number_user_rows(ratings, "user_id", "seq_no"))
-    tests = {holdout.name: is_held_out(numbered, "seq_no", holdout) for holdout in holdouts}
-    _replace_splits(checkpoint(numbered.orderBy(*FILE_ORDER)), tests, output_dir)
-    sides = [
-        F.when(is_test, "test").otherwise("base").alias(f"side_{name}")
-        for name, is_test in tests.items()
-    ]
-    return numbered.select("seq_no", "user_id", "user_row", *sides)
+    spans = HoldoutSpans(ratings, "user_id", "seq_no", holdouts)
+    tests = {one.name: F.col(quoted(f"side_{one.name}")) == "test" for one in holdouts}
+    _replace_splits(spans.with_sides(ratings), tests, output_dir)
+    keys = ratings.select("seq_no", "user_id")
+    return spans.with_sides(number_user_rows(keys, "user_id", "seq_no"))
 
 
 def holdout_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from foldwise import paths
 from foldwise.errors import BadLineError
 from foldwise.functions.columns import computed_once
-from foldwise.parallel import map_together
 from foldwise.sources.lines import read_lines
 from foldwise.workspace import publishing, replace_table
 
@@ -50,6 +49,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_and_shrink(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_rating_lines`, for lines that get stored: only bad ones keep their text."""
+    text = F.when(F.col("status") != "ok", F.col("line_text"))
+    return parse_rating_lines(lines).withColumn("line_text", text)
+
+
 def good_ratings(parsed: DataFrame) -> DataFrame:
     """The typed ratings among parsed lines, with ``line_id`` and ``file_name``."""
     return parsed.where(F.col("status") == "ok").select("line_id", "file_name", *FIELDS)
@@ -80,7 +85,7 @@ def read_ratings(spark: SparkSession, path: str, quarantine_path: str | None = N
         if "line_text" not in table.columns:
             order = "seq_no" if "seq_no" in table.columns else "line_id"
             return table.select(F.col(order).alias("seq_no"), *FIELDS)
-    parsed = parse_rating_lines(read_lines(spark, path))
+    parsed = read_lines(spark, path, parse_and_shrink)
     handle_bad_lines(parsed, quarantine_path)
     return good_ratings(parsed).select(F.col("line_id").alias("seq_no"), *FIELDS)
 
@@ -98,9 +103,26 @@ def write_rating_files(ratings: DataFrame, path: str, replace: bool = False) ->
 
 
 def replace_rating_sets(ratings: DataFrame, sets: Mapping[str, Column], output_dir: str) -> None:
-    """Write the rows that meet each condition to the subfolder of that name, replacing the set."""
-
-    def write(name: str) -> None:
-        write_rating_files(ratings.where(sets[name]), paths.join(output_dir, name), replace=True)
+    """Write the rows that meet each condition, sorted, in place of the subfolder of that name.
 
-    map_together(ratings.sparkSession, write, sets)
+    The ratings are shuffled once. Each task then writes its stretch of the order to all sets.
+    """
+    spark = ratings.sparkSession
+    memberships = F.array(*(F.when(is_in, number) for number, is_in in enumerate(sets.values())))
+    drafts = paths.hidden_sibling(paths.join(output_dir, "sets"), "draft")
+    paths.make_temporary_folder(spark, drafts)
+    (
+        ratings.repartitionByRange(*FILE_ORDER)
+        .withColumn("set", F.explode(memberships))
+        .dropna(subset="set")
+        .sortWithinPartitions("set", *FILE_ORDER)
+        .select("set", rating_line())
+        .write.partitionBy("set")
+        .mode("append")
+        .text(drafts)
+    )
+    for number, name in enumerate(sets):
+        written = paths.join(drafts, f"set={number}")
+        paths.make_folder(spark, written)
+        with publishing(spark, paths.join(output_dir, name), replace=True) as draft:
+            paths.move(spark, written, draft)
