@@ -82,13 +82,38 @@ WITH {_PARSED_LINES}, offered AS (
     UNION ALL
     SELECT user_id, movie_id, rating, unix_time, 'history', seq_no FROM ratings WHERE {_IS_USABLE}
 )
-SELECT * EXCLUDE (arrival) FROM offered
+SELECT * EXCLUDE (arrival),
+    arrival + if(origin = 'history', 0, (SELECT coalesce(max(seq_no), 0) + 1 FROM ratings)
+        - (SELECT min(line_id) FROM rating_lines)) AS seq_no
+FROM offered
 QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id
     ORDER BY unix_time DESC NULLS LAST, origin = 'delivery' DESC, arrival DESC
 ) = 1
 """
 
+RELEASED_RATINGS = """
+WITH newest AS (
+    FROM ratings JOIN movies USING (movie_id) WHERE rating BETWEEN 1 AND 5
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY unix_time DESC NULLS LAST, seq_no DESC
+    ) = 1
+), kept AS (
+    FROM newest JOIN viewers USING (user_id)
+    WHERE age IS NOT NULL
+        AND trim(gender, ' ') <> '' AND trim(occupation, ' ') <> '' AND trim(zip_code, ' ') <> ''
+    QUALIFY count(*) OVER (PARTITION BY user_id) >= 20
+), named AS (
+    SELECT movie_id, list(genre_name ORDER BY flag_index, genre_name) AS genre_names
+    FROM movies JOIN genres ON flag_index >= 0 AND genre_flags[flag_index + 1] = 1 GROUP BY movie_id
+)
+SELECT dense_rank() OVER (ORDER BY user_id) AS user_no,
+    dense_rank() OVER (ORDER BY movie_id) AS movie_no,
+    rating, unix_time, age, gender, occupation, zip_code, title, release_date,
+    coalesce(genre_names, []) AS genre_names
+FROM kept LEFT JOIN named USING (movie_id)
+"""
+
 DATASET_COUNTS = """
 SELECT count(*) AS total_rows,
     count(DISTINCT user_id) AS user_count,

@@ -36,7 +36,10 @@ TABLES = {
     "ratings": "seq_no BIGINT, user_id BIGINT, movie_id BIGINT, rating INT, unix_time BIGINT",
     "rating_lines": LINES,
     "viewers": "user_id BIGINT, age INT, gender STRING, occupation STRING, zip_code STRING",
-    "movies": "movie_id BIGINT, title STRING, genre_flags ARRAY<INT>",
+    "movies": (
+        "movie_id BIGINT, title STRING, release_date STRING, video_release_date STRING, "
+        "url STRING, genre_flags ARRAY<INT>"
+    ),
     "genres": "genre_name STRING, flag_index BIGINT",
     "viewer_requests": "request_id BIGINT, user_id BIGINT, requested_at TIMESTAMP_NTZ",
     "rating_forecasts": (
@@ -45,6 +48,7 @@ TABLES = {
     "survey_rows": ", ".join(["id BIGINT", *(f"{answer} DOUBLE" for answer in ANSWERS)]),
     "survey_lines": LINES,
     "survey_messages": MESSAGES,
+    "survey_followups": "followup_id BIGINT, id BIGINT, smoker DOUBLE, arrived_at TIMESTAMP_NTZ",
     "class_scores": (
         "case_id BIGINT, study STRING, candidate INT, fold INT, "
         "true_class DOUBLE, predicted_class DOUBLE, score DOUBLE"

@@ -20,6 +20,7 @@ NAN, INF = math.nan, math.inf
 HOT_USER = 7
 USERS = [HOT_USER] * 12 + [None, -5, 0, 9, 10, 2**32 + 7, LARGEST, *range(20, 36)]
 MOVIES = [3] * 8 + [None, -LARGEST - 1, 9, 10, 2**40, *range(100, 130)]
+TITLES = [None, "", " a | b ", 'line\nends\r\n"\\N"\t', "%", "100%7C", "\N{BYTE ORDER MARK}é"]
 
 
 def write_tables(folder, tables):
@@ -196,7 +197,10 @@ def awkward_tables():
             for user in known_users
         ],
         "movies": [
-            (movie, "Untitled", draw.choice([None, [], [1], [0, 1, 1], [1, None, 2, 1]]))
+            (
+                *(movie, TITLES[movie % len(TITLES)], "05-Mar-2014", None, ""),
+                draw.choice([None, [], [1], [0, 1, 1], [1, None, 2, 1]]),
+            )
             for movie in sorted(set(MOVIES) - {None, 100})
         ],
         "genres": list(genres.items()),
@@ -206,4 +210,13 @@ def awkward_tables():
         "survey_lines": _survey_lines(draw),
         "survey_messages": _survey_messages(draw),
         "class_scores": _class_scores(draw),
+        "survey_followups": [
+            (
+                place,
+                draw.choice([4, 4, 5, 6, 12, 8, -3, 777_777, None]),
+                draw.choice([0.0, 1.0, 0.0, 1.0, 9.0, NAN, None]),
+                datetime(2021, 5, draw.randint(1, 3)),
+            )
+            for place in range(60)
+        ],
     }

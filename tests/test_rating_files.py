@@ -6,11 +6,12 @@ import pytest
 
 from foldwise.errors import BadLineError
 from foldwise.operators.splits import Holdout
-from foldwise.plans.ratings import dataset, ingest, splits
+from foldwise.plans.ratings import dataset, ingest, release, splits
+from foldwise.plans.ratings.sql import RELEASED_RATINGS
 from foldwise.sources.lines import read_lines
 from foldwise.sources.ratings import FIELDS, read_ratings
 from foldwise.sources.tables import read_table
-from tests.support import lines_in, rows_of, write_files
+from tests.support import assert_matches_sql, lines_in, rows_of, write_files
 from tests.tables import awkward_tables
 
 RATINGS = awkward_tables()["ratings"]
@@ -67,6 +68,34 @@ def test_no_row_of_a_refused_file_is_loaded(spark, awkward_dir, tmp_path):
     assert rows_of(loaded.groupBy("file_name").count()) == [("clean.tsv", 153)]
 
 
+def test_a_byte_order_mark_refuses_a_raw_file_as_it_does_its_archive(spark, tmp_path):
+    good = "1\t2\t3\t4"
+    files = {"a b%20[é]": [f"\N{BYTE ORDER MARK}{good}", good], "c": [good], "empty": []}
+    lines = read_lines(spark, write_files(tmp_path / "in", files))
+    assert [text for _, text in rows_of(lines, "line_id", "line_text")] == sum(files.values(), [])
+    report = ingest.load_whole_files(lines, str(tmp_path / "loaded"))
+    assert rows_of(report, "first_bad_line", "loaded_rows") == [(None, 1), (1, 0)]
+
+
+def test_a_release_is_shuffled_and_keeps_every_value(spark, awkward_dir, medium_dir, empty_dir):
+    for data_dir in (empty_dir, awkward_dir, medium_dir):
+        released = release.publish_dataset(spark, data_dir)
+        assert_matches_sql(released.drop("line_no"), data_dir, RELEASED_RATINGS)
+    rows = released.select("line_no", "user_no", "movie_no").toPandas()
+    assert sorted(rows.line_no) == [*range(1, len(rows) + 1)]
+    assert rows.corr().line_no[1:].abs().max() < 5 / len(rows) ** 0.5
+
+
+def test_a_release_lists_its_genres_occupations_and_counts(spark, awkward_dir, tmp_path):
+    rows = release.publish_dataset(spark, awkward_dir, str(tmp_path)).toPandas()
+    sizes = {"users": rows.user_no.max(), "movies": rows.movie_no.max(), "ratings": len(rows)}
+    assert lines_in(tmp_path / "release/counts") == [f"{sizes[name]}|{name}" for name in sizes]
+    assert lines_in(tmp_path / "release/occupations") == sorted(set(rows.occupation))
+    assert lines_in(tmp_path / "release/genres")[:2] == ["Off|0", "First|1"]
+    with pytest.raises(FileExistsError):
+        release.publish_dataset(spark, awkward_dir, str(tmp_path))
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
     history, lines = (read_table(spark, awkward_dir, name) for name in ("ratings", "rating_lines"))
     once = ingest.merge_ratings(history, lines, str(tmp_path))
