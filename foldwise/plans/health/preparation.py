@@ -1,7 +1,7 @@
 """From raw questionnaire files to numbered, numeric offline and online sets."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +11,59 @@ from foldwise.errors import BadHeaderError
 from foldwise.functions.columns import quoted
 from foldwise.functions.draws import portable_draw
 from foldwise.functions.numbers import decimal_value, finite_or_null, total
+from foldwise.learning.examples import CLASSES
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.splits import (
     in_stratified_sample,
     random_fold,
     random_side,
     require_disjoint,
+    stratum_fraction,
 )
-from foldwise.parallel import run_together, use_all_cores
+from foldwise.parallel import map_together, use_all_cores
 from foldwise.schema import ANSWERS, TARGET
-from foldwise.sources.csv_files import CsvRecords, read_numeric_csv, write_csv
+from foldwise.sources.csv_files import DELIMITER, CsvRecords, read_numeric_csv, write_csv
 from foldwise.sources.tables import read_table, table_path
 from foldwise.workspace import materialize, output_path
 
 # The share of each target value that goes offline. All other records go online.
-OFFLINE_FRACTIONS = {0.0: 0.8, 1.0: 0.8}
+OFFLINE_SHARE = 0.8
+OFFLINE_FRACTIONS = dict.fromkeys(CLASSES, OFFLINE_SHARE)
+
+
+@dataclass(frozen=True)
+class Handover:
+    """The two new CSV folders in which the sets go to the next jobs."""
+
+    offline_dir: str
+    online_dir: str
+    delimiter: str = DELIMITER
+
+    @property
+    def _folders(self) -> dict[str, str]:
+        return {"offline": self.offline_dir, "online": self.online_dir}
+
+    def require_absent(self, spark: SparkSession) -> None:
+        """Fail before any work is done if either folder exists."""
+        paths.require_absent(spark, *self._folders.values())
+
+    def write(self, rows: DataFrame) -> None:
+        """Write each row to the folder of its ``side``, unless an id is on both."""
+        sets = {side: rows.where(F.col("side") == side).drop("side") for side in self._folders}
+        require_disjoint(*sets.values(), "id")
+
+        def write_set(side: str) -> None:
+            write_csv(sets[side], self._folders[side], self.delimiter)
+
+        map_together(rows.sparkSession, write_set, sets)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of both folders, with their ``side``."""
+        offline, online = (
+            read_numeric_csv(spark, folder, self.delimiter).withColumn("side", F.lit(side))
+            for side, folder in self._folders.items()
+        )
+        return offline.unionByName(online)
 
 
 def _delivered_records(spark: SparkSession, data_dir: str) -> CsvRecords:
@@ -33,8 +71,10 @@ def _delivered_records(spark: SparkSession, data_dir: str) -> CsvRecords:
     return replace(records, lines=use_all_cores(records.lines, "line_id"))
 
 
-def _stratified_side(target: str, seed: int) -> Column:
-    is_offline = in_stratified_sample("id", target, OFFLINE_FRACTIONS, seed)
+def _stratified_side(
+    target: str, seed: int, fractions: Mapping[float, float] = OFFLINE_FRACTIONS
+) -> Column:
+    is_offline = in_stratified_sample("id", target, fractions, seed)
     return F.when(is_offline, "offline").otherwise("online").alias("side")
 
 
@@ -84,32 +124,64 @@ def prepare_sets(
     target: str = TARGET,
     columns: Sequence[str] | None = None,
     seed: int = 0,
+    fractions: Mapping[float, float] = OFFLINE_FRACTIONS,
+    delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Make raw CSV records numeric, number them from 0, and write two disjoint sets as CSV.
 
-    The offline set gets 80% of each target class. Column names come from the header unless
-    ``columns`` declares them. Neither output folder may exist. Returns every record with its
-    ``id``, ``line_id`` and ``side``.
+    The offline set gets the given fraction of each target class. Column names come from the header
+    unless ``columns`` declares them. ``delimiter`` holds for the input and for the two outputs,
+    which must not exist. Returns every record with its ``id``, ``line_id`` and ``side``.
     """
-    paths.require_absent(spark, offline_dir, online_dir)
-    records = CsvRecords.read(spark, input_path, columns)
+    handover = Handover(offline_dir, online_dir, delimiter)
+    handover.require_absent(spark)
+    records = CsvRecords.read(spark, input_path, columns, delimiter)
     if target not in records.columns or {"id", "side"} & {*map(str.lower, records.columns)}:
         raise BadHeaderError(f"the columns must include {target!r}, and neither 'id' nor 'side'")
     answers = [quoted(name) for name in records.columns]
     numbered = GlobalOrder(records.lines.drop("file_name"), ["line_id"]).numbered("id", first=0)
     numeric = replace(records, lines=numbered).as_numbers()
-    side = _stratified_side(target, seed)
+    side = _stratified_side(target, seed, fractions)
     prepared = materialize(numeric.select("id", "line_id", side, *answers))
-
-    offline = prepared.where(F.col("side") == "offline").select(*answers, "id")
-    online = prepared.where(F.col("side") == "online").select(*answers, "id")
-    require_disjoint(offline, online, "id")
-    run_together(
-        spark, lambda: write_csv(offline, offline_dir), lambda: write_csv(online, online_dir)
-    )
+    handover.write(prepared.select(*answers, "id", "side"))
     return prepared
 
 
+def balancing_fractions(rows: DataFrame, target: str = TARGET) -> dict[float, float]:
+    """The fractions that draw 80% of the rarer class, and as many rows of the other."""
+    counts = rows.agg(*(F.count_if(F.col(quoted(target)) == value) for value in CLASSES)).first()
+    drawn = OFFLINE_SHARE * min(counts)
+    return {value: drawn / count if count else 0.0 for value, count in zip(CLASSES, counts)}
+
+
+def hand_over_balanced(
+    rows: DataFrame,
+    handover: Handover,
+    target: str = TARGET,
+    seed: int = 0,
+    fractions: Mapping[float, float] | None = None,
+) -> DataFrame:
+    """Write an offline set in which both classes are equally frequent, and the rest as online.
+
+    Given ``fractions`` per class take the place of the balancing ones. Returns the rows as read
+    back, with their ``side`` and ``fraction``.
+    """
+    handover.require_absent(rows.sparkSession)
+    fractions = balancing_fractions(rows, target) if fractions is None else fractions
+    handover.write(rows.select("*", _stratified_side(target, seed, fractions)))
+    answers = [quoted(name) for name in rows.columns if name != "id"]
+    fraction = stratum_fraction(target, fractions).alias("fraction")
+    return handover.read(rows.sparkSession).select("id", "side", fraction, *answers)
+
+
+def balanced_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Balance the stored rows into sets with semicolons; see :func:`hand_over_balanced`."""
+    folders = (output_path(spark, output_dir, side) for side in ("offline", "online"))
+    return hand_over_balanced(read_table(spark, data_dir, "survey_rows"), Handover(*folders, ";"))
+
+
 def prepare_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """CSV files with a header and numeric columns."""
 
-import csv
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,37 +14,49 @@ from foldwise.operators.joins import Lookup
 from foldwise.sources.lines import read_lines
 from foldwise.workspace import materialize, publishing
 
-# Headers that agree may still differ in quoting and padding, but not in more ways than this.
-MAX_HEADER_SPELLINGS = 100
+DELIMITER = ","
+# A longer field is no column name, but a sign that the file is not CSV.
+LONGEST_NAME = 2**17
 
 _LOG = logging.getLogger(__name__)
 # Within quotes, a doubled quote is one quote and a backslash is ordinary text.
 _DIALECT = {"escape": '"'}
-# Too short to overflow, and free of all that Spark's cast would wrongly take for a number.
-_ONLY_DIGITS_AND_POINTS = r"\A[0-9.,]{1,300}+\z"
-
-
-def _names(header: str) -> tuple[str, ...]:
-    try:
-        fields = next(csv.reader([header.lstrip("\N{BYTE ORDER MARK}").strip()]))
-    except csv.Error as error:
-        raise BadHeaderError(f"a header cannot be read: {error}") from error
-    names = tuple(name.strip() for name in fields)
-    own_names = {name.lower() for name in names} - {"", "line_id", "file_name", "line_text"}
-    if not names or len(own_names) < len(names):
-        raise BadHeaderError(f"the header {header!r} must give each column a name of its own")
-    return names
-
-
-def _agreed_names(headers: DataFrame, declared: Sequence[str] | None) -> tuple[str, ...]:
-    spellings = headers.groupBy("line_text").agg(F.min("file_name").alias("file_name"))
-    found = spellings.orderBy("file_name").head(MAX_HEADER_SPELLINGS + 1)
-    if not 0 < len(found) <= MAX_HEADER_SPELLINGS:
-        raise BadHeaderError("the files have no header in common")
-    columns = tuple(declared or _names(found[0].line_text))
-    for header, file_name in found:
-        if _names(header) != columns:
+
+
+def _in_pattern(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in ' ".+-\\\r\n':
+        raise ValueError(f"{delimiter!r} cannot separate numbers")
+    return f"\\{delimiter}"
+
+
+def _names(header: Column, delimiter: str) -> Column:
+    """The names in a header, without their quoting and padding."""
+    mark = _in_pattern(delimiter)
+    line = F.concat(F.lit(delimiter), F.ltrim(header, F.lit("\N{BYTE ORDER MARK}")))
+    fields = F.regexp_extract_all(line, F.lit(f'{mark} *+("(?:[^"]++|"")*+"|[^{mark}]*+)'))
+
+    def name(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, '^"|"$', ""), F.lit('""'), F.lit('"'))
+        return F.btrim(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(" \t\r"))
+
+    return F.transform(fields, name)
+
+
+def _agreed_names(
+    headers: DataFrame, declared: Sequence[str] | None, delimiter: str
+) -> tuple[str, ...]:
+    """All headers agree if the least and the greatest of their lists of names do."""
+    header = F.struct(_names(F.col("line_text"), delimiter), "file_name")
+    extremes = headers.agg(F.min(header), F.max(header)).first()
+    if extremes[0] is None:
+        raise BadHeaderError("the files have no header")
+    columns = tuple(declared or extremes[0][0])
+    for names, file_name in extremes:
+        if tuple(names) != columns:
             raise BadHeaderError(f"the header of {file_name} does not name the columns {columns}")
+    own_names = {name.lower() for name in columns if 0 < len(name) <= LONGEST_NAME}
+    if len(own_names - {"line_id", "file_name", "line_text"}) < len(columns):
+        raise BadHeaderError("the header must give each column a short name of its own")
     return columns
 
 
@@ -55,10 +66,15 @@ class CsvRecords:
 
     lines: DataFrame
     columns: tuple[str, ...]
+    delimiter: str = DELIMITER
 
     @classmethod
     def read(
-        cls, spark: SparkSession, path: str, declared: Sequence[str] | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        declared: Sequence[str] | None = None,
+        delimiter: str = DELIMITER,
     ) -> "CsvRecords":
         """Read a CSV file, a folder of them, or an archive of their lines.
 
@@ -66,48 +82,53 @@ class CsvRecords:
         in Spark's CSV reader, ``declared`` names apply by position whatever the headers say.
         """
         lines = read_lines(spark, path)
-        first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-        is_header = Lookup(materialize(first_lines.select("line_id")), "line_id")
+        first_line = F.min(F.struct("line_id", "line_text")).alias("first")
+        per_file = lines.groupBy("file_name").agg(first_line)
+        headers = materialize(per_file.select("file_name", "first.*"))
         try:
-            columns = _agreed_names(is_header.join(lines, "left_semi"), declared)
+            columns = _agreed_names(headers, declared, delimiter)
         except BadHeaderError as mismatch:
             if not declared:
                 raise
             _LOG.warning("Using the declared columns: %s", mismatch)
             columns = tuple(declared)
-        return cls(is_header.join(lines.where(F.trim("line_text") != ""), "left_anti"), columns)
+        is_header = Lookup(headers.select("line_id"), "line_id")
+        records = is_header.join(lines.where(F.trim("line_text") != ""), "left_anti")
+        return cls(records, columns, delimiter)
 
     def fields(self) -> Column:
         """A line's unquoted fields, one per column; null where the line is too short."""
         width, line = len(self.columns), F.col("line_text")
         names = [f"field_{place}" for place in range(width)]
         unquoted = let(
-            F.from_csv(line, uniform_schema(names, "STRING"), _DIALECT),
+            F.from_csv(line, uniform_schema(names, "STRING"), {"sep": self.delimiter, **_DIALECT}),
             lambda record: F.array(*map(record.getField, names)),
         )
         # Without quotes a plain split gives the same fields much faster.
-        fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", width + 1))
+        split = F.split(line, _in_pattern(self.delimiter), width + 1)
+        fields = F.when(line.contains('"'), unquoted).otherwise(split)
         padded = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width))
         return F.slice(padded, 1, width)
 
     def as_numbers(self) -> DataFrame:
         """The lines with a double per column instead of their text; null where it is no number."""
         kept = [name for name in self.lines.columns if name != "line_text"]
-        plain = F.split("line_text", ",").try_cast("array<double>")
+        plain = F.split("line_text", _in_pattern(self.delimiter)).try_cast("array<double>")
         checked = finite_decimals(F.transform(self.fields(), lambda field: F.trim(field)))
-        is_plain = F.col("line_text").rlike(_ONLY_DIGITS_AND_POINTS)
+        # Too short to overflow, and free of all that Spark's cast would wrongly take for a number.
+        is_plain = F.col("line_text").rlike(rf"\A[0-9.{_in_pattern(self.delimiter)}]{{1,300}}+\z")
         numbers = F.when(is_plain, plain).otherwise(checked)
         parsed = self.lines.withColumn("_numbers", computed_once(numbers))
         return parsed.select(*kept, *unpacked("_numbers", self.columns))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, delimiter: str = DELIMITER) -> None:
     """Write a new folder of CSV files, each with a header."""
     with publishing(rows.sparkSession, path) as draft:
-        rows.write.options(header=True, **_DIALECT).csv(draft)
+        rows.write.options(header=True, sep=delimiter, **_DIALECT).csv(draft)
 
 
-def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_numeric_csv(spark: SparkSession, path: str, delimiter: str = DELIMITER) -> DataFrame:
     """Read what :func:`write_csv` wrote: ``id`` as a long and every other column as a double.
 
     NaN and infinities are kept; text that is no number becomes null. Files whose headers differ
@@ -120,7 +141,7 @@ def read_numeric_csv(spark: SparkSession, path: str) -> DataFrame:
             return F.expr(f"{double} AS {quoted(name)}")
         return F.coalesce(F.col(name).try_cast("long"), whole_number(F.expr(double))).alias(name)
 
-    text = spark.read.options(header=True, enforceSchema=False, **_DIALECT).csv(path)
+    text = spark.read.options(header=True, enforceSchema=False, sep=delimiter, **_DIALECT).csv(path)
     if "id" not in text.columns:
         raise BadHeaderError(f"{path} has no id column; raw files must be prepared first")
     return text.select(*map(number, text.columns))

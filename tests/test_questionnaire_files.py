@@ -8,14 +8,19 @@ import pytest
 
 from foldwise.errors import BadHeaderError, UnusableRowError
 from foldwise.plans.health.features import feature_vectors
-from foldwise.plans.health.preparation import csv_round_trip, prepare_delivery, prepare_sets
+from foldwise.plans.health.preparation import (
+    balanced_handover,
+    csv_round_trip,
+    prepare_delivery,
+    prepare_sets,
+)
 from foldwise.schema import ANSWERS, FEATURES
 from foldwise.sources.csv_files import CsvRecords, read_numeric_csv, write_csv
-from foldwise.sources.messages import decode_messages
+from foldwise.sources.messages import decode_messages, with_respondent_id
 from foldwise.sources.tables import literal_table, read_table
 from foldwise.streaming.endpoints import Folder
 from foldwise.streaming.replay import REPLAYED, replay
-from tests.support import rows_of, write_files
+from tests.support import assert_matches_sql, rows_of, write_files
 from tests.tables import awkward_tables
 
 
@@ -46,6 +51,36 @@ def test_files_whose_headers_differ_are_refused(spark, tmp_path):
     assert CsvRecords.read(spark, folder, declared=["x", "y"]).lines.count() == 2
 
 
+def test_headers_may_be_spelled_in_any_number_of_ways(spark, tmp_path):
+    files = {f"{pad}.csv": [f'x{" " * pad}, "y"', "1,2"] for pad in range(101)}
+    records = CsvRecords.read(spark, write_files(tmp_path, files))
+    assert (records.columns, records.lines.count()) == (("x", "y"), 101)
+
+
+def test_an_id_is_whole_by_its_text_and_not_after_rounding(spark):
+    whole = {"12.000000000000000000": 12, "1200e-2": 12, "0e-400": 0, f"-{2**52}.0": -(2**52)}
+    fractional = ["4503599627370496.5", "12.0000000000000001", "1e-400", "-1200000000000000001E-17"]
+    ids = whole | dict.fromkeys(fractional)
+    forms = ['{"id": %s}', '{"id":"%s"}', '{"a": {"id": 1e-9}, "\\u0069d" : %s}']
+    rows = [((form % text).encode(), expected) for text, expected in ids.items() for form in forms]
+    messages = literal_table(spark, rows, "payload BINARY, expected BIGINT")
+    for decoded in (decode_messages(messages, []), with_respondent_id(messages)):
+        assert decoded.where("id IS DISTINCT FROM expected").collect() == []
+
+
+def test_a_balanced_handover_is_even_and_loses_nothing(spark, medium_dir, awkward_dir, empty_dir):
+    for data_dir in (empty_dir, awkward_dir, medium_dir):
+        written = balanced_handover(spark, data_dir)
+        assert_matches_sql(written.drop("side", "fraction"), data_dir, "FROM survey_rows")
+    rows = written.toPandas()
+    rarer = (rows.smoker == 1).sum()
+    for value in (0, 1):
+        own = rows[rows.smoker == value]
+        assert set(own.fraction) == {0.8 * rarer / len(own)}
+        assert abs((own.side == "offline").sum() - 0.8 * rarer) < 2.5 * math.sqrt(len(own))
+    assert set(rows[~rows.smoker.isin([0, 1])].side) == {"online"}
+
+
 def test_raw_files_give_the_same_sets_as_their_archive(spark, awkward_dir, tmp_path):
     by_file = groupby(awkward_tables()["survey_lines"], lambda line: line[1])
     files = {f"{place}.csv": [row[2] for row in rows] for place, (_, rows) in enumerate(by_file)}
