@@ -13,29 +13,30 @@ from foldwise.errors import BadHeaderError
 from foldwise.functions.columns import quoted
 from foldwise.learning.classifiers import Classifier, TrainingSet, boosted_trees
 from foldwise.learning.examples import CLASSES, feature_columns, is_complete, is_usable, keep_usable
+from foldwise.learning.model_store import load_for_scoring
 from foldwise.learning.tuning import Grid, Tuned, tune
 from foldwise.operators.confusion import class_quality, confusion_counts
-from foldwise.operators.splits import random_side
+from foldwise.operators.splits import Split
 from foldwise.schema import TARGET
-from foldwise.sources.csv_files import read_numeric_csv
+from foldwise.sources.csv_files import DELIMITER, read_numeric_csv
 from foldwise.sources.tables import literal_table, read_table
 from foldwise.workspace import materialize, output_path, write_table
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """The usable rows for one target, each on the 'train' or the 'test' ``side``, 0.8 to 0.2."""
+    """The usable rows for one target, each on the 'train' or the 'test' ``side``."""
 
     rows: DataFrame
     features: Sequence[str]
     target: str
 
     @classmethod
-    def of(cls, rows: DataFrame, target: str = TARGET) -> "Experiment":
+    def of(cls, rows: DataFrame, target: str = TARGET, split: Split = Split()) -> "Experiment":
         """Take every column but ``id`` and the target as a feature, and leave out unusable rows."""
         features = feature_columns(rows, target)
         usable = rows.where(is_usable(features, target))
-        return cls(usable.withColumn("side", random_side("id")), features, target)
+        return cls(usable.withColumn("side", split.side("id")), features, target)
 
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str, target: str = TARGET) -> "Experiment":
@@ -44,12 +45,18 @@ class Experiment:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, offline_dir: str, target: str, quarantine_path: str | None
+        cls,
+        spark: SparkSession,
+        offline_dir: str,
+        target: str,
+        quarantine_path: str | None,
+        split: Split = Split(),
+        delimiter: str = DELIMITER,
     ) -> "Experiment":
         """Use an offline CSV folder. Without a quarantine, an unusable row stops the job."""
-        rows = materialize(read_numeric_csv(spark, offline_dir))
+        rows = materialize(read_numeric_csv(spark, offline_dir, delimiter))
         usable = is_usable(feature_columns(rows, target), target)
-        return cls.of(keep_usable(rows, usable, quarantine_path), target)
+        return cls.of(keep_usable(rows, usable, quarantine_path), target, split)
 
     @property
     def training_rows(self) -> DataFrame:
@@ -107,6 +114,8 @@ def tune_and_report(
     target: str = TARGET,
     stop_on_unusable: bool = False,
     model_dir: str | None = None,
+    split: Split = Split(),
+    delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Choose a setting by five-fold cross-validation, refit it, and report its quality per class.
 
@@ -116,7 +125,7 @@ def tune_and_report(
     if model_dir:
         paths.require_absent(spark, model_dir)
     quarantine = None if stop_on_unusable else output_path(spark, output_dir, "quarantine")
-    experiment = Experiment.from_csv(spark, offline_dir, target, quarantine)
+    experiment = Experiment.from_csv(spark, offline_dir, target, quarantine, split, delimiter)
     tuned = experiment.tune(grid)
     write_table(tuned.scores, output_path(spark, output_dir, "grid_scores"))
     if model_dir:
@@ -135,6 +144,8 @@ def train_save_and_report(
     target: str = TARGET,
     stop_on_unusable: bool = False,
     learner: Estimator | None = None,
+    split: Split = Split(),
+    delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Train boosted trees, or ``learner``, save the model for scoring, and report per class.
 
@@ -142,21 +153,25 @@ def train_save_and_report(
     """
     paths.require_absent(spark, model_dir)
     quarantine = None if stop_on_unusable else output_path(spark, output_dir, "quarantine")
-    experiment = Experiment.from_csv(spark, offline_dir, target, quarantine)
+    experiment = Experiment.from_csv(spark, offline_dir, target, quarantine, split, delimiter)
     classifier = experiment.fit(learner or boosted_trees())
     classifier.save(spark, model_dir)
     return experiment.report(classifier).withColumnRenamed("class_value", target)
 
 
 def score_set(
-    spark: SparkSession, model_dir: str, input_dir: str, quarantine_path: str | None = None
+    spark: SparkSession,
+    model_dir: str,
+    input_dir: str,
+    quarantine_path: str | None = None,
+    delimiter: str = DELIMITER,
 ) -> DataFrame:
     """``id``, ``probability`` and ``prediction`` for a CSV folder, which need not have the target.
 
     Without a quarantine, an incomplete row stops the job.
     """
-    classifier = Classifier.load(model_dir)
-    rows = read_numeric_csv(spark, input_dir)
+    classifier = load_for_scoring(spark, model_dir)
+    rows = read_numeric_csv(spark, input_dir, delimiter)
     if missing := sorted({*classifier.features} - {*rows.columns}):
         raise BadHeaderError(f"{input_dir} lacks the features {missing}")
     complete = keep_usable(rows, is_complete(classifier.features), quarantine_path)
