@@ -1,27 +1,44 @@
 """Training, testing and serving the factor model."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise import paths
-from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix, usable_ratings
-from foldwise.learning.recommendations import recommend
+from foldwise.learning.factors import (
+    FactorModel,
+    FactorSettings,
+    RatingMatrix,
+    fit_users,
+    rating_counts,
+    usable_ratings,
+)
+from foldwise.learning.recommendations import recommend, similar_movies
 from foldwise.operators.errors import error_sums, prediction_error, rmse, rmse_of_sums
+from foldwise.operators.joins import Lookup
 from foldwise.operators.ranking import report_place
 from foldwise.operators.splits import complement, first_user_rows, newest_user_rows, random_side
-from foldwise.parallel import map_together
+from foldwise.parallel import map_together, run_together
 from foldwise.plans.ratings.splits import FOLD_NUMBERS, HELD_OUT_PER_USER, usable_by_fold
 from foldwise.sources.ratings import read_ratings
-from foldwise.sources.run_log import record_runs
-from foldwise.sources.tables import literal_table, read_table
-from foldwise.workspace import materialize, output_path, write_table
+from foldwise.sources.run_log import DEFAULT_EXPERIMENT, Run, RunLog
+from foldwise.sources.tables import literal_table, read_table, table_path
+from foldwise.workspace import materialize, output_path, scratch_folder, write_table
 
 TUNING_ITERATIONS = (5, 21)
 TUNING_REGULARIZATIONS = (0.01, 0.1, 1.0)
-
+# The standard model under two seeds, and a much smaller one.
+COMPARED_RUNS = (
+    ("baseline", FactorSettings()),
+    ("compact", FactorSettings(rank=2)),
+    ("baseline", FactorSettings(seed=1)),
+)
+
+_ENTITY = ["kind", "entity_id"]
+_RATING = ("seq_no", "user_id", "movie_id", "rating")
 _RUN = "iterations INT, regularization DOUBLE, scored_rows BIGINT, rmse DOUBLE"
 
 
@@ -40,6 +57,21 @@ def measure_error(model: FactorModel, ratings: DataFrame) -> tuple[int, float |
     return tuple(model.predict(ratings).agg(F.count("*"), error).first())
 
 
+def fit_and_test(
+    ratings: DataFrame, settings: FactorSettings, run: Run
+) -> tuple[FactorModel, int, float | None]:
+    """Fit to a random 80% of usable ratings, test on the rest, and record the end of the ``run``.
+
+    Returns the model, the number of ratings and the error.
+    """
+    is_training = random_side("seq_no", seed=settings.seed) == "train"
+    matrix, held_out = RatingMatrix(ratings.where(is_training)), ratings.where(~is_training)
+    model, test_rows = matrix.fit(settings), held_out.count()
+    scored_rows, error = measure_error(model, held_out)
+    run.finish(matrix.size + test_rows, test_rows, scored_rows, error)
+    return model, matrix.size + test_rows, error
+
+
 def train_and_recommend(
     spark: SparkSession,
     input_path: str,
@@ -48,6 +80,8 @@ def train_and_recommend(
     settings: FactorSettings = FactorSettings(),
     stop_on_bad_line: bool = False,
     run_log: str | None = None,
+    experiment: str = DEFAULT_EXPERIMENT,
+    run_name: str = "train_and_recommend",
 ) -> DataFrame:
     """Train on 80% of the ratings in ``input_path``, test on the rest, and recommend five movies.
 
@@ -58,28 +92,96 @@ def train_and_recommend(
     model_dir = paths.join(output_dir, "model")
     paths.require_absent(spark, model_dir)
     quarantine = None if stop_on_bad_line else paths.join(output_dir, "quarantine")
-    read = usable_ratings(read_ratings(spark, input_path, quarantine))
-    ratings = materialize(read.drop("unix_time"))
+    ratings = usable_ratings(read_ratings(spark, input_path, quarantine))
+    run = RunLog(spark, run_log).start(experiment, run_name, settings)
+    model, size, error = fit_and_test(ratings, settings, run)
+    return recommend(model.save(model_dir), users=user_table(spark, users)).withColumns(
+        {"ratings_read": F.lit(size).cast("long"), "rmse": F.lit(error).cast("double")}
+    )
 
-    is_training = random_side("seq_no", seed=settings.seed) == "train"
-    model = RatingMatrix(ratings.where(is_training)).fit(settings).save(model_dir)
-    scored_rows, error = measure_error(model, ratings.where(~is_training))
-    run = (settings.iterations, settings.regularization, scored_rows, error)
-    record_runs(literal_table(spark, [run], _RUN), "train_and_recommend", run_log)
 
-    return recommend(model, users=user_table(spark, users)).withColumns(
-        {"ratings_read": F.lit(ratings.count()).cast("long"), "rmse": F.lit(error).cast("double")}
+def experiment_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record three runs under two experiments in the log ``runs``, and return what it holds."""
+    log = RunLog(spark, output_path(spark, output_dir, "runs"))
+    ratings, jobs = _stored_ratings(spark, data_dir), []
+    for experiment, settings in COMPARED_RUNS:
+        run = log.start(experiment, f"rank {settings.rank}, seed {settings.seed}", settings)
+        jobs.append(partial(fit_and_test, ratings, settings, run))
+    run_together(spark, *jobs)
+    return log.read().select(
+        *("experiment_name", "experiment_id", "run_no", "factor_rank", "seed", "iterations"),
+        *("regularization", "usable_rows", "test_rows", "rmse"),
     )
 
 
+def _by_kind(model: FactorModel) -> DataFrame:
+    users, movies = model.users.select(F.lit("user"), "*"), model.movies.select(F.lit("movie"), "*")
+    return users.union(movies).toDF("kind", "entity_id", "factors")
+
+
 def fit_and_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Factorize all stored ratings, save the ``model``, and list every user and movie in it."""
-    matrix = RatingMatrix(_stored_ratings(spark, data_dir))
-    model = matrix.fit().save(output_path(spark, output_dir, "model"))
-    users = model.users.select(F.lit("user"), "*")
-    movies = model.movies.select(F.lit("movie"), "*")
-    factors = users.union(movies).toDF("kind", "entity_id", "factors")
-    return matrix.entities.join(factors, ["kind", "entity_id"])
+    ratings = _stored_ratings(spark, data_dir)
+    model = RatingMatrix(ratings).fit().save(output_path(spark, output_dir, "model"))
+    return rating_counts(ratings).join(_by_kind(model), _ENTITY)
+
+
+def refresh_users(
+    history: DataFrame,
+    model_dir: str,
+    delivery_path: str,
+    output_dir: str,
+    regularization: float = FactorSettings.regularization,
+) -> DataFrame:
+    """Fit anew the users, new ones too, who have delivered a rating of a movie that the model has.
+
+    Their factors come from all their ratings in ``history`` and in the delivery. All others stay,
+    and so does the saved model: the refreshed ``model`` and a ``quarantine`` of bad lines go to
+    ``output_dir``. Lists every user and movie, and whether it is ``refreshed``.
+    """
+    spark, refreshed_dir = history.sparkSession, paths.join(output_dir, "model")
+    saved = FactorModel.load(spark, model_dir)
+    if paths.is_same(spark, model_dir, refreshed_dir):
+        raise FileExistsError(f"{refreshed_dir} is the saved model, which stays as it is")
+    delivered = read_ratings(spark, delivery_path, paths.join(output_dir, "quarantine"))
+    known_movies = Lookup(saved.movies.select("movie_id"), "movie_id")
+    earlier, new = (
+        known_movies.join(usable_ratings(rows), "left_semi").select(*_RATING)
+        for rows in (history, delivered)
+    )
+    new = materialize(new)
+    active = materialize(new.select("user_id").distinct())
+    own = Lookup(active, "user_id").join(earlier, "left_semi").unionByName(new)
+    unchanged = saved.users.join(active, "user_id", "left_anti")
+    users = unchanged.union(fit_users(own, saved, regularization))
+    model = FactorModel(users, saved.movies).save(refreshed_dir, replace=True)
+
+    added = new.groupBy(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id")).count()
+    counts = rating_counts(earlier).join(added, _ENTITY, "full")
+    counted = _by_kind(model).join(counts, _ENTITY, "left")
+    rating_count = (F.zeroifnull("rating_count") + F.zeroifnull("count")).alias("rating_count")
+    refreshed = F.col("count").isNotNull().alias("refreshed")
+    return counted.select(*_ENTITY, refreshed, rating_count, "factors")
+
+
+def refresh_from_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the delivered lines into a ``base_model`` of the stored ratings, fitted if missing."""
+    output_dir, history = output_dir or scratch_folder(spark), _stored_ratings(spark, data_dir)
+    model_dir = paths.join(output_dir, "base_model")
+    if not paths.exists(spark, model_dir):
+        RatingMatrix(history).fit().save(model_dir)
+    return refresh_users(history, model_dir, table_path(data_dir, "rating_lines"), output_dir)
+
+
+def movie_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every rated movie the five whose factors point most nearly the same way."""
+    ratings = _stored_ratings(spark, data_dir)
+    model = RatingMatrix(ratings).fit()
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
+    listed = counts.join(model.movies, "movie_id").join(similar_movies(model), "movie_id", "left")
+    return listed.withColumn("neighbors", F.coalesce("neighbors", F.array()))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,23 +202,23 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
     newest = newest_user_rows(ratings, "user_id", "unix_time", "seq_no", HELD_OUT_PER_USER)
     held_out = materialize(newest.drop("unix_time", "recency"))
-    matrix = RatingMatrix(materialize(complement(ratings.drop("unix_time"), held_out, "seq_no")))
-    sums = error_sums(matrix.fit().predict(held_out), prediction_error("prediction"), ["user_id"])
-    bands = matrix.entities.where(F.col("kind") == "user").selectExpr(
-        "entity_id AS user_id", "shiftleft(1L, length(bin(rating_count)) - 1) AS least_ratings"
-    )
+    base = materialize(complement(ratings.drop("unix_time"), held_out, "seq_no"))
+    predicted = RatingMatrix(base).fit().predict(held_out)
+    sums = error_sums(predicted, prediction_error("prediction"), ["user_id"])
+    band = F.expr("shiftleft(1L, length(bin(count(*))) - 1) AS least_ratings")
+    bands = base.groupBy("user_id").agg(band)
     return rmse_of_sums(sums.join(bands, "user_id"), ["least_ratings"])
 
 
 def five_fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each of the five base sets, test on its fold, and average the errors."""
     ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
-    matrix = RatingMatrix(ratings, keep=["fold"])
     fold_sizes = dict(ratings.groupBy("fold").count().collect())
 
     def validate(fold: int) -> tuple:
         held_out = ratings.where(F.col("fold") == fold)
-        scored_rows, error = measure_error(matrix.fit(where=F.col("fold") != fold), held_out)
+        model = RatingMatrix(ratings.where(F.col("fold") != fold)).fit()
+        scored_rows, error = measure_error(model, held_out)
         return fold, scored_rows, fold_sizes.get(fold, 0) - scored_rows, error
 
     return literal_table(
@@ -131,13 +233,16 @@ def tune_runs(spark: SparkSession, data_dir: str, run_log: str | None = None) ->
     ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
     held_out = ratings.where(F.col("fold") == 1)
     matrix = RatingMatrix(ratings.where(F.col("fold") != 1))
+    log, test_rows = RunLog(spark, run_log), held_out.count()
 
     def run(setting: tuple[int, float]) -> tuple:
-        return *setting, *measure_error(matrix.fit(FactorSettings(*setting)), held_out)
+        started = log.start("tuning", "tune_runs", FactorSettings(*setting))
+        outcome = measure_error(matrix.fit(FactorSettings(*setting)), held_out)
+        started.finish(matrix.size + test_rows, test_rows, *outcome)
+        return *setting, *outcome
 
     settings = product(TUNING_ITERATIONS, TUNING_REGULARIZATIONS)
     runs = literal_table(spark, map_together(spark, run, settings), _RUN)
-    record_runs(runs, "tune_runs", run_log)
     place = report_place(F.asc_nulls_last("rmse"), "iterations", "regularization")
     return runs.withColumn("is_best", (place == 1) & F.col("rmse").isNotNull())
 

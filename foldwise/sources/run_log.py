@@ -1,36 +1,90 @@
-"""A table with one record per training run of the recommender, which only ever grows."""
+"""A log of the recommender's training runs, under named experiments, which only ever grows."""
 
-from uuid import uuid4
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from uuid import NAMESPACE_OID, uuid4, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise import paths
-from foldwise.workspace import shared_folder
+from foldwise.learning.factors import FactorSettings
+from foldwise.sources.tables import literal_table
+from foldwise.workspace import publishing
 
+DEFAULT_EXPERIMENT = "default"
 
-def default_run_log(spark: SparkSession) -> str:
-    """Where runs are recorded unless a job is told otherwise: in the cluster's shared folder."""
-    return paths.join(shared_folder(spark), "foldwise-runs")
+_START = {
+    "experiment_name": "STRING",
+    "experiment_id": "STRING",
+    "run_id": "STRING",
+    "run_name": "STRING",
+    "started_at": "TIMESTAMP",
+    "factor_rank": "INT",
+    "seed": "BIGINT",
+    "iterations": "INT",
+    "regularization": "DOUBLE",
+}
+_END = {
+    "ended_at": "TIMESTAMP",
+    "usable_rows": "BIGINT",
+    "test_rows": "BIGINT",
+    "scored_rows": "BIGINT",
+    "rmse": "DOUBLE",
+}
+_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in (_START | _END).items())
 
 
-def record_runs(runs: DataFrame, job: str, run_log: str | None = None) -> None:
-    """Append ``iterations``, ``regularization``, ``scored_rows`` and ``rmse`` of each run.
+@dataclass(frozen=True)
+class Run:
+    """A run whose start is on record."""
 
-    Every call adds its own ``execution`` partition, so jobs can share a log while running at once.
+    log: "RunLog"
+    start: Mapping[str, object]
+
+    def finish(
+        self, usable_rows: int, test_rows: int, scored_rows: int, rmse: float | None
+    ) -> None:
+        """Record the run's end and its error."""
+        end = zip(_END, (datetime.now(UTC), usable_rows, test_rows, scored_rows, rmse))
+        self.log.append("end", {**self.start, **dict(end)})
+
+
+class RunLog:
+    """The log in ``folder``; by default it lies in Spark's warehouse, which outlives applications.
+
+    An experiment is a subfolder, and each record a table of its own that is never touched again,
+    so any number of jobs can share a log while they run.
     """
-    records = runs.select(
-        F.lit(job).alias("job"),
-        F.current_timestamp().alias("recorded_at"),
-        "iterations",
-        "regularization",
-        "scored_rows",
-        "rmse",
-    )
-    table = run_log or default_run_log(runs.sparkSession)
-    records.write.parquet(paths.join(table, f"execution={uuid4()}"))
-
-
-def read_runs(spark: SparkSession, run_log: str) -> DataFrame:
-    """All recorded runs, the lowest error first."""
-    return spark.read.parquet(run_log).orderBy(F.asc_nulls_last("rmse"), "recorded_at")
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._spark = spark
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        self.folder = folder or paths.join(warehouse, "foldwise-runs")
+
+    def append(self, event: str, record: Mapping[str, object]) -> None:
+        """Write one record of a run."""
+        name = f"{record['run_id']}-{event}"
+        table = literal_table(self._spark, [[*map(record.get, _START | _END)]], _SCHEMA)
+        path = paths.join(self.folder, record["experiment_id"], name)
+        with publishing(self._spark, path) as draft:
+            table.write.parquet(draft)
+
+    def start(self, experiment: str, run_name: str, settings: FactorSettings) -> Run:
+        """Record a run's name and parameters. An experiment is created when its name is new."""
+        identity = (experiment, uuid5(NAMESPACE_OID, experiment).hex, uuid4().hex, run_name)
+        parameters = (settings.rank, settings.seed, settings.iterations, settings.regularization)
+        start = dict(zip(_START, (*identity, datetime.now(UTC), *parameters)))
+        self.append("start", start)
+        return Run(self, start)
+
+    def read(self) -> DataFrame:
+        """One row per run, with ``run_no`` from 1 per experiment. An unfinished one has no end."""
+        records = literal_table(self._spark, [], _SCHEMA)
+        if paths.exists(self._spark, self.folder):
+            reader = self._spark.read.schema(_SCHEMA).option("recursiveFileLookup", True)
+            records = reader.parquet(self.folder)
+        runs = records.groupBy(*_START).agg(*(F.max(name).alias(name) for name in _END))
+        in_order = Window.partitionBy("experiment_id").orderBy("started_at", "run_id")
+        return runs.withColumn("run_no", F.row_number().over(in_order))

@@ -1,6 +1,8 @@
 """The factor model on planted ratings, and its recommendations against scoring every pair."""
 
 from collections import Counter
+from functools import partial
+from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -9,10 +11,12 @@ import pytest
 from foldwise.errors import BadLineError
 from foldwise.learning import recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix
+from foldwise.learning.least_squares import solve_non_negative
 from foldwise.learning.recommendations import recommend
 from foldwise.plans.ratings import recommender
 from foldwise.plans.ratings.sql import COLD_START_COUNTS
 from foldwise.schema import TABLES
+from foldwise.sources.run_log import RunLog
 from foldwise.sources.tables import literal_table
 from tests.support import rows_of, sql_rows, write_files
 from tests.tables import planted_ratings, write_tables
@@ -38,11 +42,11 @@ def model_of(spark, users, movies):
     )
 
 
-def best_of_all_pairs(users, movies, rated=()):
+def best_of_all_pairs(users, movies, rated=(), count=5):
     for user, taste in sorted(users.items()):
         unrated = [movie for movie in movies if (user, movie) not in rated]
         ranked = sorted((-np.dot(taste, movies[movie]), movie) for movie in unrated)
-        for place, (score, movie) in enumerate(ranked[:5], 1):
+        for place, (score, movie) in enumerate(ranked[:count], 1):
             yield user, place, movie, -score
 
 
@@ -74,7 +78,14 @@ def test_users_skip_the_blocks_that_cannot_reach_their_list(spark, large_data_pa
     users = {user: [1.0, 0.0] for user in range(9)} | {9: [0.0, 1.0]}
     movies = {movie: [float(movie), 0.0] for movie in range(1, 48)} | {0: [0.0, 0.5]}
     assert rows_of(recommend(model_of(spark, users, movies))) == [*best_of_all_pairs(users, movies)]
-    assert visit_counts == [10, 3]
+    assert visit_counts == [10, 4]
+
+
+def test_a_list_may_be_very_long(spark):
+    users = {1: [1.0, 0.0]}
+    movies = {movie: [movie % 97 / 4, movie % 89 / 2] for movie in range(5_001)}
+    lists = recommend(model_of(spark, users, movies), count=1_001)
+    assert rows_of(lists) == [*best_of_all_pairs(users, movies, count=1_001)]
 
 
 def test_predictions_are_unclipped_and_drop_unknown_pairs(spark):
@@ -96,18 +107,99 @@ def test_exported_factors_explain_the_ratings(spark, planted_dir, tmp_path):
     assert all(factors["user", user] == each for user, each in saved.users.collect())
 
 
-def test_a_dominant_user_is_split_up_without_harm(spark, request):
-    own = [row for row in USABLE if row[1] == 2**33 + 1]
-    copies = [(-10 - place, *row[1:]) for place, row in enumerate(own * 40)]
-    ratings = literal_table(spark, USABLE + copies, TABLES["ratings"])
+def best_non_negative(partners, stars, regularization=0.1):
+    """The minimizer by trying every set of entries that may be above zero."""
+    partners, rank = np.array(partners), len(partners[0])
+    gram = partners.T @ partners / len(stars) + regularization * np.eye(rank)
+    target, candidates = partners.T @ stars / len(stars), []
+    for is_free in map(np.array, product([False, True], repeat=rank)):
+        factors = np.zeros(rank)
+        factors[is_free] = np.linalg.solve(gram[is_free][:, is_free], target[is_free])
+        if factors.min() >= 0:
+            candidates.append(factors)
+    return min(candidates, key=lambda factors: factors @ gram @ factors / 2 - target @ factors)
+
+
+def assert_users_are_exact(users, movies, ratings):
+    for user, factors in users.items():
+        own = [(movies[row[2]], row[3]) for row in ratings if row[1] == user and row[2] in movies]
+        assert factors == pytest.approx(best_non_negative(*zip(*own)), abs=1e-6)
 
-    def own_error():
-        model = RatingMatrix(ratings).fit(FactorSettings(iterations=10))
-        return recommender.measure_error(model, ratings.where(ratings.user_id == 2**33 + 1))
 
-    whole = own_error()
+def test_the_solver_finds_the_best_non_negative_factors():
+    draw = np.random.default_rng(0)
+    partners, stars = draw.normal(size=(300, 3, 5)), draw.normal(size=(300, 3))
+    stars[0] = 0
+    grams = partners.transpose(0, 2, 1) @ partners / 3 + 1e-4 * np.eye(5)
+    solved = solve_non_negative(grams, np.einsum("nij,ni->nj", partners, stars) / 3)
+    expected = [best_non_negative(*case, 1e-4) for case in zip(partners, stars)]
+    assert solved == pytest.approx(np.array(expected), abs=1e-7)
+
+
+def test_factors_are_exact_and_the_same_whether_a_user_is_split_or_not(spark, request):
+    own = [row for row in USABLE if row[1] == 2**33 + 1]
+    rows = USABLE + [(-10 - place, *row[1:]) for place, row in enumerate(own * 40)]
+
+    def fitted():
+        matrix = RatingMatrix(literal_table(spark, rows, TABLES["ratings"]))
+        model = matrix.fit(FactorSettings(iterations=4, rank=4))
+        users, movies = dict(rows_of(model.users)), dict(rows_of(model.movies))
+        assert_users_are_exact(users, movies, rows)
+        largest = max(len(row.ratings) for side in matrix._sides for row in side.blocks.collect())
+        return np.array([*users.values(), *movies.values()]), largest
+
+    whole, largest_block = fitted()
+    assert largest_block == len(rows)
     request.getfixturevalue("large_data_paths")
-    assert own_error() == pytest.approx(whole, abs=0.02)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        split, largest_block = fitted()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert largest_block < 600 < 40 * len(own)
+    assert split == pytest.approx(whole, abs=1e-5)
+
+
+def test_a_refresh_fits_the_delivering_users_and_no_one_else(spark, tmp_path):
+    users, movies = {1: [1.0, 1.0], 2: [0.5, 0.5]}, {8: [2.0, 0.25], 9: [0.0, 1.5]}
+    history = [(1, 1, 8, 4, 0), (2, 2, 9, 3, 0), (3, 1, None, 3, 0)]
+    delivered = [(0, 1, 9, 5, 0), (0, 1, 9, 5, 0), (0, 2**40, 8, 9, 0), (0, 2, 77, 1, 0)]
+    # The corrupted line is made up for the test.
+    lines = ["\t".join(map(str, row[1:])) for row in delivered] + ["no rating"]
+    model_of(spark, users, movies).save(str(tmp_path / "saved"))
+    inputs = (str(tmp_path / "saved"), write_files(tmp_path / "in", {"a": lines}), str(tmp_path))
+    stored = literal_table(spark, history, TABLES["ratings"])
+    refresh = partial(recommender.refresh_users, stored, *inputs)
+    rows = rows_of(refresh())
+    assert [row[1:4] for row in rows] == [(8, 0, 1), (9, 0, 1), (1, 1, 3), (2, 0, 1), (2**40, 1, 1)]
+    assert {row[1]: row[4] for row in rows if not row[2]} == movies | {2: users[2]}
+    assert_users_are_exact({row[1]: row[4] for row in rows if row[2]}, movies, history + delivered)
+    assert rows_of(refresh()) == rows
+    assert dict(rows_of(FactorModel.load(spark, inputs[0]).users)) == users
+
+
+def test_neighbors_have_the_highest_cosines(spark, large_data_paths):
+    factors = np.random.default_rng(0).random((30, 3)).astype(np.float32).astype(float)
+    directions = factors / np.linalg.norm(factors, axis=1, keepdims=True)
+    cosines = directions @ directions.T - 2 * np.eye(30)
+    model = model_of(spark, {}, dict(enumerate([*factors.tolist(), [0.0] * 3])))
+    lists = rows_of(recommendations.similar_movies(model))
+    assert [movie for movie, _ in lists] == [*range(30)]
+    for movie, neighbors in lists:
+        best = np.argsort(-cosines[movie])[:5]
+        assert neighbors == [(one, pytest.approx(cosines[movie, one], abs=1e-6)) for one in best]
+
+
+def test_runs_are_kept_under_their_experiments_from_their_start(spark, empty_dir, tmp_path):
+    listed = recommender.experiment_log(spark, empty_dir, str(tmp_path))
+    runs = [("baseline", 1, 10, 0), ("baseline", 2, 10, 1), ("compact", 1, 2, 0)]
+    assert rows_of(listed, "experiment_name", "run_no", "factor_rank", "seed") == runs
+    assert listed.select("experiment_id").distinct().count() == 2
+    log = RunLog(spark, str(tmp_path / "runs"))
+    log.start("compact", "unfinished", FactorSettings())
+    open_runs = log.read().where("ended_at IS NULL")
+    assert rows_of(open_runs, "run_name", "run_no") == [("unfinished", 2)]
+    assert RunLog(spark).folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_holdout_predicts_the_first_ten_ratings_that_it_can(spark, planted_dir):
@@ -147,7 +239,7 @@ def test_tuning_marks_the_best_and_keeps_earlier_runs(spark, planted_dir, empty_
     rows = recommender.tune_runs(spark, planted_dir, run_log).orderBy("rmse").collect()
     assert [row.is_best for row in rows] == [True] + [False] * 5
     assert [row.regularization for row in rows[-2:]] == [1.0, 1.0]
-    recorded = rows_of(spark.read.parquet(run_log), "rmse")
+    recorded = rows_of(RunLog(spark, run_log).read(), "rmse")
     assert recorded == [(None,)] * 6 + [(row.rmse,) for row in rows]
 
 
@@ -176,6 +268,6 @@ def test_whole_job_from_text_files(spark, tmp_path):
     assert [(row.user_id, row.ratings_read) for row in rows] == [(2**33, len(lines))] * 5
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
     assert rows[0].rmse < 0.6 * SPREAD
-    runs = rows_of(spark.read.parquet(run_log), "iterations", "regularization", "rmse")
+    runs = rows_of(RunLog(spark, run_log).read(), "iterations", "regularization", "rmse")
     assert runs == [(21, 0.1, rows[0].rmse)]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line_text") == [("no rating",)]
