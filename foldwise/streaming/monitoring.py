@@ -9,10 +9,11 @@ from foldwise import paths
 from foldwise.learning.factors import FactorModel
 from foldwise.operators.confusion import confusion_counts
 from foldwise.parallel import run_together
+from foldwise.sources.lines import numbered_lines
 from foldwise.sources.ratings import bad_lines, good_ratings, parse_rating_lines
 from foldwise.streaming.consumer import Batch, Consumer
 from foldwise.streaming.endpoints import Folder
-from foldwise.workspace import cached
+from foldwise.workspace import cached, replace_table
 
 RATING_PREDICTIONS = "line_id BIGINT, user_id BIGINT, movie_id BIGINT, rating INT, prediction FLOAT"
 
@@ -22,14 +23,16 @@ def predict_delivered_ratings(
 ) -> None:
     """Put a saved factor model's prediction next to each newly delivered rating that it can score.
 
-    Lines of raw text files get a ``line_id`` that is unique within their file.
+    Lines of raw text files get a ``line_id`` that is unique within their batch.
     """
     model = FactorModel.load(consumer.spark, model_dir)
 
     def deliver(batch: Batch) -> None:
-        lines = batch.rows
-        if "line_id" not in lines.columns:
-            lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+        if "line_id" in batch.rows.columns:
+            lines = parse_rating_lines(batch.rows)
+        else:
+            files = [name for (name,) in batch.rows.select("file_name").distinct().collect()]
+            lines = numbered_lines(batch.rows, files, parse_rating_lines)
         with cached(lines) as parsed:
             run_together(
                 parsed.sparkSession,
@@ -37,30 +40,26 @@ def predict_delivered_ratings(
                 lambda: quarantine.append(bad_lines(parsed), batch.name),
             )
 
-    consumer.run(parse_rating_lines, deliver)
+    consumer.run(lambda lines: lines, deliver)
 
 
 def track_confusion(consumer: Consumer, counts_dir: str, group_by: Sequence[str]) -> None:
     """Keep the confusion counts of labeled predictions current.
 
     The counts are the stream's checkpointed state, so a restart counts no row twice, and no row is
-    ever too late. After each batch they are published as a new snapshot in ``counts_dir``.
+    ever too late. After each batch they replace the table in ``counts_dir``.
     """
     true_class = Window.partitionBy(*group_by, "true_class")
     class_share = F.col("cases") / F.sum("cases").over(true_class)
 
     def publish(batch: Batch) -> None:
-        # Spark commits the state only if the batch is evaluated, even when its snapshot exists.
-        with cached(batch.rows) as counts:
-            counts.count()
-            Folder(counts_dir).append(counts.withColumn("class_share", class_share), batch.name)
+        replace_table(batch.rows.withColumn("class_share", class_share), counts_dir)
 
     consumer.run(lambda scores: confusion_counts(scores, group_by), publish, "complete")
 
 
 def current_confusion(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """The newest finished snapshot of :func:`track_confusion`."""
-    for name in reversed(paths.entry_names(spark, counts_dir)):
-        if paths.exists(spark, paths.join(counts_dir, name, "_SUCCESS")):
-            return spark.read.parquet(paths.join(counts_dir, name))
-    raise FileNotFoundError(f"{counts_dir} holds no confusion counts yet")
+    """The counts that :func:`track_confusion` has published last."""
+    if not paths.exists(spark, counts_dir):
+        raise FileNotFoundError(f"{counts_dir} holds no confusion counts yet")
+    return spark.read.parquet(counts_dir)
