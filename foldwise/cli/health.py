@@ -1,20 +1,31 @@
 """Commands for questionnaire files, classifiers and message streams."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise import paths
 from foldwise.cli.commands import argument, command
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, Grid
+from foldwise.operators.splits import Split
 from foldwise.plans.health.chain import run_chain
-from foldwise.plans.health.preparation import prepare_sets
+from foldwise.plans.health.preparation import (
+    OFFLINE_FRACTIONS,
+    Handover,
+    hand_over_balanced,
+    prepare_sets,
+)
+from foldwise.plans.health.retraining import CANDIDATE, retrain_and_promote
 from foldwise.plans.health.training import score_set, train_save_and_report, tune_and_report
-from foldwise.schema import TARGET
+from foldwise.schema import TABLES, TARGET
+from foldwise.sources.csv_files import DELIMITER, read_numeric_csv
 from foldwise.streaming import replay as replaying
+from foldwise.streaming.accuracy import AccuracyMonitor
 from foldwise.streaming.consumer import START_POSITIONS, Batch, Consumer
-from foldwise.streaming.endpoints import Endpoint, endpoint
-from foldwise.streaming.scoring import Strict, score_stream
+from foldwise.streaming.endpoints import Endpoint, Folder, endpoint
+from foldwise.streaming.review import Review
+from foldwise.streaming.scoring import score_stream
 
 _GRIDS = {"tree": TREE_GRID, "forest": FOREST_GRID, "boosted": BOOSTING_GRID}
 
@@ -23,17 +34,50 @@ _RAW = argument("raw", "a CSV file with a header, a folder of them, or an archiv
 _OFFLINE = argument("offline", "the CSV folder of the offline set")
 _ONLINE = argument("online", "the CSV folder of the online set")
 _OUTPUT = argument("output", "the folder to write to")
-_MODEL = argument("model", "the folder of a saved classifier")
+_MODEL = argument("model", "the folder of a saved classifier, or a store of versions")
 _TARGET = argument("--target", "the yes-or-no column to predict", default=TARGET)
 _STRICT = argument("--strict", "stop at bad input instead of setting it aside", action="store_true")
 _SOURCE = argument("source", f"where the messages are: {_ADDRESS}")
+_DELIMITER = argument("--delimiter", "between the fields of CSV files", default=DELIMITER)
+_SEED = argument("--seed", "of the split", type=int, default=Split.seed)
+_SPLIT = (argument("--train-share", "of the rows", type=float, default=Split.train_share), _SEED)
+_TREES = (
+    argument("--max-depth", "of a tree, in place of the standard one", type=int),
+    argument("--max-bins", "per feature, in place of the standard number", type=int),
+)
+_CHECKPOINT = argument("checkpoint", "the folder that keeps the stream's position")
 _POSITION = (
-    argument("checkpoint", "the folder that keeps the stream's position"),
+    _CHECKPOINT,
     argument("--start", "where the first run begins", choices=START_POSITIONS, default="latest"),
     argument("--follow", "keep running after catching up", action="store_true"),
 )
 
 
+def _fraction(text: str) -> tuple[float, float]:
+    value, fraction = map(float, text.split("="))
+    if not 0 <= fraction <= 1:
+        raise ArgumentTypeError("a fraction must lie between 0 and 1")
+    return value, fraction
+
+
+_FRACTIONS = argument(
+    "--fractions", "of each class that go offline", type=_fraction, nargs="+", metavar="CLASS=SHARE"
+)
+
+
+def _split(given: Namespace) -> Split:
+    return Split(given.train_share, given.seed)
+
+
+def _tree_settings(given: Namespace) -> dict[str, int]:
+    chosen = {"max_depth": given.max_depth, "max_bins": given.max_bins}
+    return {name: value for name, value in chosen.items() if value is not None}
+
+
+def _review(spark: SparkSession, given: Namespace) -> Review:
+    return Review(spark, paths.join(given.checkpoint, "review"))
+
+
 def _endpoint(address: str, given: Namespace) -> Endpoint:
     return endpoint(address, dict(given.option))
 
@@ -43,28 +87,60 @@ def _consumer(spark: SparkSession, given: Namespace) -> Consumer:
     return Consumer(spark, source, given.checkpoint, given.start, given.follow)
 
 
-@command(_RAW, _OFFLINE, _ONLINE, _TARGET, argument("--seed", "of the split", type=int, default=0))
+@command(_RAW, _OFFLINE, _ONLINE, _TARGET, _SEED, _FRACTIONS, _DELIMITER)
 def prepare(spark: SparkSession, given: Namespace) -> DataFrame:
     """Make raw answers numeric, number the records, and split them into offline and online."""
     records = prepare_sets(
-        spark, given.raw, given.offline, given.online, given.target, seed=given.seed
+        *(spark, given.raw, given.offline, given.online, given.target),
+        seed=given.seed,
+        fractions=dict(given.fractions or OFFLINE_FRACTIONS),
+        delimiter=given.delimiter,
     )
     return records.groupBy("side").count()
 
 
+@command(
+    argument("table", "a Parquet table of answers with an id"),
+    *(_OFFLINE, _ONLINE, _TARGET, _SEED, _FRACTIONS, _DELIMITER),
+)
+def balance(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Split stored rows so that both classes are equally frequent in the offline set."""
+    rows, fractions = spark.read.parquet(given.table), given.fractions and dict(given.fractions)
+    handover = Handover(given.offline, given.online, given.delimiter)
+    written = hand_over_balanced(rows, handover, given.target, given.seed, fractions)
+    return written.groupBy("side", "fraction").count()
+
+
 @command(
     _OFFLINE,
     argument("model", "the new folder for the model"),
     _OUTPUT,
     argument("--learner", "the kind of classifier", choices=_GRIDS, default="boosted"),
-    _TARGET,
-    _STRICT,
+    *(*_TREES, *_SPLIT, _TARGET, _STRICT, _DELIMITER),
 )
 def train(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Train a classifier with its standard settings, save it, and report its quality per class."""
-    learner = _GRIDS[given.learner].learner()
+    """Train a classifier, save it, and report its quality per class."""
     return train_save_and_report(
-        spark, given.offline, given.model, given.output, given.target, given.strict, learner
+        *(spark, given.offline, given.model, given.output, given.target, given.strict),
+        learner=_GRIDS[given.learner].learner(**_tree_settings(given)),
+        split=_split(given),
+        delimiter=given.delimiter,
+    )
+
+
+@command(
+    _OFFLINE,
+    _RAW,
+    argument("models", "the store of model versions, from which the scorer can load"),
+    *(_OUTPUT, *_TREES, *_SPLIT, _TARGET, _STRICT),
+)
+def retrain(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Train a candidate with a new wave, and deploy it if it beats the model in service."""
+    stored = read_numeric_csv(spark, given.offline)
+    settings = replace(CANDIDATE, **_tree_settings(given))
+    return retrain_and_promote(
+        *(stored, given.raw, given.models, settings, _split(given)),
+        *(given.output, given.target, given.strict),
     )
 
 
@@ -74,27 +150,34 @@ def train(spark: SparkSession, given: Namespace) -> DataFrame:
     argument("--learner", "the kind of classifier", choices=_GRIDS, default="tree"),
     argument("--model", "a new folder in which to save the winner"),
     argument("--concurrent-fits", "fits at a time", type=int, default=Grid.concurrent_fits),
-    _TARGET,
-    _STRICT,
+    *(*_SPLIT, _TARGET, _STRICT, _DELIMITER),
 )
 def tune(spark: SparkSession, given: Namespace) -> DataFrame:
     """Choose a classifier's settings by cross-validation, refit, and report its quality."""
     grid = replace(_GRIDS[given.learner], concurrent_fits=given.concurrent_fits)
     return tune_and_report(
-        spark, given.offline, grid, given.output, given.target, given.strict, given.model
+        *(spark, given.offline, grid, given.output, given.target, given.strict, given.model),
+        split=_split(given),
+        delimiter=given.delimiter,
     )
 
 
-@command(_MODEL, _ONLINE, argument("--quarantine", "where incomplete rows go, instead of stopping"))
+@command(
+    _MODEL,
+    _ONLINE,
+    argument("--quarantine", "where incomplete rows go, instead of stopping"),
+    _DELIMITER,
+)
 def predict(spark: SparkSession, given: Namespace) -> DataFrame:
     """Score a prepared set in batch with a saved classifier."""
-    return score_set(spark, given.model, given.online, given.quarantine)
+    return score_set(spark, given.model, given.online, given.quarantine, given.delimiter)
 
 
-@command(_ONLINE, argument("sink", f"where the messages go: {_ADDRESS}"), _TARGET)
+@command(_ONLINE, argument("sink", f"where the messages go: {_ADDRESS}"), _TARGET, _DELIMITER)
 def replay(spark: SparkSession, given: Namespace) -> None:
     """Send every row of a set, without its target, as one JSON message."""
-    replaying.replay(spark, given.online, _endpoint(given.sink, given), given.target)
+    sink = _endpoint(given.sink, given)
+    replaying.replay(spark, given.online, sink, given.target, given.delimiter)
 
 
 @command(
@@ -104,15 +187,45 @@ def replay(spark: SparkSession, given: Namespace) -> None:
     argument("quarantine", f"where invalid messages go: {_ADDRESS}"),
     *_POSITION,
     _STRICT,
-    argument("--clear", "messages that --strict may pass", nargs="+", metavar="SHARD:ID"),
 )
 def score(spark: SparkSession, given: Namespace) -> None:
     """Score a stream of messages with a saved classifier and publish the predictions."""
     sink, quarantine = _endpoint(given.sink, given), _endpoint(given.quarantine, given)
-    strict = Strict(given.clear or ()) if given.strict else None
+    strict = _review(spark, given) if given.strict else None
     score_stream(_consumer(spark, given), given.model, sink, quarantine, strict)
 
 
+@command(
+    _CHECKPOINT,
+    argument("--clear", "messages that may pass from now on", nargs="+", metavar="SHARD:ID"),
+    argument("--clear-all", "let all messages pass that are held now", action="store_true"),
+)
+def review(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Clear invalid messages that hold up a strict stream, and list those that still do."""
+    held = _review(spark, given)
+    if given.clear:
+        held.clear(given.clear)
+    if given.clear_all:
+        held.clear_pending()
+    readable = "string(payload) AS payload"
+    return held.pending().selectExpr("address", "reason", "bad_fields", readable)
+
+
+@command(
+    argument("predictions", f"where the scorer publishes: {_ADDRESS}"),
+    argument("answers", "the folder in which the true answers arrive"),
+    _OUTPUT,
+    _CHECKPOINT,
+    argument("--follow", "keep running after catching up", action="store_true"),
+)
+def accuracy(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Join published predictions to later answers, and keep the model's accuracy current."""
+    monitor = AccuracyMonitor(spark, given.output)
+    answers = Folder(given.answers, TABLES["survey_followups"])
+    monitor.run(_endpoint(given.predictions, given), answers, given.checkpoint, given.follow)
+    return monitor.current()
+
+
 @command(_SOURCE, *_POSITION)
 def watch(spark: SparkSession, given: Namespace) -> None:
     """Show the first messages of each batch that arrives, such as published predictions."""
@@ -132,4 +245,7 @@ def chain(spark: SparkSession, given: Namespace) -> DataFrame:
     return run_chain(spark, given.raw, given.output, given.target)
 
 
-COMMANDS = (prepare, train, tune, predict, replay, score, watch, chain)
+COMMANDS = (
+    *(prepare, balance, train, tune, retrain, predict),
+    *(replay, score, review, accuracy, watch, chain),
+)

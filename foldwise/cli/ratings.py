@@ -11,11 +11,12 @@ from foldwise.learning.factors import FactorModel, FactorSettings, usable_rating
 from foldwise.operators.ranking import ranked_lists
 from foldwise.operators.splits import FOLDS, Holdout
 from foldwise.plans.ratings.ingest import load_whole_files, merge_ratings
-from foldwise.plans.ratings.recommender import train_and_recommend, user_table
+from foldwise.plans.ratings.recommender import refresh_users, train_and_recommend, user_table
+from foldwise.plans.ratings.release import write_release
 from foldwise.plans.ratings.splits import write_folds, write_holdouts
 from foldwise.sources.lines import read_lines
 from foldwise.sources.ratings import FILE_ORDER, read_ratings, write_rating_files
-from foldwise.sources.run_log import read_runs
+from foldwise.sources.run_log import DEFAULT_EXPERIMENT, RunLog
 from foldwise.streaming.consumer import Consumer
 from foldwise.streaming.endpoints import Folder, TextFolder
 from foldwise.streaming.monitoring import predict_delivered_ratings
@@ -25,7 +26,7 @@ _DELIVERY = argument("delivery", "a rating file, a folder of them, or an archive
 _OUTPUT = argument("output", "the folder to write to")
 _MODEL = argument("model", "the folder of a saved factor model")
 _QUARANTINE = argument("--quarantine", "a table to replace with the bad lines, instead of stopping")
-_RUN_LOG = argument("--run-log", "the table in which runs are recorded", default="runs")
+_RUN_LOG = argument("--run-log", "the folder in which runs are recorded", default="runs")
 
 
 @command(_DELIVERY, argument("table", "the new table for the ratings of accepted files"))
@@ -81,20 +82,55 @@ def holdout(spark: SparkSession, given: Namespace) -> DataFrame:
     argument("--regularization", "per rating", type=float, default=FactorSettings.regularization),
     argument("--rank", "the length of a factor", type=int, default=FactorSettings.rank),
     argument("--strict", "stop at a bad line instead of setting it aside", action="store_true"),
+    argument("--seed", "of the split and the first factors", type=int, default=FactorSettings.seed),
+    argument("--experiment", "under which the run is recorded", default=DEFAULT_EXPERIMENT),
+    argument("--run-name", "to know the run by", default="train_and_recommend"),
     _RUN_LOG,
 )
 def train_recommender(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train and save a factor model, measure its error, and recommend five movies."""
-    settings = FactorSettings(given.iterations, given.regularization, given.rank)
+    settings = FactorSettings(given.iterations, given.regularization, given.rank, given.seed)
     return train_and_recommend(
-        spark, given.ratings, given.users, given.output, settings, given.strict, given.run_log
+        *(spark, given.ratings, given.users, given.output, settings, given.strict),
+        *(given.run_log, given.experiment, given.run_name),
     )
 
 
+@command(
+    *(_MODEL, _RATINGS, _DELIVERY, _OUTPUT),
+    argument("--regularization", "per rating", type=float, default=FactorSettings.regularization),
+)
+def refresh(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Bring delivered ratings and new users into a saved model, keeping its movie factors."""
+    history = read_ratings(spark, given.ratings)
+    listed = refresh_users(history, given.model, given.delivery, given.output, given.regularization)
+    return listed.groupBy("kind", "refreshed").count()
+
+
+@command(_MODEL, argument("--count", "per movie", type=int, default=recommendations.LIST_LENGTH))
+def similar(spark: SparkSession, given: Namespace) -> DataFrame:
+    """List the most similar movies for each movie of a saved factor model."""
+    return recommendations.similar_movies(FactorModel.load(spark, given.model), given.count)
+
+
+@command(
+    _RATINGS,
+    *(argument(name, f"the Parquet table of {name}") for name in ("viewers", "movies", "genres")),
+    argument("release", "the new folder for the data set"),
+    argument("--seed", "of the order of the ratings", type=int, default=0),
+    _QUARANTINE,
+)
+def release(spark: SparkSession, given: Namespace) -> None:
+    """Write a self-contained data set of text files with consecutive ids."""
+    tables = map(spark.read.parquet, (given.viewers, given.movies, given.genres))
+    ratings = read_ratings(spark, given.ratings, given.quarantine)
+    write_release(ratings, *tables, given.release, given.seed)
+
+
 @command(_RUN_LOG)
 def runs(spark: SparkSession, given: Namespace) -> DataFrame:
     """List the recorded training runs with their parameters, the lowest error first."""
-    return read_runs(spark, given.run_log)
+    return RunLog(spark, given.run_log).read().orderBy(F.asc_nulls_last("rmse"), "started_at")
 
 
 @command(
@@ -137,10 +173,13 @@ COMMANDS = (
     load,
     merge,
     export,
+    release,
     folds,
     holdout,
     train_recommender,
+    refresh,
     runs,
     recommend,
+    similar,
     predict_ratings,
 )

@@ -7,14 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.cli.commands import argument, command
-from foldwise.plans.health import chain, features, messages, models, preparation
-from foldwise.plans.ratings import baselines, dataset, forecasts, ingest, recommender, splits
+from foldwise.plans.health import chain, features, messages, models, preparation, retraining
+from foldwise.plans.ratings import (
+    baselines,
+    dataset,
+    forecasts,
+    ingest,
+    recommender,
+    release,
+    splits,
+)
 from foldwise.plans.scores import reports
 from foldwise.streaming import backfills
 
 _MODULES = (
-    *(ingest, dataset, splits, baselines, recommender, forecasts),
-    *(preparation, features, models, messages, chain, backfills, reports),
+    *(ingest, dataset, release, splits, baselines, recommender, forecasts),
+    *(preparation, features, models, retraining, messages, chain, backfills, reports),
 )
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from foldwise import cli
 from foldwise.cli.tables import table_jobs
-from tests.support import lines_in, write_files
+from foldwise.learning.classifiers import Classifier
+from foldwise.sources.run_log import RunLog
+from tests.support import lines_in, rows_of, write_files
 from tests.tables import planted_ratings
 
 
@@ -31,11 +33,16 @@ def test_rating_commands(spark, run, tmp_path, capsys):
     assert run("load @sorted @loaded") == 0
     assert run("folds @loaded @sets --folds 2") == 0
 
-    options = "--iterations 3 --rank 2 --run-log @runs"
+    options = "--iterations 3 --rank 2 --seed 7 --experiment small --run-log @runs"
     assert run(f"train-recommender @sets/few.base @fit --users {2**33} {options}") == 0
     assert "ratings_read" in capsys.readouterr().out
     assert run("runs --run-log @runs") == 0
     assert "train_and_recommend" in capsys.readouterr().out
+    recorded = RunLog(spark, str(tmp_path / "runs")).read()
+    assert rows_of(recorded, "experiment_name", "factor_rank", "seed") == [("small", 2, 7)]
+    assert run("refresh @fit/model @sets/few.base @sets/few.test @fresh") == 0
+    assert run("refresh @fit/model @sets/few.base @sets/few.test @fit") == 1
+    assert run("similar @fresh/model --count 1") == 0
     assert run("--save @lists recommend @fit/model --count 2 --exclude @log --nested") == 0
     lists = spark.read.parquet(str(tmp_path / "lists")).collect()
     assert [len(row.recommendations) for row in lists] == [2] * 10
@@ -62,11 +69,28 @@ def test_questionnaire_commands_take_any_columns(run, tmp_path, capsys):
     score = "score @model @topic @predictions @invalid @position --start earliest --strict"
     assert run(score) == 1
     assert "message 0:200 is invalid" in capsys.readouterr().err
-    assert run(f"{score} --clear 0:200") == 0
+    assert run("review @position") == 0
+    assert "0:200" in capsys.readouterr().out
+    assert run("review @position --clear 0:200") == 0
+    assert run(score) == 0
     assert run("watch @predictions @watching --start earliest") == 0
     assert '"prediction":1.0' in capsys.readouterr().out
 
 
+def test_fractions_delimiter_and_training_settings(spark, run, tmp_path):
+    records = [f"{age};{age % 2}" for age in range(400)]
+    write_files(tmp_path / "raw", {"wave.csv": ['"a;ge";smoker', *records]})
+    assert run("prepare @raw @offline @online --delimiter ; --fractions 0=1 1=0.5") == 0
+    assert {line.split(";")[-2] for line in lines_in(tmp_path / "online")} == {"smoker", "1.0"}
+
+    settings = "--learner tree --max-depth 2 --max-bins 5 --train-share 0.3 --seed 4"
+    assert run(f"--save @report train @offline @model @training --delimiter ; {settings}") == 0
+    trees = Classifier.load(str(tmp_path / "model")).trees
+    assert (trees.getMaxDepth(), trees.getMaxBins()) == (2, 5)
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert report.selectExpr("(tp + fp + fn + tn) / usable_rows").first()[0] > 0.6
+
+
 def test_jobs_on_the_standard_tables(run, small_dir, tmp_path, capsys):
     assert run(f"run dataset_counts {small_dir}") == 0
     assert "total_rows" in capsys.readouterr().out
