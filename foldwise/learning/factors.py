@@ -10,7 +10,7 @@ then goes only to the blocks that need it.
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
@@ -27,8 +27,6 @@ RATINGS_PER_BLOCK = (50_000, 500_000)
 ITERATIONS_PER_CHECKPOINT = 3
 KINDS = ("user", "movie")
 
-_ORDERS = (KINDS, KINDS[::-1])
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -116,26 +114,33 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return by_entity(ratings).groupBy("kind", "entity_id").agg(F.count("*").alias("rating_count"))
 
 
-def _block_ranges(ratings: DataFrame, size: int, order: tuple[str, str]) -> KeyRanges:
-    keys = ratings.select(*(f"{kind}_id" for kind in order), "seq_no")
-    return KeyRanges(keys, size, task_count(ratings.sparkSession, size, RATINGS_PER_BLOCK))
+class _Cuts:
+    """Where the ratings, sorted by ``kind``, are cut into blocks."""
 
+    def __init__(self, ratings: DataFrame, size: int, kind: str):
+        self.kind, [self.other] = kind, set(KINDS) - {kind}
+        keys = ratings.select(f"{kind}_id", f"{self.other}_id", "seq_no")
+        self.ranges = KeyRanges(keys, size, task_count(keys.sparkSession, size, RATINGS_PER_BLOCK))
+        self.split_an_id = self.ranges.keep_small_groups_whole()
 
-@dataclass(frozen=True)
-class _Side:
-    """The ratings in ``count`` blocks by user, or by movie."""
+    def place(self, ratings: DataFrame) -> DataFrame:
+        """Add ``user_block`` or ``movie_block``."""
+        return self.ranges.assign(ratings, f"{self.kind}_block")
 
-    blocks: DataFrame
-    count: int
 
-    @classmethod
-    def of(cls, placed: DataFrame, kind: str, other: str, count: int) -> "_Side":
-        """Pack ratings that have their ``user_block`` and ``movie_block``."""
-        columns = (f"{kind}_block", f"{kind}_id", f"{other}_block", f"{other}_id", "rating")
-        rows = placed.select(*columns).toDF("block", "id", "reader", "partner", "rating")
-        blocks = rows.repartitionById(count, "block").groupBy("block")
-        packed = blocks.applyInArrow(least_squares.pack_block, least_squares.PACKED_BLOCK)
-        return cls(checkpoint(packed), count)
+class _Side:
+    """Ratings that have their ``user_block`` and ``movie_block``, packed by one of the two."""
+
+    def __init__(self, placed: DataFrame, cuts: _Cuts):
+        self._cuts = cuts
+        columns = [f"{kind}_{name}" for kind in (cuts.kind, cuts.other) for name in ("block", "id")]
+        rows = placed.select(*columns, "rating").toDF("block", "id", "reader", "partner", "rating")
+        self.blocks = checkpoint(
+            self._by_block(rows).applyInArrow(least_squares.pack_block, least_squares.PACKED_BLOCK)
+        )
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._cuts.ranges.count, "block").groupBy("block")
 
     def partners(self) -> DataFrame:
         """Each ``block`` with every ``id`` of the other side whose factors it needs."""
@@ -144,15 +149,16 @@ class _Side:
 
     def solve(self, partner_factors: DataFrame, solver: least_squares.Solver) -> DataFrame:
         """This side's best factors, given :meth:`partners` with their ``factors``."""
-        ratings, partners = (
-            rows.repartitionById(self.count, "block").groupBy("block")
-            for rows in (self.blocks, partner_factors)
+        has_open_ends = self._cuts.split_an_id
+        paired = self._by_block(self.blocks).cogroup(self._by_block(partner_factors))
+        solved = paired.applyInArrow(
+            lambda block, partners: solver.solve_block(block, partners, has_open_ends),
+            least_squares.SOLUTIONS,
         )
-        parts = ratings.cogroup(partners).applyInArrow(
-            least_squares.partial_equations, least_squares.EQUATIONS
-        )
-        by_id = parts.repartition(self.count, "id").sortWithinPartitions("id")
-        return by_id.mapInArrow(solver.solve, least_squares.SOLUTIONS)
+        if not has_open_ends:
+            return solved
+        by_id = solved.repartition(self._cuts.ranges.count, "id").sortWithinPartitions("id")
+        return by_id.mapInArrow(solver.solve_ends, least_squares.SOLUTIONS)
 
 
 def _sent_to_readers(solutions: DataFrame) -> DataFrame:
@@ -174,13 +180,9 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         self._spark, self.size = ratings.sparkSession, ratings.count()
-        ranges = map_together(self._spark, partial(_block_ranges, ratings, self.size), _ORDERS)
-        for kind, by_kind in zip(KINDS, ranges):
-            ratings = by_kind.assign(ratings, f"{kind}_block")
-        self._sides = run_together(
-            self._spark,
-            *(partial(_Side.of, ratings, *order, by.count) for order, by in zip(_ORDERS, ranges)),
-        )
+        by_user, by_movie = map_together(self._spark, partial(_Cuts, ratings, self.size), KINDS)
+        placed = by_movie.place(by_user.place(ratings))
+        self._sides = map_together(self._spark, partial(_Side, placed), (by_user, by_movie))
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Solve for the movies and then the users, once per iteration."""
@@ -194,7 +196,7 @@ class RatingMatrix:
         movies = by_movie.solve(guess, solver)
         for iteration in range(1, settings.iterations):
             if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                movies = materialize(movies)
+                movies = checkpoint(movies)
             users = by_user.solve(_sent_to_readers(movies), solver)
             movies = by_movie.solve(_sent_to_readers(users), solver)
         movies = materialize(movies)
@@ -204,9 +206,8 @@ class RatingMatrix:
 
 def fit_users(ratings: DataFrame, model: FactorModel, regularization: float) -> DataFrame:
     """The best ``factors`` per ``user_id``, given a ``model`` that has all the rated movies."""
-    ranges = _block_ranges(ratings, ratings.count(), KINDS)
-    placed = ranges.assign(ratings, "user_block").withColumn("movie_block", F.lit(0))
-    by_user = _Side.of(placed, *KINDS, ranges.count)
+    cuts = _Cuts(ratings, ratings.count(), "user")
+    by_user = _Side(cuts.place(ratings).withColumn("movie_block", F.lit(0)), cuts)
     movies = Lookup(model.movies.withColumnRenamed("movie_id", "id"), "id").join(by_user.partners())
     solver = least_squares.Solver(model.rank, regularization)
     return _as_factors(materialize(by_user.solve(movies, solver)), "user")

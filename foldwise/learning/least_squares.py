@@ -20,9 +20,9 @@ PACKED_BLOCK = (
     "block INT, ids ARRAY<BIGINT>, starts ARRAY<INT>, readers ARRAY<ARRAY<INT>>, "
     "partners ARRAY<BIGINT>, places ARRAY<INT>, ratings ARRAY<DOUBLE>"
 )
-# ``sums`` holds the upper triangle of the Gram matrix, the right-hand side and the count.
-EQUATIONS = "id BIGINT, readers ARRAY<INT>, sums ARRAY<DOUBLE>"
-SOLUTIONS = "id BIGINT, readers ARRAY<INT>, factors ARRAY<FLOAT>"
+# An id has its ``factors``, or else the ``sums`` of a part of its normal equations: the upper
+# triangle of the Gram matrix, the right-hand side and the number of ratings.
+SOLUTIONS = "id BIGINT, readers ARRAY<INT>, sums ARRAY<DOUBLE>, factors ARRAY<FLOAT>"
 
 # Keeps the equations solvable for an id with fewer ratings than the rank.
 LEAST_REGULARIZATION = 1e-6
@@ -67,8 +67,8 @@ def pack_block(ratings: pa.Table) -> pa.Table:
     return pa.table({"block": ratings["block"][:1], **packed})
 
 
-def partial_equations(block: pa.Table, partners: pa.Table) -> pa.Table:
-    """What one block adds to the EQUATIONS of its ids, given its partners' ``id, factors``."""
+def _partial_equations(block: pa.Table, partners: pa.Table) -> pa.Table:
+    """What one block adds to the equations of its ids, given its partners' ``id, factors``."""
     factors = _flat(partners.sort_by("id")["factors"]).to_numpy().reshape(len(partners), -1)
     columns = factors.T.astype(np.float64).take(_flat(block["places"]).to_numpy(), axis=1)
     starts, ratings = (_flat(block[name]).to_numpy() for name in ("starts", "ratings"))
@@ -111,40 +111,51 @@ def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     raise ArithmeticError("the equations are too ill-conditioned; raise the regularization")
 
 
+def _summed_by_id(rows: pa.Table, earlier: list[pa.Table]) -> pa.Table:
+    rows = pa.concat_tables([*(table.cast(rows.schema) for table in earlier), rows])
+    ids, starts, owners = np.unique(rows["id"], return_index=True, return_inverse=True)
+    sums = np.add.reduceat(_flat(rows["sums"]).to_numpy().reshape(len(rows), -1), starts)
+    reader_owners = owners[pc.list_parent_indices(rows["readers"].combine_chunks())]
+    readers = _distinct_per_owner(reader_owners, _flat(rows["readers"]).to_numpy())
+    return pa.table({"id": ids, "readers": readers, "sums": _as_lists(sums)})
+
+
 @dataclass(frozen=True)
 class Solver:
-    """Adds up the partial equations of each id and solves them."""
+    """Solves the normal equations of each id, once all their parts are together."""
 
     rank: int
     regularization: float
 
-    def _solved(self, equations: pa.Table) -> list[pa.RecordBatch]:
-        if not len(equations):
-            return []
-        sums = _flat(equations["sums"]).to_numpy().reshape(len(equations), -1)
-        means = sums[:, :-1] / sums[:, -1:]
+    def _solved(self, equations: pa.Table) -> pa.Table:
         upper, lower = np.triu_indices(self.rank)
+        sums = _flat(equations["sums"]).to_numpy().reshape(-1, len(upper) + self.rank + 1)
+        means = sums[:, :-1] / sums[:, -1:]
         matrices = np.empty((len(sums), self.rank, self.rank))
         matrices[:, upper, lower] = matrices[:, lower, upper] = means[:, : -self.rank]
         matrices += max(self.regularization, LEAST_REGULARIZATION) * np.eye(self.rank)
         factors = solve_non_negative(matrices, means[:, -self.rank :]).astype(np.float32)
-        return equations.set_column(2, "factors", _as_lists(factors)).to_batches()
-
-    def solve(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """EQUATIONS, sorted by id, to SOLUTIONS. One id may run through any number of batches."""
+        done = equations.set_column(2, "sums", pa.nulls(len(sums), equations["sums"].type))
+        return done.append_column("factors", _as_lists(factors))
+
+    def solve_block(self, block: pa.Table, partners: pa.Table, has_open_ends: bool) -> pa.Table:
+        """The SOLUTIONS of a block. With open ends, its first and last id may go on elsewhere."""
+        equations = _partial_equations(block, partners)
+        if not has_open_ends:
+            return self._solved(equations)
+        ends = equations.take(sorted({0, len(equations) - 1}))
+        unsolved = ends.append_column("factors", pa.nulls(len(ends), pa.list_(pa.float32())))
+        return pa.concat_tables([self._solved(equations[1:-1]), unsolved])
+
+    def solve_ends(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finish SOLUTIONS that are sorted by id. One id may run through any number of batches."""
         unfinished = []
         for batch in batches:
-            equations = _summed_by_id(pa.Table.from_batches([batch]), unfinished)
-            yield from self._solved(equations[:-1])
-            unfinished = [equations[-1:]]
+            yield batch.filter(batch["sums"].is_null())
+            parts = pa.table(batch.filter(batch["sums"].is_valid())).drop_columns("factors")
+            if len(parts):
+                equations = _summed_by_id(parts, unfinished)
+                yield from self._solved(equations[:-1]).to_batches()
+                unfinished = [equations[-1:]]
         for last in unfinished:
-            yield from self._solved(last)
-
-
-def _summed_by_id(rows: pa.Table, earlier: list[pa.Table]) -> pa.Table:
-    rows = pa.concat_tables([*(table.cast(rows.schema) for table in earlier), rows])
-    ids, starts, owners = np.unique(rows["id"], return_index=True, return_inverse=True)
-    sums = np.add.reduceat(_flat(rows["sums"]).to_numpy().reshape(len(rows), -1), starts)
-    reader_owners = owners[pc.list_parent_indices(rows["readers"].combine_chunks())]
-    readers = _distinct_per_owner(reader_owners, _flat(rows["readers"]).to_numpy())
-    return pa.table({"id": ids, "readers": readers, "sums": _as_lists(sums)})
+            yield from self._solved(last).to_batches()

@@ -10,6 +10,7 @@ task that is run again after a failure produces the same numbers.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
@@ -51,7 +52,8 @@ def _choose_cuts(keys: DataFrame, row_count: int, ranges: int) -> list[dict]:
     tile = F.ntile(math.ceil(ranges / tasks)).over(Window.partitionBy("task").orderBy("key"))
     tiled = dealt.withColumn("task", F.spark_partition_id()).withColumn("tile", tile)
     firsts = tiled.groupBy("task", "tile").agg(F.min("key").alias("key")).orderBy("key")
-    return [json.loads(cut) for (cut,) in firsts.select(F.to_json("key")).collect()[1:]]
+    distinct = dict.fromkeys(cut for (cut,) in firsts.select(F.to_json("key")).collect())
+    return [*map(json.loads, distinct)][1:]
 
 
 class KeyRanges:
@@ -62,6 +64,18 @@ class KeyRanges:
         self.cuts = _choose_cuts(keys, row_count, wanted)
         self.count = len(self.cuts) + 1
 
+    def keep_small_groups_whole(self) -> bool:
+        """Move each cut that is alone in its group, by the first key, to the start of that group.
+
+        A range may double by this. Returns whether any group is large enough to stay cut.
+        """
+        group = self._key.names[0]
+        cuts_within = Counter(cut.get(group) for cut in self.cuts)
+        self.cuts = [
+            cut if cuts_within[cut.get(group)] > 1 else {group: cut.get(group)} for cut in self.cuts
+        ]
+        return len(cuts_within) < len(self.cuts)
+
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the number of cuts at or below each row's key.
 

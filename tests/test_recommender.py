@@ -156,7 +156,7 @@ def test_factors_are_exact_and_the_same_whether_a_user_is_split_or_not(spark, re
         split, largest_block = fitted()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert largest_block < 600 < 40 * len(own)
+    assert largest_block < 800 < 40 * len(own)
     assert split == pytest.approx(whole, abs=1e-5)
 
 
