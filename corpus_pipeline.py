@@ -5,6 +5,8 @@ last return the columns of ``docs``. Nulls, repeated rows and further columns ar
 stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from foldwise.llm.quality import drop_low_quality
 from foldwise.llm.queries import SOURCE_WEIGHTS
 from foldwise.llm.tables import read_corpus_table
 from foldwise.llm.tokenizer_files import WORD_BPE, tokenizer_path
-from foldwise.workspace import materialize
+from foldwise.session import build_session
+from foldwise.workspace import output_path, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet table of the one before."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each reading the Parquet table of the one before.
+
+    The tables are kept in ``output_dir`` under the stages' names, or else in scratch folders.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = write_table(stage(spark, docs, sf_dir), output_path(spark, output_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new folder for the table of each stage")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output)
