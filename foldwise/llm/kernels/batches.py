@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 # For multiplicative hashing: 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,3 +38,4 @@ def apply_in_slices(
         for first, end in pairwise([*cuts.tolist(), batch.num_rows]):
             *carried, values = batch.slice(first, end - first).columns
             yield pa.record_batch([*carried, *kernel(values)], names=names)
+        pa.default_memory_pool().release_unused()

@@ -34,10 +34,13 @@ def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and keep the SHA-256 of its ids and of the decoded text."""
-    docs, path = read_corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_BPE)
-    encoded = bpe.encode(docs, path, packed=True).withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = bpe.decode(encoded, path, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_path(WORD_BPE), packed=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def mixed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
