@@ -98,9 +98,15 @@ class GlobalOrder:
     back sorted: within each partition, and from one partition to the next.
     """
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        group_by: Sequence[str] = (),
+        row_count: int | None = None,
+    ):
         keys = rows.select(*group_by, *order_by)
-        self.row_count = keys.count()
+        self.row_count = keys.count() if row_count is None else row_count
         self._order_by = order_by
         self._group_by = group_by
         tasks = task_count(rows.sparkSession, self.row_count, ROWS_PER_RANGE)

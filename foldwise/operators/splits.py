@@ -66,14 +66,16 @@ def in_stratified_sample(
     return portable_draw(key, seed) < stratum_fraction(stratum, fractions) * PORTABLE_DRAW_RANGE
 
 
-def block_folds(rows: DataFrame, key: str, folds: int = FOLDS) -> DataFrame:
+def block_folds(
+    rows: DataFrame, key: str, folds: int = FOLDS, row_count: int | None = None
+) -> DataFrame:
     """Add ``fold``: consecutive blocks by the unique ``key``, differing in size by at most one.
 
     Only the keys at which the blocks start are looked up; the rows themselves are not shuffled.
     """
     if folds < 1:
         raise ValueError("at least one fold is needed")
-    order = GlobalOrder(rows.select(key), [key])
+    order = GlobalOrder(rows.select(key), [key], row_count=row_count)
     starts = [(fold * order.row_count + folds - 1) // folds + 1 for fold in range(1, folds)]
     found = order.at_positions("position", [(start, start) for start in starts])
     key_at = dict(found.select("position", key).collect())

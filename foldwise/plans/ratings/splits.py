@@ -55,10 +55,11 @@ def write_folds(ratings: DataFrame, output_dir: str, folds: int = FOLDS) -> Data
     ``fold`` and ``test_pos``, its line number in that fold's test set.
     """
     tests = {f"fold{fold}": F.col("fold") == fold for fold in range(1, folds + 1)}
-    folded = block_folds(ratings, "seq_no", folds)
+    row_count = ratings.count()
+    folded = block_folds(ratings, "seq_no", folds, row_count)
     _replace_splits(folded, tests, output_dir)
     keys = folded.select("seq_no", "user_id", "movie_id", "fold")
-    return GlobalOrder(keys, FILE_ORDER, ["fold"]).numbered("test_pos")
+    return GlobalOrder(keys, FILE_ORDER, ["fold"], row_count).numbered("test_pos")
 
 
 def five_fold_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
