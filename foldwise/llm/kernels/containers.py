@@ -35,6 +35,15 @@ def _final_score(container: Element, near: float, whole: float, has_headline: bo
     return HINT_BONUS ** (is_named + has_headline) * (ARTICLE_BONUS * whole if is_article else near)
 
 
+def _is_title(block: Block, following: Block, container: Element) -> bool:
+    """Whether a heading just ahead of a container's text is its own, and not that of the site."""
+    heading = block.owner
+    if heading.tag not in HEADINGS or following.owner.tag == "h1":
+        return False
+    is_sibling = heading.parent is container.parent
+    return is_sibling or (heading.tag in ("h1", "h2") and following.owner.tag not in HEADINGS)
+
+
 class Layout:
     """A page without its furniture, and a score for each container that holds text.
 
@@ -100,8 +109,8 @@ class Layout:
             if element.parent in inside or (can_continue and kind(element) == own_kind):
                 inside.add(element)
         places = [place for place, block in enumerate(self._blocks) if block.owner in inside]
-        first, tags = places[0], [block.owner.tag for block in self._blocks]
-        while first and tags[first - 1] in HEADINGS and tags[first] != "h1":
+        first = places[0]
+        while first and _is_title(self._blocks[first - 1], self._blocks[first], container):
             first -= 1
         return [self._blocks[place] for place in (*range(first, places[0]), *places)]
 

@@ -15,11 +15,12 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond responses share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
+    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    notification pager pagination popup promo rail recommended related replies reply respond
+    responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget widgets""".split()
 )
 # The marks of a site's own head, whose headline is the site's name.
 SITE_HEAD_MARKS = frozenset("banner header masthead nav navbar topbar".split())
