@@ -91,7 +91,11 @@ def _consumer(spark: SparkSession, given: Namespace) -> Consumer:
 def prepare(spark: SparkSession, given: Namespace) -> DataFrame:
     """Make raw answers numeric, number the records, and split them into offline and online."""
     records = prepare_sets(
-        *(spark, given.raw, given.offline, given.online, given.target),
+        spark,
+        given.raw,
+        given.offline,
+        given.online,
+        given.target,
         seed=given.seed,
         fractions=dict(given.fractions or OFFLINE_FRACTIONS),
         delimiter=given.delimiter,
@@ -101,7 +105,12 @@ def prepare(spark: SparkSession, given: Namespace) -> DataFrame:
 
 @command(
     argument("table", "a Parquet table of answers with an id"),
-    *(_OFFLINE, _ONLINE, _TARGET, _SEED, _FRACTIONS, _DELIMITER),
+    _OFFLINE,
+    _ONLINE,
+    _TARGET,
+    _SEED,
+    _FRACTIONS,
+    _DELIMITER,
 )
 def balance(spark: SparkSession, given: Namespace) -> DataFrame:
     """Split stored rows so that both classes are equally frequent in the offline set."""
@@ -116,12 +125,21 @@ def balance(spark: SparkSession, given: Namespace) -> DataFrame:
     argument("model", "the new folder for the model"),
     _OUTPUT,
     argument("--learner", "the kind of classifier", choices=_GRIDS, default="boosted"),
-    *(*_TREES, *_SPLIT, _TARGET, _STRICT, _DELIMITER),
+    *_TREES,
+    *_SPLIT,
+    _TARGET,
+    _STRICT,
+    _DELIMITER,
 )
 def train(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train a classifier, save it, and report its quality per class."""
     return train_save_and_report(
-        *(spark, given.offline, given.model, given.output, given.target, given.strict),
+        spark,
+        given.offline,
+        given.model,
+        given.output,
+        given.target,
+        given.strict,
         learner=_GRIDS[given.learner].learner(**_tree_settings(given)),
         split=_split(given),
         delimiter=given.delimiter,
@@ -132,15 +150,25 @@ def train(spark: SparkSession, given: Namespace) -> DataFrame:
     _OFFLINE,
     _RAW,
     argument("models", "the store of model versions, from which the scorer can load"),
-    *(_OUTPUT, *_TREES, *_SPLIT, _TARGET, _STRICT),
+    _OUTPUT,
+    *_TREES,
+    *_SPLIT,
+    _TARGET,
+    _STRICT,
 )
 def retrain(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train a candidate with a new wave, and deploy it if it beats the model in service."""
     stored = read_numeric_csv(spark, given.offline)
     settings = replace(CANDIDATE, **_tree_settings(given))
     return retrain_and_promote(
-        *(stored, given.raw, given.models, settings, _split(given)),
-        *(given.output, given.target, given.strict),
+        stored,
+        given.raw,
+        given.models,
+        settings,
+        _split(given),
+        given.output,
+        given.target,
+        given.strict,
     )
 
 
@@ -150,13 +178,22 @@ def retrain(spark: SparkSession, given: Namespace) -> DataFrame:
     argument("--learner", "the kind of classifier", choices=_GRIDS, default="tree"),
     argument("--model", "a new folder in which to save the winner"),
     argument("--concurrent-fits", "fits at a time", type=int, default=Grid.concurrent_fits),
-    *(*_SPLIT, _TARGET, _STRICT, _DELIMITER),
+    *_SPLIT,
+    _TARGET,
+    _STRICT,
+    _DELIMITER,
 )
 def tune(spark: SparkSession, given: Namespace) -> DataFrame:
     """Choose a classifier's settings by cross-validation, refit, and report its quality."""
     grid = replace(_GRIDS[given.learner], concurrent_fits=given.concurrent_fits)
     return tune_and_report(
-        *(spark, given.offline, grid, given.output, given.target, given.strict, given.model),
+        spark,
+        given.offline,
+        grid,
+        given.output,
+        given.target,
+        given.strict,
+        given.model,
         split=_split(given),
         delimiter=given.delimiter,
     )
@@ -246,6 +283,16 @@ def chain(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 COMMANDS = (
-    *(prepare, balance, train, tune, retrain, predict),
-    *(replay, score, review, accuracy, watch, chain),
+    prepare,
+    balance,
+    train,
+    tune,
+    retrain,
+    predict,
+    replay,
+    score,
+    review,
+    accuracy,
+    watch,
+    chain,
 )

@@ -91,13 +91,23 @@ def train_recommender(spark: SparkSession, given: Namespace) -> DataFrame:
     """Train and save a factor model, measure its error, and recommend five movies."""
     settings = FactorSettings(given.iterations, given.regularization, given.rank, given.seed)
     return train_and_recommend(
-        *(spark, given.ratings, given.users, given.output, settings, given.strict),
-        *(given.run_log, given.experiment, given.run_name),
+        spark,
+        given.ratings,
+        given.users,
+        given.output,
+        settings,
+        given.strict,
+        given.run_log,
+        given.experiment,
+        given.run_name,
     )
 
 
 @command(
-    *(_MODEL, _RATINGS, _DELIVERY, _OUTPUT),
+    _MODEL,
+    _RATINGS,
+    _DELIVERY,
+    _OUTPUT,
     argument("--regularization", "per rating", type=float, default=FactorSettings.regularization),
 )
 def refresh(spark: SparkSession, given: Namespace) -> DataFrame:

@@ -109,8 +109,16 @@ def experiment_log(spark: SparkSession, data_dir: str, output_dir: str | None =
         jobs.append(partial(fit_and_test, ratings, settings, run))
     run_together(spark, *jobs)
     return log.read().select(
-        *("experiment_name", "experiment_id", "run_no", "factor_rank", "seed", "iterations"),
-        *("regularization", "usable_rows", "test_rows", "rmse"),
+        "experiment_name",
+        "experiment_id",
+        "run_no",
+        "factor_rank",
+        "seed",
+        "iterations",
+        "regularization",
+        "usable_rows",
+        "test_rows",
+        "rmse",
     )
 
 
