@@ -95,6 +95,15 @@ class Matcher:
     sketch_size: int
     max_misses: int
 
+    @property
+    def excess(self) -> Fraction:
+        """How much two sets at the threshold don't share, per shingle that they do."""
+        return 1 / self.threshold - 1
+
+    def sets(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's whole set."""
+        return [pa.array(shingle_sets(texts, self.shingle_words), pa.list_(pa.int64()))]
+
     def sketch(self, texts: pa.Array) -> list[pa.Array]:
         """The size of each text's set, and its smallest hashes."""
         sets = shingle_sets(texts, self.shingle_words)

@@ -8,11 +8,12 @@
 3. Entries that share a list are filtered by the estimate from their union sketch, and the rest is
    verified on the full shingle sets.
 
-Step 3 never lists the pairs of a list. Entries first gather, in blocks of bounded size, around the
-most typical entry of their lists, which settles a family of near copies in linear time. Lists that
-still hold several components are then finished block against block, leaving out whatever is
-connected already. Only a large family whose members all just miss each other costs quadratic time;
-it is spread over many tasks.
+Step 3 never lists the pairs of a list. A crowded list first loses the entries that have too many
+shingles of their own, counted exactly, to reach the threshold with any other. The rest gather, in
+blocks of bounded size, around the most typical entry of their longest list, which settles a family
+of near copies in linear time. Lists that still hold several components are then finished block
+against block, leaving out whatever is connected already. That last part is quadratic in the number
+of texts that are nearly all shared passages and yet unlike each other; it spreads over many tasks.
 """
 
 import math
@@ -36,6 +37,8 @@ THRESHOLD = 0.8
 SKETCH_SIZE = 64
 # The chance that the estimate rejects a pair right at the threshold. It falls fast above it.
 MISS_CHANCE = 1e-9
+# A longer list is worth thinning out before its entries are compared. Results do not depend on it.
+CROWDED_LIST = 64
 # A block holds this much text, and a short text counts as LEAST_BYTES.
 BLOCK_BYTES = 2 * 2**20
 LEAST_BYTES = 2 * 2**10
@@ -74,14 +77,15 @@ def _listed_entries(entries: DataFrame, matcher: Matcher) -> DataFrame:
     """The entries that may have a partner, each with the values under which it is ``listed``."""
     postings = entries.select("entry", F.explode("sketch").alias("value"))
     shared = per_key(postings, "value", holders=F.count("*")).where("holders > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value")))["value"]
-    overlapping = postings.join(shared, "value").groupBy("entry").agg(by_rarity.alias("shared"))
-
-    # Neither of two similar sets has more than (1 - t) / t * n shingles that the other lacks.
-    excess = 1 / matcher.threshold - 1
-    by_size = F.expr(f"n_shingles * {excess.numerator} DIV {excess.denominator}")
-    own_values = F.least("n_shingles", F.lit(matcher.sketch_size)) - F.size("shared")
-    needed = F.least(by_size, F.lit(matcher.max_misses)) + 1 - own_values
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared")
+    overlaps = postings.join(shared, "value").groupBy("entry")
+    overlapping = overlaps.agg(by_rarity, F.sum("holders").alias("company"))
+
+    # Neither of two similar sets has more than excess * n shingles that the other lacks.
+    by_size = F.expr(f"n_shingles * {matcher.excess.numerator} DIV {matcher.excess.denominator}")
+    retained = F.least("n_shingles", F.lit(matcher.sketch_size))
+    needed = F.least(by_size, F.lit(matcher.max_misses)) + 1 - (retained - F.size("shared"))
+    rarest = F.slice("shared", 1, needed.cast("int"))
     return (
         overlapping.join(entries, "entry")
         .where(needed > 0)
@@ -90,19 +94,50 @@ def _listed_entries(entries: DataFrame, matcher: Matcher) -> DataFrame:
             "document",
             "first_id",
             "weight",
-            F.struct(own_values.alias("own_values"), "entry").alias("oddness"),
-            F.slice("shared", 1, needed.cast("int")).alias("listed"),
+            "n_shingles",
+            (-F.col("company") / retained).alias("rarity"),
+            rarest["value"].alias("listed"),
+            (F.array_max(rarest["holders"]) > CROWDED_LIST).alias("is_crowded"),
         )
     )
 
 
-def _with_leader(listed: DataFrame) -> DataFrame:
-    """Add the least odd entry of all of an entry's lists; drop those that are alone in theirs."""
-    postings = listed.select("entry", "oddness", F.explode("listed").alias("value"))
-    lists = per_key(postings, "value", members=F.count("*"), head=F.min("oddness"))
-    heads = postings.join(lists.where("members > 1"), "value")
-    leaders = heads.groupBy("entry").agg(F.min("head")["entry"].alias("leader"))
-    return listed.join(leaders, "entry").withColumn("component", F.col("entry"))
+def _with_own_shingles(listed: DataFrame, matcher: Matcher) -> DataFrame:
+    """Trade ``text`` for ``own``: the shingles that a crowded entry shares with no other such."""
+    crowded = listed.where("is_crowded")
+    sets = map_column(crowded, F.col("text"), matcher.sets, "shingles ARRAY<BIGINT>", ["entry"])
+    postings = sets.select("entry", F.explode("shingles").alias("shingle"))
+    sole_holder = F.when(F.count("*") == 1, F.min("entry")).alias("entry")
+    sole = postings.groupBy("shingle").agg(sole_holder).dropna()
+    own = sole.groupBy("entry").agg(F.count("*").alias("own"))
+    counted = listed.drop("text").join(own, "entry", "left").fillna({"own": 0})
+    return counted.withColumn("oddness", F.struct("rarity", "own", "entry"))
+
+
+def _with_leader(counted: DataFrame, matcher: Matcher) -> DataFrame:
+    """Keep the lists in which an entry may have a partner, and add the head of the longest."""
+    postings = counted.withColumn("value", F.explode("listed"))
+    lists = per_key(
+        postings,
+        "value",
+        members=F.count("*"),
+        head=F.min("oddness"),
+        least_own=F.min("own"),
+        least_size=F.min("n_shingles"),
+    )
+    # What two similar sets don't share is at most excess times what they do.
+    most_shared = F.col("n_shingles") - F.col("own")
+    least_unshared = F.col("own") + F.greatest("least_own", F.col("least_size") - most_shared)
+    excess = matcher.excess
+    may_reach = least_unshared * excess.denominator <= most_shared * excess.numerator
+    kept = postings.join(lists.where("members > 1"), "value").where(
+        may_reach | (F.col("members") <= CROWDED_LIST)
+    )
+    return kept.groupBy("entry", "first_id", "weight", "oddness").agg(
+        F.collect_list("value").alias("listed"),
+        F.min(F.struct(-F.col("members"), "head"))["head"]["entry"].alias("leader"),
+        F.min("entry").alias("component"),
+    )
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -113,9 +148,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return filled.withColumn("block", F.struct("leader", part.alias("part"))).drop("filled")
 
 
-def _links(seats: DataFrame, matcher: Matcher) -> DataFrame:
+def _links(seats: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Compare the entries that are seated in the same ``tile``."""
-    tiles = seats.select("tile", "is_second", "component", "listed", "text").groupBy("tile")
+    seated = seats.join(texts, "entry").select("tile", "is_second", "component", "listed", "text")
+    tiles = seated.groupBy("tile")
     return tiles.applyInArrow(lambda tile: matcher.link(tile), "node BIGINT, component BIGINT")
 
 
@@ -162,13 +198,13 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _components(candidates: DataFrame, matcher: Matcher) -> DataFrame:
-    settled = connected_components(_links(_seats_around_leaders(candidates), matcher))
+def _components(candidates: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    settled = connected_components(_links(_seats_around_leaders(candidates), texts, matcher))
     unsettled = materialize(_unsettled(with_component(candidates, "entry", settled)))
     if unsettled.isEmpty():
         return settled
-    members = materialize(_in_blocks(unsettled).join(candidates.select("entry", "text"), "entry"))
-    return connected_components(settled.union(_links(_seats_across_blocks(members), matcher)))
+    seats = _seats_across_blocks(materialize(_in_blocks(unsettled)))
+    return connected_components(settled.union(_links(seats, texts, matcher)))
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int, sketch_size: int) -> DataFrame:
@@ -179,12 +215,14 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, sketch_size:
 
     sketches = materialize(_sketches(docs, matcher))
     entries = materialize(_entries(sketches))
-    led = materialize(_with_leader(materialize(_listed_entries(entries, matcher))))
     texts = docs.select(document_key().alias("document"), well_formed("text").alias("text"))
-    candidates = materialize(texts.join(_in_blocks(led), "document").dropDuplicates(["entry"]))
+    listed = texts.join(_listed_entries(entries, matcher), "document").dropDuplicates(["document"])
+    listed = materialize(listed)
+    led = materialize(_with_leader(materialize(_with_own_shingles(listed, matcher)), matcher))
+    candidates = materialize(_in_blocks(led))
 
-    ids = candidates.select("entry", "first_id")
-    linked = with_component(ids, "entry", _components(candidates, matcher))
+    components = _components(candidates, listed.select("entry", "text"), matcher)
+    linked = with_component(candidates.select("entry", "first_id"), "entry", components)
     named = linked.join(per_key(linked, "component", group_id=F.min("first_id")), "component")
     by_content = entries.join(named.select("entry", "group_id"), "entry", "left").select(
         "content", F.coalesce("group_id", "first_id").alias("component_id")
