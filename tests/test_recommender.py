@@ -1,5 +1,7 @@
 """The factor model on planted ratings, and its recommendations against scoring every pair."""
 
+import subprocess
+import sys
 from collections import Counter
 from functools import partial
 from itertools import product
@@ -199,7 +201,18 @@ def test_runs_are_kept_under_their_experiments_from_their_start(spark, empty_dir
     log.start("compact", "unfinished", FactorSettings())
     open_runs = log.read().where("ended_at IS NULL")
     assert rows_of(open_runs, "run_name", "run_no") == [("unfinished", 2)]
-    assert RunLog(spark).folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_the_default_run_log_outlives_its_application(spark, request):
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    application = f"""
+from foldwise.learning.factors import FactorSettings
+from foldwise.session import build_session
+from foldwise.sources.run_log import RunLog
+RunLog(build_session("local[1]", {settings})).start("earlier", "run", FactorSettings())
+"""
+    subprocess.run([sys.executable, "-c", application], cwd=request.config.rootpath, check=True)
+    assert RunLog(spark).read().where("experiment_name = 'earlier'").count() == 1
 
 
 def test_holdout_predicts_the_first_ten_ratings_that_it_can(spark, planted_dir):
