@@ -31,7 +31,7 @@ def _window_hashes(text: Column, width: int) -> Column:
 
 def _first_windows(docs: DataFrame, width: int) -> DataFrame:
     """Per document that has any: the starts of its windows that occur nowhere earlier."""
-    windows = docs.select(document_key().alias("document"), "text").select(
+    windows = docs.select(document_key(docs), "text").select(
         "document", F.posexplode(_window_hashes(F.col("text"), width)).alias("start", "hash")
     )
     place = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document", "start")
@@ -94,7 +94,7 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES, output: str = "dedup
     """
     if width < 1:
         raise ValueError("a window needs at least one line")
-    rows = docs.select(document_key().alias("document"), whole_row(docs.drop(output)).alias("row"))
+    rows = docs.select(document_key(docs), whole_row(docs.drop(output)).alias("row"))
     result = _without_repeats(F.col("row.text"), F.coalesce("firsts", F.array()), width)
     marked = rows.join(_first_windows(docs, width), "document", "left")
     done = marked.select("row", computed_once(result).alias("result"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import constant_array, quoted
 from foldwise.functions.numbers import total
 from foldwise.llm.quota_tree import split_quotas
-from foldwise.llm.rows import row_hash, whole_row
+from foldwise.llm.rows import row_hash, whole_row, with_id
 from foldwise.llm.text import word_count
 from foldwise.workspace import materialize
 
@@ -106,7 +106,7 @@ def _shards_of_blocks(sources: DataFrame, shards: int, settings: MixSettings) ->
 
 def _row_key(docs: DataFrame) -> Column:
     """Equal only for rows that agree in all columns."""
-    return F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("row_key")
+    return with_id(docs, row_hash(docs)).alias("row_key")
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ def tolerated_misses(threshold: float, sketch_size: int) -> int:
 
 def _sketches(docs: DataFrame, matcher: Matcher) -> DataFrame:
     keyed = docs.select(
-        document_key().alias("document"),
+        document_key(docs),
         wide_hash(or_empty("text")).alias("content"),
         F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)).alias("weight"),
         "text",
@@ -215,7 +215,7 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, sketch_size:
 
     sketches = materialize(_sketches(docs, matcher))
     entries = materialize(_entries(sketches))
-    texts = docs.select(document_key().alias("document"), well_formed("text").alias("text"))
+    texts = docs.select(document_key(docs), well_formed("text").alias("text"))
     listed = texts.join(_listed_entries(entries, matcher), "document").dropDuplicates(["document"])
     listed = materialize(listed)
     led = materialize(_with_leader(materialize(_with_own_shingles(listed, matcher)), matcher))
@@ -267,6 +267,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept rows with all their columns, and just one of those that agree in id and text."""
     kept = _groups(docs, threshold, shingle_words, sketch_size).where("kept")
-    rows = docs.select(document_key(), row_hash(docs), whole_row(docs))
+    rows = docs.select(document_key(docs), row_hash(docs), whole_row(docs))
     one_each = first_per_group(rows.toDF("document", "tie", "row"), ["document"], ["tie"], 1)
     return one_each.join(kept, "document", "left_semi").select("row.*")

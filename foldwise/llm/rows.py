@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import quoted
 from foldwise.llm.text import or_empty
@@ -25,12 +26,19 @@ def wide_hash(*values: Column) -> Column:
     return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
 
 
-def document_key() -> Column:
-    """Identifies a document by ``doc_id`` and ``text``, even if its id is null or used twice.
+def with_id(docs: DataFrame, hashed: Column) -> Column:
+    """A key of ``doc_id`` and a hash. As a struct, it joins null ids to each other.
 
-    As a struct, it joins null ids to each other.
+    Its fields are nullable, as they come back from Parquet. A join to a stored key would otherwise
+    have to cast it, and to shuffle the rows again for that.
     """
-    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
+    fields = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("hash", "long")
+    return F.struct("doc_id", hashed).cast(fields)
+
+
+def document_key(docs: DataFrame) -> Column:
+    """Identifies a ``document`` by id and text, even if its id is null or used twice."""
+    return with_id(docs, F.xxhash64(or_empty("text"))).alias("document")
 
 
 def row_hash(docs: DataFrame) -> Column:
