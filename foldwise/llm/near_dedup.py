@@ -186,16 +186,19 @@ def _unsettled(candidates: DataFrame) -> DataFrame:
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """One tile per two blocks in an open list, unless both lie within its head's component."""
-    postings = members.select("block", F.inline("open_lists"))
+    """One tile per two blocks in an open list, unless both lie within its head's component.
+
+    A tile seats only the entries of the lists that call for it.
+    """
+    postings = members.select("block", "entry", "component", F.inline("open_lists"))
     blocks = postings.groupBy("value", "block").agg(F.bool_or("is_apart").alias("is_apart"))
     apart = blocks.where("is_apart").select("value", F.col("block").alias("other"))
     both = F.array_sort(F.array_distinct(F.array("block", "other")))
-    tiles = blocks.join(apart, "value").select(both.alias("tile")).distinct()
-    sides = tiles.select("tile", F.posexplode("tile").alias("side", "block"))
-    return sides.join(members, "block").withColumns(
-        {"is_second": F.col("side") == 1, "listed": F.col("open_lists.value")}
-    )
+    tiles = blocks.join(apart, "value").select("value", both.alias("tile")).distinct()
+    sides = tiles.select("value", "tile", F.posexplode("tile").alias("side", "block"))
+    called = sides.join(postings, ["value", "block"]).withColumn("is_second", F.col("side") == 1)
+    seats = called.groupBy("tile", "is_second", "entry", "component")
+    return seats.agg(F.collect_list("value").alias("listed"))
 
 
 def _components(candidates: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
