@@ -49,7 +49,11 @@ def declared_aliases(html: Column | str, url: Column) -> Column:
 
 
 class _Rules:
-    """A table of rules, of any size, by the host ``suffix`` that each applies to."""
+    """A table of rules, of any size, by ``scope``: a host suffix and a path prefix.
+
+    A host may have millions of rules, so they are never gathered. A URL learns only how long the
+    paths in its host's rules are, and looks up its own prefixes of those lengths by a join.
+    """
 
     def __init__(self, rules: DataFrame):
         action, host, path = or_empty("action"), ascii_lower(F.col("host")), or_empty("path")
@@ -59,22 +63,27 @@ class _Rules:
             raise ValueError(f"a rule must allow or block, not {misspelled!r}")
         self._most_labels = most_labels or 1
         name = F.concat(host, path)
-        rule = named_struct(length=F.length(name), allows=action == ALLOW, name=name, path=path)
-        self._by_suffix = rules.where(host != "").select(host.alias("suffix"), rule.alias("rule"))
+        rule = named_struct(length=F.length(name), allows=action == ALLOW, name=name)
+        scope = named_struct(suffix=host, prefix=path)
+        scoped = rules.where(host != "").select(scope.alias("scope"), rule.alias("rule"))
+        self._by_scope = per_key(scoped, "scope", rule=F.max("rule"))
+        self._lengths = scoped.selectExpr("scope.suffix", "length(scope.prefix) AS length")
 
     def _suffixes(self, labels: Column) -> Column:
         counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(self._most_labels)))
         return F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
 
-    def apply(self, urls: DataFrame) -> DataFrame:
-        """Add the longest ``rule`` that fits ``host`` and ``path``. Each host is looked up once."""
+    def longest_fitting(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url`` that a rule fits, with the longest such ``rule``."""
+        hosted = urls.select("url", "url.host")
         suffix = F.explode(let(_labels(F.col("host")), self._suffixes))
-        named = urls.select("host").distinct().withColumn("suffix", suffix)
-        longest_first = F.sort_array(F.collect_set("rule"), asc=False)
-        per_host = per_key(named.join(self._by_suffix, "suffix"), "host", rules=longest_first)
-        fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
-        listed = urls.join(per_host, "host", "left")
-        return listed.withColumn("rule", F.get(fitting, 0)).drop("rules")
+        named = hosted.select("host").distinct().withColumn("suffix", suffix)
+        listed = named.join(self._lengths.distinct(), "suffix")
+        per_host = per_key(listed, "host", probes=F.collect_list(F.struct("suffix", "length")))
+        probes = hosted.join(per_host, "host").select("url", F.inline("probes"))
+        scope = named_struct(suffix=F.col("suffix"), prefix=F.left("url.path", "length"))
+        fitting = probes.select("url", scope.alias("scope")).join(self._by_scope, "scope")
+        return fitting.groupBy("url").agg(F.max("rule").alias("rule"))
 
 
 def _labels(host: Column) -> Column:
@@ -109,14 +118,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     edges = materialize(edges)
     classes = connected_components(edges.selectExpr("url.address", "target.address AS target"))
 
-    known = scanned.select("page_id", "url.*")
-    ends = edges.select(F.inline(F.array("url", "target")))
-    ruled = rulebook.apply(ends.union(known.drop("page_id")))
-    blocked = ruled.where(~F.col("rule.allows")).select("address").distinct()
+    ends = edges.select(F.explode(F.array("url", "target")).alias("url"))
+    ruled = materialize(rulebook.longest_fitting(ends.union(scanned.select("url"))))
+    blocked = ruled.where(~F.col("rule.allows")).select("url.address").distinct()
     blocked = with_component(blocked, "address", classes)
     tainted = per_key(blocked, "component", alias=F.min("address"))
 
-    judged = with_component(rulebook.apply(known), "address", classes)
+    known = scanned.join(ruled, "url", "left").select("page_id", "url.*", "rule")
+    judged = with_component(known, "address", classes)
     allowed = F.coalesce("rule.allows", F.col("alias").isNull())
     return judged.join(tainted, "component", "left").select(
         "page_id",

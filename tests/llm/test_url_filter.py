@@ -54,6 +54,28 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_runs_no_python(judged)
 
 
+def test_a_host_with_very_many_rules_equals_a_search_of_all_prefixes(spark):
+    def action(number):
+        return BLOCK if number % 3 else ALLOW
+
+    def longest(number):
+        prefixes = (int(str(number)[:size]) for size in range(1, 8))
+        return max((one for one in prefixes if one % 2 and one < 200_000), default=None)
+
+    rules = spark.range(1, 200_000, 2).selectExpr(
+        f"if(id % 3 > 0, '{BLOCK}', '{ALLOW}') AS action", "'big.test' AS host", "'/' || id AS path"
+    )
+    numbers = range(2, 10**6, 47)
+    pages = spark.range(numbers.start, numbers.stop, numbers.step).selectExpr(
+        "id AS page_id", "'http://www.big.test/' || id AS url"
+    )
+    expected = [
+        (number, f"big.test/{rule}", action(rule)) if rule else (number, None, ALLOW)
+        for number, rule in zip(numbers, map(longest, numbers))
+    ]
+    assert rows_of(judge_urls(pages, rules), "page_id", "rule", "verdict") == expected
+
+
 def test_a_block_reaches_all_aliases_but_those_that_a_rule_allows(spark):
     refresh = "<meta content='0; URL=../hop/0?a=1&amp;utm_id=2' http-equiv=refresh>"
     pages = {
