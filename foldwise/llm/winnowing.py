@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import computed_once, let
+from foldwise.functions.columns import computed_once, let, named_struct
 from foldwise.llm.text import indexes, or_empty
 
 # Scripts that are written without spaces: Thai, Lao, and those of China and Japan.
@@ -21,12 +21,18 @@ TOKEN = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 HASH_BITS = 50
 MODULUS = 2**HASH_BITS - 27
 BASE = 4093
+# Positions before and after all real ones.
+_BRACKETS = (-1, 2**31 - 1)
 
 
 def _roll_in(hashed: Column, token: Column) -> Column:
     return (hashed * F.lit(BASE).cast("long") + token) % MODULUS
 
 
+def _mark(position: Column, hashed: Column) -> Column:
+    return named_struct(position=position, hash=hashed)
+
+
 def _tail(items: Column, skipped: int) -> Column:
     return F.slice(items, skipped + 1, F.size(items))
 
@@ -77,10 +83,8 @@ class Winnower:
             step = min(span, self.window - span)
             places, span = widened(places, step), span + step
         windows = F.greatest(F.size(hashes) - (self.window - 1), F.lit(1))
-        return F.transform(
-            F.array_distinct(F.slice(places, 1, windows)),
-            lambda place: F.struct(place.alias("position"), hashes[place].alias("hash")),
-        )
+        chosen = F.array_distinct(F.slice(places, 1, windows))
+        return F.transform(chosen, lambda place: _mark(place, hashes[place]))
 
     def fingerprint(self, text: Column | str) -> Column:
         """The kept ``position, hash`` pairs in text order; positions count tokens from 0.
@@ -116,11 +120,31 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def shared_marks(one: Column, other: Column) -> Column:
-    """The marks of ``one`` whose hash ``other`` has too: where its shared passages lie."""
-    return let(
-        F.array_intersect(one["hash"], other["hash"]),
-        lambda both: F.filter(one, lambda mark: F.array_contains(both, mark["hash"])),
-    )
+    """The marks of ``one`` whose hash ``other`` has too: where its shared passages lie.
+
+    Looking up each mark would take quadratic time. So the marks are sorted by hash together with
+    two brackets per shared hash, and those between the brackets are taken.
+    """
+
+    def keyed(hashed: Column, position: Column) -> Column:
+        return named_struct(hash=hashed, position=position)
+
+    def brackets(hashed: Column) -> Column:
+        return F.array(*(keyed(hashed, F.lit(position)) for position in _BRACKETS))
+
+    def enclosed(ordered: Column) -> Column:
+        def places(position: int) -> Column:
+            every = indexes(F.size(ordered))
+            return F.filter(every, lambda place: ordered[place]["position"] == position)
+
+        runs = F.zip_with(*map(places, _BRACKETS), lambda low, high: F.sequence(low + 1, high - 1))
+        return F.transform(
+            F.flatten(runs), lambda place: _mark(ordered[place]["position"], ordered[place]["hash"])
+        )
+
+    marks = F.transform(one, lambda mark: keyed(mark["hash"], mark["position"]))
+    shared = F.flatten(F.transform(F.array_intersect(one["hash"], other["hash"]), brackets))
+    return F.sort_array(let(F.sort_array(F.concat(marks, shared)), enclosed))
 
 
 def as_text(fingerprint: Column) -> Column:

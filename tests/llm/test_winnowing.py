@@ -65,6 +65,16 @@ def test_a_passage_of_the_guaranteed_length_is_found_where_it_stands(spark):
         assert marks and all(start <= mark.position <= start + length - 5 for mark in marks)
 
 
+def test_shared_marks_equal_a_lookup_in_long_and_repetitive_texts(spark):
+    words = prose(1, 60_000)
+    texts = [(" ".join(words * 2), " ".join(words[20_000:])), ("tie " * 30, "tie " * 9)]
+    texts += [(None, "a"), ("a", None), ("a", "a")]
+    shared = winnowing.shared_marks(F.col("a"), F.col("b"))
+    for row in pairs_of(spark, texts).withColumn("shared", shared).collect():
+        others = {mark.hash for mark in row.b}
+        assert row.shared == [mark for mark in row.a if mark.hash in others]
+
+
 def test_likeness_follows_the_shared_part(spark):
     words = prose(1, 3_000)
     text, half = " ".join(words), " ".join(words[:1_500] + prose(2, 1_500))
