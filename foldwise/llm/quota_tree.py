@@ -86,6 +86,6 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     dealt = _deal(F.col("counts"), room, left_room, F.xxhash64(F.lit(seed), shard, width))
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(let(dealt, halves))).where(width > 0)
-        if level % 6 == 0:
+        if level % LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, shard)
     return nodes.select(shard, F.posexplode("counts").alias("source_key", "blocks"))
