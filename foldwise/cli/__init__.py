@@ -3,12 +3,16 @@
 import sys
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
+from types import ModuleType
 
 import foldwise
 from foldwise.cli import health, ratings, tables
+from foldwise.cli.commands import Command
 from foldwise.errors import DataError
 from foldwise.session import build_session
 
+COMMANDS = (*ratings.COMMANDS, *health.COMMANDS, *tables.COMMANDS)
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -17,25 +21,26 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands. Each sets ``job``, a function of session and arguments."""
-    parser = ArgumentParser(prog="foldwise", description=foldwise.__doc__)
+def build_parser(
+    package: ModuleType = foldwise, commands: Sequence[Command] = COMMANDS
+) -> ArgumentParser:
+    """The parser of a package's commands. Each sets ``job``, which takes session and arguments."""
+    parser = ArgumentParser(prog=package.__name__, description=package.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     pairs = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--conf", help="a Spark setting", **pairs)
     parser.add_argument("--option", help="an option for topics and streamed folders", **pairs)
     parser.add_argument("--save", metavar="TABLE", help="write the result to a new Parquet table")
     parser.add_argument("--rows", type=int, default=50, help="rows to show of an unsaved result")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for group in (ratings, health, tables):
-        for command in group.COMMANDS:
-            command.add_to(commands)
+    subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for command in commands:
+        command.add_to(subparsers)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
     """Run one command. Bad data and outputs that already exist end it with status 1."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     spark = build_session(arguments.master, dict(arguments.conf))
     try:
         result = arguments.job(spark, arguments)
