@@ -9,10 +9,11 @@ from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.mixing import plan_mix, repeating_weights
 from foldwise.llm.near_dedup import near_duplicate_groups
 from foldwise.llm.quality import judge_quality
-from foldwise.llm.tables import read_corpus_table
+from foldwise.llm.tables import read_corpus_table, spread_documents
 from foldwise.llm.text import or_empty
 from foldwise.llm.token_counts import count_tokens
 from foldwise.llm.tokenizer_files import PIECE_BPE, WORD_BPE, tokenizer_path
+from foldwise.parallel import use_all_cores
 
 CLOSE_COPY_THRESHOLD = 0.85
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -23,7 +24,7 @@ BASE_RULES = ("n_words", "repeat_word_ratio")
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on every page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(use_all_cores(read_corpus_table(spark, data_dir, "pages"), "page_id"))
 
 
 def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and keep the SHA-256 of its ids and of the decoded text."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     return bpe.round_trip(docs, tokenizer_path(WORD_BPE), packed=True).select(
         "doc_id",
         "n_tokens",
@@ -51,7 +52,7 @@ def mixed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length in bytes and tokens, and whether it overflows the context."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     sized = docs.withColumn("n_bytes", F.octet_length(or_empty("text")).cast("long"))
     counted = count_tokens(sized, tokenizer_path(PIECE_BPE), keep=["doc_id", "n_bytes"])
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -65,7 +66,7 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main counts, whether it is kept, and the rules that it breaks."""
-    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    judged = judge_quality(spread_documents(spark, data_dir))
     return judged.select("doc_id", "quality.*").select(
         "doc_id",
         "n_words",

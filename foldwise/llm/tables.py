@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.parallel import use_all_cores
 from foldwise.sources.tables import table_path
 
 TABLES = {
@@ -14,3 +15,8 @@ TABLES = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table, which has the columns in :data:`TABLES` and possibly more."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, for costly work per row: on all cores, even if they come as one small file."""
+    return use_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
