@@ -1,6 +1,7 @@
 """Path operations that work on every file system that Spark can reach."""
 
 import posixpath
+from collections.abc import Callable
 from contextlib import closing
 from uuid import uuid4
 
@@ -67,13 +68,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must be new, and have it removed when the application ends."""
+def make_temporary_folder(
+    spark: SparkSession, parent: str, prefix: str = "foldwise"
+) -> tuple[str, Callable[[], None]]:
+    """Create a new folder within ``parent`` that is removed when the application ends.
+
+    Returns its path, and a function that removes it sooner.
+    """
+    path = join(parent, f"{prefix}-{uuid4().hex}")
     require_absent(spark, path)
     make_folder(spark, path)
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        if file_system.delete(location, True):
+            file_system.cancelDeleteOnExit(location)
+
+    return path, remove
+
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not taken yet."""

@@ -109,8 +109,7 @@ def replace_rating_sets(ratings: DataFrame, sets: Mapping[str, Column], output_d
     """
     spark = ratings.sparkSession
     memberships = F.array(*(F.when(is_in, number) for number, is_in in enumerate(sets.values())))
-    drafts = paths.hidden_sibling(paths.join(output_dir, "sets"), "draft")
-    paths.make_temporary_folder(spark, drafts)
+    drafts, _ = paths.make_temporary_folder(spark, output_dir, f"{paths.HIDDEN_PREFIX}draft-sets")
     (
         ratings.repartitionByRange(*FILE_ORDER)
         .withColumn("set", F.explode(memberships))

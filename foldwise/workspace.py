@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +11,6 @@ from foldwise import paths
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    path = paths.join(parent, f"foldwise-{uuid4().hex}")
-    paths.make_temporary_folder(spark, path)
-    return path
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's shared folder, making sure that Spark checkpoints into it.
 
@@ -29,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = _temporary_folder(spark, f"file:{tempfile.gettempdir()}")
+        folder, _ = paths.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -37,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new, empty folder on shared storage that lasts until the application ends."""
-    return _temporary_folder(spark, shared_folder(spark))
+    folder, _ = paths.make_temporary_folder(spark, shared_folder(spark))
+    return folder
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -79,9 +73,28 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """``rows``, computed once into a new folder on shared storage.
+
+    A ``with`` block yields them and then gives their space back, so whatever is made of them must
+    be stored within the block.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder, self._remove = paths.make_temporary_folder(spark, shared_folder(spark))
+        self.rows = write_table(rows, paths.join(folder, "rows"))
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *failure) -> None:
+        self._remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that later passes can prune and count cheaply."""
-    return write_table(rows, paths.join(scratch_folder(rows.sparkSession), "rows"))
+    return ScratchTable(rows).rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

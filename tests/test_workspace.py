@@ -19,6 +19,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert kept.count() == 3
 
 
+def test_a_scratch_table_frees_only_its_own_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("foldwise-*"))
+    with workspace.ScratchTable(spark.range(3)) as rows:
+        [own] = set(shared.glob("foldwise-*")) - before
+        doubled = workspace.materialize(rows.selectExpr("id * 2 AS id"))
+    assert not own.exists()
+    assert before < set(shared.glob("foldwise-*"))
+    assert rows_of(doubled) == [(0,), (2,), (4,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
