@@ -2,15 +2,15 @@
 
 The method is the alternation of small-star and large-star steps by Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Neither step adds edges, and a chain of n nodes takes
-about log n rounds. Neighbours are only ever reduced to their minimum and never gathered, so a node
-may have any number of them. Each round is written to shared storage.
+about log n passes. Neighbours are only ever reduced to their minimum and never gathered, so a node
+may have any number of them. Each pass is written to shared storage, in place of the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.grouping import per_key
-from foldwise.workspace import materialize
+from foldwise.workspace import ScratchTable
 
 
 def _parents(edges: DataFrame) -> DataFrame:
@@ -47,10 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_large_star(_small_star(edges)).distinct())
-    return edges.toDF("node", "component")
+    stored = ScratchTable(edges.distinct())
+    while not _is_star_forest(stored.rows):
+        with stored as edges:
+            stored = ScratchTable(_large_star(_small_star(edges)).distinct())
+    return stored.rows.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

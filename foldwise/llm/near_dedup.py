@@ -30,7 +30,7 @@ from foldwise.llm.tasks import map_column
 from foldwise.llm.text import or_empty, well_formed
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group
-from foldwise.workspace import materialize
+from foldwise.workspace import ScratchTable, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -220,11 +220,13 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int, sketch_size:
     entries = materialize(_entries(sketches))
     texts = docs.select(document_key(docs), well_formed("text").alias("text"))
     listed = texts.join(_listed_entries(entries, matcher), "document").dropDuplicates(["document"])
-    listed = materialize(listed)
-    led = materialize(_with_leader(materialize(_with_own_shingles(listed, matcher)), matcher))
-    candidates = materialize(_in_blocks(led))
+    with ScratchTable(listed) as listed:
+        with ScratchTable(_with_own_shingles(listed, matcher)) as counted:
+            led = ScratchTable(_with_leader(counted, matcher))
+        with led as members:
+            candidates = materialize(_in_blocks(members))
+        components = _components(candidates, listed.select("entry", "text"), matcher)
 
-    components = _components(candidates, listed.select("entry", "text"), matcher)
     linked = with_component(candidates.select("entry", "first_id"), "entry", components)
     named = linked.join(per_key(linked, "component", group_id=F.min("first_id")), "component")
     by_content = entries.join(named.select("entry", "group_id"), "entry", "left").select(
