@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import computed_once, let
+from foldwise.llm.grouping import per_key
 from foldwise.llm.rows import document_key, unused_name, whole_row, wide_hash
 from foldwise.llm.text import BLANKS, has_word, indexes, lines
 
@@ -36,7 +37,7 @@ def _first_windows(docs: DataFrame, width: int) -> DataFrame:
     )
     place = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document", "start")
     firsts = windows.groupBy("hash.high", "hash.low").agg(F.min(place).alias("first"))
-    return firsts.groupBy("first.document").agg(F.collect_list("first.start").alias("firsts"))
+    return per_key(firsts.select("first.*"), "document", firsts=F.collect_list("start"))
 
 
 def _merged_spans(repeats: Column, filled: Column, width: int) -> Column:
