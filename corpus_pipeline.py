@@ -10,16 +10,17 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise import paths
 from foldwise.llm import bpe
 from foldwise.llm.line_dedup import drop_repeated_lines
 from foldwise.llm.mixing import plan_mix, repeating_weights
 from foldwise.llm.near_dedup import drop_near_duplicates
 from foldwise.llm.quality import drop_low_quality
 from foldwise.llm.queries import SOURCE_WEIGHTS
-from foldwise.llm.tables import read_corpus_table
+from foldwise.llm.tables import spread_documents
 from foldwise.llm.tokenizer_files import WORD_BPE, tokenizer_path
 from foldwise.session import build_session
-from foldwise.workspace import output_path, write_table
+from foldwise.workspace import output_path, publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +57,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet table of the one before.
 
-    The tables are kept in ``output_dir`` under the stages' names, or else in scratch folders.
+    The tables are kept in ``output_dir`` under the stages' names, or else in scratch folders. Each
+    appears only when complete, so ``resume`` can go on after the last stage that a run finished.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), output_path(spark, output_dir, name))
+        table = output_path(spark, output_dir, name)
+        resume = resume and paths.exists(spark, table)
+        if not resume:
+            with publishing(spark, table) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(table)
     return docs
 
 
@@ -71,5 +80,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the new folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
     given = parser.parse_args()
-    run(build_session(), given.data_dir, given.output)
+    run(build_session(), given.data_dir, given.output, given.resume)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -55,3 +57,19 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run(first, second, resume):
+        stages = [("first", lambda _, docs, __: docs.where(first))]
+        stages.append(("second", lambda _, docs, __: docs.where(second)))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"), resume)
+
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    failing = "1 / (n_chars - 1) > 0"
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        run("doc_id > 0", failing, resume=False)
+    with pytest.raises(FileExistsError):
+        run("doc_id > 0", "doc_id < 2", resume=False)
+    assert [row.text for row in run(failing, "doc_id < 2", resume=True).collect()] == ["b"]
