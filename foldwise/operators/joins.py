@@ -36,6 +36,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(total(_row_bytes(table))).first()[0] <= BROADCAST_BYTES
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that both sides are shuffled.
+
+    Spark judges a key column by its share of the compressed files, which can be a small fraction of
+    what the keys take in the hash table of a broadcast.
+    """
+    return table.hint("merge")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The frequent keys and how many salts each needs, as a constant that both join sides share.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.errors import LeakError
 from foldwise.functions.columns import quoted
 from foldwise.functions.draws import PORTABLE_DRAW_RANGE, portable_draw, uniform_draw
-from foldwise.operators.joins import Lookup
+from foldwise.operators.joins import Lookup, never_broadcast
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, largest_group_limit
 from foldwise.workspace import materialize
@@ -176,7 +176,7 @@ def complement(rows: DataFrame, taken: DataFrame, key: str) -> DataFrame:
 
 def require_disjoint(left: DataFrame, right: DataFrame, key: str) -> None:
     """Raise :class:`LeakError` if a value of ``key`` occurs on both sides."""
-    shared = left.select(key).distinct().join(right.select(key).distinct(), key)
+    shared = left.select(key).distinct().join(never_broadcast(right.select(key).distinct()), key)
     count, example = shared.agg(F.count("*"), F.min(key)).first()
     if count:
         raise LeakError(f"{count} values of {key} are on both sides, for example {example}")

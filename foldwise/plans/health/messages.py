@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.json_objects import VALUE_KINDS, value_kinds
 from foldwise.functions.numbers import is_finite
-from foldwise.operators.joins import Lookup
+from foldwise.operators.joins import Lookup, never_broadcast
 from foldwise.operators.splits import require_disjoint
 from foldwise.parallel import use_all_cores
 from foldwise.schema import FEATURES
@@ -60,7 +60,7 @@ def leak_check(spark: SparkSession, data_dir: str, fail_on_leak: bool = False) -
     )
     if fail_on_leak:
         require_disjoint(online, offline, "id")
-    return online.join(offline, "id")
+    return online.join(never_broadcast(offline), "id")
 
 
 def unseen_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import joins
 from foldwise.operators.joins import Lookup, fits_broadcast
 from foldwise.operators.ranking import first_per_group, largest_group_limit
+from foldwise.plans.health.messages import leak_check
 from tests.support import plan_of, rows_of
 
 
@@ -46,6 +47,12 @@ def test_broadcast_goes_by_measured_bytes(spark, skewed, monkeypatch):
     assert not fits_broadcast(keys.withColumn("list", F.array_repeat("key", 200)))
 
 
+def test_the_leak_check_broadcasts_no_ids_however_small_their_files(spark, awkward_dir):
+    plan = plan_of(leak_check(spark, awkward_dir))
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_top_lists_are_cut_ahead_of_the_shuffle(skewed):
     best = first_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "Partial" in plan_of(best).partition("Exchange")[2]
