@@ -11,7 +11,7 @@ PORTABLE_DRAW_RANGE = 2**32
 _MANTISSA_BITS = 53
 
 
-def uniform_draw(key: str, seed: int, purpose: str) -> Column:
+def uniform_draw(key: Column | str, seed: int, purpose: str) -> Column:
     """A double in [0, 1). Draws for different purposes are independent of each other."""
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)

@@ -1,12 +1,16 @@
 """Non-negative matrix factorization of ratings, for 64-bit ids and very uneven activity.
 
-The method is alternating least squares. The ratings are kept twice, sorted by user and by movie,
-and cut into blocks of bounded size straight through the ratings of a very active id. A block works
-out what its ratings add to the normal equations of their ids. These parts are added up per id and
-solved once, so every factor is the exact solution however many blocks its ratings fill. A factor
-then goes only to the blocks that need it.
+The method is alternating least squares. The ratings are sorted by user and cut into blocks of
+bounded size, straight through the ratings of a very active id. A block works out what its ratings
+add to the normal equations of their ids. These parts are added up per id and solved once, so every
+factor is the exact solution however many blocks its ratings fill.
+
+If the movies are few enough to broadcast, neither ratings nor user factors move while iterating: a
+task solves its users and hands on one sum per movie. For a larger catalog the ratings are kept a
+second time, sorted by movie, and a factor goes only to the blocks that need it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -16,13 +20,17 @@ from pyspark.sql import functions as F
 from foldwise import paths
 from foldwise.functions.draws import uniform_draw
 from foldwise.learning import least_squares
+from foldwise.operators import joins
 from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import KeyRanges
-from foldwise.parallel import map_together, run_together, task_count
+from foldwise.parallel import in_whole_waves, map_together, run_together, task_count
 from foldwise.sources.tables import literal_table
 from foldwise.workspace import checkpoint, materialize, publishing
 
 RATINGS_PER_BLOCK = (50_000, 500_000)
+# A task hands on one sum per movie, however many blocks it has worked through.
+BLOCKS_PER_TASK = (1, 10)
+SENDERS_PER_SOLVING_TASK = (4, 4)
 # Factors are written to shared storage this often, which bounds what a lost executor costs.
 ITERATIONS_PER_CHECKPOINT = 3
 KINDS = ("user", "movie")
@@ -132,15 +140,18 @@ class _Side:
     """Ratings that have their ``user_block`` and ``movie_block``, packed by one of the two."""
 
     def __init__(self, placed: DataFrame, cuts: _Cuts):
-        self._cuts = cuts
+        self.cuts = cuts
         columns = [f"{kind}_{name}" for kind in (cuts.kind, cuts.other) for name in ("block", "id")]
         rows = placed.select(*columns, "rating").toDF("block", "id", "reader", "partner", "rating")
         self.blocks = checkpoint(
-            self._by_block(rows).applyInArrow(least_squares.pack_block, least_squares.PACKED_BLOCK)
+            self._dealt(rows).mapInArrow(least_squares.pack_partition, least_squares.PACKED_BLOCK)
         )
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.cuts.ranges.count, "block")
+
     def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._cuts.ranges.count, "block").groupBy("block")
+        return self._dealt(rows).groupBy("block")
 
     def partners(self) -> DataFrame:
         """Each ``block`` with every ``id`` of the other side whose factors it needs."""
@@ -149,7 +160,7 @@ class _Side:
 
     def solve(self, partner_factors: DataFrame, solver: least_squares.Solver) -> DataFrame:
         """This side's best factors, given :meth:`partners` with their ``factors``."""
-        has_open_ends = self._cuts.split_an_id
+        has_open_ends = self.cuts.split_an_id
         paired = self._by_block(self.blocks).cogroup(self._by_block(partner_factors))
         solved = paired.applyInArrow(
             lambda block, partners: solver.solve_block(block, partners, has_open_ends),
@@ -157,7 +168,7 @@ class _Side:
         )
         if not has_open_ends:
             return solved
-        by_id = solved.repartition(self._cuts.ranges.count, "id").sortWithinPartitions("id")
+        by_id = solved.repartition(self.cuts.ranges.count, "id").sortWithinPartitions("id")
         return by_id.mapInArrow(solver.solve_ends, least_squares.SOLUTIONS)
 
 
@@ -169,20 +180,84 @@ def _as_factors(solutions: DataFrame, kind: str) -> DataFrame:
     return solutions.select(F.col("id").alias(f"{kind}_id"), "factors")
 
 
-def _first_guess(settings: FactorSettings) -> Column:
+def _first_guess(settings: FactorSettings, user: Column | str) -> Column:
     """Random factors that differ enough from each other for all of their entries to find a use."""
-    draws = (uniform_draw("id", settings.seed, f"factor {place}") for place in range(settings.rank))
+    draws = (uniform_draw(user, settings.seed, f"factor {place}") for place in range(settings.rank))
     return F.array(*(draw**4 for draw in draws)).cast("array<float>")
 
 
-class RatingMatrix:
-    """Usable ratings, laid out once for any number of fits. ``seq_no`` spreads repeated pairs."""
+def _solver(settings: FactorSettings) -> least_squares.Solver:
+    return least_squares.Solver(settings.rank, settings.regularization)
+
+
+def _user_side(ratings: DataFrame, cuts: _Cuts) -> _Side:
+    return _Side(cuts.place(ratings).withColumn("movie_block", F.lit(0)), cuts)
+
+
+def _with_listed(blocks: DataFrame, name: str, solutions: DataFrame) -> DataFrame:
+    """Add to every block the ``id, factors`` of a small table, as one sorted list."""
+    listed = solutions.agg(F.sort_array(F.collect_list(F.struct("id", "factors"))).alias(name))
+    return blocks.crossJoin(F.broadcast(checkpoint(listed)))
+
 
-    def __init__(self, ratings: DataFrame):
-        self._spark, self.size = ratings.sparkSession, ratings.count()
-        by_user, by_movie = map_together(self._spark, partial(_Cuts, ratings, self.size), KINDS)
-        placed = by_movie.place(by_user.place(ratings))
-        self._sides = map_together(self._spark, partial(_Side, placed), (by_user, by_movie))
+def _fit_in_place(by_user: _Side, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
+    """The solved users and movies, from blocks that stay put and are sent all movie factors."""
+    spark, solver = by_user.blocks.sparkSession, _solver(settings)
+    tasks = in_whole_waves(spark, task_count(spark, by_user.cuts.ranges.count, BLOCKS_PER_TASK))
+    blocks = by_user.blocks.drop("readers").coalesce(tasks)
+    solving_tasks = task_count(spark, tasks, SENDERS_PER_SOLVING_TASK)
+
+    def solved(given: DataFrame, equations: Callable) -> DataFrame:
+        parts = given.mapInArrow(equations, least_squares.SOLUTIONS)
+        by_id = parts.repartition(solving_tasks, "id").sortWithinPartitions("id")
+        return by_id.mapInArrow(solver.solve_ends, least_squares.SOLUTIONS).select("id", "factors")
+
+    guess = F.flatten(F.transform("ids", lambda user: _first_guess(settings, user)))
+    given = blocks.withColumn("guess", guess)
+    for iteration in range(1, settings.iterations + 1):
+        kept = materialize if iteration == settings.iterations else lambda rows: rows
+        movies = kept(solved(given, solver.partner_equations))
+        given = _with_listed(blocks, "partner_factors", movies)
+        if by_user.cuts.split_an_id:
+            ends = kept(solved(given, least_squares.end_equations))
+            given = _with_listed(given, "end_factors", ends)
+    users = given.mapInArrow(solver.inner_factors, movies.schema)
+    return materialize(users.union(ends) if by_user.cuts.split_an_id else users), movies
+
+
+def _fit_by_exchange(
+    by_user: _Side, by_movie: _Side, settings: FactorSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The solved users and movies, from two sides that send each other the factors they need."""
+    solver = _solver(settings)
+    guess = by_movie.partners().withColumn("factors", _first_guess(settings, "id"))
+    movies = by_movie.solve(guess, solver)
+    for iteration in range(1, settings.iterations):
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            movies = checkpoint(movies)
+        users = by_user.solve(_sent_to_readers(movies), solver)
+        movies = by_movie.solve(_sent_to_readers(users), solver)
+    movies = materialize(movies)
+    return materialize(by_user.solve(_sent_to_readers(movies), solver)), movies
+
+
+class RatingMatrix:
+    """Usable ratings, laid out once for any number of fits. ``seq_no`` spreads repeated pairs.
+
+    The layout is chosen to suit factors of this ``rank``, but serves fits of any rank.
+    """
+
+    def __init__(self, ratings: DataFrame, rank: int = FactorSettings.rank):
+        self._spark = ratings.sparkSession
+        self.size, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+        cuts = partial(_Cuts, ratings, self.size)
+        if movies * least_squares.equation_bytes(rank) <= joins.BROADCAST_BYTES:
+            self._sides, self._fit = [_user_side(ratings, cuts("user"))], _fit_in_place
+        else:
+            by_user, by_movie = map_together(self._spark, cuts, KINDS)
+            placed = by_movie.place(by_user.place(ratings))
+            self._sides = map_together(self._spark, partial(_Side, placed), (by_user, by_movie))
+            self._fit = _fit_by_exchange
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Solve for the movies and then the users, once per iteration."""
@@ -190,24 +265,12 @@ class RatingMatrix:
             raise ValueError("iterations and rank must be positive")
         if not self.size:
             return FactorModel(*(literal_table(self._spark, [], _factor_schema(k)) for k in KINDS))
-        by_user, by_movie = self._sides
-        solver = least_squares.Solver(settings.rank, settings.regularization)
-        guess = by_movie.partners().withColumn("factors", _first_guess(settings))
-        movies = by_movie.solve(guess, solver)
-        for iteration in range(1, settings.iterations):
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                movies = checkpoint(movies)
-            users = by_user.solve(_sent_to_readers(movies), solver)
-            movies = by_movie.solve(_sent_to_readers(users), solver)
-        movies = materialize(movies)
-        users = materialize(by_user.solve(_sent_to_readers(movies), solver))
-        return FactorModel(_as_factors(users, "user"), _as_factors(movies, "movie"))
+        return FactorModel(*map(_as_factors, self._fit(*self._sides, settings), KINDS))
 
 
 def fit_users(ratings: DataFrame, model: FactorModel, regularization: float) -> DataFrame:
     """The best ``factors`` per ``user_id``, given a ``model`` that has all the rated movies."""
-    cuts = _Cuts(ratings, ratings.count(), "user")
-    by_user = _Side(cuts.place(ratings).withColumn("movie_block", F.lit(0)), cuts)
+    by_user = _user_side(ratings, _Cuts(ratings, ratings.count(), "user"))
     movies = Lookup(model.movies.withColumnRenamed("movie_id", "id"), "id").join(by_user.partners())
     solver = least_squares.Solver(model.rank, regularization)
     return _as_factors(materialize(by_user.solve(movies, solver)), "user")

@@ -29,6 +29,14 @@ LEAST_REGULARIZATION = 1e-6
 _FULL_EXCHANGES = 3
 _TOLERANCE = 1e-11
 _MOST_ROUNDS = 10_000
+# Arrays of this many ratings, or systems of equations, stay in the processor's cache.
+_RATINGS_PER_STEP = 8_192
+_SYSTEMS_PER_STEP = 2_048
+
+
+def equation_bytes(rank: int) -> int:
+    """The size of one id's ``sums``."""
+    return 8 * (rank + 1) * (rank + 2) // 2
 
 
 def _flat(lists: pa.ChunkedArray) -> pa.Array:
@@ -40,10 +48,10 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _distinct_per_owner(owners: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """For the owners 0, 1, ...: the distinct values of each. All are non-negative 32-bit."""
+def _distinct_per_owner(owners: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    """For ``count`` owners from 0: the distinct values of each. All are non-negative 32-bit."""
     pairs = np.unique(owners.astype(np.int64) << 32 | values)
-    offsets = np.searchsorted(pairs >> 32, np.arange(owners.max() + 2)).astype(np.int32)
+    offsets = np.searchsorted(pairs >> 32, np.arange(count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
 
 
@@ -58,7 +66,7 @@ def pack_block(ratings: pa.Table) -> pa.Table:
     arrays = {
         "ids": ids,
         "starts": starts.astype(np.int32),
-        "readers": _distinct_per_owner(owners, ratings["reader"].to_numpy()),
+        "readers": _distinct_per_owner(owners, ratings["reader"].to_numpy(), len(ids)),
         "partners": partners,
         "places": places.astype(np.int32),
         "ratings": ratings["rating"].to_numpy().astype(np.float64),
@@ -67,20 +75,98 @@ def pack_block(ratings: pa.Table) -> pa.Table:
     return pa.table({"block": ratings["block"][:1], **packed})
 
 
+def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`pack_block`, for a partition that holds one block or nothing."""
+    if filled := [batch for batch in batches if len(batch)]:
+        yield from pack_block(pa.Table.from_batches(filled).combine_chunks()).to_batches()
+
+
+def _run_sums(
+    factors: np.ndarray, places: np.ndarray, ratings: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """The ``sums`` of each run of ratings, whose partners are at these places in ``factors``.
+
+    Runs of equal length are stacked, so that one matrix product serves many of them.
+    """
+    rank = factors.shape[1]
+    upper, lower = np.triu_indices(rank)
+    wanted = np.append(upper * (rank + 1) + lower, rank * (rank + 1) + np.arange(rank))
+    widened = np.pad(factors.astype(np.float64), ((0, 0), (0, 1)))
+    lengths = np.diff(starts, append=len(ratings))
+    sums = np.empty((len(starts), len(wanted) + 1))
+    sums[:, -1] = lengths
+    by_length = np.argsort(lengths, kind="stable")
+    for alike in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+        within = np.arange(lengths[alike[0]])
+        step = max(1, _RATINGS_PER_STEP // len(within))
+        for first in range(0, len(alike), step):
+            runs = alike[first : first + step]
+            rows = starts[runs, None] + within
+            stacked = widened.take(places.take(rows), axis=0)
+            stacked[..., -1] = ratings.take(rows)
+            products = stacked.transpose(0, 2, 1) @ stacked
+            sums[runs, :-1] = products.reshape(len(runs), -1).take(wanted, axis=1)
+    return sums
+
+
+def _arrays(block: pa.Table, *names: str) -> list[np.ndarray]:
+    return [_flat(block[name]).to_numpy() for name in names]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
+def _looked_up(listed: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
+    """The factors of ``ids``, from one list of ``id, factors`` that is sorted and has them all."""
+    known, factors = _flat(listed).flatten()
+    matrix = factors.flatten().to_numpy().reshape(len(known), -1)
+    return matrix[np.searchsorted(known.to_numpy(), ids)]
+
+
 def _partial_equations(block: pa.Table, partners: pa.Table) -> pa.Table:
     """What one block adds to the equations of its ids, given its partners' ``id, factors``."""
     factors = _flat(partners.sort_by("id")["factors"]).to_numpy().reshape(len(partners), -1)
-    columns = factors.T.astype(np.float64).take(_flat(block["places"]).to_numpy(), axis=1)
-    starts, ratings = (_flat(block[name]).to_numpy() for name in ("starts", "ratings"))
-    products = [(columns[i], columns[j]) for i, j in zip(*np.triu_indices(len(columns)))]
-    products += [(column, ratings) for column in columns]
-    sums = [np.add.reduceat(left * right, starts) for left, right in products]
-    sums = np.column_stack([*sums, np.diff(starts, append=len(ratings))])
+    sums = _run_sums(factors, *_arrays(block, "places", "ratings", "starts"))
     return pa.table(
         {"id": _flat(block["ids"]), "readers": _flat(block["readers"]), "sums": _as_lists(sums)}
     )
 
 
+def _unsolved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Parts of equations as SOLUTIONS without readers."""
+    return pa.record_batch(
+        {
+            "id": ids,
+            "readers": _as_lists(np.empty((len(ids), 0), np.int32)),
+            "sums": _as_lists(sums),
+            "factors": pa.nulls(len(ids), pa.list_(pa.float32())),
+        }
+    )
+
+
+def end_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What blocks with ``partner_factors`` add to the equations of their first and last id."""
+    for block in _blocks(batches):
+        ids, partners, starts = _arrays(block, "ids", "partners", "starts")
+        places, ratings = _arrays(block, "places", "ratings")
+        factors = _looked_up(block["partner_factors"], partners)
+        bounds = np.append(starts, len(ratings))
+        for end in sorted({0, len(ids) - 1}):
+            run = slice(*bounds[end : end + 2])
+            yield _unsolved(ids[[end]], _run_sums(factors, places[run], ratings[run], starts[:1]))
+
+
+def _partner_sums(block: pa.Table, factors: np.ndarray) -> np.ndarray:
+    """What a block adds to the equations of its partners, given the factors of its own ids."""
+    places, ratings, starts = _arrays(block, "places", "ratings", "starts")
+    owners = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(places)))
+    counts = np.bincount(places)
+    # Narrow integers are sorted in linear time.
+    order = np.argsort(places.astype(np.min_scalar_type(len(counts))), kind="stable")
+    return _run_sums(factors, owners.take(order), ratings.take(order), counts.cumsum() - counts)
+
+
 def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each positive definite A and its b, the x >= 0 that minimizes x'Ax / 2 - b'x, exactly.
 
@@ -116,7 +202,7 @@ def _summed_by_id(rows: pa.Table, earlier: list[pa.Table]) -> pa.Table:
     ids, starts, owners = np.unique(rows["id"], return_index=True, return_inverse=True)
     sums = np.add.reduceat(_flat(rows["sums"]).to_numpy().reshape(len(rows), -1), starts)
     reader_owners = owners[pc.list_parent_indices(rows["readers"].combine_chunks())]
-    readers = _distinct_per_owner(reader_owners, _flat(rows["readers"]).to_numpy())
+    readers = _distinct_per_owner(reader_owners, _flat(rows["readers"]).to_numpy(), len(ids))
     return pa.table({"id": ids, "readers": readers, "sums": _as_lists(sums)})
 
 
@@ -127,17 +213,61 @@ class Solver:
     rank: int
     regularization: float
 
-    def _solved(self, equations: pa.Table) -> pa.Table:
+    def _factors(self, sums: np.ndarray) -> np.ndarray:
         upper, lower = np.triu_indices(self.rank)
-        sums = _flat(equations["sums"]).to_numpy().reshape(-1, len(upper) + self.rank + 1)
-        means = sums[:, :-1] / sums[:, -1:]
-        matrices = np.empty((len(sums), self.rank, self.rank))
-        matrices[:, upper, lower] = matrices[:, lower, upper] = means[:, : -self.rank]
-        matrices += max(self.regularization, LEAST_REGULARIZATION) * np.eye(self.rank)
-        factors = solve_non_negative(matrices, means[:, -self.rank :]).astype(np.float32)
-        done = equations.set_column(2, "sums", pa.nulls(len(sums), equations["sums"].type))
+        entries = np.empty((self.rank, self.rank), int)
+        entries[upper, lower] = entries[lower, upper] = np.arange(len(upper))
+        ridge = max(self.regularization, LEAST_REGULARIZATION) * np.eye(self.rank)
+        sums = sums.reshape(-1, len(upper) + self.rank + 1)
+        factors = np.empty((len(sums), self.rank), np.float32)
+        for first in range(0, len(sums), _SYSTEMS_PER_STEP):
+            some = slice(first, first + _SYSTEMS_PER_STEP)
+            means = sums[some, :-1] / sums[some, -1:]
+            matrices = means.take(entries, axis=1) + ridge
+            factors[some] = solve_non_negative(matrices, means[:, -self.rank :])
+        return factors
+
+    def _solved(self, equations: pa.Table) -> pa.Table:
+        factors = self._factors(_flat(equations["sums"]).to_numpy())
+        done = equations.set_column(2, "sums", pa.nulls(len(factors), equations["sums"].type))
         return done.append_column("factors", _as_lists(factors))
 
+    def _own_factors(self, block: pa.Table) -> np.ndarray:
+        """The factors of a block's ids: its ``guess``, or else the best for ``partner_factors``.
+
+        If its first and last id may go on in other blocks, theirs come from ``end_factors``.
+        """
+        ids, partners = _arrays(block, "ids", "partners")
+        if "guess" in block.column_names:
+            return _arrays(block, "guess")[0].reshape(len(ids), -1)
+        given = _looked_up(block["partner_factors"], partners)
+        factors = self._factors(_run_sums(given, *_arrays(block, "places", "ratings", "starts")))
+        if "end_factors" in block.column_names:
+            factors[[0, -1]] = _looked_up(block["end_factors"], ids[[0, -1]])
+        return factors
+
+    def partner_equations(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Solve a task's blocks, and total what they then add to their partners' equations."""
+        ids, totals = np.empty(0, np.int64), None
+        for block in _blocks(batches):
+            [partners] = _arrays(block, "partners")
+            sums = _partner_sums(block, self._own_factors(block))
+            united = np.union1d(ids, partners)
+            merged = np.zeros((len(united), sums.shape[1]))
+            merged[np.searchsorted(united, partners)] = sums
+            if len(ids):
+                merged[np.searchsorted(united, ids)] += totals
+            ids, totals = united, merged
+        if len(ids):
+            yield _unsolved(ids, totals)
+
+    def inner_factors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``id, factors`` of a task's blocks, but for those that are among ``end_factors``."""
+        for block in _blocks(batches):
+            factors = _as_lists(self._own_factors(block))
+            solved = pa.record_batch({"id": _flat(block["ids"]), "factors": factors})
+            yield solved[1:-1] if "end_factors" in block.column_names else solved
+
     def solve_block(self, block: pa.Table, partners: pa.Table, has_open_ends: bool) -> pa.Table:
         """The SOLUTIONS of a block. With open ends, its first and last id may go on elsewhere."""
         equations = _partial_equations(block, partners)

@@ -22,6 +22,12 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -
     return max(1, busy_cores, math.ceil(rows / most))
 
 
+def in_whole_waves(spark: SparkSession, tasks: int) -> int:
+    """Round more tasks than cores up to a multiple, so that no core idles through the last wave."""
+    cores = spark.sparkContext.defaultParallelism
+    return tasks if tasks <= cores else cores * math.ceil(tasks / cores)
+
+
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a scan of only a few file splits ahead of costly parsing. Large scans stay as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -65,7 +65,8 @@ def fit_and_test(
     Returns the model, the number of ratings and the error.
     """
     is_training = random_side("seq_no", seed=settings.seed) == "train"
-    matrix, held_out = RatingMatrix(ratings.where(is_training)), ratings.where(~is_training)
+    matrix = RatingMatrix(ratings.where(is_training), settings.rank)
+    held_out = ratings.where(~is_training)
     model, test_rows = matrix.fit(settings), held_out.count()
     scored_rows, error = measure_error(model, held_out)
     run.finish(matrix.size + test_rows, test_rows, scored_rows, error)

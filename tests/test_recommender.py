@@ -8,12 +8,13 @@ from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldwise.errors import BadLineError
 from foldwise.learning import recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix
-from foldwise.learning.least_squares import solve_non_negative
+from foldwise.learning.least_squares import Solver, pack_block, solve_non_negative
 from foldwise.learning.recommendations import recommend
 from foldwise.plans.ratings import recommender
 from foldwise.plans.ratings.sql import COLD_START_COUNTS
@@ -162,6 +163,42 @@ def test_factors_are_exact_and_the_same_whether_a_user_is_split_or_not(spark, re
     assert split == pytest.approx(whole, abs=1e-5)
 
 
+def test_a_small_catalog_needs_one_layout_and_gives_the_same_factors(spark, monkeypatch):
+    own = [row for row in USABLE if row[1] == 2**33 + 1]
+    rows = USABLE + [(-10 - place, *row[1:]) for place, row in enumerate(own * 40)]
+    monkeypatch.setattr("foldwise.learning.factors.RATINGS_PER_BLOCK", (400, 400))
+    monkeypatch.setattr("foldwise.learning.factors.BLOCKS_PER_TASK", (4, 4))
+
+    def fitted(layouts):
+        matrix = RatingMatrix(literal_table(spark, rows, TABLES["ratings"]))
+        assert len(matrix._sides) == layouts
+        assert matrix._sides[0].cuts.split_an_id
+        model = matrix.fit(FactorSettings(iterations=2, rank=4))
+        return rows_of(model.users), rows_of(model.movies)
+
+    users, movies = fitted(layouts=1)
+    assert_users_are_exact(dict(users), dict(movies), rows)
+    monkeypatch.setattr("foldwise.operators.joins.BROADCAST_BYTES", -1)
+    for in_place, exchanged in zip((users, movies), fitted(layouts=2)):
+        assert in_place == [(one, pytest.approx(each, abs=1e-5)) for one, each in exchanged]
+
+
+@pytest.mark.parametrize("users_per_block", [10, 1_000])
+def test_a_task_hands_on_one_sum_per_movie_however_many_users_it_has(users_per_block):
+    def block(number):
+        users = np.repeat(np.arange(users_per_block) + number * users_per_block, 2)
+        ones = np.ones(len(users), np.int32)
+        movies = np.tile([7, 10 + number], users_per_block)
+        columns = dict(block=ones, id=users, reader=ones, partner=movies, rating=3 * ones)
+        guess = pa.array([np.full(users_per_block, 2, np.float32)])
+        return pack_block(pa.table(columns)).append_column("guess", guess).to_batches()[0]
+
+    [sent] = Solver(rank=1, regularization=0.1).partner_equations(map(block, range(3)))
+    per_block = users_per_block * np.array([2 * 2, 2 * 3, 1])
+    assert sent["id"].to_pylist() == [7, 10, 11, 12]
+    assert sent["sums"].to_pylist() == np.outer([3, 1, 1, 1], per_block).tolist()
+
+
 def test_a_refresh_fits_the_delivering_users_and_no_one_else(spark, tmp_path):
     users, movies = {1: [1.0, 1.0], 2: [0.5, 0.5]}, {8: [2.0, 0.25], 9: [0.0, 1.5]}
     history = [(1, 1, 8, 4, 0), (2, 2, 9, 3, 0), (3, 1, None, 3, 0)]
