@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.errors import BadHeaderError, TooFewRowsError, UnusableRowError
-from foldwise.learning.classifiers import Classifier, boosted_trees, decision_tree, random_forest
+from foldwise.learning.classifiers import (
+    Classifier,
+    TrainingSet,
+    boosted_trees,
+    decision_tree,
+    random_forest,
+)
 from foldwise.plans.health import models
 from foldwise.plans.health.training import Experiment, train_save_and_report
 from foldwise.schema import FEATURES
@@ -130,6 +136,15 @@ def test_comparison_marks_the_highest_area(spark, awkward_dir, experiment, few_t
     assert [row.auc for row in rows.values() if row.is_best] == [highest]
 
 
+def test_a_training_task_stays_small_however_few_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = spark.range(600_000).selectExpr("id", "double(id % 7) AS x", "double(id % 2) AS y")
+    tasks = TrainingSet(rows, ["x"], "y").rows.groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 600_000
+    assert max(sizes) <= 500_000
+
+
 def test_there_must_be_a_target_and_usable_rows(spark, empty_dir):
     with pytest.raises(BadHeaderError):
         Experiment.from_table(spark, empty_dir, "height")
