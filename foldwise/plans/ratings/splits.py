@@ -37,10 +37,12 @@ CAPPED_HOLDOUTS = (
 )
 
 
-def _replace_splits(ratings: DataFrame, tests: Mapping[str, Column], output_dir: str) -> None:
+def _replace_splits(
+    ratings: DataFrame, row_count: int, tests: Mapping[str, Column], output_dir: str
+) -> None:
     sets = {f"{name}.test": is_test for name, is_test in tests.items()}
     sets |= {f"{name}.base": ~is_test for name, is_test in tests.items()}
-    replace_rating_sets(ratings, sets, output_dir)
+    replace_rating_sets(ratings, sets, output_dir, row_count * len(tests))
 
 
 def usable_by_fold(ratings: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def write_folds(ratings: DataFrame, output_dir: str, folds: int = FOLDS) -> Data
     tests = {f"fold{fold}": F.col("fold") == fold for fold in range(1, folds + 1)}
     row_count = ratings.count()
     folded = block_folds(ratings, "seq_no", folds, row_count)
-    _replace_splits(folded, tests, output_dir)
+    _replace_splits(folded, row_count, tests, output_dir)
     keys = folded.select("seq_no", "user_id", "movie_id", "fold")
     return GlobalOrder(keys, FILE_ORDER, ["fold"], row_count).numbered("test_pos")
 
@@ -74,7 +76,7 @@ def write_holdouts(ratings: DataFrame, output_dir: str, holdouts: Sequence[Holdo
     """
     spans = HoldoutSpans(ratings, "user_id", "seq_no", holdouts)
     tests = {one.name: F.col(quoted(f"side_{one.name}")) == "test" for one in holdouts}
-    _replace_splits(spans.with_sides(ratings), tests, output_dir)
+    _replace_splits(spans.with_sides(ratings), ratings.count(), tests, output_dir)
     keys = ratings.select("seq_no", "user_id")
     return spans.with_sides(number_user_rows(keys, "user_id", "seq_no"))
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from foldwise import paths
 from foldwise.errors import BadLineError
 from foldwise.functions.columns import computed_once
+from foldwise.parallel import task_count
 from foldwise.sources.lines import read_lines
 from foldwise.workspace import publishing, replace_table
 
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "int", "unix_time": "bigint"}
 FIELDS = tuple(FIELD_TYPES)
 FILE_ORDER = ("user_id", "movie_id", "seq_no")
+# A line takes about 100 bytes while it is sorted.
+LINES_PER_TASK = (100_000, 1_500_000)
 
 _FOUR_INTEGERS = r"\A(?:[+-]?+[0-9]++\t){3}[+-]?+[0-9]++(?:\t|\z)"
 # Unsigned integers too short to overflow. Nearly all lines match, and need no closer look.
@@ -102,16 +105,22 @@ def write_rating_files(ratings: DataFrame, path: str, replace: bool = False) ->
         ratings.select(rating_line()).write.text(draft)
 
 
-def replace_rating_sets(ratings: DataFrame, sets: Mapping[str, Column], output_dir: str) -> None:
+def replace_rating_sets(
+    ratings: DataFrame, sets: Mapping[str, Column], output_dir: str, line_count: int | None = None
+) -> None:
     """Write the rows that meet each condition, sorted, in place of the subfolder of that name.
 
     The ratings are shuffled once. Each task then writes its stretch of the order to all sets.
+    For that it sorts a copy of a rating per set, so tasks are sized by the ``line_count`` of all
+    sets together. Sized by the shuffled bytes, they would spill these copies to disk.
     """
     spark = ratings.sparkSession
+    if line_count is None:
+        line_count = ratings.count() * len(sets)
     memberships = F.array(*(F.when(is_in, number) for number, is_in in enumerate(sets.values())))
     drafts, _ = paths.make_temporary_folder(spark, output_dir, f"{paths.HIDDEN_PREFIX}draft-sets")
     (
-        ratings.repartitionByRange(*FILE_ORDER)
+        ratings.repartitionByRange(task_count(spark, line_count, LINES_PER_TASK), *FILE_ORDER)
         .withColumn("set", F.explode(memberships))
         .dropna(subset="set")
         .sortWithinPartitions("set", *FILE_ORDER)

@@ -1,5 +1,6 @@
 """Reading rating files, and what the rating jobs write."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -122,6 +123,18 @@ def test_fold_files_are_sorted_whole_and_replaced(spark, awkward_dir, tmp_path,
         assert_split(tmp_path, f"fold{fold + 1}", block)
 
 
+def test_fold_tasks_are_sized_by_the_lines_of_all_sets(spark, awkward_dir, tmp_path, monkeypatch):
+    most = len(RATINGS) // 4
+    monkeypatch.setattr("foldwise.sources.ratings.LINES_PER_TASK", (most, most))
+    splits.five_fold_files(spark, awkward_dir, str(tmp_path))
+    lines_by_task = Counter()
+    for part in tmp_path.glob("fold*/part-*"):
+        lines_by_task[part.name.split("-")[1]] += len(part.read_text().splitlines())
+    assert lines_by_task.total() == 5 * len(RATINGS)
+    assert max(lines_by_task.values()) <= 1.5 * most
+    assert_split(tmp_path, "fold1", RATINGS[: (len(RATINGS) + 4) // 5])
+
+
 def test_holdout_files_follow_range_and_limit(spark, awkward_dir, tmp_path):
     holdouts = [Holdout("all", 11, 20), Holdout("few", 2, 5, 30), Holdout("none", 5_000, 5_001, 9)]
     splits.write_holdouts(read_table(spark, awkward_dir, "ratings"), str(tmp_path), holdouts)
