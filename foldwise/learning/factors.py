@@ -29,7 +29,7 @@ from foldwise.workspace import checkpoint, materialize, publishing
 
 RATINGS_PER_BLOCK = (50_000, 500_000)
 # A task hands on one sum per movie, however many blocks it has worked through.
-BLOCKS_PER_TASK = (1, 10)
+BLOCKS_PER_TASK = (1, 25)
 SENDERS_PER_SOLVING_TASK = (4, 4)
 # Factors are written to shared storage this often, which bounds what a lost executor costs.
 ITERATIONS_PER_CHECKPOINT = 3

@@ -16,9 +16,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Ratings sorted by ``ids``. Each id's run begins at its start, and names its partners by place.
+# What there is one of per rating is kept as bytes, in the narrowest type that loses nothing.
 PACKED_BLOCK = (
     "block INT, ids ARRAY<BIGINT>, starts ARRAY<INT>, readers ARRAY<ARRAY<INT>>, "
-    "partners ARRAY<BIGINT>, places ARRAY<INT>, ratings ARRAY<DOUBLE>"
+    "partners ARRAY<BIGINT>, places BINARY, ratings BINARY"
 )
 # An id has its ``factors``, or else the ``sums`` of a part of its normal equations: the upper
 # triangle of the Gram matrix, the right-hand side and the number of ratings.
@@ -31,7 +32,8 @@ _TOLERANCE = 1e-11
 _MOST_ROUNDS = 10_000
 # Arrays of this many ratings, or systems of equations, stay in the processor's cache.
 _RATINGS_PER_STEP = 8_192
-_SYSTEMS_PER_STEP = 2_048
+_SYSTEMS_PER_STEP = 1_024
+_RATING_TYPES = {np.dtype(each).itemsize: each for each in (np.int8, np.float32, np.float64)}
 
 
 def equation_bytes(rank: int) -> int:
@@ -55,6 +57,12 @@ def _distinct_per_owner(owners: np.ndarray, values: np.ndarray, count: int) -> p
     return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
 
 
+def _narrowed(ratings: np.ndarray) -> np.ndarray:
+    with np.errstate(invalid="ignore", over="ignore"):
+        copies = (ratings.astype(each) for each in _RATING_TYPES.values())
+        return next(copy for copy in copies if np.array_equal(copy, ratings, equal_nan=True))
+
+
 def pack_block(ratings: pa.Table) -> pa.Table:
     """Turn one block's ``id, partner, rating, reader`` into a single row of PACKED_BLOCK.
 
@@ -68,10 +76,13 @@ def pack_block(ratings: pa.Table) -> pa.Table:
         "starts": starts.astype(np.int32),
         "readers": _distinct_per_owner(owners, ratings["reader"].to_numpy(), len(ids)),
         "partners": partners,
-        "places": places.astype(np.int32),
-        "ratings": ratings["rating"].to_numpy().astype(np.float64),
+    }
+    per_rating = {
+        "places": places.astype(np.min_scalar_type(len(partners))),
+        "ratings": _narrowed(ratings["rating"].to_numpy().astype(np.float64)),
     }
     packed = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
+    packed |= {name: pa.array([one.tobytes()]) for name, one in per_rating.items()}
     return pa.table({"block": ratings["block"][:1], **packed})
 
 
@@ -113,6 +124,14 @@ def _arrays(block: pa.Table, *names: str) -> list[np.ndarray]:
     return [_flat(block[name]).to_numpy() for name in names]
 
 
+def _runs(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's ``places``, ``ratings`` and ``starts``."""
+    partners, starts = _arrays(block, "partners", "starts")
+    places = np.frombuffer(block["places"][0].as_py(), np.min_scalar_type(len(partners)))
+    ratings = block["ratings"][0].as_py()
+    return places, np.frombuffer(ratings, _RATING_TYPES[len(ratings) // len(places)]), starts
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
@@ -127,7 +146,7 @@ def _looked_up(listed: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
 def _partial_equations(block: pa.Table, partners: pa.Table) -> pa.Table:
     """What one block adds to the equations of its ids, given its partners' ``id, factors``."""
     factors = _flat(partners.sort_by("id")["factors"]).to_numpy().reshape(len(partners), -1)
-    sums = _run_sums(factors, *_arrays(block, "places", "ratings", "starts"))
+    sums = _run_sums(factors, *_runs(block))
     return pa.table(
         {"id": _flat(block["ids"]), "readers": _flat(block["readers"]), "sums": _as_lists(sums)}
     )
@@ -148,8 +167,8 @@ def _unsolved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
 def end_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What blocks with ``partner_factors`` add to the equations of their first and last id."""
     for block in _blocks(batches):
-        ids, partners, starts = _arrays(block, "ids", "partners", "starts")
-        places, ratings = _arrays(block, "places", "ratings")
+        ids, partners = _arrays(block, "ids", "partners")
+        places, ratings, starts = _runs(block)
         factors = _looked_up(block["partner_factors"], partners)
         bounds = np.append(starts, len(ratings))
         for end in sorted({0, len(ids) - 1}):
@@ -159,14 +178,27 @@ def end_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _partner_sums(block: pa.Table, factors: np.ndarray) -> np.ndarray:
     """What a block adds to the equations of its partners, given the factors of its own ids."""
-    places, ratings, starts = _arrays(block, "places", "ratings", "starts")
+    places, ratings, starts = _runs(block)
     owners = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(places)))
     counts = np.bincount(places)
     # Narrow integers are sorted in linear time.
-    order = np.argsort(places.astype(np.min_scalar_type(len(counts))), kind="stable")
+    order = np.argsort(places, kind="stable")
     return _run_sums(factors, owners.take(order), ratings.take(order), counts.cumsum() - counts)
 
 
+def _solve_definite(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Gaussian elimination of all systems at once. Positive definite ones need no pivoting."""
+    a, x = matrices.transpose(1, 2, 0).copy(), targets.T.copy()
+    for row in range(1, len(x)):
+        shares = a[:row, row] / a.diagonal().T[:row]
+        a[row, row:] -= np.einsum("kn,kjn->jn", shares, a[:row, row:])
+        x[row] -= np.einsum("kn,kn->n", shares, x[:row])
+    for row in reversed(range(len(x))):
+        x[row] /= a[row, row]
+        x[:row] -= a[:row, row] * x[row]
+    return x.T
+
+
 def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each positive definite A and its b, the x >= 0 that minimizes x'Ax / 2 - b'x, exactly.
 
@@ -175,9 +207,11 @@ def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     last one does, which cannot cycle.
     """
     count, rank = targets.shape
-    solutions, is_free = np.zeros((count, rank)), np.ones((count, rank), bool)
+    solutions = _solve_definite(matrices, targets)
+    is_free = solutions >= 0
     fewest_faults, patience = np.full(count, rank + 1), np.zeros(count, int)
-    rows = np.arange(count)
+    # Most systems have no negative entry to begin with, and are done.
+    rows = np.flatnonzero((solutions < 0).any(axis=1))
     for _ in range(_MOST_ROUNDS):
         a, b, free = matrices[rows], targets[rows], is_free[rows]
         reduced = np.where(free[:, :, None] & free[:, None, :], a, np.eye(rank))
@@ -241,7 +275,7 @@ class Solver:
         if "guess" in block.column_names:
             return _arrays(block, "guess")[0].reshape(len(ids), -1)
         given = _looked_up(block["partner_factors"], partners)
-        factors = self._factors(_run_sums(given, *_arrays(block, "places", "ratings", "starts")))
+        factors = self._factors(_run_sums(given, *_runs(block)))
         if "end_factors" in block.column_names:
             factors[[0, -1]] = _looked_up(block["end_factors"], ids[[0, -1]])
         return factors

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from foldwise.errors import BadLineError
-from foldwise.learning import recommendations
+from foldwise.learning import least_squares, recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix
 from foldwise.learning.least_squares import Solver, pack_block, solve_non_negative
 from foldwise.learning.recommendations import recommend
@@ -199,6 +199,18 @@ def test_a_task_hands_on_one_sum_per_movie_however_many_users_it_has(users_per_b
     assert sent["sums"].to_pylist() == np.outer([3, 1, 1, 1], per_block).tolist()
 
 
+@pytest.mark.parametrize(
+    "odd_rating, width", [(-3, 1), (128, 4), (3.5, 4), (0.1, 8), (2**31 - 1, 8)]
+)
+def test_a_block_stores_ratings_in_few_bytes_and_loses_nothing(odd_rating, width):
+    stars, zeros = [4] * 299 + [odd_rating], np.zeros(300, np.int32)
+    columns = dict(block=zeros, id=zeros, reader=zeros, partner=np.arange(300), rating=stars)
+    block = pack_block(pa.table(columns))
+    assert block.select(["places", "ratings"]).nbytes <= 300 * (2 + width) + 16
+    places, ratings, _ = least_squares._runs(block)
+    assert (places.tolist(), ratings.tolist()) == ([*range(300)], stars)
+
+
 def test_a_refresh_fits_the_delivering_users_and_no_one_else(spark, tmp_path):
     users, movies = {1: [1.0, 1.0], 2: [0.5, 0.5]}, {8: [2.0, 0.25], 9: [0.0, 1.5]}
     history = [(1, 1, 8, 4, 0), (2, 2, 9, 3, 0), (3, 1, None, 3, 0)]
