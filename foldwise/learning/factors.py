@@ -10,7 +10,8 @@ task solves its users and hands on one sum per movie. For a larger catalog the r
 second time, sorted by movie, and a factor goes only to the blocks that need it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -139,10 +140,11 @@ class _Cuts:
 class _Side:
     """Ratings that have their ``user_block`` and ``movie_block``, packed by one of the two."""
 
-    def __init__(self, placed: DataFrame, cuts: _Cuts):
+    def __init__(self, placed: DataFrame, cuts: _Cuts, has_folds: bool = False):
         self.cuts = cuts
         columns = [f"{kind}_{name}" for kind in (cuts.kind, cuts.other) for name in ("block", "id")]
-        rows = placed.select(*columns, "rating").toDF("block", "id", "reader", "partner", "rating")
+        values = ["rating", "fold"] if has_folds else ["rating"]
+        rows = placed.select(*columns, *values).toDF("block", "id", "reader", "partner", *values)
         self.blocks = checkpoint(
             self._dealt(rows).mapInArrow(least_squares.pack_partition, least_squares.PACKED_BLOCK)
         )
@@ -153,6 +155,12 @@ class _Side:
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return self._dealt(rows).groupBy("block")
 
+    def without(self, fold: int) -> "_Side":
+        """The same blocks, less the ratings of one fold. Nothing is shuffled."""
+        rest, drop_fold = copy(self), partial(least_squares.without_fold, fold=fold)
+        rest.blocks = checkpoint(self.blocks.mapInArrow(drop_fold, least_squares.PACKED_BLOCK))
+        return rest
+
     def partners(self) -> DataFrame:
         """Each ``block`` with every ``id`` of the other side whose factors it needs."""
         # The alias makes a new column, which Spark can tell from the old one when both meet again.
@@ -190,8 +198,14 @@ def _solver(settings: FactorSettings) -> least_squares.Solver:
     return least_squares.Solver(settings.rank, settings.regularization)
 
 
-def _user_side(ratings: DataFrame, cuts: _Cuts) -> _Side:
-    return _Side(cuts.place(ratings).withColumn("movie_block", F.lit(0)), cuts)
+def _user_side(ratings: DataFrame, cuts: _Cuts, has_folds: bool = False) -> _Side:
+    return _Side(cuts.place(ratings).withColumn("movie_block", F.lit(0)), cuts, has_folds)
+
+
+def _measure(ratings: DataFrame, rank: int) -> tuple[int, bool]:
+    """The number of ratings, and whether their movies are few enough to fit in place."""
+    size, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+    return size, movies * least_squares.equation_bytes(rank) <= joins.BROADCAST_BYTES
 
 
 def _with_listed(blocks: DataFrame, name: str, solutions: DataFrame) -> DataFrame:
@@ -249,9 +263,9 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame, rank: int = FactorSettings.rank):
         self._spark = ratings.sparkSession
-        self.size, movies = ratings.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+        self.size, in_place = _measure(ratings, rank)
         cuts = partial(_Cuts, ratings, self.size)
-        if movies * least_squares.equation_bytes(rank) <= joins.BROADCAST_BYTES:
+        if in_place:
             self._sides, self._fit = [_user_side(ratings, cuts("user"))], _fit_in_place
         else:
             by_user, by_movie = map_together(self._spark, cuts, KINDS)
@@ -259,6 +273,30 @@ class RatingMatrix:
             self._sides = map_together(self._spark, partial(_Side, placed), (by_user, by_movie))
             self._fit = _fit_by_exchange
 
+    @classmethod
+    def without_each_fold(
+        cls, ratings: DataFrame, folds: Sequence[int], rank: int = FactorSettings.rank
+    ) -> list["RatingMatrix"]:
+        """For each of ``folds``, the ratings that have another ``fold``, a number from 0 to 255.
+
+        If the movies are few enough to fit in place, one shuffle of the ratings serves all folds.
+        """
+        spark = ratings.sparkSession
+        size, in_place = _measure(ratings, rank)
+        if not in_place:
+            bases = (ratings.where(F.col("fold") != fold) for fold in folds)
+            return map_together(spark, partial(cls, rank=rank), bases)
+        whole = _user_side(ratings, _Cuts(ratings, size, "user"), has_folds=True)
+        fold_sizes = dict(ratings.groupBy("fold").count().collect())
+
+        def without(fold: int) -> RatingMatrix:
+            base = cls.__new__(cls)
+            base._spark, base.size = spark, size - fold_sizes.get(fold, 0)
+            base._sides, base._fit = [whole.without(fold)], _fit_in_place
+            return base
+
+        return map_together(spark, without, folds)
+
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Solve for the movies and then the users, once per iteration."""
         if min(settings.iterations, settings.rank) < 1:

@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What there is one of per rating is kept as bytes, in the narrowest type that loses nothing.
 PACKED_BLOCK = (
     "block INT, ids ARRAY<BIGINT>, starts ARRAY<INT>, readers ARRAY<ARRAY<INT>>, "
-    "partners ARRAY<BIGINT>, places BINARY, ratings BINARY"
+    "partners ARRAY<BIGINT>, places BINARY, ratings BINARY, folds BINARY"
 )
 # An id has its ``factors``, or else the ``sums`` of a part of its normal equations: the upper
 # triangle of the Gram matrix, the right-hand side and the number of ratings.
@@ -66,7 +66,8 @@ def _narrowed(ratings: np.ndarray) -> np.ndarray:
 def pack_block(ratings: pa.Table) -> pa.Table:
     """Turn one block's ``id, partner, rating, reader`` into a single row of PACKED_BLOCK.
 
-    A rating's reader is the block that holds it on the partner's side.
+    A rating's reader is the block that holds it on the partner's side. Ratings may have a ``fold``
+    from 0 to 255.
     """
     ratings = ratings.sort_by([(name, "ascending") for name in ("id", "partner", "rating")])
     ids, starts, owners = np.unique(ratings["id"], return_index=True, return_inverse=True)
@@ -77,9 +78,11 @@ def pack_block(ratings: pa.Table) -> pa.Table:
         "readers": _distinct_per_owner(owners, ratings["reader"].to_numpy(), len(ids)),
         "partners": partners,
     }
+    folds = ratings["fold"] if "fold" in ratings.column_names else pa.array([])
     per_rating = {
         "places": places.astype(np.min_scalar_type(len(partners))),
         "ratings": _narrowed(ratings["rating"].to_numpy().astype(np.float64)),
+        "folds": folds.cast(pa.uint8()).to_numpy(),
     }
     packed = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
     packed |= {name: pa.array([one.tobytes()]) for name, one in per_rating.items()}
@@ -136,6 +139,23 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
+def without_fold(batches: Iterable[pa.RecordBatch], fold: int) -> Iterator[pa.RecordBatch]:
+    """Blocks whose only reader is 0, less the ratings of one fold. Emptied blocks are dropped."""
+    for block in _blocks(batches):
+        kept = np.frombuffer(block["folds"][0].as_py(), np.uint8) != fold
+        if count := np.count_nonzero(kept):
+            ids, partners = _arrays(block, "ids", "partners")
+            places, ratings, starts = _runs(block)
+            rest = {
+                "block": pa.repeat(block["block"][0], count),
+                "id": np.repeat(ids, np.diff(starts, append=len(kept)))[kept],
+                "reader": np.zeros(count, np.int32),
+                "partner": partners[places[kept]],
+                "rating": ratings[kept],
+            }
+            yield from pack_block(pa.table(rest)).to_batches()
+
+
 def _looked_up(listed: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
     """The factors of ``ids``, from one list of ``id, factors`` that is sorted and has them all."""
     known, factors = _flat(listed).flatten()

@@ -223,10 +223,11 @@ def five_fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on each of the five base sets, test on its fold, and average the errors."""
     ratings = usable_by_fold(read_table(spark, data_dir, "ratings"))
     fold_sizes = dict(ratings.groupBy("fold").count().collect())
+    bases = dict(zip(FOLD_NUMBERS, RatingMatrix.without_each_fold(ratings, FOLD_NUMBERS)))
 
     def validate(fold: int) -> tuple:
         held_out = ratings.where(F.col("fold") == fold)
-        model = RatingMatrix(ratings.where(F.col("fold") != fold)).fit()
+        model = bases[fold].fit()
         scored_rows, error = measure_error(model, held_out)
         return fold, scored_rows, fold_sizes.get(fold, 0) - scored_rows, error
 

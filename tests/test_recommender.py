@@ -211,6 +211,29 @@ def test_a_block_stores_ratings_in_few_bytes_and_loses_nothing(odd_rating, width
     assert (places.tolist(), ratings.tolist()) == ([*range(300)], stars)
 
 
+@pytest.mark.parametrize("broadcast_bytes, layouts", [(2**20, 1), (-1, 2)])
+def test_folds_share_a_layout_and_get_the_factors_of_their_own_base(
+    spark, monkeypatch, broadcast_bytes, layouts
+):
+    own = [row for row in USABLE if row[1] == 2**33 + 1]
+    rows = USABLE[-500:] + [(-10 - place, *row[1:]) for place, row in enumerate(own * 40)]
+    # The rare user and the rare movie occur in one fold only.
+    folded = [(*row, 1 if row in RARE else row[0] % 2 + 1) for row in rows]
+    ratings = literal_table(spark, folded, f"{TABLES['ratings']}, fold INT")
+    settings = FactorSettings(iterations=2, rank=3)
+    expected = RatingMatrix(ratings.where("fold != 1")).fit(settings)
+
+    monkeypatch.setattr("foldwise.learning.factors.RATINGS_PER_BLOCK", (400, 400))
+    monkeypatch.setattr("foldwise.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    bases = RatingMatrix.without_each_fold(ratings, (1, 2))
+    assert len({base._sides[0].cuts for base in bases}) == layouts
+    assert [base.size for base in bases] == [sum(row[-1] != k for row in folded) for k in (1, 2)]
+    model = bases[0].fit(settings)
+    for found, wanted in ((model.users, expected.users), (model.movies, expected.movies)):
+        close = [(one, pytest.approx(each, abs=1e-5)) for one, each in rows_of(wanted)]
+        assert rows_of(found) == close
+
+
 def test_a_refresh_fits_the_delivering_users_and_no_one_else(spark, tmp_path):
     users, movies = {1: [1.0, 1.0], 2: [0.5, 0.5]}, {8: [2.0, 0.25], 9: [0.0, 1.5]}
     history = [(1, 1, 8, 4, 0), (2, 2, 9, 3, 0), (3, 1, None, 3, 0)]
