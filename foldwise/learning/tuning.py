@@ -1,7 +1,8 @@
 """Grid search by cross-validated ROC area.
 
-Every setting is fitted to every fold. Only boosting runs that differ in nothing but their number of
-rounds share a fit, since the shorter ones are the first trees of the longest.
+Every setting is fitted to every fold. Boosting runs that differ in nothing but their number of
+rounds share a fit, since the shorter ones are the first trees of the longest. So do plain decision
+trees that differ only in their depth. Forests share nothing, as their depth affects their draws.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,7 @@ from itertools import product
 from operator import add
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise import paths
@@ -23,6 +24,7 @@ from foldwise.learning.classifiers import (
     decision_tree,
     random_forest,
 )
+from foldwise.learning.tree_grid import TreeFit, held_out_counts
 from foldwise.learning.validation import margins_after, probabilities
 from foldwise.operators.ranking import report_place
 from foldwise.operators.roc import roc_area, score_counts
@@ -37,6 +39,7 @@ ROWS_PER_TASK = (250_000, 2_000_000)
 CACHED_BYTES_PER_CORE = 256 * 2**20
 
 _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
+_MODEL_KEY = ["fit", "cut"]
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,11 @@ class Grid:
     axes: Mapping[str, Sequence]
     concurrent_fits: int = 2 * FOLDS
 
+    @property
+    def grows_together(self) -> bool:
+        """Whether all fits are made in the same passes over the rows, instead of one by one."""
+        return self.learner is decision_tree
+
     def settings(self) -> list[dict]:
         """All combinations, the last axis varying fastest."""
         return [dict(zip(self.axes, values)) for values in product(*self.axes.values())]
@@ -79,19 +87,13 @@ def fits_at_a_time(training: TrainingSet, grid: Grid) -> int:
     return max(1, min(grid.concurrent_fits, room // training.cached_bytes))
 
 
-def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> DataFrame:
-    """One row per setting, with its ``mean_auc`` over random folds and ``is_best``.
-
-    All settings share the folds. A fold with one class has no area and is left out of the mean.
-    """
+def _fitted_apart(
+    training: TrainingSet, grid: Grid, fold_of_row: Column, folds: Sequence[int]
+) -> tuple[DataFrame, list[tuple]]:
+    """Held-out score counts per ``fit`` and ``cut``, and the settings that these stand for."""
     spark, rounds = training.rows.sparkSession, list(grid.axes.get("rounds", ()))
-    fold_of_row = random_fold("id", folds)
-    filled_folds = sorted(training.rows.agg(F.collect_set(fold_of_row)).first()[0])
-    if len(filled_folds) < 2:
-        raise TooFewRowsError("cross-validation needs rows in at least two folds")
-
     fits, readings = [], []
-    for (number, setting), fold in product(enumerate(grid.settings()), filled_folds):
+    for (number, setting), fold in product(enumerate(grid.settings()), folds):
         fit = ({**setting, "rounds": max(rounds)} if rounds else setting, fold)
         if fit not in fits:
             fits.append(fit)
@@ -110,16 +112,45 @@ def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> Dat
     deepest_first = sorted(range(len(fits)), key=lambda fit: -fits[fit][0].get("max_depth", 0))
     map_together(spark, fit_and_record, deepest_first, fits_at_a_time(training, grid))
 
-    model_key = ["fit", "cut"]
     scores = spark.read.parquet(records).selectExpr(
         "fit", "label AS true_class", "posexplode(scores) AS (cut, score)"
     )
-    areas = roc_area(score_counts(scores, model_key), model_key)
+    return score_counts(scores, _MODEL_KEY), readings
+
+
+def _grown_together(
+    training: TrainingSet, grid: Grid, fold_of_row: Column, folds: Sequence[int]
+) -> tuple[DataFrame, list[tuple]]:
+    """Like :func:`_fitted_apart`, for plain decision trees."""
+    learners = [grid.learner(**setting) for setting in grid.settings()]
+    depths = sorted({learner.getMaxDepth() for learner in learners})
+    fits, readings = {}, []
+    for (number, setting), fold in product(enumerate(grid.settings()), folds):
+        learner = learners[number]
+        fit = TreeFit(fold, learner.getMaxBins(), learner.getImpurity().lower())
+        cut = depths.index(learner.getMaxDepth())
+        readings.append((fits.setdefault(fit, len(fits)), cut, number, *setting.values()))
+    return held_out_counts(training, fold_of_row, list(fits), depths), readings
+
+
+def cross_validate(training: TrainingSet, grid: Grid, folds: int = FOLDS) -> DataFrame:
+    """One row per setting, with its ``mean_auc`` over random folds and ``is_best``.
+
+    All settings share the folds. A fold with one class has no area and is left out of the mean.
+    """
+    spark, fold_of_row = training.rows.sparkSession, random_fold("id", folds)
+    filled_folds = sorted(training.rows.agg(F.collect_set(fold_of_row)).first()[0])
+    if len(filled_folds) < 2:
+        raise TooFewRowsError("cross-validation needs rows in at least two folds")
+
+    validate = _grown_together if grid.grows_together else _fitted_apart
+    counts, readings = validate(training, grid, fold_of_row, filled_folds)
+    areas = roc_area(counts, _MODEL_KEY)
     # Adding in sorted order keeps the means of equivalent settings exactly equal.
     mean_auc = F.try_divide(F.aggregate("areas", F.lit(0.0), add), F.size("areas"))
     means = (
         literal_table(spark, readings, f"fit INT, cut INT, setting INT, {grid.schema()}")
-        .join(areas, model_key)
+        .join(areas, _MODEL_KEY)
         .groupBy("setting", *grid.axes)
         .agg(F.sort_array(F.collect_list("auc")).alias("areas"))
         .withColumn("mean_auc", mean_auc)
@@ -140,8 +171,10 @@ class Tuned:
 
 def tune(rows: DataFrame, features: Sequence[str], target: str, grid: Grid) -> Tuned:
     """Cross-validate ``grid`` on usable ``rows`` and refit the best setting to all of them."""
-    scores = cross_validate(TrainingSet(rows, features, target, ROWS_PER_TASK), grid)
+    laid_out = partial(TrainingSet, rows, features, target)
+    training = laid_out() if grid.grows_together else laid_out(ROWS_PER_TASK)
+    scores = cross_validate(training, grid)
     best = scores.where("is_best").first()
     setting = {name: best[name] for name in grid.axes}
-    winner = TrainingSet(rows, features, target).fit(grid.learner(**setting))
+    winner = (training if grid.grows_together else laid_out()).fit(grid.learner(**setting))
     return Tuned(winner, setting, best.mean_auc, scores)

@@ -3,19 +3,20 @@
 from dataclasses import replace
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from foldwise.errors import TooFewRowsError
-from foldwise.learning import tuning
-from foldwise.learning.classifiers import Classifier, TrainingSet, random_forest
+from foldwise.learning import tree_grid, tuning
+from foldwise.learning.classifiers import Classifier, TrainingSet, decision_tree, random_forest
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, cross_validate
 from foldwise.operators.splits import random_fold
 from foldwise.parallel import map_together
 from foldwise.plans.health.models import boosting_grid_scores
 from foldwise.plans.health.training import tune_and_report
 from foldwise.sources.csv_files import write_csv
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import literal_table, read_table
 from tests.support import pairwise_auc, rows_of
 
 DEPTHS = {"max_bins": (8,), "max_depth": (1, 3, 5, 12), "impurity": ("gini",)}
@@ -58,6 +59,36 @@ def test_scores_equal_those_of_separate_fits(spark, experiment, grid):
     assert [row.mean_auc for row in rows] == pytest.approx(map_together(spark, mean_area, rows))
 
 
+def test_trees_grown_together_score_like_separate_fits_however_the_work_is_cut(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    values = np.column_stack([draw.normal(size=(900, 2)), draw.integers(-1, 3, (900, 2))])
+    # Equal rows of both labels make a large node that no split can divide.
+    values[:200] = 0
+    labels = (values.sum(axis=1) + draw.normal(size=900) > 0.5).astype(float)
+    rows = [(place, *row) for place, row in enumerate(np.column_stack([values, labels]).tolist())]
+    schema = "id BIGINT, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, y DOUBLE"
+    training = TrainingSet(literal_table(spark, rows, schema), list("abcd"), "y")
+    axes = {"max_bins": (3, 90), "max_depth": (0, 4, 30), "impurity": ("entropy", "gini")}
+    grid = replace(TREE_GRID, axes=axes)
+    apart = replace(grid, learner=lambda **setting: decision_tree(**setting))
+    expected = [
+        (*setting, pytest.approx(area, abs=1e-12), is_best)
+        for *setting, area, is_best in rows_of(cross_validate(training, apart, folds=2))
+    ]
+
+    monkeypatch.delattr(TrainingSet, "fit_trees")
+    for rows_per_branch in (1_000, 150):
+        monkeypatch.setattr(tree_grid, "ROWS_PER_BRANCH", rows_per_branch)
+        assert rows_of(cross_validate(training, grid, folds=2)) == expected
+
+
+@pytest.mark.parametrize("label, area", [("1", None), ("id % 2", 0.5)])
+def test_trees_that_cannot_split_are_scored_all_the_same(spark, label, area):
+    rows = spark.range(60).selectExpr("id", "0D AS x", f"double({label}) AS y")
+    scores = cross_validate(TrainingSet(rows, ["x"], "y"), TREE_GRID)
+    assert rows_of(scores, "mean_auc") == [(area,)] * 40
+
+
 def test_tuning_job_reports_all_scores_and_saves_the_winner(spark, awkward_dir, tmp_path):
     offline, model_dir = str(tmp_path / "offline"), str(tmp_path / "model")
     write_csv(read_table(spark, awkward_dir, "survey_rows"), offline)
