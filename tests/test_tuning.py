@@ -9,7 +9,13 @@ from pyspark.ml.functions import vector_to_array
 
 from foldwise.errors import TooFewRowsError
 from foldwise.learning import tree_grid, tuning
-from foldwise.learning.classifiers import Classifier, TrainingSet, decision_tree, random_forest
+from foldwise.learning.classifiers import (
+    Classifier,
+    TrainingSet,
+    boosted_trees,
+    decision_tree,
+    random_forest,
+)
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, cross_validate
 from foldwise.operators.splits import random_fold
 from foldwise.parallel import map_together
@@ -89,6 +95,42 @@ def test_trees_that_cannot_split_are_scored_all_the_same(spark, label, area):
     assert rows_of(scores, "mean_auc") == [(area,)] * 40
 
 
+@pytest.fixture(scope="module")
+def noisy_rows(spark):
+    draw = np.random.default_rng(1)
+    values = np.column_stack([draw.normal(size=(3_000, 2)), draw.integers(-1, 3, (3_000, 3))])
+    # Equal rows of both labels make a large node that no split can divide.
+    values[:900] = 0
+    labels = (values.sum(axis=1) + 3 * draw.normal(size=3_000) > 1).astype(float)
+    table = np.column_stack([values, labels]).tolist()
+    rows = [(place // 2 or None, *row) for place, row in enumerate(table)]
+    schema = "id BIGINT, a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, e DOUBLE, y DOUBLE"
+    return TrainingSet(literal_table(spark, rows, schema), list("abcde"), "y")
+
+
+def test_trees_boosted_together_score_like_separate_fits(noisy_rows, monkeypatch):
+    axes = {"max_bins": (3, 8), "rounds": (3, 1), "max_depth": (0, 3), "step": (0.1, 0.7)}
+    grid = replace(BOOSTING_GRID, axes=axes)
+    apart = replace(grid, learner=lambda **setting: boosted_trees(**setting))
+    expected = [
+        (*setting, pytest.approx(area, abs=1e-12), is_best)
+        for *setting, area, is_best in rows_of(cross_validate(noisy_rows, apart, folds=2))
+    ]
+
+    monkeypatch.delattr(TrainingSet, "fit_trees")
+    for rows_per_branch in (3_000, 800):
+        monkeypatch.setattr(tree_grid, "ROWS_PER_BRANCH", rows_per_branch)
+        assert rows_of(cross_validate(noisy_rows, grid, folds=2)) == expected
+
+
+def test_deep_boosted_trees_do_not_depend_on_how_the_work_is_cut(noisy_rows, monkeypatch):
+    grid = replace(BOOSTING_GRID, axes={"rounds": (2,), "max_depth": (15,)})
+    whole = cross_validate(noisy_rows, grid, folds=2).first().mean_auc
+    monkeypatch.setattr(tree_grid, "ROWS_PER_BRANCH", 1_500)
+    monkeypatch.setattr(tree_grid, "ROWS_PER_BLOCK", 200)
+    assert cross_validate(noisy_rows, grid, folds=2).first().mean_auc == whole
+
+
 def test_tuning_job_reports_all_scores_and_saves_the_winner(spark, awkward_dir, tmp_path):
     offline, model_dir = str(tmp_path / "offline"), str(tmp_path / "model")
     write_csv(read_table(spark, awkward_dir, "survey_rows"), offline)
