@@ -5,6 +5,7 @@ The rows of every smaller node are shuffled to a task, which grows the node's wh
 number of Spark jobs depends neither on the number of fits nor on the depth of their branches.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
@@ -19,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from foldwise.functions.draws import hash_bucket
 from foldwise.learning import ensemble_sums, tree_grid
 from foldwise.learning.classifiers import TrainingSet
-from foldwise.learning.ensemble_sums import Bins, Boosted, Branch, Member
-from foldwise.learning.tree_counts import NEVER, Coding
+from foldwise.learning.ensemble_sums import Bagged, Bins, Boosted, Branch, Member
+from foldwise.learning.tree_counts import IMPURITIES, Coding
 from foldwise.parallel import in_whole_waves, task_count
 from foldwise.workspace import ScratchTable, free_spent_shuffles, materialize
 
@@ -39,6 +40,16 @@ class BoostingFit(NamedTuple):
     step: float
 
 
+class ForestFit(NamedTuple):
+    """A random forest to be fitted to all rows but those of ``fold``."""
+
+    fold: int
+    max_bins: int
+    impurity: str
+    trees: int
+    seed: int
+
+
 def _binned(
     training: TrainingSet, fold_of_row: Column, fits: Sequence[tuple]
 ) -> tuple[DataFrame, Coding, list[Bins]]:
@@ -71,6 +82,11 @@ def _split_large_nodes(
     return tops
 
 
+def _tasks_for(rows: DataFrame, rows_of_all_trees: int) -> int:
+    count = task_count(rows.sparkSession, rows_of_all_trees, tree_grid.ROWS_PER_GROWING_TASK)
+    return in_whole_waves(rows.sparkSession, count)
+
+
 def _grow_branches(
     rows: DataFrame,
     row_count: int,
@@ -79,14 +95,13 @@ def _grow_branches(
     grow: Callable[[pa.Table, dict[int, Branch]], pa.Table],
 ) -> DataFrame:
     """What ``grow`` makes of the rows in each leaf of ``tops``. Large leaves are never gathered."""
-    spark, branches = rows.sparkSession, []
+    branches = []
     for tree, top in tops.items():
         sizes = [row_count] if top.totals is None else top.totals[2]
-        for node in np.flatnonzero(top.cuts == NEVER).tolist():
+        for node in np.flatnonzero(top.lefts == np.arange(len(sizes))).tolist():
             if sizes[node] <= tree_grid.ROWS_PER_BRANCH:
                 branches.append((sizes[node] * (1 + top.member.max_depth), tree, node))
-    count = task_count(spark, row_count * len(tops), tree_grid.ROWS_PER_GROWING_TASK)
-    tasks, loads = {}, np.zeros(in_whole_waves(spark, count))
+    tasks, loads = {}, np.zeros(_tasks_for(rows, row_count * len(tops)))
     for work, tree, node in sorted(branches, reverse=True):
         tasks[tree, node] = idlest = int(loads.argmin())
         loads[idlest] += work
@@ -144,3 +159,39 @@ def boosted_counts(
                 found = scored.mapInArrow(ensemble_sums.count_margins, ensemble_sums.SCORE_COUNTS)
                 counts.append(materialize(found))
     return _added_up(reduce(DataFrame.union, counts))
+
+
+def forest_counts(
+    training: TrainingSet, fold_of_row: Column, fits: Sequence[ForestFit], depths: Sequence[int]
+) -> DataFrame:
+    """The held-out ``positives`` and ``negatives`` per ``score``, the probability of label 1.
+
+    ``fit`` is a place in ``fits``, and ``cut`` one in ``depths``. Unlike MLlib's, these draws don't
+    depend on depth or on the order of nodes, so the forest of a lesser depth is exactly the top of
+    the deepest one, on data of any size.
+    """
+    for fit in fits:
+        has_shape = fit.max_bins >= 2 and 0 <= min(depths) <= max(depths) <= MAX_DEPTH
+        if not has_shape or fit.impurity not in IMPURITIES or fit.trees < 1:
+            raise ValueError(f"no forest can be grown as {fit} to the depths {depths}")
+    blocks, coding, bins = _binned(training, fold_of_row, fits)
+    members = [
+        Bagged(fit.fold, own, max(depths), fit.impurity, fit.trees, number, fit.seed)
+        for fit, own in zip(fits, bins)
+        for number in range(fit.trees)
+    ]
+    forests = [place for place, fit in enumerate(fits) for _ in range(fit.trees)]
+    tops = _split_large_nodes(blocks, training.row_count, coding, members)
+    vote = partial(ensemble_sums.vote_branch, fits=forests, depths=depths)
+    votes = materialize(_grow_branches(blocks, training.row_count, coding, tops, vote))
+
+    grafts = defaultdict(list)
+    for tree, *graft in votes.select("tree", "node", "opens").distinct().collect():
+        grafts[tree].append(graft)
+    pruned = {tree: top.pruned(depths, grafts[tree]) for tree, top in tops.items() if top.splits}
+    tasks = _tasks_for(blocks, training.row_count * len(tops))
+    by_block = votes.repartition(tasks, "fit", "block").groupBy("fit", "block")
+    counts = by_block.applyInArrow(
+        lambda pieces: ensemble_sums.count_votes(pieces, pruned, depths), ensemble_sums.SCORE_COUNTS
+    )
+    return _added_up(counts)

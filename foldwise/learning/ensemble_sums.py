@@ -7,6 +7,7 @@ good splits: the first feature and the lowest bin win.
 This module travels with the tasks, like ``tree_counts``, the only one that it may import.
 """
 
+import math
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from foldwise.learning.tree_counts import NEVER, Coding
+from foldwise.learning.tree_counts import IMPURITIES, NEVER, Coding
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Packed ``arrays`` about some rows of one tree. Each step fills the other columns that it needs.
 PIECES = pa.schema(
-    [(name, pa.int32()) for name in ("tree", "node", "task", "cut")]
+    [(name, pa.int32()) for name in ("fit", "tree", "node", "task", "cut", "opens")]
     + [("block", pa.int64()), ("part", pa.int64()), ("size", pa.int64()), ("arrays", pa.binary())]
 )
 CELL_SUMS = "tree INT, cell BIGINT, total DOUBLE"
@@ -36,23 +37,34 @@ _RESIDUAL_UNIT = 2.0**-30
 
 
 def _piece(*arrays: np.ndarray, **columns: int) -> dict:
-    plain = pickle.dumps(arrays)
+    # Column by column, the values compress better.
+    plain = pickle.dumps([*map(np.asfortranarray, arrays)])
     return columns | {"size": len(plain), "arrays": pa.compress(plain, "zstd", asbytes=True)}
 
 
-def _arrays(piece: dict) -> tuple[np.ndarray, ...]:
-    return pickle.loads(pa.decompress(piece["arrays"], piece["size"], "zstd"))
+def _arrays(piece: dict) -> list[np.ndarray]:
+    plain = pa.decompress(piece["arrays"], piece["size"], "zstd")
+    return [*map(np.ascontiguousarray, pickle.loads(plain))]
 
 
-def _gains(left: np.ndarray, total: np.ndarray) -> np.ndarray:
-    right = total - left
-    return (left[1] / left[0] - right[1] / right[0]) ** 2 * (left[0] * right[0])
+def _by_leaf(leaves: np.ndarray) -> np.ndarray:
+    # Narrow integers are sorted in linear time.
+    return leaves.astype(np.min_scalar_type(leaves.max(initial=0))).argsort(kind="stable")
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of unsigned 64-bit keys; different keys never share one."""
+    keys = keys * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
 
 
 class Bins:
     """The ``cuts`` open to a tree, and their ``features``. The last cut sends all rows left.
 
-    Features of few bins are bundled, with a cell for each combination, and added up at once.
+    Features of few bins are bundled, with a cell for each combination. That makes rows shorter,
+    both to shuffle and to add up. ``goes_left`` tells, per cut, the side of each cell.
     """
 
     def __init__(self, feature_of: np.ndarray, bin_ends: np.ndarray):
@@ -61,7 +73,7 @@ class Bins:
         self.cuts, self.features = bin_ends[kept], features[kept]
         bin_of = np.searchsorted(bin_ends, np.arange(len(feature_of)))
         bin_of -= (sizes.cumsum() - sizes)[feature_of]
-        self._bundles, self._goes_left, strides = [], [], np.ones_like(sizes)
+        self._bundles, strides = [], np.ones_like(sizes)
         for feature in np.argsort(-sizes, kind="stable"):
             room = _CELLS_PER_BUNDLE // sizes[feature]
             bundle = next((each for each in self._bundles if sizes[each].prod() <= room), [])
@@ -69,71 +81,125 @@ class Bins:
                 self._bundles.append(bundle)
             strides[feature] = sizes[bundle].prod()
             bundle.append(feature)
-        for bundle in self._bundles:
-            own = np.flatnonzero(np.isin(self.features, bundle))
-            cells, split = np.arange(sizes[bundle].prod())[:, None], self.features[own]
-            bins = cells // strides[split] % sizes[split]
-            self._goes_left.append((own, bins <= bin_of[self.cuts[own]]))
-        cell_type = np.min_scalar_type(max(_CELLS_PER_BUNDLE, sizes.max()))
-        self._offsets = (bin_of * strides[feature_of]).astype(cell_type)
-
-    def cells(self, coded: np.ndarray) -> list[np.ndarray]:
-        """For each bundle, the cell of each row."""
-        return [sum(self._offsets.take(coded[:, at]) for at in each) for each in self._bundles]
+        self._widths = [sizes[bundle].prod() for bundle in self._bundles]
+        self.bundle_of = np.argmax([np.isin(self.features, each) for each in self._bundles], axis=0)
+        split = self.features[:, None]
+        bins = np.arange(max(self._widths)) // strides[split] % sizes[split]
+        self.goes_left = bins <= bin_of[self.cuts, None]
+        self._offsets = (bin_of * strides[feature_of]).astype(np.min_scalar_type(max(self._widths)))
+
+    def cells(self, coded: np.ndarray) -> np.ndarray:
+        """Coded rows as their cell in each bundle, still followed by their fold and label."""
+        cells = (sum(self._offsets.take(coded[:, at]) for at in each) for each in self._bundles)
+        return np.column_stack([*cells, coded[:, -1]])
 
     def sums(
-        self, cells: Sequence, terms: Sequence, rows: np.ndarray, groups: np.ndarray, count: int
+        self, cells: np.ndarray, terms: Sequence, rows: np.ndarray, groups: np.ndarray, count: int
     ) -> np.ndarray:
         """Per term, group and cut, the sum over those of ``rows`` that go left."""
         found = np.empty((len(terms), count, len(self.cuts)))
-        terms = [term.take(rows) for term in terms]
-        for cell, (own, goes_left) in zip(cells, self._goes_left):
-            places = groups * len(goes_left)
-            places += cell.take(rows)
+        cells, terms = cells.take(rows, axis=0), [term.take(rows) for term in terms]
+        for bundle, width in enumerate(self._widths):
+            own, places = np.flatnonzero(self.bundle_of == bundle), groups * width
+            places += cells[:, bundle]
             for sums, term in zip(found, terms):
-                per_cell = np.bincount(places, term, count * len(goes_left))
-                sums[:, own] = per_cell.reshape(count, -1) @ goes_left
+                per_cell = np.bincount(places, term, count * width).reshape(count, width)
+                sums[:, own] = per_cell @ self.goes_left[own, :width].T
         return found
 
 
 @dataclass(frozen=True)
 class Member:
-    """How a tree of an ensemble learns from all folds but one."""
+    """How a tree of an ensemble learns from all folds but one. It keeps a state for each row."""
 
     fold: int
     bins: Bins
     max_depth: int
 
-    def holds_out(self, coded: np.ndarray) -> np.ndarray:
+    def holds_out(self, cells: np.ndarray) -> np.ndarray:
         """Whether each row is of the fold that the tree is scored on."""
-        return coded[:, -1] >> 1 == self.fold
+        return cells[:, -1] >> 1 == self.fold
 
 
 class Boosted(Member):
     """A regression tree for the residuals of logistic loss. A row's state is its margin."""
 
     def start(self, coded: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of a block that the tree needs, and their states."""
-        return coded, np.zeros(len(coded))
+        """The cells and the states of a block's rows."""
+        return self.bins.cells(coded), np.zeros(len(coded))
 
-    def terms(self, coded: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def terms(self, cells: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight and the weighted target of each row."""
-        weights, signs = 1.0 - self.holds_out(coded), 2.0 * (coded[:, -1] & 1) - 1
+        weights, signs = 1.0 - self.holds_out(cells), 2.0 * (cells[:, -1] & 1) - 1
         residuals = 4 * signs / (1 + np.exp(2 * signs * states))
         return weights, weights * np.rint(residuals / _RESIDUAL_UNIT)
 
+    def tries(self, paths: np.ndarray) -> bool:
+        """Every node tries every cut."""
+        return True
+
+    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The fall in variance, times the square of the node's weight."""
+        right = total - left
+        return (left[1] / left[0] - right[1] / right[0]) ** 2 * (left[0] * right[0])
+
+
+@dataclass(frozen=True)
+class Bagged(Member):
+    """Tree ``number`` of a forest of ``trees``.
+
+    A training row's state is how often it was drawn, a held-out row's its place in its block. The
+    features of a node follow from its path alone, so no draw depends on the tree's depth.
+    """
+
+    impurity: str
+    trees: int
+    number: int
+    seed: int
+
+    def draws(self, block: int, size: int) -> np.ndarray:
+        """How often each row of a block is in the tree's bootstrap sample."""
+        return np.random.default_rng([self.seed, self.number, block]).poisson(size=size)
+
+    def start(self, coded: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and the states of those rows of a block that are drawn or held out."""
+        draws, held_out = self.draws(block, len(coded)), self.holds_out(coded)
+        rows = np.flatnonzero(held_out | (draws > 0))
+        states = np.where(held_out.take(rows), rows, draws.take(rows))
+        return self.bins.cells(coded.take(rows, axis=0)), states.astype(np.int32)
+
+    def terms(self, cells: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight and the weighted label of each row."""
+        weights = np.where(self.holds_out(cells), 0.0, states)
+        return weights, weights * (cells[:, -1] & 1)
+
+    def tries(self, paths: np.ndarray) -> np.ndarray:
+        """Per node, the cuts of as many features as the root of their number; all, if alone."""
+        count = int(self.bins.features[-1]) + 1
+        last = (count if self.trees == 1 else math.ceil(math.sqrt(count))) - 1
+        salts = np.random.SeedSequence([self.seed, self.number]).generate_state(count, np.uint64)
+        draws = _scrambled(paths.astype(np.uint64)[:, None] + salts)
+        return (draws <= np.partition(draws, last)[:, last, None]).take(self.bins.features, axis=1)
+
+    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The fall in impurity."""
+        impurity = IMPURITIES[self.impurity]
+        below = (size * impurity(size - ones, ones) for size, ones in (left, total - left))
+        gains = impurity(total[0] - total[1], total[1]) - sum(below) / total[0]
+        return gains * (left[1] * total[0] != total[1] * left[0])
+
 
 class Branch:
     """The nodes below ``path``, as far as they have grown. Path p forks into 2p and 2p + 1.
 
-    ``totals`` has the sums of each node. A right child follows the left one, and a leaf is its own
-    left child. ``splits`` lists the split nodes, level by level.
+    Per node, ``totals`` has its sums and ``cuts`` the place of its cut. A right child follows the
+    left one, and a leaf is its own left child. ``splits`` lists the split nodes, level by level.
     """
 
     def __init__(self, member: Member, path: int = 1):
         self.member, self.splits, self.totals = member, [], None
         self.paths, self.lefts = np.array([path]), np.array([0])
-        self.features, self.cuts = np.array([0]), np.array([NEVER])
+        self.cuts = np.array([len(member.bins.cuts) - 1])
 
     @property
     def may_grow(self) -> bool:
@@ -144,27 +210,29 @@ class Branch:
         """The nodes that were added last."""
         return np.arange(self.lefts[self.splits[-1][0]] if self.splits else 0, len(self.paths))
 
-    def _descend(self, coded: np.ndarray, nodes: np.ndarray) -> None:
-        starts = np.arange(min(len(coded), _ROWS_PER_STEP)) * coded.shape[1]
-        for first in range(0, len(coded), _ROWS_PER_STEP):
+    def _descend(self, cells: np.ndarray, nodes: np.ndarray) -> None:
+        starts = np.arange(min(len(cells), _ROWS_PER_STEP)) * cells.shape[1]
+        bins = self.member.bins
+        bundles, offsets = bins.bundle_of.take(self.cuts), self.cuts * bins.goes_left.shape[1]
+        for first in range(0, len(cells), _ROWS_PER_STEP):
             some = nodes[first : first + _ROWS_PER_STEP]
-            codes = coded[first:].take(starts[: len(some)] + self.features.take(some))
-            np.add(self.lefts.take(some), codes > self.cuts.take(some), out=some)
+            cell = cells[first:].take(starts[: len(some)] + bundles.take(some))
+            np.add(self.lefts.take(some), ~bins.goes_left.take(offsets.take(some) + cell), out=some)
 
-    def leaves_of(self, coded: np.ndarray) -> np.ndarray:
+    def leaves_of(self, cells: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches."""
-        nodes = np.zeros(len(coded), np.intp)
+        nodes = np.zeros(len(cells), np.intp)
         for _ in self.splits:
-            self._descend(coded, nodes)
+            self._descend(cells, nodes)
         return nodes
 
-    def _best_cuts(self, sums: np.ndarray) -> np.ndarray:
+    def _best_cuts(self, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """The place of each node's cut of the highest gain, or -1 if none gains anything."""
-        allowed = (sums[0] > 0) & (sums[0] < sums[0, :, -1:])
+        allowed = (sums[0] > 0) & (sums[0] < sums[0, :, -1:]) & self.member.tries(self.paths[nodes])
         places, gains = np.flatnonzero(allowed), np.zeros(allowed.shape)
         left = np.array([term.take(places) for term in sums])
         total = sums[:, :, -1].take(places // sums.shape[2], axis=1)
-        gains.put(places, _gains(left, total))
+        gains.put(places, self.member.gains(left, total))
         return np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), -1)
 
     def split(self, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -172,30 +240,28 @@ class Branch:
         if self.totals is None:
             self.totals = sums[:, :, -1]
         steps = (slice(at, at + _NODES_PER_STEP) for at in range(0, len(nodes), _NODES_PER_STEP))
-        best = np.concatenate([self._best_cuts(sums[:2, step]) for step in steps])
+        best = np.concatenate([self._best_cuts(nodes[step], sums[:2, step]) for step in steps])
         chosen = np.flatnonzero((best >= 0) & self.may_grow)
         if len(chosen):
             parents, best, bins = nodes[chosen], best[chosen], self.member.bins
             children = len(self.paths) + np.arange(2 * len(parents))
             self.lefts = np.append(self.lefts, children)
-            self.features = np.append(self.features, np.zeros_like(children))
-            self.cuts = np.append(self.cuts, np.full_like(children, NEVER))
+            self.cuts = np.append(self.cuts, np.full_like(children, len(bins.cuts) - 1))
             self.paths = np.append(self.paths, 2 * self.paths[parents, None] + [0, 1])
-            self.lefts[parents] = children[::2]
-            self.features[parents], self.cuts[parents] = bins.features[best], bins.cuts[best]
+            self.lefts[parents], self.cuts[parents] = children[::2], best
             left = sums[:, chosen, best]
             both = np.stack([left, sums[:, chosen, -1] - left], axis=2)
             self.totals = np.hstack([self.totals, both.reshape(len(sums), -1)])
             self.splits.append(parents)
         return chosen
 
-    def grow(self, coded: np.ndarray, cells: Sequence, states: np.ndarray) -> np.ndarray:
+    def grow(self, cells: np.ndarray, states: np.ndarray) -> np.ndarray:
         """Grow the whole branch, given all rows of its root; return the leaf of each row."""
-        terms, bins = self.member.terms(coded, states), self.member.bins
-        nodes, learns = np.zeros(len(coded), np.intp), terms[0] > 0
+        terms, bins = self.member.terms(cells, states), self.member.bins
+        nodes, learns = np.zeros(len(cells), np.intp), terms[0] > 0
         sums = bins.sums(cells, terms, np.flatnonzero(learns), nodes[learns], 1)
         while len(parents := self.split(self.lowest_level(), sums)):
-            self._descend(coded, nodes)
+            self._descend(cells, nodes)
             if not self.may_grow:
                 break
             # Only the smaller child is added up; its sibling has the rest of their parent's sums.
@@ -213,11 +279,33 @@ class Branch:
         """The mean target in each node; 0 without training rows."""
         return self.totals[1] / np.maximum(self.totals[0], 1)
 
+    def pruned(
+        self, depths: Sequence[int], grafts: Iterable[Sequence[int]] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """When each node opens, and the share of label 1 that its rows get at each of ``depths``.
+
+        A branch whose leaves all predict the same is one leaf, as in ``tree_counts``. ``grafts``
+        has ``node, opens`` of the nodes whose branches were grown elsewhere.
+        """
+        shares, opens = self.means(), np.full(len(self.paths), NEVER)
+        for node, opening in grafts:
+            opens[node] = opening
+        for parents in reversed(self.splits):
+            left, depth = self.lefts[parents], int(self.paths[parents[0]]).bit_length()
+            disagree = (shares[left] > 0.5) != (shares[left + 1] > 0.5)
+            opens[parents] = np.where(disagree, depth, np.minimum(opens[left], opens[left + 1]))
+        scores = np.repeat(shares[:, None], len(depths), axis=1)
+        for parents in self.splits:
+            is_closed = np.less(depths, opens[parents, None])
+            for children in (self.lefts[parents], self.lefts[parents] + 1):
+                scores[children] = np.where(is_closed, scores[parents], scores[children])
+        return opens, scores
+
 
 def _rows_by_tree(
     batches: Iterable[pa.RecordBatch], coding: Coding, tops: dict[int, Branch]
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """``tree, block, coded, states`` from PIECES, or from the blocks that all trees start with."""
+    """``tree, block, cells, states`` from PIECES, or from the blocks that all trees start with."""
     for batch in batches:
         if "arrays" in batch.column_names:
             for piece in batch.to_pylist():
@@ -237,13 +325,12 @@ def sum_cells(
 ) -> Iterator[pa.RecordBatch]:
     """A task's CELL_SUMS for ``nodes`` of each tree: weights, weighted targets and rows."""
     totals = {}
-    for tree, _, coded, states in _rows_by_tree(batches, coding, {at: tops[at] for at in nodes}):
+    for tree, _, cells, states in _rows_by_tree(batches, coding, {at: tops[at] for at in nodes}):
         member, place_of = tops[tree].member, np.full(len(tops[tree].paths), -1)
         place_of[nodes[tree]] = np.arange(len(nodes[tree]))
-        places = place_of.take(tops[tree].leaves_of(coded))
+        places = place_of.take(tops[tree].leaves_of(cells))
         if len(rows := np.flatnonzero(places >= 0)):
-            cells = member.bins.cells(coded)
-            terms = [*member.terms(coded, states), np.ones(len(coded))]
+            terms = [*member.terms(cells, states), np.ones(len(cells))]
             found = member.bins.sums(cells, terms, rows, places.take(rows), len(nodes[tree]))
             totals[tree] = totals.get(tree, 0) + found
     for tree, sums in totals.items():
@@ -259,12 +346,12 @@ def cut_pieces(
     tasks: dict[tuple[int, int], int],
 ) -> Iterator[pa.RecordBatch]:
     """Cut rows into PIECES by leaf. One without a task stays a leaf, in a ``part`` per block."""
-    for tree, block, coded, states in _rows_by_tree(batches, coding, tops):
-        leaves, pieces = tops[tree].leaves_of(coded), []
-        order, sizes = leaves.argsort(kind="stable"), np.bincount(leaves)
+    for tree, block, cells, states in _rows_by_tree(batches, coding, tops):
+        leaves, pieces = tops[tree].leaves_of(cells), []
+        order, sizes = _by_leaf(leaves), np.bincount(leaves)
         for node, rows in zip(np.flatnonzero(sizes), np.split(order, sizes[sizes > 0].cumsum())):
             where = {"task": tasks[tree, node]} if (tree, node) in tasks else {"part": block}
-            own = coded.take(rows, axis=0), states.take(rows)
+            own = cells.take(rows, axis=0), states.take(rows)
             pieces.append(_piece(*own, tree=tree, node=node, block=block, **where))
         yield pa.RecordBatch.from_pylist(pieces, PIECES)
 
@@ -284,26 +371,26 @@ def boost_branch(
     """
     pieces, results = group.to_pylist(), []
     tree, node, part = (pieces[0][name] for name in ("tree", "node", "part"))
-    coded, margins = map(np.concatenate, zip(*map(_arrays, pieces)))
+    cells, margins = map(np.concatenate, zip(*map(_arrays, pieces)))
     top = tops[tree]
-    cells, held_out = top.member.bins.cells(coded), top.member.holds_out(coded)
+    held_out = top.member.holds_out(cells)
     for number in rounds:
         if part is None:
             branch = Branch(top.member, top.paths[node])
-            leaves = branch.grow(coded, cells, margins)
+            leaves = branch.grow(cells, margins)
         else:
-            branch, leaves = top, np.full(len(coded), node)
+            branch, leaves = top, np.full(len(cells), node)
         # The first tree predicts the labels, as -1 and 1, which are half of the first residuals.
         step = 0.5 if number == 1 else steps[tree]
         margins += (branch.means() * _RESIDUAL_UNIT * step).take(leaves)
         if number in scored_rounds:
-            scored = coded[held_out, -1] & 1, margins[held_out]
+            scored = cells[held_out, -1] & 1, margins[held_out]
             results.append(_piece(*scored, tree=tree, cut=scored_rounds.index(number)))
     if rounds[-1] < max(scored_rounds):
         # The rows of a leaf are alike, so they compress better side by side.
-        order = leaves.argsort(kind="stable")
+        order = _by_leaf(leaves)
         for rows in np.split(order, range(block_size, len(order), block_size)):
-            results.append(_piece(coded.take(rows, axis=0), margins.take(rows), tree=tree))
+            results.append(_piece(cells.take(rows, axis=0), margins.take(rows), tree=tree))
     return pa.Table.from_pylist(results, PIECES)
 
 
@@ -319,3 +406,48 @@ def count_margins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The SCORE_COUNTS of each of the PIECES that have a ``cut``."""
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         yield _score_counts(piece["tree"], piece["cut"], *_arrays(piece))
+
+
+def vote_branch(
+    group: pa.Table, tops: dict[int, Branch], fits: Sequence[int], depths: Sequence[int]
+) -> pa.Table:
+    """Grow the branch of one node; return PIECES of its votes on the held-out rows of each block.
+
+    ``fits`` has the forest of each tree.
+    """
+    pieces, results = group.to_pylist(), []
+    tree, node, part = (pieces[0][name] for name in ("tree", "node", "part"))
+    codes, states = zip(*map(_arrays, pieces))
+    ends, top = np.cumsum([*map(len, codes)]), tops[tree]
+    cells, states = np.concatenate(codes), np.concatenate(states)
+    if part is None:
+        branch, root = Branch(top.member, top.paths[node]), 0
+        leaves = branch.grow(cells, states)
+    else:
+        branch, root, leaves = top, node, np.full(len(cells), node)
+    opens, scores = branch.pruned(depths)
+    held_out = np.flatnonzero(top.member.holds_out(cells))
+    about = {"fit": fits[tree], "tree": tree, "node": node, "opens": opens[root]}
+    for piece, rows in zip(pieces, np.split(held_out, held_out.searchsorted(ends))):
+        # Equal votes compress better side by side.
+        rows = rows[_by_leaf(leaves[rows])]
+        votes = states[rows], cells[rows, -1] & 1, scores[leaves[rows]]
+        results.append(_piece(*votes, block=piece["block"], **about))
+    return pa.Table.from_pylist(results, PIECES)
+
+
+def count_votes(group: pa.Table, pruned_tops: dict[int, tuple], depths: Sequence[int]) -> pa.Table:
+    """The SCORE_COUNTS of one forest on one block, from the votes of all its branches."""
+    pieces, votes = group.sort_by("tree").to_pylist(), []
+    for piece in pieces:
+        places, labels, scores = _arrays(piece)
+        if piece["tree"] in pruned_tops:
+            opens, above = (each[piece["node"]] for each in pruned_tops[piece["tree"]])
+            scores = np.where(np.less(depths, opens), above, scores)
+        votes.append((places, labels, scores))
+    places, labels, scores = map(np.concatenate, zip(*votes))
+    _, firsts, rows = np.unique(places, return_index=True, return_inverse=True)
+    means = (np.bincount(rows, column) / np.bincount(rows) for column in scores.T)
+    fit, labels = pieces[0]["fit"], labels[firsts]
+    counts = [_score_counts(fit, cut, labels, mean) for cut, mean in enumerate(means)]
+    return pa.Table.from_batches(counts)

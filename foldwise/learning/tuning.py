@@ -1,8 +1,9 @@
 """Grid search by cross-validated ROC area.
 
 Every setting is fitted to every fold. Boosting runs that differ in nothing but their number of
-rounds share a fit, since the shorter ones are the first trees of the longest. So do plain decision
-trees that differ only in their depth. Forests share nothing, as their depth affects their draws.
+rounds share a fit, since the shorter ones are the first trees of the longest. So do the standard
+trees and forests that differ only in their depth, as they are grown here without draws that depend
+on it. Any other learner gets a fit of its own for every depth.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -24,7 +25,7 @@ from foldwise.learning.classifiers import (
     decision_tree,
     random_forest,
 )
-from foldwise.learning.ensemble_grid import BoostingFit, boosted_counts
+from foldwise.learning.ensemble_grid import BoostingFit, ForestFit, boosted_counts, forest_counts
 from foldwise.learning.tree_grid import TreeFit, held_out_counts
 from foldwise.learning.validation import margins_after, probabilities
 from foldwise.operators.ranking import report_place
@@ -47,6 +48,11 @@ def _tree_fit(tree: Estimator, fold: int) -> tuple[TreeFit, int]:
     return TreeFit(fold, tree.getMaxBins(), tree.getImpurity().lower()), tree.getMaxDepth()
 
 
+def _forest_fit(forest: Estimator, fold: int) -> tuple[ForestFit, int]:
+    tree, depth = _tree_fit(forest, fold)
+    return ForestFit(*tree, forest.getNumTrees(), forest.getSeed()), depth
+
+
 def _boosting_fit(trees: Estimator, fold: int) -> tuple[BoostingFit, int]:
     fit = BoostingFit(fold, trees.getMaxBins(), trees.getMaxDepth(), trees.getStepSize())
     return fit, trees.getMaxIter()
@@ -55,6 +61,7 @@ def _boosting_fit(trees: Estimator, fold: int) -> tuple[BoostingFit, int]:
 # Per learner: which fit holds a model, at which depth or round, and what scores all such fits.
 _GROWERS = {
     decision_tree: (_tree_fit, held_out_counts),
+    random_forest: (_forest_fit, forest_counts),
     boosted_trees: (_boosting_fit, boosted_counts),
 }
 

@@ -1,6 +1,7 @@
 """Grid search, against fitting every setting to every fold."""
 
 from dataclasses import replace
+from fractions import Fraction
 from statistics import fmean
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from foldwise.errors import TooFewRowsError
-from foldwise.learning import tree_grid, tuning
+from foldwise.learning import ensemble_grid, tree_grid, tuning
 from foldwise.learning.classifiers import (
     Classifier,
     TrainingSet,
@@ -16,6 +17,7 @@ from foldwise.learning.classifiers import (
     decision_tree,
     random_forest,
 )
+from foldwise.learning.ensemble_sums import Bagged, Bins
 from foldwise.learning.tuning import BOOSTING_GRID, FOREST_GRID, TREE_GRID, cross_validate
 from foldwise.operators.splits import random_fold
 from foldwise.parallel import map_together
@@ -131,6 +133,69 @@ def test_deep_boosted_trees_do_not_depend_on_how_the_work_is_cut(noisy_rows, mon
     assert cross_validate(noisy_rows, grid, folds=2).first().mean_auc == whole
 
 
+def plain_tree(member, coded, weights, depth, path=1):
+    """The share of label 1 that a recursive tree gives each row, and its class if it is a leaf."""
+    labels = coded[:, -1] & 1
+    total = np.array([weights.sum(), weights @ labels])
+    leaf = np.full(len(coded), total[1] / total[0]), bool(2 * total[1] > total[0])
+    best, goes_left, tried = 0, None, member.tries(np.array([path]))[0] & (depth > 0)
+    for feature, cut in zip(member.bins.features[tried], member.bins.cuts[tried]):
+        side = coded[:, feature] <= cut
+        left = np.array([weights[side].sum(), weights[side] @ labels[side]])
+        if 0 < left[0] < total[0] and (gain := member.gains(left, total)) > best:
+            best, goes_left = gain, side
+    if goes_left is None:
+        return leaf
+    shares, classes = np.empty(len(coded)), set()
+    for child, side in enumerate((goes_left, ~goes_left), 2 * path):
+        shares[side], predicted = plain_tree(member, coded[side], weights[side], depth - 1, child)
+        classes.add(predicted)
+    return leaf if classes == {leaf[1]} else (shares, None)
+
+
+def test_forests_grown_together_score_like_one_fit_per_depth(noisy_rows, monkeypatch):
+    fits = [ensemble_grid.ForestFit(fold, 6, "gini", 2, 0) for fold in (1, 2)]
+    blocks, coding, bins = ensemble_grid._binned(noisy_rows, random_fold("id", 2), fits)
+    (block,) = coding.unpack(blocks.toArrow())
+
+    def area(depth, fold):
+        votes, held_out = 0, block[:, -1] // 2 == fold
+        for number in (0, 1):
+            member = Bagged(fold, bins[fold - 1], depth, "gini", 2, number, 0)
+            shares, _ = plain_tree(member, block, member.draws(0, len(block)) * ~held_out, depth)
+            votes += shares[held_out] / 2
+        return pairwise_auc([*zip((block[held_out, -1] & 1).tolist(), votes)])
+
+    depths = (0, 1, 2, 5, 30)
+    expected = [(at, pytest.approx((area(at, 1) + area(at, 2)) / 2, abs=1e-12)) for at in depths]
+    grid = replace(FOREST_GRID, axes={"max_bins": (6,), "max_depth": depths, "impurity": ("gini",)})
+    monkeypatch.delattr(TrainingSet, "fit_trees")
+    for rows_per_branch in (3_000, 300):
+        monkeypatch.setattr(tree_grid, "ROWS_PER_BRANCH", rows_per_branch)
+        assert rows_of(cross_validate(noisy_rows, grid, 2), "max_depth", "mean_auc") == expected
+
+
+def test_a_forest_draws_rows_with_replacement_and_five_of_21_features_per_node():
+    bins = Bins(np.repeat(np.arange(21), 2), np.arange(42))
+    first, second = (Bagged(1, bins, 30, "gini", 2, number, 0) for number in (0, 1))
+    paths, coded = np.arange(1, 20_001), np.zeros((20_000, 22), np.uint8)
+    tried = first.tries(paths)[:, :21]
+    assert set(tried.sum(axis=1)) == {5}
+    assert tried.mean(axis=0) == pytest.approx([5 / 21] * 21, abs=0.015)
+    assert (tried & second.tries(paths)[:, :21]).mean() == pytest.approx((5 / 21) ** 2, abs=0.003)
+    _, draws = first.start(coded, 0)
+    assert (len(draws), draws.sum()) == pytest.approx((20_000 * (1 - 1 / np.e), 20_000), rel=0.03)
+    gain = Fraction(1, 2) - Fraction(4, 10) * Fraction(3, 8) - Fraction(6, 10) * Fraction(4, 9)
+    assert first.gains(np.array([4.0, 1.0]), np.array([10.0, 5.0])) == pytest.approx(float(gain))
+
+
+@pytest.mark.parametrize("grid", [FOREST_GRID, BOOSTING_GRID], ids=["forest", "boosted"])
+def test_ensembles_of_a_few_equal_rows_are_scored_all_the_same(spark, grid):
+    rows = spark.range(3).selectExpr("id", "0D AS x", "1D AS y")
+    scores = cross_validate(TrainingSet(rows, ["x"], "y"), grid)
+    assert rows_of(scores, "mean_auc") == [(None,)] * len(grid.settings())
+
+
 def test_tuning_job_reports_all_scores_and_saves_the_winner(spark, awkward_dir, tmp_path):
     offline, model_dir = str(tmp_path / "offline"), str(tmp_path / "model")
     write_csv(read_table(spark, awkward_dir, "survey_rows"), offline)
