@@ -1,6 +1,7 @@
 """Training, testing and serving the factor model."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import product
 
@@ -26,7 +27,14 @@ from foldwise.plans.ratings.splits import FOLD_NUMBERS, HELD_OUT_PER_USER, usabl
 from foldwise.sources.ratings import read_ratings
 from foldwise.sources.run_log import DEFAULT_EXPERIMENT, Run, RunLog
 from foldwise.sources.tables import literal_table, read_table, table_path
-from foldwise.workspace import materialize, output_path, scratch_folder, write_table
+from foldwise.workspace import (
+    ScratchTable,
+    free_spent_shuffles,
+    materialize,
+    output_path,
+    scratch_folder,
+    write_table,
+)
 
 TUNING_ITERATIONS = (5, 21)
 TUNING_REGULARIZATIONS = (0.01, 0.1, 1.0)
@@ -193,13 +201,29 @@ def movie_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumn("neighbors", F.coalesce("neighbors", F.array()))
 
 
+@contextmanager
+def _base_set(ratings: DataFrame, held_out: DataFrame) -> Iterator[DataFrame]:
+    """The ratings that are not held out, stored for the length of a block.
+
+    Holding out, taking the rest and packing it each shuffle all ratings. The files of one step are
+    given back before the next begins, so that they don't add up on disk.
+    """
+    spark = ratings.sparkSession
+    free_spent_shuffles(spark)
+    with ScratchTable(complement(ratings, held_out, "seq_no")) as base:
+        free_spent_shuffles(spark)
+        yield base
+    free_spent_shuffles(spark)
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each user's first ten ratings from all the others, where the model is able to."""
     ratings = _stored_ratings(spark, data_dir)
     first = first_user_rows(ratings, "user_id", "seq_no", HELD_OUT_PER_USER)
     held_out = materialize(first.drop("user_row"))
-    base = materialize(complement(ratings, held_out, "seq_no"))
-    return RatingMatrix(base).fit().predict(held_out)
+    with _base_set(ratings, held_out) as base:
+        matrix = RatingMatrix(base)
+    return matrix.fit().predict(held_out)
 
 
 def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from foldwise import paths
 from foldwise.errors import BadLineError
 from foldwise.learning import least_squares, recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix
@@ -356,3 +357,28 @@ def test_whole_job_from_text_files(spark, tmp_path):
     runs = rows_of(RunLog(spark, run_log).read(), "iterations", "regularization", "rmse")
     assert runs == [(21, 0.1, rows[0].rmse)]
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line_text") == [("no rating",)]
+
+
+@pytest.fixture
+def base_files_at_fit(spark, monkeypatch):
+    """Whether each file that a job packs its ratings from still exists when the fit begins."""
+    existing = []
+
+    class WatchedMatrix(RatingMatrix):
+        def __init__(self, ratings):
+            super().__init__(ratings)
+            self.files = ratings.inputFiles()
+
+        def fit(self):
+            existing.extend(paths.exists(spark, name) for name in self.files)
+            return super().fit(FactorSettings(iterations=1))
+
+    monkeypatch.setattr(recommender, "RatingMatrix", WatchedMatrix)
+    return existing
+
+
+def test_holdout_frees_its_copy_of_the_ratings_before_the_fit(
+    spark, planted_dir, base_files_at_fit
+):
+    assert recommender.holdout_predictions(spark, planted_dir).collect()
+    assert set(base_files_at_fit) == {False}
