@@ -10,7 +10,7 @@ from foldwise.learning.factors import FactorModel
 from foldwise.operators.confusion import confusion_counts
 from foldwise.parallel import run_together
 from foldwise.sources.lines import numbered_lines
-from foldwise.sources.ratings import bad_lines, good_ratings, parse_rating_lines
+from foldwise.sources.ratings import bad_lines, good_ratings, parse_and_shrink
 from foldwise.streaming.consumer import Batch, Consumer
 from foldwise.streaming.endpoints import Folder
 from foldwise.workspace import cached, replace_table
@@ -29,10 +29,10 @@ def predict_delivered_ratings(
 
     def deliver(batch: Batch) -> None:
         if "line_id" in batch.rows.columns:
-            lines = parse_rating_lines(batch.rows)
+            lines = parse_and_shrink(batch.rows)
         else:
             files = [name for (name,) in batch.rows.select("file_name").distinct().collect()]
-            lines = numbered_lines(batch.rows, files, parse_rating_lines)
+            lines = numbered_lines(batch.rows, files, parse_and_shrink)
         with cached(lines) as parsed:
             run_together(
                 parsed.sparkSession,

@@ -22,6 +22,7 @@ from foldwise.plans.ratings.sql import COLD_START_COUNTS
 from foldwise.schema import TABLES
 from foldwise.sources.run_log import RunLog
 from foldwise.sources.tables import literal_table
+from foldwise.streaming import backfills, monitoring
 from tests.support import rows_of, sql_rows, write_files
 from tests.tables import planted_ratings, write_tables
 
@@ -382,3 +383,22 @@ def test_holdout_frees_its_copy_of_the_ratings_before_the_fit(
 ):
     assert recommender.holdout_predictions(spark, planted_dir).collect()
     assert set(base_files_at_fit) == {False}
+
+
+def test_a_stream_of_ratings_caches_the_text_of_bad_lines_only(spark, tmp_path, monkeypatch):
+    texts, cached = [], monitoring.cached
+
+    def noting(lines):
+        texts.extend(rows_of(lines, "line_id", "line_text"))
+        return cached(lines)
+
+    monkeypatch.setattr(monitoring, "cached", noting)
+    # The corrupted line is made up for the test.
+    lines = [(1, "a", "1\t8\t4\t0\t" + "remark " * 1_000), (2, "a", "no rating")]
+    data_dir, output = write_tables(tmp_path, {"rating_lines": lines}), tmp_path / "out"
+    model_of(spark, {1: [2.0]}, {8: [1.5]}).save(str(output / "model"))
+    predicted = backfills.predict_rating_lines(spark, data_dir, str(output))
+    assert rows_of(predicted) == [(1, 1, 8, 4, 3.0)]
+    assert texts == [(1, None), (2, "no rating")]
+    quarantine = spark.read.parquet(str(output / "quarantine"), recursiveFileLookup=True)
+    assert rows_of(quarantine) == [(2, "a", "no rating", "short")]
