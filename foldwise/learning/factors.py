@@ -236,7 +236,7 @@ def _fit_in_place(by_user: _Side, settings: FactorSettings) -> tuple[DataFrame,
             ends = kept(solved(given, least_squares.end_equations))
             given = _with_listed(given, "end_factors", ends)
     users = given.mapInArrow(solver.inner_factors, movies.schema)
-    return materialize(users.union(ends) if by_user.cuts.split_an_id else users), movies
+    return (users.union(ends) if by_user.cuts.split_an_id else users), movies
 
 
 def _fit_by_exchange(
@@ -252,7 +252,7 @@ def _fit_by_exchange(
         users = by_user.solve(_sent_to_readers(movies), solver)
         movies = by_movie.solve(_sent_to_readers(users), solver)
     movies = materialize(movies)
-    return materialize(by_user.solve(_sent_to_readers(movies), solver)), movies
+    return by_user.solve(_sent_to_readers(movies), solver), movies
 
 
 class RatingMatrix:
@@ -297,13 +297,22 @@ class RatingMatrix:
 
         return map_together(spark, without, folds)
 
-    def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
-        """Solve for the movies and then the users, once per iteration."""
+    def fit(
+        self, settings: FactorSettings = FactorSettings(), store_users: bool = True
+    ) -> FactorModel:
+        """Solve for the movies and then the users, once per iteration.
+
+        Without ``store_users``, the users' last step is taken whenever they are read. That spares a
+        scratch table of all users to a caller who reads them once at most.
+        """
         if min(settings.iterations, settings.rank) < 1:
             raise ValueError("iterations and rank must be positive")
         if not self.size:
             return FactorModel(*(literal_table(self._spark, [], _factor_schema(k)) for k in KINDS))
-        return FactorModel(*map(_as_factors, self._fit(*self._sides, settings), KINDS))
+        users, movies = self._fit(*self._sides, settings)
+        if store_users:
+            users = materialize(users)
+        return FactorModel(*map(_as_factors, (users, movies), KINDS))
 
 
 def fit_users(ratings: DataFrame, model: FactorModel, regularization: float) -> DataFrame:

@@ -195,7 +195,7 @@ def refresh_from_delivery(
 def movie_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every rated movie the five whose factors point most nearly the same way."""
     ratings = _stored_ratings(spark, data_dir)
-    model = RatingMatrix(ratings).fit()
+    model = RatingMatrix(ratings).fit(store_users=False)
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
     listed = counts.join(model.movies, "movie_id").join(similar_movies(model), "movie_id", "left")
     return listed.withColumn("neighbors", F.coalesce("neighbors", F.array()))

@@ -23,6 +23,7 @@ from foldwise.schema import TABLES
 from foldwise.sources.run_log import RunLog
 from foldwise.sources.tables import literal_table
 from foldwise.streaming import backfills, monitoring
+from foldwise.workspace import materialize
 from tests.support import rows_of, sql_rows, write_files
 from tests.tables import planted_ratings, write_tables
 
@@ -402,3 +403,34 @@ def test_a_stream_of_ratings_caches_the_text_of_bad_lines_only(spark, tmp_path,
     assert texts == [(1, None), (2, "no rating")]
     quarantine = spark.read.parquet(str(output / "quarantine"), recursiveFileLookup=True)
     assert rows_of(quarantine) == [(2, "a", "no rating", "short")]
+
+
+@pytest.fixture
+def stored_ids(monkeypatch):
+    """The ids whose factors a job's fit, cut to two iterations, writes to scratch tables."""
+    ids, fit = set(), RatingMatrix.fit
+
+    def noting(rows):
+        stored = materialize(rows)
+        ids.update(row.id for row in stored.collect())
+        return stored
+
+    def short_fit(matrix, **options):
+        return fit(matrix, FactorSettings(iterations=2), **options)
+
+    monkeypatch.setattr("foldwise.learning.factors.materialize", noting)
+    monkeypatch.setattr(RatingMatrix, "fit", short_fit)
+    return ids
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_users_are_the_same_whether_stored_or_not(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("foldwise.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    matrix = RatingMatrix(literal_table(spark, USABLE, TABLES["ratings"]))
+    fit = partial(matrix.fit, FactorSettings(iterations=1))
+    assert rows_of(fit(store_users=False).users) == rows_of(fit().users)
+
+
+def test_finding_neighbors_stores_no_user_factors(spark, planted_dir, stored_ids):
+    listed = recommender.movie_neighbors(spark, planted_dir).collect()
+    assert stored_ids == {row.movie_id for row in listed} == {row[2] for row in USABLE}
