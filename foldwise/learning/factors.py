@@ -120,7 +120,10 @@ class FactorModel:
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """Each ``kind`` and ``entity_id`` with its ``rating_count``."""
-    return by_entity(ratings).groupBy("kind", "entity_id").agg(F.count("*").alias("rating_count"))
+    users, movies = (
+        ratings.groupBy(f"{kind}_id").count().select(F.lit(kind), "*") for kind in KINDS
+    )
+    return users.union(movies).toDF("kind", "entity_id", "rating_count")
 
 
 class _Cuts:

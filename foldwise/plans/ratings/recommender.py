@@ -139,7 +139,8 @@ def _by_kind(model: FactorModel) -> DataFrame:
 def fit_and_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Factorize all stored ratings, save the ``model``, and list every user and movie in it."""
     ratings = _stored_ratings(spark, data_dir)
-    model = RatingMatrix(ratings).fit().save(output_path(spark, output_dir, "model"))
+    fitted = RatingMatrix(ratings).fit(store_users=False)
+    model = fitted.save(output_path(spark, output_dir, "model"))
     return rating_counts(ratings).join(_by_kind(model), _ENTITY)
 
 

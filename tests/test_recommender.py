@@ -24,7 +24,7 @@ from foldwise.sources.run_log import RunLog
 from foldwise.sources.tables import literal_table
 from foldwise.streaming import backfills, monitoring
 from foldwise.workspace import materialize
-from tests.support import rows_of, sql_rows, write_files
+from tests.support import plan_of, rows_of, sql_rows, write_files
 from tests.tables import planted_ratings, write_tables
 
 RARE = [(-1, -5, 2**40, 3, None), (-2, 2**33, 17, 3, 0), (-3, 2**33, 17, 3, 0)]
@@ -434,3 +434,11 @@ def test_users_are_the_same_whether_stored_or_not(spark, monkeypatch, broadcast_
 def test_finding_neighbors_stores_no_user_factors(spark, planted_dir, stored_ids):
     listed = recommender.movie_neighbors(spark, planted_dir).collect()
     assert stored_ids == {row.movie_id for row in listed} == {row[2] for row in USABLE}
+
+
+def test_an_export_doubles_neither_the_ratings_nor_the_users(spark, planted_dir, stored_ids):
+    exported = recommender.fit_and_export(spark, planted_dir)
+    assert "Generate" not in plan_of(exported)
+    assert stored_ids == {row[2] for row in USABLE}
+    users = rows_of(exported.where("kind = 'user'"), "entity_id", "rating_count")
+    assert dict(users) == Counter(row[1] for row in USABLE)
