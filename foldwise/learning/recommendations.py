@@ -20,7 +20,7 @@ from foldwise.functions.columns import constant_array
 from foldwise.functions.draws import hash_bucket
 from foldwise.learning import kernels
 from foldwise.learning.factors import FactorModel
-from foldwise.operators.joins import Lookup
+from foldwise.operators.joins import Lookup, fits_broadcast
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, ranked_lists
 from foldwise.parallel import run_together, task_count
@@ -45,6 +45,14 @@ def _with_rated(visits: DataFrame, excluded: DataFrame | None) -> DataFrame:
     return visits.join(lists, visit, "left")
 
 
+def _still_to_meet(excluded: DataFrame, going_on: DataFrame, last_block: int) -> DataFrame:
+    """Drop excluded pairs that no later visit comes across, as far as that takes no shuffle."""
+    stops, block = going_on.select("user_id", "last_block"), F.col("movie_block")
+    if not fits_broadcast(stops):
+        return excluded.where(block.between(1, last_block))
+    return excluded.join(F.broadcast(stops), "user_id").where(block.between(1, F.col("last_block")))
+
+
 def _tile_winners(
     visits: DataFrame, movies: DataFrame, visit_counts: Mapping[int, int], count: int
 ) -> DataFrame:
@@ -118,7 +126,8 @@ def recommend(
     in_blocks = partial(_blocks_by_length, model.movies.withColumn("length", length), count)
     user_count, movies = run_together(served.sparkSession, served.count, in_blocks)
     if exclude is not None:
-        exclude = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(exclude)
+        pairs = exclude.select("user_id", "movie_id")
+        exclude = Lookup(movies.select("movie_id", "movie_block"), "movie_id").join(pairs)
     visits = _with_rated(served.withColumn("movie_block", F.lit(0)), exclude)
     first = materialize(_tile_winners(visits, movies, {0: user_count}, count))
 
@@ -129,6 +138,8 @@ def recommend(
     backwards = range(max(stops), 0, -1)
     visit_counts = dict(zip(backwards, accumulate(stops.get(block, 0) for block in backwards)))
     visits = going_on.withColumn("movie_block", F.explode(F.sequence(F.lit(1), "last_block")))
+    if exclude is not None:
+        exclude = _still_to_meet(exclude, going_on, max(stops))
     later = _tile_winners(_with_rated(visits, exclude), movies, visit_counts, count)
     best_first = [F.desc("score"), "movie_id"]
     return first_per_group(first.unionByName(later), ["user_id"], best_first, count)

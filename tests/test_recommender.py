@@ -442,3 +442,25 @@ def test_an_export_doubles_neither_the_ratings_nor_the_users(spark, planted_dir,
     assert stored_ids == {row[2] for row in USABLE}
     users = rows_of(exported.where("kind = 'user'"), "entity_id", "rating_count")
     assert dict(users) == Counter(row[1] for row in USABLE)
+
+
+@pytest.mark.parametrize("broadcast_bytes, raters", [(2**20, [2]), (-1, [1, 2])])
+def test_later_blocks_gather_only_ratings_that_they_may_meet(
+    spark, monkeypatch, broadcast_bytes, raters
+):
+    gathered, with_rated = [], recommendations._with_rated
+
+    def noting(visits, excluded):
+        gathered.append(rows_of(excluded, "user_id", "movie_id"))
+        return with_rated(visits, excluded)
+
+    monkeypatch.setattr(recommendations, "_with_rated", noting)
+    monkeypatch.setattr(recommendations, "MOVIES_PER_BLOCK", (6, 12))
+    monkeypatch.setattr("foldwise.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    users = {1: [1.0, 0.0], 2: [0.0, 1.0]}
+    movies = {movie: [float(movie), 0.0] for movie in range(1, 24)} | {0: [0.0, 0.5]}
+    rated = [*product(users, (1, 23))]
+    exclude = literal_table(spark, rated, "user_id BIGINT, movie_id BIGINT")
+    lists = recommend(model_of(spark, users, movies), exclude=exclude)
+    assert rows_of(lists) == [*best_of_all_pairs(users, movies, rated)]
+    assert gathered[-1] == [(user, 1) for user in raters]
