@@ -20,7 +20,7 @@ from foldwise.functions.columns import constant_array
 from foldwise.functions.draws import hash_bucket
 from foldwise.learning import kernels
 from foldwise.learning.factors import FactorModel
-from foldwise.operators.joins import Lookup, fits_broadcast
+from foldwise.operators.joins import Lookup, fits_broadcast, never_broadcast
 from foldwise.operators.ordering import GlobalOrder
 from foldwise.operators.ranking import first_per_group, ranked_lists
 from foldwise.parallel import run_together, task_count
@@ -116,13 +116,15 @@ def recommend(
 ) -> DataFrame:
     """Rows of ``user_id``, ``place``, ``movie_id`` and ``score``; ties go to the lower movie id.
 
-    ``users`` limits the result to its distinct ``user_id`` values that the model knows. ``exclude``
-    holds pairs of ``user_id`` and ``movie_id`` that must not be recommended.
+    ``users`` limits the result to its distinct ``user_id`` values that the model knows; the model's
+    users are then read only once. ``exclude`` holds pairs of ``user_id`` and ``movie_id`` that must
+    not be recommended.
     """
     length = F.sqrt(model.dot("factors", "factors"))
     served = model.users.withColumn("length", length)
     if users is not None:
-        served = served.join(users.select("user_id").distinct(), "user_id")
+        asking = never_broadcast(users.select("user_id").distinct())
+        served = materialize(served.join(asking, "user_id"))
     in_blocks = partial(_blocks_by_length, model.movies.withColumn("length", length), count)
     user_count, movies = run_together(served.sparkSession, served.count, in_blocks)
     if exclude is not None:

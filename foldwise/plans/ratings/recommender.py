@@ -284,7 +284,7 @@ def tune_runs(spark: SparkSession, data_dir: str, run_log: str | None = None) ->
 
 def recommend_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all ratings and recommend five movies, once, to each known user who asked."""
-    model = RatingMatrix(_stored_ratings(spark, data_dir)).fit()
+    model = RatingMatrix(_stored_ratings(spark, data_dir)).fit(store_users=False)
     return recommend(model, users=read_table(spark, data_dir, "viewer_requests"))
 
 

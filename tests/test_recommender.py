@@ -464,3 +464,25 @@ def test_later_blocks_gather_only_ratings_that_they_may_meet(
     lists = recommend(model_of(spark, users, movies), exclude=exclude)
     assert rows_of(lists) == [*best_of_all_pairs(users, movies, rated)]
     assert gathered[-1] == [(user, 1) for user in raters]
+
+
+def counting_reads(rows):
+    """``rows``, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
+def test_serving_some_users_reads_all_users_once(spark):
+    users, movies = {user: [1.0 + user] for user in range(20)}, {8: [1.0], 9: [2.0]}
+    model = model_of(spark, users, movies)
+    counted, reads = counting_reads(model.users)
+    asking = recommender.user_table(spark, [3, 3, 99, None])
+    lists = recommend(FactorModel(counted, model.movies), users=asking)
+    assert rows_of(lists) == [*best_of_all_pairs({3: users[3]}, movies)]
+    assert reads.value == len(users)
