@@ -19,7 +19,7 @@ from foldwise.learning.factors import (
 )
 from foldwise.learning.recommendations import recommend, similar_movies
 from foldwise.operators.errors import error_sums, prediction_error, rmse, rmse_of_sums
-from foldwise.operators.joins import Lookup
+from foldwise.operators.joins import Lookup, fits_broadcast, never_broadcast
 from foldwise.operators.ranking import report_place
 from foldwise.operators.splits import complement, first_user_rows, newest_user_rows, random_side
 from foldwise.parallel import map_together, run_together
@@ -144,6 +144,20 @@ def fit_and_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return rating_counts(ratings).join(_by_kind(model), _ENTITY)
 
 
+def _fit_active(
+    earlier: DataFrame, new: DataFrame, active: DataFrame, model: FactorModel, regularization: float
+) -> DataFrame:
+    """The factors of the ``active`` users, from their ``earlier`` ratings and the ``new`` ones.
+
+    For very many users, picking their ratings would shuffle the whole history in each pass of the
+    fit. All users are then solved, in one shuffle, and picked afterwards.
+    """
+    pick = partial(Lookup(active, "user_id").join, how="left_semi")
+    if fits_broadcast(active):
+        return fit_users(pick(earlier).unionByName(new), model, regularization)
+    return pick(fit_users(earlier.unionByName(new), model, regularization))
+
+
 def refresh_users(
     history: DataFrame,
     model_dir: str,
@@ -169,9 +183,8 @@ def refresh_users(
     )
     new = materialize(new)
     active = materialize(new.select("user_id").distinct())
-    own = Lookup(active, "user_id").join(earlier, "left_semi").unionByName(new)
-    unchanged = saved.users.join(active, "user_id", "left_anti")
-    users = unchanged.union(fit_users(own, saved, regularization))
+    unchanged = saved.users.join(never_broadcast(active), "user_id", "left_anti")
+    users = unchanged.union(_fit_active(earlier, new, active, saved, regularization))
     model = FactorModel(users, saved.movies).save(refreshed_dir, replace=True)
 
     added = new.groupBy(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id")).count()
@@ -189,7 +202,7 @@ def refresh_from_delivery(
     output_dir, history = output_dir or scratch_folder(spark), _stored_ratings(spark, data_dir)
     model_dir = paths.join(output_dir, "base_model")
     if not paths.exists(spark, model_dir):
-        RatingMatrix(history).fit().save(model_dir)
+        RatingMatrix(history).fit(store_users=False).save(model_dir)
     return refresh_users(history, model_dir, table_path(data_dir, "rating_lines"), output_dir)
 
 
@@ -236,11 +249,12 @@ def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
     newest = newest_user_rows(ratings, "user_id", "unix_time", "seq_no", HELD_OUT_PER_USER)
     held_out = materialize(newest.drop("unix_time", "recency"))
-    base = materialize(complement(ratings.drop("unix_time"), held_out, "seq_no"))
-    predicted = RatingMatrix(base).fit().predict(held_out)
-    sums = error_sums(predicted, prediction_error("prediction"), ["user_id"])
     band = F.expr("shiftleft(1L, length(bin(count(*))) - 1) AS least_ratings")
-    bands = base.groupBy("user_id").agg(band)
+    with _base_set(ratings.drop("unix_time"), held_out) as base:
+        bands = materialize(base.groupBy("user_id").agg(band))
+        matrix = RatingMatrix(base)
+    predicted = matrix.fit().predict(held_out)
+    sums = error_sums(predicted, prediction_error("prediction"), ["user_id"])
     return rmse_of_sums(sums.join(bands, "user_id"), ["least_ratings"])
 
 

@@ -486,3 +486,37 @@ def test_serving_some_users_reads_all_users_once(spark):
     lists = recommend(FactorModel(counted, model.movies), users=asking)
     assert rows_of(lists) == [*best_of_all_pairs({3: users[3]}, movies)]
     assert reads.value == len(users)
+
+
+def test_a_refresh_of_very_many_users_does_not_shuffle_the_history_to_pick_them(
+    spark, tmp_path, monkeypatch
+):
+    plans, fit_users = [], recommender.fit_users
+
+    def noting(ratings, *rest):
+        plans.append(plan_of(ratings))
+        return fit_users(ratings, *rest)
+
+    monkeypatch.setattr(recommender, "fit_users", noting)
+    # The movies fit a broadcast of this size, and the delivering users don't.
+    monkeypatch.setattr("foldwise.operators.joins.BROADCAST_BYTES", 300)
+    users, movies = dict.fromkeys(range(30), [1.0, 1.0]), {8: [2.0, 0.25], 9: [0.0, 1.5]}
+    history = [(user, user, 8, user % 5, 0) for user in users]
+    delivered = [(user, user, 9, user % 3, 0) for user in range(10, 40)]
+    saved, delivery = str(tmp_path / "saved"), str(tmp_path / "in")
+    model_of(spark, users, movies).save(saved)
+    literal_table(spark, delivered, TABLES["ratings"]).write.parquet(delivery)
+    stored = literal_table(spark, history, TABLES["ratings"])
+    listed = recommender.refresh_users(stored, saved, delivery, str(tmp_path))
+    rows = rows_of(listed.where("kind = 'user'"), "entity_id", "factors")
+    assert [user for user, _ in rows] == [*range(40)]
+    assert rows[:10] == [*users.items()][:10]
+    assert_users_are_exact(dict(rows[10:]), movies, history + delivered)
+    assert ["SortMergeJoin" in plan for plan in plans] == [False]
+
+
+def test_error_by_activity_frees_its_copy_of_the_ratings_before_the_fit(
+    spark, planted_dir, base_files_at_fit
+):
+    assert recommender.error_by_activity(spark, planted_dir).collect()
+    assert set(base_files_at_fit) == {False}
