@@ -148,8 +148,11 @@ class _Side:
         columns = [f"{kind}_{name}" for kind in (cuts.kind, cuts.other) for name in ("block", "id")]
         values = ["rating", "fold"] if has_folds else ["rating"]
         rows = placed.select(*columns, *values).toDF("block", "id", "reader", "partner", *values)
+        # Handing rows to Python one by one costs far more than packing them, so they go as lists.
+        lists = (F.collect_list(name).alias(name) for name in rows.columns[1:])
+        gathered = self._by_block(rows).agg(*lists)
         self.blocks = checkpoint(
-            self._dealt(rows).mapInArrow(least_squares.pack_partition, least_squares.PACKED_BLOCK)
+            gathered.mapInArrow(least_squares.pack_partition, least_squares.PACKED_BLOCK)
         )
 
     def _dealt(self, rows: DataFrame) -> DataFrame:

@@ -90,9 +90,11 @@ def pack_block(ratings: pa.Table) -> pa.Table:
 
 
 def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Like :func:`pack_block`, for a partition that holds one block or nothing."""
-    if filled := [batch for batch in batches if len(batch)]:
-        yield from pack_block(pa.Table.from_batches(filled).combine_chunks()).to_batches()
+    """Like :func:`pack_block`, for rows of a ``block`` and each of its other columns as a list."""
+    for lists in _blocks(batches):
+        columns = {name: _flat(lists[name]) for name in lists.column_names if name != "block"}
+        block = pa.repeat(lists["block"][0], len(columns["id"]))
+        yield from pack_block(pa.table({"block": block, **columns})).to_batches()
 
 
 def _run_sums(

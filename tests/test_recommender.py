@@ -520,3 +520,22 @@ def test_error_by_activity_frees_its_copy_of_the_ratings_before_the_fit(
 ):
     assert recommender.error_by_activity(spark, planted_dir).collect()
     assert set(base_files_at_fit) == {False}
+
+
+def test_ratings_go_to_python_as_one_row_per_block_after_one_shuffle(spark, monkeypatch):
+    ratings = literal_table(spark, USABLE, TABLES["ratings"])
+    sent, map_in_arrow = [], type(ratings).mapInArrow
+
+    def noting(rows, *rest):
+        sent.append(rows)
+        return map_in_arrow(rows, *rest)
+
+    monkeypatch.setattr(type(ratings), "mapInArrow", noting)
+    monkeypatch.setattr("foldwise.learning.factors.RATINGS_PER_BLOCK", (400, 400))
+    RatingMatrix(ratings)
+    [gathered] = sent
+    assert plan_of(gathered).count("Exchange") == 1
+    blocks = gathered.collect()
+    assert 1 < len(blocks) == len({row.block for row in blocks})
+    arrived = [each for row in blocks for each in zip(row.id, row.partner, row.rating, strict=True)]
+    assert sorted(arrived) == sorted(row[1:4] for row in USABLE)
