@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import paths
+from foldwise.functions.columns import computed_once
 from foldwise.functions.draws import uniform_draw
 from foldwise.learning import least_squares
 from foldwise.operators import joins
@@ -92,7 +93,7 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``, the unclipped dot product. Pairs with an unknown side are dropped."""
         users, movies = self._lookups
-        prediction = self.dot("_user", "_movie").cast("float").alias("prediction")
+        prediction = computed_once(self.dot("_user", "_movie").cast("float")).alias("prediction")
         return movies.join(users.join(pairs)).select(*pairs.columns, prediction)
 
     def save(self, model_dir: str, replace: bool = False) -> "FactorModel":

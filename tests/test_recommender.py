@@ -17,6 +17,7 @@ from foldwise.learning import least_squares, recommendations
 from foldwise.learning.factors import FactorModel, FactorSettings, RatingMatrix
 from foldwise.learning.least_squares import Solver, pack_block, solve_non_negative
 from foldwise.learning.recommendations import recommend
+from foldwise.operators.errors import error_sums, prediction_error
 from foldwise.plans.ratings import recommender
 from foldwise.plans.ratings.sql import COLD_START_COUNTS
 from foldwise.schema import TABLES
@@ -539,3 +540,12 @@ def test_ratings_go_to_python_as_one_row_per_block_after_one_shuffle(spark, monk
     assert 1 < len(blocks) == len({row.block for row in blocks})
     arrived = [each for row in blocks for each in zip(row.id, row.partner, row.rating, strict=True)]
     assert sorted(arrived) == sorted(row[1:4] for row in USABLE)
+
+
+def test_summing_errors_works_out_each_prediction_once(spark):
+    model = model_of(spark, {1: [1.0, 2.0]}, {8: [2.0, 0.25], 9: [0.0, 1.5]})
+    pairs = [(1, 1, 8, 3, 0), (2, 1, 9, 5, 0), (3, 2, 9, 5, 0), (4, 1, 9, None, 0)]
+    predicted = model.predict(literal_table(spark, pairs, TABLES["ratings"]))
+    sums = error_sums(predicted, prediction_error("prediction"), ["user_id"])
+    assert plan_of(sums).count("[1] as double) *") == 1
+    assert rows_of(sums) == [(1, 2, 0.5**2 + 2**2)]
